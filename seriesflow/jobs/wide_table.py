@@ -1,0 +1,27 @@
+"""Keeping the indicator view as a written table."""
+
+from pyspark.sql import DataFrame
+
+from seriesflow.operators.indicators import wide_table, wide_table_changes
+from seriesflow.runtime import cached
+from seriesflow.schemas import INDICATOR_VIEW
+from seriesflow.sources.datasets import Written
+from seriesflow.sources.store import Store, touched_by
+
+
+def rebuild_wide_table(store: Store) -> Written:
+    """Write the wide table afresh from the facts."""
+    return store.wide.replace(wide_table(store.facts.read()))
+
+
+def refresh_wide_table(store: Store, upserts: DataFrame) -> DataFrame:
+    """Bring the wide table up to date with values upserted into the facts, and return the changed rows.
+
+    Only the touched entities are derived again and only changed rows are written, yet the table equals a
+    rebuild. Repeating a refresh changes nothing. Report: ``wide_table_changes``.
+    """
+    with cached(upserts):
+        touched = store.wide.read(touched_by(upserts, ["entity_id"]))
+        changes = store.report("wide_table_changes").replace(wide_table_changes(touched, upserts)).rows
+    store.wide.upsert(changes)
+    return changes.where("change_type IS NOT NULL").select(*INDICATOR_VIEW.names, "change_type")
