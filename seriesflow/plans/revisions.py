@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesflow.domain import POLICY_RATE, PRICE_INDEX, UNEMPLOYMENT
-from seriesflow.jobs.wide_table import rebuild_wide_table, refresh_wide_table
+from seriesflow.jobs.derived import rebuild_wide_table, refresh_wide_table
 from seriesflow.operators import revisions
 from seriesflow.operators.as_of import values_as_of
 from seriesflow.plans.context import store_of_facts

@@ -37,6 +37,11 @@ def finite_double(text: str) -> str:
     return f"CASE WHEN isfinite(TRY_CAST({text} AS DOUBLE)) THEN TRY_CAST({text} AS DOUBLE) END"
 
 
+def without_nan(number: str) -> str:
+    """By way of text, because DuckDB concludes from a Parquet file's statistics that it holds no NaN."""
+    return f"CASE WHEN {number}::VARCHAR NOT LIKE '%nan' THEN {number} END"
+
+
 def stored(text: str) -> str:
     """Numeral text rounded to the stored type; null if it does not fit."""
     return f"TRY_CAST(TRY_CAST({text} AS DECIMAL(38,4)) AS DECIMAL(12,4))"
@@ -107,7 +112,7 @@ listed AS (
 STAGED = f"""
 staged AS (
     SELECT *, {stored("value::VARCHAR")} AS stored_value, value IS NOT NULL AND stored_value IS NULL AS overflows
-    FROM (SELECT * REPLACE (CASE WHEN NOT isnan(value) THEN value END AS value) FROM staged_observations))"""
+    FROM (SELECT * REPLACE ({without_nan("value")} AS value) FROM staged_observations))"""
 
 ACCEPTED = f"""{STAGED},
 accepted AS (
@@ -117,7 +122,8 @@ accepted AS (
     WINDOW batch AS (PARTITION BY entity_id, series_id)
     QUALIFY count(DISTINCT obs_date) OVER batch = count(*) OVER batch AND NOT bool_or(overflows) OVER batch)"""
 
-OUT_OF_RANGE = "((NOT isnan(lo) AND value::DOUBLE < lo) OR (NOT isnan(hi) AND value::DOUBLE > hi))"
+TOO_LOW = f"value::DOUBLE < {without_nan('lo')}"
+OUT_OF_RANGE = f"({TOO_LOW} OR value::DOUBLE > {without_nan('hi')})"
 
 RESPONSES = """
 responses AS (

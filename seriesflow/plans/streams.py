@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesflow.jobs.derived import sync_latest_values, sync_wide_table
 from seriesflow.plans.context import empty_store, store_from, store_of_facts
 from seriesflow.schemas import FACT_KEY, INDICATOR_VIEW
 from seriesflow.sources.inputs import Inputs
@@ -27,15 +28,15 @@ def stream_indicator_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written wide table after all releases."""
     inputs = Inputs(spark, data_dir)
     store = store_of_facts(inputs)
-    releases.follow_indicators(store, inputs.stream("observation_releases")).awaitTermination()
+    releases.follow_releases(store, inputs.stream("observation_releases"), [sync_wide_table]).awaitTermination()
     return store.wide.read().select(*INDICATOR_VIEW.names)
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every released pair's last date and newest value."""
-    store = empty_store(spark)
-    releases.follow_latest_values(store, Inputs(spark, data_dir).stream("observation_releases")).awaitTermination()
-    return releases.latest_values(store).read()
+    inputs, store = Inputs(spark, data_dir), empty_store(spark)
+    releases.follow_releases(store, inputs.stream("observation_releases"), [sync_latest_values]).awaitTermination()
+    return store.latest_values.read()
 
 
 def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

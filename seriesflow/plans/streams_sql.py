@@ -1,6 +1,15 @@
 """What the queries of ``streams`` return once they have caught up, in DuckDB SQL."""
 
-from seriesflow.plans.shared_sql import OUT_OF_RANGE, RELEASED, RESPONSES, USABLE, VIEW_COLUMNS, upserted, view_of
+from seriesflow.plans.shared_sql import (
+    OUT_OF_RANGE,
+    RELEASED,
+    RESPONSES,
+    TOO_LOW,
+    USABLE,
+    VIEW_COLUMNS,
+    upserted,
+    view_of,
+)
 
 STREAM_INGEST = f"""
 WITH {USABLE},
@@ -32,6 +41,6 @@ FROM released GROUP BY entity_id, series_id"""
 
 STREAM_RANGE_ALERTS = f"""
 SELECT DISTINCT release_id, entity_id, series_id, obs_date, value, released_at,
-       if(NOT isnan(lo) AND value::DOUBLE < lo, 'low', 'high') AS side
+       if({TOO_LOW}, 'low', 'high') AS side
 FROM observation_releases JOIN quality_rules USING (series_id)
 WHERE {OUT_OF_RANGE}"""

@@ -20,6 +20,7 @@ from seriesflow.runtime import cached, is_local, utc_now, work_folder
 from seriesflow.schemas import FACT_KEY, OBSERVATIONS, PAIR
 
 SETTING_PREFIX = "spark.seriesflow.jdbc."
+URL_SETTING = f"{SETTING_PREFIX}url"
 PASSWORD_VARIABLE = "SERIESFLOW_JDBC_PASSWORD"
 
 ROWS_PER_MESSAGE = 5_000
@@ -58,11 +59,11 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> "Database":
         """The database named by ``spark.seriesflow.jdbc.url``, ``.user`` and ``.connections``.
 
-        The password comes from the environment. Without a URL, a local session gets a new embedded database.
+        The password comes from the environment, so that it stays out of Spark's logs.
         """
-        url = spark.conf.get(f"{SETTING_PREFIX}url", None)
+        url = spark.conf.get(URL_SETTING, None)
         if url is None:
-            return cls.embedded(spark)
+            raise ValueError(f"Set {URL_SETTING} to the JDBC address of the database")
         connections = int(spark.conf.get(f"{SETTING_PREFIX}connections", "8"))
         user = spark.conf.get(f"{SETTING_PREFIX}user", None)
         return cls(url, user, os.environ.get(PASSWORD_VARIABLE), connections, connections)
@@ -72,7 +73,7 @@ class Database:
         """A new Derby database inside this process. It opens no port, so no other executor could reach it."""
         folder = urlparse(work_folder(spark, "database"))
         if not is_local(spark) or folder.scheme not in ("", "file"):
-            raise ValueError(f"Set {SETTING_PREFIX}url: an embedded database serves only a local session")
+            raise ValueError(f"Set {URL_SETTING}: an embedded database serves only a local session")
         os.makedirs(folder.path)
         spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}/log")
         # Derby's writers queue for a table's last page, so one is faster than several.

@@ -36,6 +36,10 @@ class Version:
     kind: str
     path: str
 
+    @property
+    def is_whole(self) -> bool:
+        return self.kind in (FULL, ADOPTED)
+
 
 @dataclass(frozen=True)
 class Written:
@@ -74,11 +78,10 @@ class Dataset:
         """The finished folders that make up the result now, oldest first."""
         current: list[Version] = []
         for version in reversed(self._all_versions()):
-            is_whole = version.kind in (FULL, ADOPTED)
-            is_folded_in = not is_whole and current and current[0].kind == FOLDED
+            is_folded_in = not version.is_whole and current and current[0].kind == FOLDED
             if not is_folded_in and files.exists(self.spark, f"{version.path}/_SUCCESS"):
                 current.insert(0, version)
-                if is_whole:
+                if version.is_whole:
                     break
         return current
 
@@ -163,6 +166,10 @@ class KeyedTable(Dataset):
         """The current rows, each with the number of the ``version`` that holds it."""
         return self._merge(self._required_versions())
 
+    def read_changes(self, versions: list[Version]) -> DataFrame:
+        """The latest of the rows that some consecutive folders of changes wrote."""
+        return self._merge(versions).drop("version")
+
     def read_version(self, version: Version) -> DataFrame:
         """The rows of one folder, overwritten or not."""
         is_pointer = version.kind == ADOPTED
@@ -189,7 +196,7 @@ class KeyedTable(Dataset):
     def _fold_changes(self) -> None:
         changes = self._required_versions()[1:]
         if len(changes) >= MAX_CHANGE_FOLDERS:
-            self._write(self._merge(changes), FOLDED)
+            self._write(self.read_changes(changes), FOLDED)
 
     def _write(self, rows: DataFrame, kind: str) -> Written:
         return super()._write(rows.select(*self.schema.names).to(self.schema), kind)

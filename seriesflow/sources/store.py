@@ -40,6 +40,7 @@ class Store:
         self.facts = self.table("observations", schemas.FACTS, ["observation_id"])
         self.dimension = self.table("dim_series", schemas.DIM_SERIES, ["series_id"])
         self.wide = self.table("wide_indicators", schemas.WIDE_TABLE, schemas.WIDE_KEY)
+        self.latest_values = self.table("latest_values", schemas.LATEST_VALUES, schemas.PAIR)
         self.snapshot = SnapshotExport(spark, f"{self.root}/snapshot")
         self._last_id = self._versions_scanned = 0
 

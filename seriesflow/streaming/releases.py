@@ -1,73 +1,53 @@
 """Streams over published values: the wide table, each series' newest value, and range alerts."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from seriesflow import schemas
-from seriesflow.jobs.wide_table import rebuild_wide_table, refresh_wide_table
-from seriesflow.operators.incremental import newest_values
+from seriesflow.jobs.derived import sync_latest_values, sync_wide_table
 from seriesflow.operators.quality import mark_out_of_range
 from seriesflow.operators.revisions import latest_releases
-from seriesflow.sources.datasets import KeyedTable
-from seriesflow.sources.store import Store, touched_by
+from seriesflow.schemas import RANGE_ALERTS
+from seriesflow.sources.store import Store
 from seriesflow.streaming.control import start
 
-
-def latest_values(store: Store) -> KeyedTable:
-    """The table that ``follow_latest_values`` keeps."""
-    return store.table("latest_values", schemas.LATEST_VALUES, schemas.PAIR)
+ALL_DERIVED_TABLES = (sync_wide_table, sync_latest_values)
 
 
-def range_alerts(store: Store) -> DataFrame:
-    """The alerts that ``raise_range_alerts`` has written."""
-    return store.spark.read.schema(schemas.RANGE_ALERTS).parquet(_alerts_path(store))
+def follow_releases(
+    store: Store,
+    releases: DataFrame,
+    keep_current: Sequence[Callable[[Store], None]] = ALL_DERIVED_TABLES,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Upsert releases into the facts, and after each micro-batch bring the derived tables up to date.
 
-
-def _alerts_path(store: Store) -> str:
-    return f"{store.root}/range_alerts"
-
-
-def _apply(store: Store, releases: DataFrame) -> DataFrame:
-    """Upsert a micro-batch and return the fact rows it wrote.
-
-    A release also overwrites itself. So a micro-batch that stopped after this step returns the same rows
-    when it is repeated, and the tables derived from them catch up.
+    The latest release of an observation wins, however late it arrives.
     """
-    return store.upsert(latest_releases(releases), newest_wins=True).written.rows
-
-
-def follow_indicators(store: Store, releases: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Upsert releases into the facts, and keep the store's wide table equal to the view over them."""
 
     def process(batch: DataFrame, _: int) -> None:
-        upserted = _apply(store, batch)
-        if store.wide.exists():
-            refresh_wide_table(store, upserted)
-        else:
-            rebuild_wide_table(store)
+        store.upsert(latest_releases(batch), newest_wins=True)
+        for sync in keep_current:
+            sync(store)
 
     store.facts.create_if_absent()
-    return start(releases.writeStream.foreachBatch(process), store, "indicators", interval)
-
+    return start(releases.writeStream.foreachBatch(process), store, "releases", interval)
 
-def follow_latest_values(store: Store, releases: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Upsert releases into the facts, and keep the last date and newest value of every pair they touch.
 
-    Withdrawing a value uncovers an earlier one, so the pair's stored history is consulted.
-    """
-    table = latest_values(store)
+def raise_range_alerts(
+    store: Store, releases: DataFrame, rules: DataFrame, interval: str | None = None
+) -> StreamingQuery:
+    """Append one alert for each release outside its series' range. Only alerted ids are remembered."""
+    alerts = mark_out_of_range(releases, rules).where("side IS NOT NULL").dropDuplicates(["release_id"])
+    writer = alerts.select(*RANGE_ALERTS.names).writeStream.format("parquet")
+    return start(writer.option("path", _alerts_path(store)), store, "range_alerts", interval)
 
-    def process(batch: DataFrame, _: int) -> None:
-        touched = touched_by(_apply(store, batch), schemas.PAIR)
-        table.upsert(newest_values(store.facts.read(touched)))
 
-    store.facts.create_if_absent()
-    table.create_if_absent()
-    return start(releases.writeStream.foreachBatch(process), store, "latest_values", interval)
+def range_alerts(store: Store) -> DataFrame:
+    """The alerts that ``raise_range_alerts`` has written."""
+    return store.spark.read.schema(RANGE_ALERTS).parquet(_alerts_path(store))
 
 
-def raise_range_alerts(store: Store, releases: DataFrame, rules: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append one alert for each release outside its series' range. Only alerted ids are remembered."""
-    alerts = mark_out_of_range(releases, rules).where("side IS NOT NULL").dropDuplicates(["release_id"])
-    writer = alerts.select(*schemas.RANGE_ALERTS.names).writeStream.format("parquet")
-    return start(writer.option("path", _alerts_path(store)), store, "range_alerts", interval)
+def _alerts_path(store: Store) -> str:
+    return f"{store.root}/range_alerts"
