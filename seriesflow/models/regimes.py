@@ -52,8 +52,10 @@ def _nearest(centres: dict[int, Centre], weights: list[float]) -> Column:
 
 def _groups(points: DataFrame, regime: Column, regime_before: Column) -> list[Row]:
     """Each regime's ``mean``, its ``size`` and how many of its rows have just ``moved`` in."""
+    # The mean of equal values is taken exactly, or its last digit would make them look like further points.
+    means = [F.when(varies(name), F.avg(name)).otherwise(F.min(name)) for name in MEASURES]
     groups = points.groupBy(regime.alias("regime")).agg(
-        F.array(*map(F.avg, MEASURES)).alias("mean"),
+        F.array(*means).alias("mean"),
         F.count("*").alias("size"),
         F.count_if(regime != regime_before).alias("moved"),
     )

@@ -10,18 +10,13 @@ from pyspark.sql import functions as F
 from seriesflow.functions.numbers import finite_or_null
 from seriesflow.functions.parsing import parse_date, parse_numeral, stored_numeral
 from seriesflow.functions.payloads import payload_defect, payload_elements
-from seriesflow.operators.selection import latest_per_key
+from seriesflow.operators.selection import latest_per_key, with_costly_column
 from seriesflow.schemas import FACT_KEY, PAIR, PROVENANCE
 
 ARRIVAL_ORDER = ["fetched_at", "response_id"]
 HTTP_OK = "http_status <=> 200"
 
 
-def _with_costly_column(rows: DataFrame, name: str, expression: Column) -> DataFrame:
-    """``withColumn`` through a generator, which keeps later filters from evaluating ``expression`` again."""
-    return rows.withColumn(name, F.explode(F.array(expression)))
-
-
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """One row per ``response_id``; rows that share it are copies."""
     return responses.dropDuplicates(["response_id"])
@@ -34,7 +29,7 @@ def latest_responses(responses: DataFrame, keys: list[str] = PAIR) -> DataFrame:
 
 def with_elements(responses: DataFrame) -> DataFrame:
     """Add ``elements``, the raw dates and values; null unless the request succeeded with a sound body."""
-    return _with_costly_column(responses, "elements", F.when(F.expr(HTTP_OK), payload_elements(F.col("body"))))
+    return with_costly_column(responses, "elements", F.when(F.expr(HTTP_OK), payload_elements(F.col("body"))))
 
 
 def check_structure(responses: DataFrame) -> DataFrame:
@@ -82,7 +77,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         return record.withField("value", stored_numeral(record["value"], record["number"]))
 
     records = F.transform(F.array_compact(F.transform("elements", typed)), storable)
-    return _with_costly_column(with_elements(responses), "records", records).selectExpr(
+    return with_costly_column(with_elements(responses), "records", records).selectExpr(
         "response_id",
         *PAIR,
         "fetched_at",

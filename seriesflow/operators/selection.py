@@ -26,6 +26,15 @@ def complete_cases(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.dropna(subset=columns)
 
 
+def with_costly_column(rows: DataFrame, name: str, expression: Column) -> DataFrame:
+    """``withColumn`` for an expression that must be evaluated only once per row.
+
+    Spark copies a plain column's expression into later filters, and may defer it into the loop of a later
+    ``explode``. It does neither across a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(expression)))
+
+
 def latest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Each key's row that is greatest in the ``order`` columns. Tasks shuffle one candidate per key."""
     others = [column for column in rows.columns if column not in keys]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seriesflow.domain import BUSINESS_NAMES
 from seriesflow.functions.numbers import finite_or_null
 from seriesflow.functions.parsing import csv_fields, parse_date, parse_numeral, stored_numeral
+from seriesflow.operators.selection import with_costly_column
 from seriesflow.schemas import FACT_KEY, SNAPSHOT, WIDE_KEY
 
 NUMBER_COLUMNS = [name for name in SNAPSHOT.names if name not in WIDE_KEY]
@@ -24,23 +25,25 @@ def _header() -> Column:
 def header_problems(snapshot_files: DataFrame) -> DataFrame:
     """The files whose header lacks expected columns or has unknown ones."""
     expected = F.lit(FILE_COLUMNS)
-    return snapshot_files.select(
-        "entity_id",
-        F.array_except(expected, _header()).alias("missing_columns"),
-        F.array_except(F.array_remove(_header(), ""), expected).alias("unknown_columns"),
-    ).where("size(missing_columns) + size(unknown_columns) > 0")
+    return (
+        with_costly_column(snapshot_files, "header", _header())
+        .select(
+            "entity_id",
+            F.array_except(expected, "header").alias("missing_columns"),
+            F.array_except(F.array_remove("header", ""), expected).alias("unknown_columns"),
+        )
+        .where("size(missing_columns) + size(unknown_columns) > 0")
+    )
 
 
 def split_lines(snapshot_files: DataFrame) -> DataFrame:
     """One row per line after the header: ``line_no``, ``line``, ``obs_date`` and each number's text."""
-    places = F.transform(F.lit(FILE_COLUMNS), lambda name: F.array_position("header", name).cast("int") - 1)
+    places = F.array(*[F.expr(f"int(array_position(header, '{name}')) - 1") for name in FILE_COLUMNS])
+    files = with_costly_column(with_costly_column(snapshot_files, "header", _header()), "places", places)
+    lines = files.select("entity_id", "places", F.posexplode(F.split("content", LINE_END)).alias("pos", "line"))
     texts = {name: F.expr(f"get(fields, places[{i}])") for i, name in enumerate(FILE_COLUMNS)}
     return (
-        snapshot_files.withColumn("header", _header())
-        .withColumn("places", places)
-        .select("entity_id", "places", F.posexplode(F.split("content", LINE_END)).alias("pos", "line"))
-        .where("pos > 0 AND line != ''")
-        .withColumn("fields", F.explode(F.array(csv_fields(F.col("line")))))
+        with_costly_column(lines.where("pos > 0 AND line != ''"), "fields", csv_fields(F.col("line")))
         .withColumns({**texts, "obs_date": parse_date(texts["obs_date"])})
         .selectExpr("entity_id", "pos + 1 AS line_no", "line", *FILE_COLUMNS)
     )

@@ -1,5 +1,6 @@
 """Every named query that SQL can state returns what that SQL returns."""
 
+import re
 from importlib import import_module
 
 import pyarrow.parquet as pq
@@ -35,8 +36,11 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, larger_sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, larger_sample_dir), STATED[name], larger_sample_dir)
+def test_on_sample_tables_without_cross_joins_or_row_wise_python(spark, larger_sample_dir, capsys, name):
+    result = QUERIES[name](spark, larger_sample_dir)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+    assert_matches_sql(result, STATED[name], larger_sample_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
