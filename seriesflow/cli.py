@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesflow.domain import DEFAULT_YEAR_FROM
 from seriesflow.jobs import backtests, loads, snapshots, staged
 from seriesflow.jobs.dashboard import refresh_dashboard
+from seriesflow.jobs.derived import sync_database
 from seriesflow.jobs.extract import extract, landed_responses
 from seriesflow.jobs.setup import set_up_store
+from seriesflow.operators.indicators import indicator_view
 from seriesflow.plans.lookup import named_queries
 from seriesflow.session import build_session
 from seriesflow.sources.database import Database, DatabaseFacts
@@ -66,9 +68,8 @@ class Commands:
         """Merge the staged batches into the store, or into a table of the configured database."""
         rows = staged.gate_batches(self._store, self._inputs["staged_observations"], self.options.policy)
         if self.options.database_table:
-            table = DatabaseFacts(self.spark, Database.from_settings(self.spark), self.options.database_table)
             report = self._store.report("rejected_batches")
-            staged.upsert_staged_to_database(table, rows, self._store.dimension.read(), report)
+            staged.upsert_staged_to_database(self._database_table(), rows, self._store.dimension.read(), report)
         else:
             staged.upsert_staged(self._store, rows)
 
@@ -86,10 +87,14 @@ class Commands:
         """Export the CSV snapshot."""
         snapshots.export_snapshot(self._store)
 
+    def publish(self) -> None:
+        """Send the facts that changed since the last time to a table of the configured database."""
+        sync_database(self._store, self._database_table())
+
     def dashboard(self) -> None:
-        """Write the dashboard's datasets."""
+        """Write the dashboard's datasets, from the snapshot if the facts cannot be read."""
         store, years = self._store, (self.options.year_from, self.options.year_to)
-        refresh_dashboard(self.spark, store.view, store.snapshot.read, f"{store.root}/dashboard", *years).show()
+        refresh_dashboard(self.spark, self._view, store.snapshot.read, f"{store.root}/dashboard", *years).show()
 
     def backtest(self) -> None:
         """Train the recession and inflation models on the past and test them on what followed."""
@@ -135,6 +140,12 @@ class Commands:
             raise SystemExit(f"{self.options.command} needs --inputs")
         return Inputs(self.spark, self.options.inputs)
 
+    def _database_table(self) -> DatabaseFacts:
+        return DatabaseFacts(self.spark, Database.from_settings(self.spark), self.options.database_table)
+
+    def _view(self) -> DataFrame:
+        return indicator_view(self._database_table().read()) if self.options.database_table else self._store.view()
+
     def _catalog(self) -> DataFrame:
         if self.options.inputs:
             return self._inputs["series_catalog"]
@@ -202,7 +213,10 @@ def build_parser() -> argparse.ArgumentParser:
     restore = command(Commands.restore, store, inputs)
     restore.add_argument("--files", help="folder of <entity id>.csv files, used instead of snapshot_files")
     command(Commands.export, store)
+    publish = command(Commands.publish, store)
+    publish.add_argument("--database-table", default="observations")
     dashboard = command(Commands.dashboard, store)
+    dashboard.add_argument("--database-table", help="read the facts from this table of the configured database")
     dashboard.add_argument("--from", dest="year_from", type=int, default=DEFAULT_YEAR_FROM)
     dashboard.add_argument("--to", dest="year_to", type=int, help="by default the last year")
     backtest = command(Commands.backtest, store)

@@ -1,4 +1,4 @@
-"""Aggregates over dated rows that skip missing values."""
+"""Aggregates that skip missing values."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def earliest_present(column: str) -> Column:
     return F.min_by(column, date_if_present(column))
 
 
+def unbounded_sum(column: str) -> Column:
+    """The sum of a bigint column, in a type that no number of rows overflows."""
+    return F.sum(F.col(column).cast("decimal(20,0)"))
+
+
 def varies(column: str) -> Column:
     """Whether the group holds two different values. Exact, where a variance near zero is not."""
     return F.min(column) < F.max(column)

@@ -17,8 +17,13 @@ def epoch_micros(moment: Column | str) -> Column:
 
 
 def month_number(day: Column | str) -> Column:
-    """A number that rises by one with every calendar month."""
-    return F.year(day) * 12 + F.month(day)
+    """The calendar months since January of the year 1."""
+    return F.year(day) * 12 + F.month(day) - 13
+
+
+def month_start(number: Column) -> Column:
+    """The first day of the month with that ``month_number``."""
+    return F.add_months(F.expr("DATE '0001-01-01'"), number)
 
 
 def decade(day: Column | str) -> Column:

@@ -1,9 +1,11 @@
 """Arithmetic with stated rounding. A zero divisor or an overflow gives null, whatever the ANSI mode."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from seriesflow.schemas import PERCENT, VALUE
 
@@ -36,12 +38,29 @@ def whole_flag(flag: Column | str) -> Column:
     return F.round(flag).try_cast("smallint")
 
 
-def percent_change(value: Column, base: Column) -> Column:
-    """The exact change of a stored value from ``base``, in percent to two places, halves away from zero.
+def to_units(value: Column) -> Column:
+    """A stored value as a whole number of its last place. Spark computes much faster with those.
 
-    Dividing last leaves 17 places, more than two stored values need to tell a tie from a near tie.
+    Twelve digits pass through a double unharmed.
     """
-    return F.try_divide((value - base) * 100, base).cast(PERCENT)
+    return F.rint(value.cast("double") * 10**VALUE.scale).cast("long")
+
+
+def from_units(units: Column, result: DecimalType = VALUE) -> Column:
+    """The decimal that has ``units`` of the last place of ``result``."""
+    return (units.cast("decimal(18,0)") * Decimal(1).scaleb(-result.scale)).cast(result)
+
+
+def rounded_quotient(dividend: Column, divisor: Column) -> Column:
+    """Whole numbers divided to the nearest whole number, halves away from zero."""
+    halves = F.call_function("div", dividend * 2, F.nullifzero(divisor))
+    return F.call_function("div", halves + F.sign(halves).cast("long"), F.lit(2))
+
+
+def percent_change(value: Column, base: Column) -> Column:
+    """The exact change of a stored value from ``base``, in percent to two places, halves away from zero."""
+    base = to_units(base)
+    return from_units(rounded_quotient((to_units(value) - base) * (100 * 10**PERCENT.scale), base), PERCENT)
 
 
 def float_percent_change(value: Column, base: Column) -> Column:
@@ -51,14 +70,9 @@ def float_percent_change(value: Column, base: Column) -> Column:
     return F.rint(percent * 100) / 100 + 0.0
 
 
-def exact_mean(total: Column, count: Column) -> Column:
+def exact_mean(total_units: Column, count: Column) -> Column:
     """The mean of stored values to four places, halves away from zero. ``avg`` would be rounded twice."""
-    return F.try_divide(total, count).cast(VALUE)
-
-
-def share(part: Column | str, whole: Column | str) -> Column:
-    """``part`` over ``whole``, and 0 for a share of nothing."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    return from_units(rounded_quotient(total_units, count))
 
 
 def scale_position(value: Column, lowest: Column, highest: Column) -> Column:

@@ -9,9 +9,8 @@ from seriesflow.schemas import VALUE
 NUMERAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# One CSV field with its comma, and the quotes around a field.
-CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
-QUOTED_FIELD = r'(?s)\A"(.*)"\z'
+# One CSV field and its comma. The group is what stands between enclosing quotes, or else the whole field.
+CSV_FIELD = r'"?((?<=")(?:[^"]++|"")*+(?=",)|(?<!")[^,]*+)"?,'
 
 API_KEY_PARAMETER = r"api_key=[^&\s]*"
 
@@ -38,8 +37,7 @@ def stored_numeral(text: Column, number: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """The fields of one CSV line, however many, without the double quotes around them."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD))
-    unquoted = F.transform(fields, lambda field: F.regexp_replace(field, QUOTED_FIELD, "$1"))
+    unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD))
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 

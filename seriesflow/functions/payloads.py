@@ -1,5 +1,8 @@
 """Reading the service's JSON bodies: ``{"observations": [{"date": ..., "value": ...}, ...]}``."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,9 +12,12 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
-# A date or value written as a bare JSON number. Quoting it keeps its digits, which Spark would reformat.
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-BARE_NUMBER = rf'("(?<!\\")(?:date|value)"\s*+:\s*+)({JSON_NUMBER})(?=\s*+[,}}])'
+
+
+def _quote_numbers(body: Column, field: str) -> Column:
+    """Turn a field's bare JSON numbers into strings, which keeps the digits that Spark would reformat."""
+    return F.regexp_replace(body, rf'"{field}"(\s*+:\s*+)({JSON_NUMBER})(?=\s*+[,}}])', f'"{field}"$1"$2"')
 
 
 def _parse_whole(text: Column, data_type: str) -> Column:
@@ -31,13 +37,13 @@ def _parse_whole(text: Column, data_type: str) -> Column:
     return F.transform(F.array(F.from_json(envelope, schema, STRICT_JSON)), content)[0]
 
 
-def payload_elements(body: Column) -> Column:
+def payload_elements(body: Column, verbatim: Sequence[str] = ("date", "value")) -> Column:
     """The ``date`` and ``value`` text of every element; null unless the body holds an observations array.
 
-    An element that is no object keeps its place with two nulls. Only such bodies need the untyped second
-    parse.
+    In the ``verbatim`` fields a JSON number gives its text as written. An element that is no object keeps
+    its place with two nulls; only such bodies need the untyped second parse.
     """
-    quoted = F.regexp_replace(body, BARE_NUMBER, '$1"$2"')
+    quoted = reduce(_quote_numbers, verbatim, body)
 
     def observations(element_type: str) -> Column:
         return _parse_whole(quoted, f"struct<observations: array<{element_type}>>")["observations"]

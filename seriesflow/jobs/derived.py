@@ -1,16 +1,19 @@
-"""Written tables that are derived from the facts: the wide indicator table, and each pair's newest value."""
+"""Tables that follow the facts: the wide indicator table, each pair's newest value, and a database copy."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from seriesflow.operators.incremental import newest_values
 from seriesflow.operators.indicators import wide_table, wide_table_changes
+from seriesflow.operators.narrowing import touched_by
 from seriesflow.runtime import cached
 from seriesflow.schemas import INDICATOR_VIEW, PAIR
 from seriesflow.sources import files
-from seriesflow.sources.datasets import KeyedTable, Written
-from seriesflow.sources.store import Store, touched_by
+from seriesflow.sources.database import DatabaseFacts
+from seriesflow.sources.datasets import Written
+from seriesflow.sources.store import Store
 
 
 def rebuild_wide_table(store: Store) -> Written:
@@ -24,7 +27,7 @@ def refresh_wide_table(store: Store, upserts: DataFrame) -> DataFrame:
     Only the touched entities are derived again and only changed rows are written, yet the table equals a
     rebuild. Repeating a refresh changes nothing. Report: ``wide_table_changes``.
     """
-    with cached(upserts):
+    with cached(upserts) as upserts:
         touched = store.wide.read(touched_by(upserts, ["entity_id"]))
         changes = store.report("wide_table_changes").replace(wide_table_changes(touched, upserts)).rows
     store.wide.upsert(changes)
@@ -33,7 +36,7 @@ def refresh_wide_table(store: Store, upserts: DataFrame) -> DataFrame:
 
 def sync_wide_table(store: Store) -> None:
     """Make the wide table reflect the current facts, whichever jobs changed them."""
-    _sync(store, store.wide, lambda: rebuild_wide_table(store), lambda changes: refresh_wide_table(store, changes))
+    _sync(store, "wide_indicators", partial(rebuild_wide_table, store), partial(refresh_wide_table, store))
 
 
 def sync_latest_values(store: Store) -> None:
@@ -41,21 +44,34 @@ def sync_latest_values(store: Store) -> None:
 
     Withdrawing a value uncovers an earlier one, so the stored history of every changed pair is consulted.
     """
-    table = store.latest_values
-    _sync(
-        store,
-        table,
-        lambda: table.replace(newest_values(store.facts.read())),
-        lambda changes: table.upsert(newest_values(store.facts.read(touched_by(changes, PAIR)))),
-    )
 
+    def rebuild() -> None:
+        store.latest_values.replace(newest_values(store.facts.read()))
 
-def _sync(store: Store, table: KeyedTable, rebuild: Callable[[], object], apply: Callable[[DataFrame], object]) -> None:
-    """Apply the fact changes that ``table`` has not seen, or rebuild it if the facts were written whole.
+    def apply(changes: DataFrame) -> None:
+        store.latest_values.upsert(newest_values(store.facts.read(touched_by(changes, PAIR))))
+
+    _sync(store, "latest_values", rebuild, apply)
+
+
+def sync_database(store: Store, table: DatabaseFacts) -> None:
+    """Upsert into a database table the facts that changed since the last call. Nothing is deleted there."""
+
+    def rebuild() -> None:
+        if table.exists():
+            table.upsert(store.facts.read())
+        else:
+            table.create_if_absent(store.facts.read())
+
+    _sync(store, f"database_{table.name}", rebuild, table.upsert)
+
+
+def _sync(store: Store, follower: str, rebuild: Callable[[], object], apply: Callable[[DataFrame], object]) -> None:
+    """Apply the fact changes that a follower has not seen, or rebuild it if the facts were written whole.
 
     Progress is noted last. A stop before that repeats the changes, which is harmless.
     """
-    progress = f"{table.path}/_facts_seen"
+    progress = f"{store.root}/progress/{follower}"
     seen = max(map(int, files.list_names(store.spark, progress)), default=0)
     unseen = [version for version in store.facts.current_versions() if version.number > seen]
     if not unseen:

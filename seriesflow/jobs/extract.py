@@ -19,7 +19,9 @@ OUTCOME = """CASE WHEN response_id IS NULL THEN 'no_response'
                   ELSE 'http_error' END"""
 
 
-def extract(catalog: DataFrame, facts: DataFrame, service: Service, landing: str, full_history: bool = False) -> DataFrame:
+def extract(
+    catalog: DataFrame, facts: DataFrame, service: Service, landing: str, full_history: bool = False
+) -> DataFrame:
     """Ask for every listed pair from its resume date, or from 1950, and land the answers in a new folder.
 
     Landing them first lets validation and loading see the same bytes without asking again. Returns the

@@ -13,6 +13,7 @@ from seriesflow.operators import incremental, quality
 from seriesflow.operators import responses as answers
 from seriesflow.operators.merge import inserted_facts
 from seriesflow.runtime import cached, run_together, utc_now
+from seriesflow.schemas import PAIR
 from seriesflow.sources.datasets import Written
 from seriesflow.sources.store import FactChange, Store
 
@@ -39,18 +40,16 @@ def load_increment(
     A pair that cannot be read or stored is reported and the others go on. Failed quality checks only warn.
     Reports: ``incremental_load``, ``incremental_load_totals`` and ``quality_checks``.
     """
-    run_at = run_at or utc_now()
-    set_up_store(store, catalog, run_at)
+    store.create_if_absent()
     with cached(incremental.plan_incremental_load(catalog, responses, store.facts.read())) as plan:
         readable = plan.where("outcome IN ('loaded', 'empty', 'duplicate_date', 'overflow')")
-        change, report, _ = run_together(
+        _, report, _ = run_together(
             store.spark,
-            lambda: store.insert(answers.fact_rows(plan.where("outcome = 'loaded'")), run_at),
+            lambda: set_up_store(store, catalog, run_at),
             lambda: report_load(store, "incremental_load", plan),
-            lambda: store.report("quality_checks").replace(
-                quality.full_checks(answers.clean_rows(readable), readable, rules)
-            ),
+            lambda: store.report("quality_checks").replace(quality.response_checks(readable, rules)),
         )
+        change = store.insert(answers.fact_rows(plan.where("outcome = 'loaded'")), run_at)
     store.register_view()
     export_snapshot(store)
     return LoadResult(change, report)
@@ -62,15 +61,14 @@ def load_history(store: Store, catalog: DataFrame, responses: DataFrame, run_at:
     A pair that fails basic validation is skipped. One that cannot be read or stored ends its entity's run,
     and the pairs listed before it stay loaded. Reports: ``full_load`` and ``full_load_totals``.
     """
-    run_at = run_at or utc_now()
-    set_up_store(store, catalog, run_at)
-    with cached(incremental.plan_full_load(catalog, responses)) as judged:
-        plan = incremental.end_runs_at_first_stop(judged)
-        change, report = run_together(
+    with cached(incremental.plan_full_load(catalog, responses)) as plan:
+        _, report = run_together(
             store.spark,
-            lambda: store.upsert(answers.fact_rows(plan.where("outcome = 'loaded'")), run_at),
-            lambda: report_load(store, "full_load", plan),
+            lambda: set_up_store(store, catalog, run_at),
+            lambda: report_load(store, "full_load", incremental.end_runs_at_first_stop(plan)),
         )
+        loaded = plan.join(report.where("outcome = 'loaded'"), PAIR, "left_semi")
+        change = store.upsert(answers.fact_rows(loaded), run_at)
     store.register_view()
     return LoadResult(change, report)
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from seriesflow.operators import snapshot_files as parsing
 from seriesflow.operators.indicators import analytics_snapshot
+from seriesflow.operators.narrowing import touched_by
 from seriesflow.runtime import cached, run_together
 from seriesflow.schemas import FACT_KEY, PAIR
 from seriesflow.sources.datasets import Written
-from seriesflow.sources.store import FactChange, Store, touched_by
+from seriesflow.sources.store import FactChange, Store
 
 log = logging.getLogger(__name__)
 

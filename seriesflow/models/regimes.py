@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seriesflow.domain import INFLATION_TARGET, MEASURES, UNEMPLOYMENT_TARGET
 from seriesflow.functions.aggregates import varies
 from seriesflow.operators.selection import complete_cases
-from seriesflow.runtime import cached
+from seriesflow.runtime import cached, materialize
 from seriesflow.schemas import WIDE_KEY
 
 REGIME_COUNT = 4
@@ -28,7 +28,7 @@ def assign_regimes(view: DataFrame) -> DataFrame:
 
     Distances are measured in standard deviations, and a constant measure is ignored.
     """
-    rows = complete_cases(view, MEASURES).select(*WIDE_KEY, *MEASURES)
+    rows = materialize(complete_cases(view, MEASURES).select(*WIDE_KEY, *MEASURES), "regimes")
     with cached(rows.select(*[F.col(name).cast("double") for name in MEASURES])) as points:
         spreads = [F.when(varies(name), F.var_pop(name)) for name in MEASURES]
         weights = [1 / variance if variance else 0.0 for variance in points.agg(*spreads).first()]

@@ -8,14 +8,15 @@ Newton's method, which finishes fast. A handful of passes therefore suffices.
 import logging
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from seriesflow.functions.aggregates import varies
 from seriesflow.functions.dates import decade
 from seriesflow.operators.selection import complete_cases
-from seriesflow.runtime import cached
+from seriesflow.runtime import cached, small_table
+from seriesflow.schemas import struct_of
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +27,10 @@ OUTLIER_CURVATURES = (1.0, 0.4, 0.15, 0.05, 0.01, 1e-3, 1e-4, 1e-6)
 TOLERANCE = 1e-8
 MAX_PASSES = 200
 
-TRIALS = pa.schema([("decade", pa.int32()), ("intercept", pa.float64()), ("slope", pa.float64())])
-FITS = TRIALS.insert(1, pa.field("points", pa.int64())).append(pa.field("mean_loss", pa.float64()))
+TRIALS = struct_of(decade=IntegerType(), intercept=DoubleType(), slope=DoubleType())
+FITS = struct_of(
+    decade=IntegerType(), points=LongType(), intercept=DoubleType(), slope=DoubleType(), mean_loss=DoubleType()
+)
 
 
 def robust_tradeoff_lines(view: DataFrame) -> DataFrame:
@@ -41,12 +44,13 @@ def robust_tradeoff_lines(view: DataFrame) -> DataFrame:
     )
     with cached(weighted) as points:
         fits = _descend(points)
-    return view.sparkSession.createDataFrame(pa.Table.from_pylist([fit.asDict() for fit in fits], FITS))
+    return small_table(view.sparkSession, [[fit[name] for name in FITS.names] for fit in fits], FITS)
 
 
 def _descend(points: DataFrame) -> list[Row]:
     """The best line of every decade, starting from a level one through the middle of its points."""
-    starts = points.groupBy("decade").agg(F.percentile_approx("y", 0.5, 100).alias("middle"), varies("x").alias("sloped"))
+    middle = F.percentile_approx("y", 0.5, accuracy=100)
+    starts = points.groupBy("decade").agg(middle.alias("middle"), varies("x").alias("sloped"))
     trials = [(start.decade, start.middle, 0.0) for start in starts.where("sloped").collect()]
     best: dict[int, Row] = {}
     for _ in range(MAX_PASSES):
@@ -69,13 +73,13 @@ def _best_trials(points: DataFrame, trials: list[tuple[int, float, float]]) -> l
 
     The calendar bounds the decades, so the trials can be broadcast and the winners collected.
     """
-    lines = pa.Table.from_pylist([dict(zip(TRIALS.names, trial)) for trial in set(trials)], TRIALS)
+    lines = small_table(points.sparkSession, set(trials), TRIALS)
 
     def moments(weight: str, count: int) -> str:
         return f"array({', '.join(f'sum(n * {weight}{power})' for power in ('', ' * x', ' * x * x')[:count])})"
 
     scored = (
-        points.join(F.broadcast(points.sparkSession.createDataFrame(lines)), "decade")
+        points.join(F.broadcast(lines), "decade")
         .selectExpr("*", "y - intercept - slope * x AS r")
         .groupBy(*TRIALS.names)
         .agg(

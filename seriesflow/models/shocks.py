@@ -58,7 +58,8 @@ def rate_shock_responses(facts: DataFrame, max_horizon: int = 36) -> DataFrame:
     return (
         pivot_series(monthly.repartition("entity_id"))
         .withColumn("cpi_yoy", inflation)
-        .select("entity_id", month_number("obs_date").alias("month"), *[F.col(name).cast("double") for name in MEASURES])
+        .withColumn("month", month_number("obs_date"))
+        .select("entity_id", "month", *[F.col(name).cast("double") for name in MEASURES])
         .groupBy("entity_id")
         .applyInArrow(estimate, RESPONSES)
     )

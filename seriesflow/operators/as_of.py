@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesflow.functions.dates import epoch_micros
+from seriesflow.functions.numbers import from_units, to_units
 from seriesflow.operators import skew
 from seriesflow.operators.revisions import effective_releases
 from seriesflow.operators.selection import latest_per_key, only_series
@@ -22,10 +23,12 @@ from seriesflow.schemas import PAIR
 
 ship_with_tasks(__name__)
 
-# Dates, values and times cross into Python as plain integers. A question has no day.
-EVENT_COLUMNS = [*PAIR, skew.SEGMENT, "moment", "day", "units", "release_id"]
-ANSWERS = "entity_id long, series_id string, moment long, found struct<day: int, units: long, release_id: long>"
-FOUND = pa.struct([("day", pa.int32()), ("units", pa.int64()), ("release_id", pa.int64())])
+# The kinds of event. At the same moment, questions come last. Dates, values and times are plain integers.
+PUBLICATION, WITHDRAWAL, QUESTION = range(3)
+KIND = f"CASE WHEN day IS NULL THEN {QUESTION} WHEN value IS NULL THEN {WITHDRAWAL} ELSE {PUBLICATION} END"
+TIMELINE = [*PAIR, skew.SEGMENT]
+ANSWERS = "entity_id long, series_id string, moment long, found struct<day: int, value: long, release_id: long>"
+FOUND = pa.struct([("day", pa.int32()), ("value", pa.int64()), ("release_id", pa.int64())])
 
 
 def values_as_of(requests: DataFrame, releases: DataFrame, series_ids: Sequence[str]) -> DataFrame:
@@ -36,27 +39,27 @@ def values_as_of(requests: DataFrame, releases: DataFrame, series_ids: Sequence[
         F.explode(F.lit(list(series_ids))).alias("series_id"),
         epoch_micros("requested_at").alias("moment"),
     )
-    publications = effective_releases(only_series(releases, series_ids)).select(
+    publications = only_series(releases, series_ids).select(
         *PAIR,
         epoch_micros("released_at").alias("moment"),
         F.unix_date("obs_date").alias("day"),
-        F.expr("bigint(value * 10000) AS units"),
+        to_units(F.col("value")).alias("value"),
         "release_id",
     )
-    events = publications.unionByName(questions.drop("request_id").distinct(), allowMissingColumns=True)
-    events = skew.split_into_segments(events, PAIR, F.col("moment"))
+    events = publications.unionByName(questions.drop("request_id"), allowMissingColumns=True)
+    events = effective_releases(skew.split_into_segments(events, PAIR, F.col("moment")))
     answers = (
         events.unionByName(_current_at_segment_starts(events))
-        .select(*EVENT_COLUMNS)
-        .repartition(*PAIR, skew.SEGMENT)
-        .sortWithinPartitions(*PAIR, skew.SEGMENT, "moment", F.asc_nulls_last("day"))
+        .selectExpr(*TIMELINE, "moment", f"{KIND} AS kind", *[f"nvl({name}, 0) AS {name}" for name in FOUND.names])
+        .repartition(*TIMELINE)
+        .sortWithinPartitions(*TIMELINE, "moment", "kind")
         .mapInArrow(_sweep, ANSWERS)
     )
-    return skew.salted_join(questions, answers, [*PAIR, "moment"], "left", "request_id").selectExpr(
+    return skew.salted_join(questions, answers, [*PAIR, "moment"], "left", "request_id").select(
         "request_id",
         "series_id",
-        "date_from_unix_date(found.day) AS obs_date",
-        "CAST(found.units * 0.0001 AS decimal(12,4)) AS value",
+        F.date_from_unix_date("found.day").alias("obs_date"),
+        from_units(F.col("found.value")).alias("value"),
         "found.release_id",
     )
 
@@ -69,25 +72,29 @@ def _current_at_segment_starts(events: DataFrame) -> DataFrame:
     return (
         latest_per_key(split, [*keys, skew.SEGMENT], ["moment"])
         .withColumn("until", F.coalesce(replaced_in, skew.PIECES))
-        .where(f"units IS NOT NULL AND until > {skew.SEGMENT}")
+        .where(f"value IS NOT NULL AND until > {skew.SEGMENT}")
         .withColumn(skew.SEGMENT, F.expr(f"explode(sequence({skew.SEGMENT} + 1, until))"))
         .drop("until")
     )
 
 
+def _tuples(batch: pa.RecordBatch, columns: list[str]) -> Iterator[tuple]:
+    return zip(*[batch[name].to_numpy(zero_copy_only=False).tolist() for name in columns])
+
+
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer the questions in sorted timelines. A heap finds the newest day that still has a value."""
-    timeline, current, newest_first = None, {}, []
+    swept, current, newest_first = None, {}, []
     for batch in batches:
         asked, found = [], []
-        for row, event in enumerate(zip(*[column.to_pylist() for column in batch.columns])):
-            if event[:3] != timeline:
-                timeline, current, newest_first = event[:3], {}, []
-            day, units = event[4:6]
-            if day is not None:
+        events = zip(_tuples(batch, TIMELINE), _tuples(batch, ["kind", "day"]), _tuples(batch, FOUND.names))
+        for row, (timeline, (kind, day), release) in enumerate(events):
+            if timeline != swept:
+                swept, current, newest_first = timeline, {}, []
+            if kind != QUESTION:
                 if day not in current:
                     heapq.heappush(newest_first, -day)
-                current[day] = None if units is None else event[4:]
+                current[day] = release if kind == PUBLICATION else None
                 continue
             while newest_first and current[-newest_first[0]] is None:
                 del current[-heapq.heappop(newest_first)]

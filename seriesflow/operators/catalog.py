@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from seriesflow.functions.dates import timestamp_literal
 from seriesflow.schemas import PAIR
 
+DETAILS = ["series_name", "description", "units", "frequency"]
+
 # The most Unicode code points that each text column of the dimension takes.
 LENGTH_LIMITS = {"series_id": 20, "series_name": 100, "units": 50, "frequency": 20}
 
@@ -33,16 +35,48 @@ def listed_pairs(catalog: DataFrame) -> DataFrame:
 
 def new_series(catalog: DataFrame, dimension: DataFrame, created_at: datetime) -> DataFrame:
     """Dimension rows for the series not stored yet, each from its first valid entry."""
-    details = F.struct("series_name", "description", "units", "frequency")
     return (
         catalog.where(_is_valid())
         .groupBy("series_id")
-        .agg(F.min_by(details, "entry_id").alias("details"))
+        .agg(F.min_by(F.struct(*DETAILS), "entry_id").alias("details"))
         .join(dimension, "series_id", "left_anti")
         .select("series_id", "details.*", timestamp_literal(created_at).alias("created_at"))
     )
 
 
+def catalog_drift(catalog: DataFrame, dimension: DataFrame, facts: DataFrame) -> DataFrame:
+    """The series on which catalog, dimension and facts disagree, one row per ``finding``.
+
+    Stored series never change and are never deleted, so the dimension drifts. A series is ``not_added`` if
+    only the catalog has it, ``retired`` if only the dimension has it, ``outdated`` if its valid entries all
+    differ from its dimension row, and ``orphaned`` if it has facts but no dimension row.
+    """
+    details = F.struct(*DETAILS)
+    entries = catalog.groupBy("series_id", F.when(_is_valid(), details).alias("listed")).agg(
+        F.count("*").alias("entries")
+    )
+    described = (
+        entries.join(dimension.select("series_id", details.alias("stored")), "series_id", "full")
+        .groupBy("series_id")
+        .agg(
+            F.sum("entries").alias("catalog_entries"),
+            F.expr("bool_or(stored IS NOT NULL) AS in_dimension"),
+            F.expr("bool_or(listed = stored) AS up_to_date"),
+        )
+    )
+    findings = """array(
+        if(catalog_entries > 0 AND NOT in_dimension, 'not_added', NULL),
+        if(catalog_entries = 0 AND in_dimension, 'retired', NULL),
+        if(NOT up_to_date, 'outdated', NULL),
+        if(stored_rows > 0 AND NOT in_dimension, 'orphaned', NULL))"""
+    return (
+        described.join(facts.groupBy("series_id").agg(F.count("*").alias("stored_rows")), "series_id", "full")
+        .fillna({"catalog_entries": 0, "stored_rows": 0, "in_dimension": False})
+        .selectExpr("series_id", f"explode({findings}) AS finding", "catalog_entries", "stored_rows")
+        .where("finding IS NOT NULL")
+    )
+
+
 def mark_known_series(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add ``is_known``: whether the dimension has the row's series.
 

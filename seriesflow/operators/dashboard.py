@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesflow import domain
-from seriesflow.functions.aggregates import date_if_present, latest_present
+from seriesflow.functions.aggregates import date_if_present, latest_present, unbounded_sum
 from seriesflow.functions.dates import decade, decade_marks
 from seriesflow.functions.labels import month_label, percent_label, short_month_label
-from seriesflow.functions.numbers import exact_mean, scale_position
+from seriesflow.functions.numbers import exact_mean, scale_position, to_units
 from seriesflow.operators.indicators import entity_timeline
 from seriesflow.operators.recessions import FLAGGED
 from seriesflow.operators.selection import complete_cases, top_per_key
@@ -98,11 +98,12 @@ def tradeoff_scatter(view: DataFrame) -> DataFrame:
     entity = _whole_entity()
     point_rate = F.expr(f"if({IS_POINT}, fed_funds_rate, NULL)")
     position = scale_position(point_rate, F.min(point_rate).over(entity), F.max(point_rate).over(entity))
+    kinds = F.expr(f"array(if({IS_POINT}, 'point', NULL), if(obs_date = now_date, 'now', NULL))")
     is_point = F.col("kind") == "point"
     return (
         view.where(IS_PLACED)
         .withColumns({"position": position, "now_date": F.max("obs_date").over(entity)})
-        .withColumn("kind", F.expr(f"explode(array(if({IS_POINT}, 'point', NULL), if(obs_date = now_date, 'now', NULL)))"))
+        .withColumn("kind", F.explode(kinds))
         .where("kind IS NOT NULL")
         .select(
             *WIDE_KEY,
@@ -118,18 +119,20 @@ def tradeoff_scatter(view: DataFrame) -> DataFrame:
 
 def tradeoff_density(view: DataFrame) -> DataFrame:
     """All entities' points on a grid of whole percents per decade, for when there are too many to draw."""
-    cell = [
-        decade("obs_date").alias("decade"),
-        F.floor("unemployment").cast("long").alias("unemployment_bin"),
-        F.floor("cpi_yoy").cast("long").alias("inflation_bin"),
-    ]
+    cell = {
+        "decade": decade("obs_date"),
+        "unemployment_bin": F.floor("unemployment").cast("long"),
+        "inflation_bin": F.floor("cpi_yoy").cast("long"),
+    }
     return (
         complete_cases(view, domain.MEASURES)
+        .groupBy("entity_id", *[value.alias(name) for name, value in cell.items()])
+        .agg(F.count("*").alias("points"), F.sum(to_units(F.col("fed_funds_rate"))).alias("units"))
         .groupBy(*cell)
         .agg(
-            F.count("*").alias("points"),
-            F.count_distinct("entity_id").alias("entities"),
-            exact_mean(F.sum("fed_funds_rate"), F.count("*")).alias("mean_rate"),
+            F.sum("points").alias("points"),
+            F.count("*").alias("entities"),
+            exact_mean(unbounded_sum("units"), F.sum("points")).alias("mean_rate"),
         )
     )
 
@@ -168,7 +171,9 @@ def summarize_datasets(cards: DataFrame, chart: DataFrame, bands: DataFrame, sca
         per_entity(chart, "count_if(measure = 'cpi_yoy') AS chart_rows"),
         per_entity(bands, "count(*) AS recession_bands"),
         per_entity(
-            scatter, "count_if(kind = 'point') AS scatter_points", "max(obs_date) FILTER (WHERE kind = 'now') AS now_date"
+            scatter,
+            "count_if(kind = 'point') AS scatter_points",
+            "max(obs_date) FILTER (WHERE kind = 'now') AS now_date",
         ),
     ]
     summary = cards.select("entity_id", *[f"latest_{card}" for card in CARDS], "latest_date")

@@ -4,7 +4,7 @@ The pivot aggregates before it shuffles. An entity with very many series thus sh
 before any window sees it, and the calendar bounds every window over an entity.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,14 +33,17 @@ def pivot_series(facts: DataFrame, names: Mapping[str, str] = BUSINESS_NAMES) ->
     )
 
 
-def _exact_inflation() -> Column:
-    return percent_change(F.col("cpi_index"), twelve_rows_earlier("cpi_index"))
+def with_inflation(wide: DataFrame, **changes: Callable[[Column, Column], Column]) -> DataFrame:
+    """Add a column for each named way of computing the change of ``cpi_index`` over twelve rows."""
+    index, base = F.col("cpi_index"), F.col("base_index")
+    based = wide.withColumn("base_index", twelve_rows_earlier("cpi_index"))
+    return based.withColumns({name: change(index, base) for name, change in changes.items()})
 
 
 def wide_table(facts: DataFrame) -> DataFrame:
     """The indicator view together with the price index that its inflation comes from."""
-    derived = {"cpi_yoy": _exact_inflation(), "is_recession": whole_flag("is_recession")}
-    return pivot_series(facts).withColumns(derived).select(*WIDE_TABLE.names)
+    wide = pivot_series(facts).withColumn("is_recession", whole_flag("is_recession"))
+    return with_inflation(wide, cpi_yoy=percent_change).select(*WIDE_TABLE.names)
 
 
 def indicator_view(facts: DataFrame) -> DataFrame:
@@ -50,9 +53,8 @@ def indicator_view(facts: DataFrame) -> DataFrame:
 
 def analytics_snapshot(facts: DataFrame) -> DataFrame:
     """The table for export: the headline series as unrounded doubles, and inflation computed in doubles."""
-    inflation = float_percent_change(F.col("cpi_index"), twelve_rows_earlier("cpi_index"))
     doubles = [F.col(name).cast("double") for name in BUSINESS_NAMES.values()]
-    return pivot_series(facts).select(*WIDE_KEY, *doubles, inflation.alias("cpi_yoy"))
+    return with_inflation(pivot_series(facts), cpi_yoy=float_percent_change).select(*WIDE_KEY, *doubles, "cpi_yoy")
 
 
 def snapshot_preview(snapshot: DataFrame, count: int = 5) -> DataFrame:
@@ -85,7 +87,7 @@ def wide_table_changes(wide: DataFrame, upserts: DataFrame) -> DataFrame:
         wide.withColumns({"shown_before": shown, "index_before": F.col("cpi_index")})
         .join(upserts.groupBy(*WIDE_KEY).agg(*patch_columns), WIDE_KEY, "full")
         .withColumns(patched_columns)
-        .withColumn("cpi_yoy", _exact_inflation())
+        .transform(with_inflation, cpi_yoy=percent_change)
         .withColumn("change_type", change_type)
         .where("change_type IS NOT NULL OR cpi_index IS DISTINCT FROM index_before")
         .select(*WIDE_TABLE.names, "change_type")

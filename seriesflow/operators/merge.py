@@ -5,29 +5,35 @@ A delivery has one row per fact key, with a ``value`` and optionally ``source_at
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesflow.functions.dates import timestamp_literal
-from seriesflow.schemas import FACT_KEY, PAIR, PROVENANCE
+from seriesflow.schemas import FACT_KEY, FACTS, PAIR, PROVENANCE
 
 # Pairs are hashed into this many lanes, and lane n hands out every id that leaves the remainder n.
 ID_LANES = 65_536
 
 
+def _with_lane(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.pmod(F.xxhash64(*PAIR), ID_LANES))
+
+
+def _along_lane(*order: str) -> WindowSpec:
+    return Window.partitionBy("lane").orderBy(*PAIR, *order)
+
+
+def _fresh_id(above: int, along_lane: WindowSpec) -> Column:
+    return (F.row_number().over(along_lane).cast("long") - 1) * ID_LANES + F.col("lane") + (above + 1)
+
+
 def number_rows(rows: DataFrame, name: str, above: int, order: list[str]) -> DataFrame:
     """Add unique numbers greater than ``above``. The ``order`` columns must tell a pair's rows apart.
 
     There is no global sort or counter. The numbers have gaps but depend only on the rows themselves, so a
     retried task repeats them.
     """
-    lane = F.pmod(F.xxhash64(*PAIR), ID_LANES)
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy(*PAIR, *order)).cast("long") - 1
-    return (
-        rows.withColumn("lane", lane)
-        .withColumn(name, turn * ID_LANES + F.col("lane") + (above + 1))
-        .drop("lane")
-    )
+    return _with_lane(rows).withColumn(name, _fresh_id(above, _along_lane(*order))).drop("lane")
 
 
 def _with_provenance(delivery: DataFrame) -> DataFrame:
@@ -45,33 +51,44 @@ def inserted_facts(delivery: DataFrame, last_id: int, run_at: datetime) -> DataF
 def upserted_facts(
     delivery: DataFrame, stored: DataFrame, last_id: int, run_at: datetime, newest_wins: bool = False
 ) -> DataFrame:
-    """The fact rows that a delivery adds or overwrites. Untouched rows are not returned.
+    """The fact rows that a delivery adds or overwrites, each with the ``previous`` row, if there was one.
 
     A stored key takes the delivered value, even an equal or missing one, and keeps its id and
-    ``loaded_at``. With ``newest_wins``, a value is ignored if the stored one has a later source, which
-    makes the result independent of the order of deliveries.
+    ``loaded_at``. With ``newest_wins``, a value is ignored unless its source is later than the stored
+    one's, which makes the result independent of the order and repetition of deliveries.
+
+    Stored and delivered rows are sorted together, so that one shuffle both matches and numbers them.
     """
-    previous = stored.select(
-        *FACT_KEY,
-        F.struct("observation_id", "loaded_at").alias("stored"),
-        F.struct(*PROVENANCE.names).alias("stored_source"),
+    source = F.struct(*PROVENANCE.names)
+    stored_row = F.struct("observation_id", "value", "loaded_at", source.alias("source"))
+    rows = (
+        _with_provenance(delivery)
+        .withColumn("delivered", F.lit(True))
+        .unionByName(stored.select(*FACT_KEY, stored_row.alias("stored")), allowMissingColumns=True)
     )
-    matched = _with_provenance(delivery).join(previous, FACT_KEY, "left")
+    along_lane, key = _along_lane("obs_date", "delivered"), F.struct(*FACT_KEY)
+    previous = F.when(F.lag(key).over(along_lane) == key, F.lag("stored").over(along_lane))
+    matched = _with_lane(rows).withColumns({"previous": previous, "fresh_id": _fresh_id(last_id, along_lane)})
     if newest_wins:
-        matched = matched.where("stored IS NULL OR struct(source_at, source_id) >= stored_source")
-    kept = {name: F.coalesce(f"stored.{name}", name) for name in ("observation_id", "loaded_at")}
-    return inserted_facts(matched, last_id, run_at).withColumns(kept).drop("stored", "stored_source")
+        matched = matched.where(F.isnull("previous") | (source > F.col("previous.source")))
+
+    now = timestamp_literal(run_at)
+    audit = {
+        "observation_id": F.coalesce("previous.observation_id", "fresh_id"),
+        "loaded_at": F.coalesce("previous.loaded_at", now),
+        "updated_at": now,
+    }
+    return matched.where("delivered").withColumns(audit).select(*FACTS.names, "previous")
 
 
-def describe_changes(delivery: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each delivered value beside the stored one: ``inserted``, ``revised`` or ``unchanged``."""
-    previous = stored.selectExpr(*FACT_KEY, "value AS old_value", "true AS is_stored")
-    return delivery.join(previous, FACT_KEY, "left").selectExpr(
+def describe_changes(upserted: DataFrame) -> DataFrame:
+    """Each of the ``upserted_facts`` beside the value it replaced: ``inserted``, ``revised`` or ``unchanged``."""
+    return upserted.selectExpr(
         *FACT_KEY,
-        "old_value",
+        "previous.value AS old_value",
         "value AS new_value",
-        """CASE WHEN is_stored IS NULL THEN 'inserted'
-                WHEN value <=> old_value THEN 'unchanged'
+        """CASE WHEN previous IS NULL THEN 'inserted'
+                WHEN value <=> previous.value THEN 'unchanged'
                 ELSE 'revised'
            END AS action""",
     )

@@ -1,15 +1,17 @@
 """Audits of the stored facts: gaps, staleness, outliers, coverage and disagreements about inflation."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesflow.functions.aggregates import date_if_present
-from seriesflow.functions.dates import month_number
-from seriesflow.functions.numbers import exact_mean, float_percent_change, percent_change
-from seriesflow.operators.indicators import pivot_series, twelve_rows_earlier
+from seriesflow.functions.aggregates import date_if_present, unbounded_sum
+from seriesflow.functions.dates import month_number, month_start
+from seriesflow.functions.numbers import exact_mean, float_percent_change, percent_change, to_units
+from seriesflow.operators.indicators import pivot_series, twelve_rows_earlier, with_inflation
 from seriesflow.operators.timeseries import a_year_away, pair_timeline
 from seriesflow.schemas import FACT_KEY, PAIR, WIDE_KEY
 
+MONTHS_PER_MASK = 60
+
 VALUE_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 # Distinct counts use sketches of 2**14 buckets, whose standard error is below 1%.
@@ -17,26 +19,49 @@ SKETCH_BUCKET_BITS = 14
 
 
 def calendar_gaps(facts: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Runs of months without a value between two months that have one, in series labelled monthly."""
-    monthly = dimension.where("lower(trim(frequency)) = 'monthly'")
-    by_month = Window.partitionBy(*PAIR).orderBy("month")
-    # Most pairs have one row a month, so aggregating before the shuffle would save nothing.
-    covered = (
-        facts.repartition(*PAIR)
-        .groupBy(*PAIR, F.trunc("obs_date", "month").alias("month"))
-        .agg(F.expr("if(count(value) = 0, count(*), 0) AS idle_rows"))
-        .withColumn("idle_so_far", F.sum("idle_rows").over(by_month))
-        .where("idle_rows = 0")
+    """Runs of months without a value between two months that have one, in series labelled monthly.
+
+    A pair's covered months are packed into bit masks before the shuffle. Only the months at the edges of
+    covered runs are unpacked again.
+    """
+    edges = (
+        facts.where("value IS NOT NULL")
+        .withColumn("month", month_number("obs_date"))
+        .groupBy(*PAIR, F.expr(f"month - month % {MONTHS_PER_MASK} AS first_month"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, month % {MONTHS_PER_MASK})) AS mask"))
+        .withColumn("bit", F.expr(f"explode(sequence(0, {MONTHS_PER_MASK - 1}))"))
+        .selectExpr(
+            *PAIR,
+            "first_month + bit AS month",
+            "getbit(mask & ~shiftleft(mask, 1), bit) = 1 AS opens",
+            "getbit(mask & ~shiftright(mask, 1), bit) = 1 AS closes",
+        )
+        .where("opens OR closes")
     )
-    previous = F.lag("month").over(by_month)
-    gaps = covered.select(
-        *PAIR,
-        F.add_months(previous, 1).alias("gap_start"),
-        F.add_months("month", -1).alias("gap_end"),
-        (month_number("month") - month_number(previous) - 1).alias("months"),
-        (F.col("idle_so_far") - F.lag("idle_so_far").over(by_month)).alias("null_rows"),
-    ).where("months > 0")
-    return gaps.join(monthly, "series_id", "left_semi").select(*gaps.columns)
+    gaps = (
+        edges.withColumn("previous", F.lag("month").over(Window.partitionBy(*PAIR).orderBy("month")))
+        .where("opens AND month > previous + 1")
+        .select(
+            *PAIR,
+            month_start(F.col("previous") + 1).alias("gap_start"),
+            month_start(F.col("month") - 1).alias("gap_end"),
+            F.expr("month - previous - 1 AS months"),
+        )
+    )
+    return (
+        gaps.join(_blank_dates(facts), PAIR, "left")
+        .join(dimension.where("lower(trim(frequency)) = 'monthly'"), "series_id", "left_semi")
+        .select(*gaps.columns, _count_blank_dates("day BETWEEN gap_start AND last_day(gap_end)").alias("null_rows"))
+    )
+
+
+def _blank_dates(facts: DataFrame) -> DataFrame:
+    """Per pair, the list of dates that are stored without a value."""
+    return facts.where("value IS NULL").groupBy(*PAIR).agg(F.collect_list("obs_date").alias("blank_dates"))
+
+
+def _count_blank_dates(condition: str) -> Column:
+    return F.expr(f"coalesce(array_size(filter(blank_dates, day -> {condition})), 0L)")
 
 
 def series_freshness(catalog: DataFrame, facts: DataFrame) -> DataFrame:
@@ -46,33 +71,40 @@ def series_freshness(catalog: DataFrame, facts: DataFrame) -> DataFrame:
         F.max(date_if_present("value")).alias("last_value_date"),
         F.max("updated_at").alias("last_updated_at"),
     )
-    blanks = facts.where("value IS NULL").groupBy(*PAIR).agg(F.collect_list("obs_date").alias("blank_dates"))
     newest = facts.select(F.max("obs_date")).scalar()
-    trailing = "filter(blank_dates, day -> last_value_date IS NULL OR day > last_value_date)"
     return (
         catalog.select(*PAIR)
         .distinct()
         .join(ends, PAIR, "left")
-        .join(blanks, PAIR, "left")
+        .join(_blank_dates(facts), PAIR, "left")
         .select(
             *ends.columns,
             (month_number(newest) - month_number("last_value_date")).alias("months_behind"),
-            F.expr(f"coalesce(array_size({trailing}), 0L) AS trailing_nulls"),
+            _count_blank_dates("last_value_date IS NULL OR day > last_value_date").alias("trailing_nulls"),
         )
     )
 
 
 def series_profile(dimension: DataFrame, facts: DataFrame) -> DataFrame:
     """Coverage, missing values and value range of every series in the dimension, over all entities."""
-    stats = facts.groupBy("series_id").agg(
-        F.count_distinct("entity_id").alias("entities"),
+    pairs = facts.groupBy(*PAIR).agg(
         F.count("*").alias("row_count"),
-        F.count_if(F.isnull("value")).alias("null_count"),
+        F.count("value").alias("value_count"),
         F.min("obs_date").alias("first_date"),
         F.max("obs_date").alias("last_date"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        exact_mean(F.sum("value"), F.count("value")).alias("mean_value"),
+        F.sum(to_units(F.col("value"))).alias("units"),
+    )
+    stats = pairs.groupBy("series_id").agg(
+        F.count("*").alias("entities"),
+        F.sum("row_count").alias("row_count"),
+        F.expr("sum(row_count - value_count) AS null_count"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        exact_mean(unbounded_sum("units"), F.sum("value_count")).alias("mean_value"),
     )
     profiles = dimension.select("series_id", "series_name").join(stats, "series_id", "left")
     return profiles.fillna(0, ["entities", "row_count", "null_count"])
@@ -99,26 +131,21 @@ def spike_outliers(facts: DataFrame, factor: int = 10) -> DataFrame:
 
 def lag_audit(facts: DataFrame) -> DataFrame:
     """The dates on which inflation over twelve rows differs from inflation over a calendar year."""
-    index = F.col("cpi_index")
     return (
-        pivot_series(facts)
-        .select(
-            *WIDE_KEY,
-            twelve_rows_earlier("obs_date").alias("row_base_date"),
-            percent_change(index, twelve_rows_earlier("cpi_index")).alias("row_yoy"),
-            percent_change(index, a_year_away("cpi_index", ["entity_id"], -1)).alias("calendar_yoy"),
-        )
+        with_inflation(pivot_series(facts), row_yoy=percent_change)
+        .withColumn("row_base_date", twelve_rows_earlier("obs_date"))
+        .withColumn("calendar_base", a_year_away("cpi_index", ["entity_id"], -1))
+        .withColumn("calendar_yoy", percent_change(F.col("cpi_index"), F.col("calendar_base")))
         .where("row_yoy IS DISTINCT FROM calendar_yoy")
+        .select(*WIDE_KEY, "row_base_date", "row_yoy", "calendar_yoy")
     )
 
 
 def reconcile_inflation(facts: DataFrame) -> DataFrame:
     """Per entity, how often the view's exact inflation and the snapshot's floating-point one disagree."""
-    index, base = F.col("cpi_index"), twelve_rows_earlier("cpi_index")
-    differs = percent_change(index, base).cast("double") != float_percent_change(index, base)
     return (
-        pivot_series(facts)
-        .withColumn("differs", differs)
+        with_inflation(pivot_series(facts), exact=percent_change, floating=float_percent_change)
+        .withColumn("differs", F.expr("double(exact) != floating"))
         .groupBy("entity_id")
         .agg(
             F.count("*").alias("view_rows"),

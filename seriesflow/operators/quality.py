@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from seriesflow.functions.numbers import nan_to_null, overflows, share
+from seriesflow.functions.numbers import nan_to_null, overflows
 from seriesflow.operators import skew
 from seriesflow.operators.catalog import LENGTH_LIMITS, mark_known_series
 from seriesflow.operators.selection import top_per_key
@@ -15,6 +15,7 @@ from seriesflow.schemas import FACT_KEY, PAIR
 
 # A batch fails if more than this share of its values is missing.
 MAX_NULL_SHARE = 0.05
+NULL_SHARE = "coalesce(try_divide(null_count, row_count), 0)"
 
 
 def missing_as_null(rows: DataFrame) -> DataFrame:
@@ -22,17 +23,20 @@ def missing_as_null(rows: DataFrame) -> DataFrame:
     return rows.withColumn("value", nan_to_null(F.col("value").try_cast("double")))
 
 
+def _range_side(value: Column) -> Column:
+    return F.when(value < nan_to_null("lo"), "low").when(value > nan_to_null("hi"), "high")
+
+
 def mark_out_of_range(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the series' bounds ``lo`` and ``hi``, and the ``side`` on which the value leaves them.
 
     ``side`` is ``low``, ``high`` or null. Bounds are inclusive, and a missing rule or bound checks nothing.
     """
-    value = nan_to_null(F.col("value").try_cast("double"))
-    side = F.when(value < nan_to_null("lo"), "low").when(value > nan_to_null("hi"), "high")
+    side = _range_side(nan_to_null(F.col("value").try_cast("double")))
     return rows.join(rules.select("series_id", "lo", "hi"), "series_id", "left").withColumn("side", side)
 
 
-def batch_stats(rows: DataFrame, keys: list[str] = PAIR, **counted: Column) -> DataFrame:
+def batch_stats(rows: DataFrame, **counted: Column) -> DataFrame:
     """Per batch: ``row_count``, ``null_count``, ``undated_count``, ``duplicate_count`` and a count of each
     further condition.
 
@@ -42,54 +46,58 @@ def batch_stats(rows: DataFrame, keys: list[str] = PAIR, **counted: Column) -> D
     counted = {"null_count": F.isnull("value"), "undated_count": F.isnull("obs_date"), **counted}
     per_date = (
         missing_as_null(rows)
-        .groupBy(*keys, "obs_date")
+        .groupBy(*FACT_KEY)
         .agg(F.count("*").alias("row_count"), *[F.count_if(test).alias(name) for name, test in counted.items()])
     )
     totals = [F.sum(name).alias(name) for name in ["row_count", *counted]]
-    return per_date.groupBy(*keys).agg(*totals, F.expr("sum(row_count - 1) AS duplicate_count"))
+    return per_date.groupBy(*PAIR).agg(*totals, F.expr("sum(row_count - 1) AS duplicate_count"))
 
 
-def _with_empty_batches(stats: DataFrame, expected: DataFrame, keys: list[str]) -> DataFrame:
-    counts = [column for column in stats.columns if column not in keys]
-    return stats.join(expected.select(*keys).distinct(), keys, "full").fillna(0, counts)
+def _with_empty_batches(stats: DataFrame, expected: DataFrame) -> DataFrame:
+    counts = [column for column in stats.columns if column not in PAIR]
+    return stats.join(expected.select(*PAIR).distinct(), PAIR, "full").fillna(0, counts)
 
 
-def full_checks(rows: DataFrame, expected: DataFrame, rules: DataFrame, keys: list[str] = PAIR) -> DataFrame:
+def full_checks(rows: DataFrame, expected: DataFrame, rules: DataFrame) -> DataFrame:
     """Five rows per batch, one per check, each with the batch's ``verdict``.
 
-    Every batch in ``expected`` is reported, even without rows. The row count is only advisory, because an
+    Every pair in ``expected`` is reported, even without rows. The row count is only advisory, because an
     incremental batch is short by design; so an empty batch passes.
     """
-    stats = batch_stats(mark_out_of_range(rows, rules), keys, range_count=F.isnotnull("side"))
-    batches = _with_empty_batches(stats, expected, keys).join(
-        rules.select("series_id", "min_rows"), "series_id", "left"
-    )
-    is_numeric = isinstance(rows.schema["value"].dataType, NumericType)
-    deciding = [
-        _check("null_share", share("null_count", "row_count"), at_most=F.lit(MAX_NULL_SHARE)),
-        _check("duplicates", F.col("duplicate_count"), at_most=F.lit(0)),
-        _check("range", F.col("range_count"), at_most=F.lit(0)),
-        _check("numeric_type", F.lit(int(is_numeric)), at_least=F.lit(1)),
+    stats = batch_stats(mark_out_of_range(rows, rules), range_count=F.isnotnull("side"))
+    batches = _with_empty_batches(stats, expected).join(rules, "series_id", "left")
+    return _report_checks(batches, PAIR, isinstance(rows.schema["value"].dataType, NumericType))
+
+
+def response_checks(parsed: DataFrame, rules: DataFrame) -> DataFrame:
+    """The same five checks on the ``records`` of each parsed response, counted in place without a shuffle."""
+    stats = {
+        "row_count": F.size("records"),
+        "null_count": F.expr("size(filter(records.number, number -> number IS NULL))"),
+        "duplicate_count": F.expr("size(records) - size(array_distinct(records.obs_date))"),
+        "range_count": F.size(F.filter("records.number", lambda number: _range_side(number).isNotNull())),
+    }
+    number_type = parsed.schema["records"].dataType.elementType["number"].dataType
+    batches = parsed.join(rules, "series_id", "left").withColumns(stats)
+    return _report_checks(batches, ["response_id", *PAIR], isinstance(number_type, NumericType))
+
+
+def _report_checks(batches: DataFrame, keys: list[str], is_numeric: bool) -> DataFrame:
+    # Each check: what it observes, how that must compare with its threshold, and the threshold.
+    checks = {
+        "null_share": (NULL_SHARE, "<=", MAX_NULL_SHARE),
+        "duplicates": ("duplicate_count", "<=", 0),
+        "range": ("range_count", "<=", 0),
+        "row_count": ("row_count", ">=", "coalesce(min_rows, 1)"),
+        "numeric_type": (int(is_numeric), ">=", 1),
+    }
+    results = [
+        f"""struct('{name}' AS check_name, double({observed}) AS observed, double({threshold}) AS threshold,
+                   {observed} {comparison} {threshold} AS passed, {name != "row_count"} AS affects_verdict)"""
+        for name, (observed, comparison, threshold) in checks.items()
     ]
-    advisory = _check("row_count", F.col("row_count"), at_least=F.expr("coalesce(min_rows, 1)"), decides=False)
-    verdict = F.least(*[check["passed"] for check in deciding])
-    return batches.select(*keys, F.inline(F.array(*deciding, advisory)), verdict.alias("verdict"))
-
-
-def _check(
-    name: str,
-    observed: Column,
-    at_most: Column | None = None,
-    at_least: Column | None = None,
-    decides: bool = True,
-) -> Column:
-    threshold, passed = (at_least, observed >= at_least) if at_most is None else (at_most, observed <= at_most)
-    return F.struct(
-        F.lit(name).alias("check_name"),
-        observed.cast("double").alias("observed"),
-        threshold.cast("double").alias("threshold"),
-        passed.alias("passed"),
-        F.lit(decides).alias("affects_verdict"),
+    return batches.withColumn("results", F.array(*map(F.expr, results))).selectExpr(
+        *keys, "inline(results)", "forall(results, result -> result.passed OR NOT result.affects_verdict) AS verdict"
     )
 
 
@@ -97,7 +105,7 @@ def _basic_failures() -> Column:
     return F.array_compact(
         F.array(
             F.expr("if(row_count = 0, 'empty', NULL)"),
-            F.when(share("null_count", "row_count") > MAX_NULL_SHARE, "null_share"),
+            F.when(F.expr(NULL_SHARE) > MAX_NULL_SHARE, "null_share"),
             F.expr("if(duplicate_count > 0, 'duplicate_date', NULL)"),
         )
     )
@@ -105,11 +113,11 @@ def _basic_failures() -> Column:
 
 def basic_checks(rows: DataFrame, expected: DataFrame) -> DataFrame:
     """One row per batch. It has ``passed`` if it has rows, few missing values and no repeated date."""
-    return _with_empty_batches(batch_stats(rows), expected, PAIR).select(
+    return _with_empty_batches(batch_stats(rows), expected).select(
         *PAIR,
         "row_count",
         "null_count",
-        share("null_count", "row_count").alias("null_share"),
+        F.expr(NULL_SHARE).alias("null_share"),
         "duplicate_count",
         (F.size(_basic_failures()) == 0).alias("passed"),
     )

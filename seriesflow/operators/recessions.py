@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesflow.domain import RECESSION_FLAG
-from seriesflow.functions.aggregates import earliest_present
+from seriesflow.functions.aggregates import earliest_present, latest_present
 from seriesflow.functions.numbers import whole_flag
 from seriesflow.operators.indicators import entity_timeline
 from seriesflow.operators.selection import only_series
@@ -39,6 +39,18 @@ def recession_intervals(view: DataFrame, include_open: bool = False) -> DataFram
     return summarize_recessions(view, F.count_if("flagged").alias("flagged_rows"), include_open=include_open)
 
 
+def open_recessions(view: DataFrame) -> DataFrame:
+    """The recessions that have not ended, which no chart shades, and how far unemployment has moved in them."""
+    runs = summarize_recessions(
+        view,
+        F.max("obs_date").alias("last_date"),
+        F.count("*").alias("flagged_rows"),
+        (latest_present("unemployment") - earliest_present("unemployment")).alias("unemployment_change"),
+        include_open=True,
+    )
+    return runs.where("end_date IS NULL").drop("end_date")
+
+
 def recession_impact(view: DataFrame) -> DataFrame:
     """For every finished recession, how far unemployment rose and how far the rate was cut."""
     peak_first = F.expr("if(unemployment IS NULL, NULL, struct(-unemployment, obs_date))")

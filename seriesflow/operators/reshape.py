@@ -4,9 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType
 
 from seriesflow.domain import BUSINESS_NAMES
-from seriesflow.schemas import WIDE_KEY
+from seriesflow.operators.selection import with_costly_column
+from seriesflow.runtime import small_table
+from seriesflow.schemas import WIDE_KEY, struct_of
+
+PLACES = struct_of(place=IntegerType(), series_id=StringType())
 
 
 def pivot_to_lists(facts: DataFrame) -> DataFrame:
@@ -35,18 +40,23 @@ def pivot_to_columns(facts: DataFrame, names: Mapping[str, str] = BUSINESS_NAMES
     if len(found) > limit:
         raise ValueError(f"More than {limit} series cannot be columns; use pivot_to_lists")
     series_ids = [row.series_id for row in found]
+    places = small_table(facts.sparkSession, enumerate(series_ids), PLACES)
 
-    # Rows are shuffled narrow and become wide only in the last projection.
-    by_series = """CASE WHEN size(array_distinct(entries.series_id)) = size(entries) THEN map_from_entries(entries)
-        ELSE raise_error(concat('Duplicate key for entity ', entity_id, ' on ', obs_date)) END"""
-    rows = (
-        facts.groupBy(*WIDE_KEY)
-        .agg(F.expr("collect_list(struct(series_id, value)) AS entries"))
-        .selectExpr(*WIDE_KEY, f"{by_series} AS by_series")
-    )
-    values = F.col("by_series")
-    return rows.select(*WIDE_KEY, *[values[series_id] for series_id in series_ids]).toDF(
-        *_distinct_names([*WIDE_KEY, *[names.get(series_id, series_id) for series_id in series_ids]])
+    # Rows are shuffled narrow. Each value is then padded with the nulls before it, so that it lands on its
+    # column's index.
+    cells = """if(
+        size(array_distinct(entries.place)) < size(entries),
+        raise_error(concat('Duplicate key for entity ', entity_id, ' on ', obs_date)),
+        flatten(transform(entries, (entry, i) -> concat(
+            array_repeat(nullif(entry.value, entry.value), entry.place - nvl(get(entries, i - 1).place + 1, 0)),
+            array(entry.value)))))"""
+    return (
+        facts.join(F.broadcast(places), "series_id")
+        .groupBy(*WIDE_KEY)
+        .agg(F.expr("sort_array(collect_list(struct(place, value))) AS entries"))
+        .transform(with_costly_column, "cells", F.expr(cells))
+        .selectExpr(*WIDE_KEY, *[f"get(cells, {place})" for place in range(len(series_ids))])
+        .toDF(*_distinct_names([*WIDE_KEY, *[names.get(series_id, series_id) for series_id in series_ids]]))
     )
 
 

@@ -4,6 +4,8 @@ A response is judged whole, so its elements stay in an array on its row until th
 takes no shuffle, and a bad response becomes a row with a reason instead of an exception.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,10 @@ def latest_responses(responses: DataFrame, keys: list[str] = PAIR) -> DataFrame:
     return latest_per_key(responses, keys, ARRIVAL_ORDER)
 
 
-def with_elements(responses: DataFrame) -> DataFrame:
+def with_elements(responses: DataFrame, verbatim: Sequence[str] = ("date", "value")) -> DataFrame:
     """Add ``elements``, the raw dates and values; null unless the request succeeded with a sound body."""
-    return with_costly_column(responses, "elements", F.when(F.expr(HTTP_OK), payload_elements(F.col("body"))))
+    elements = F.when(F.expr(HTTP_OK), payload_elements(F.col("body"), verbatim))
+    return with_costly_column(responses, "elements", elements)
 
 
 def check_structure(responses: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def check_structure(responses: DataFrame) -> DataFrame:
         .otherwise(F.expr("if(size(elements) = 0, 'empty', 'ok')"))
     )
     checked = {"verdict": verdict, "record_count": F.array_size("elements").cast("long")}
-    return with_elements(responses).withColumns(checked).drop("elements")
+    return with_elements(responses, verbatim=()).withColumns(checked).drop("elements")
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         return record.withField("value", stored_numeral(record["value"], record["number"]))
 
     records = F.transform(F.array_compact(F.transform("elements", typed)), storable)
-    return with_costly_column(with_elements(responses), "records", records).selectExpr(
+    return with_costly_column(with_elements(responses, verbatim=["value"]), "records", records).selectExpr(
         "response_id",
         *PAIR,
         "fetched_at",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seriesflow.functions.dates import epoch_micros
 from seriesflow.operators import skew
 from seriesflow.operators.incremental import high_water_marks
+from seriesflow.operators.narrowing import touched_by
 from seriesflow.operators.selection import latest_per_key
 from seriesflow.schemas import FACT_KEY, PAIR, PROVENANCE
 
@@ -20,15 +21,19 @@ def latest_releases(releases: DataFrame) -> DataFrame:
 
 
 def effective_releases(releases: DataFrame) -> DataFrame:
-    """One release per observation and moment: copies merge, and a correction hides what it corrects."""
-    return releases.groupBy(*FACT_KEY, "released_at").agg(
+    """One release per observation and moment: copies merge, and a correction hides what it corrects.
+
+    Columns that follow from the observation and the moment are kept.
+    """
+    return releases.groupBy(*releases.drop("value", "release_id").columns).agg(
         F.max_by("value", "release_id").alias("value"), F.max("release_id").alias("release_id")
     )
 
 
 def missed_revisions(releases: DataFrame, facts: DataFrame) -> DataFrame:
     """Published changes at or before a pair's high-water mark, which an incremental load never asks for."""
-    stored = facts.selectExpr(*FACT_KEY, "value AS stored_value", "updated_at")
+    nearby = touched_by(releases, PAIR, by_date=True)
+    stored = nearby(facts).selectExpr(*FACT_KEY, "value AS stored_value", "updated_at")
     return (
         latest_releases(releases)
         .join(stored, FACT_KEY, "left")
@@ -51,7 +56,7 @@ def missed_revisions(releases: DataFrame, facts: DataFrame) -> DataFrame:
 
 def revision_history(releases: DataFrame) -> DataFrame:
     """Every value that an observation has had, with the half-open time span in which it was valid."""
-    rows = skew.split_into_segments(effective_releases(releases), FACT_KEY, epoch_micros("released_at"))
+    rows = effective_releases(skew.split_into_segments(releases, FACT_KEY, epoch_micros("released_at")))
     in_order = skew.within_segment(FACT_KEY, "released_at")
     before, after = skew.earlier_segments(FACT_KEY), skew.later_segments(FACT_KEY)
 

@@ -62,11 +62,11 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 def restored_facts(lines: DataFrame) -> DataFrame:
     """The headline series of the dated lines as a delivery. On a repeated date the largest value wins."""
-    columns = [F.col(name).alias(series_id) for series_id, name in BUSINESS_NAMES.items()]
+    cells = ", ".join(f"'{series_id}', {name}" for series_id, name in BUSINESS_NAMES.items())
     text = F.col("text")
     return (
         lines.where("obs_date IS NOT NULL")
-        .unpivot(WIDE_KEY, columns, "series_id", "text")
+        .selectExpr(*WIDE_KEY, f"stack({len(BUSINESS_NAMES)}, {cells}) AS (series_id, text)")
         .withColumn("number", parse_numeral(text))
         .groupBy(*FACT_KEY)
         .agg(F.max(stored_numeral(text, F.col("number"))).alias("value"))

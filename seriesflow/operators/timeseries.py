@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesflow.functions.aggregates import latest_present
-from seriesflow.functions.numbers import exact_mean, percent_change
+from seriesflow.functions.numbers import exact_mean, from_units, percent_change, to_units
 from seriesflow.schemas import FACT_KEY, PAIR
 
 
@@ -40,7 +40,7 @@ def resample_monthly(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*PAIR, F.trunc("obs_date", "month").alias("month_start")).agg(
         F.count("*").alias("row_count"),
         F.count("value").alias("value_count"),
-        exact_mean(F.sum("value"), F.count("value")).alias("mean_value"),
+        exact_mean(F.sum(to_units(F.col("value"))), F.count("value")).alias("mean_value"),
         latest_present("value").alias("closing_value"),
     )
 
@@ -48,13 +48,17 @@ def resample_monthly(facts: DataFrame) -> DataFrame:
 def rolling_stats(facts: DataFrame, days: int = 365) -> DataFrame:
     """Count, mean, low and high of the pair's values over the ``days`` days that end on each date."""
     trailing = Window.partitionBy(*PAIR).orderBy(F.unix_date("obs_date")).rangeBetween(1 - days, 0)
-    count = F.count("value").over(trailing)
-    return facts.select(
-        *FACT_KEY,
-        count.alias("value_count"),
-        exact_mean(F.sum("value").over(trailing), count).alias("mean_value"),
-        F.min("value").over(trailing).alias("low_value"),
-        F.max("value").over(trailing).alias("high_value"),
+    stats = {"value_count": F.count, "total": F.sum, "low": F.min, "high": F.max}
+    return (
+        facts.withColumn("units", to_units(F.col("value")))
+        .withColumns({name: aggregate("units").over(trailing) for name, aggregate in stats.items()})
+        .select(
+            *FACT_KEY,
+            "value_count",
+            exact_mean(F.col("total"), F.col("value_count")).alias("mean_value"),
+            from_units(F.col("low")).alias("low_value"),
+            from_units(F.col("high")).alias("high_value"),
+        )
     )
 
 

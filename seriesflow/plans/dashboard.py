@@ -69,6 +69,11 @@ def recession_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return recessions.recession_intervals(view_in(spark, data_dir))
 
 
+def open_recessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recessions that are still going on, and which the chart therefore leaves unshaded."""
+    return recessions.open_recessions(view_in(spark, data_dir))
+
+
 def request_recession_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recession bands on the chart of every logged year selection."""
     return request_log.selected_recessions(Inputs(spark, data_dir)["dashboard_requests"], view_in(spark, data_dir))

@@ -93,6 +93,13 @@ FROM candidates QUALIFY closeness_rank <= 5"""
 
 RECESSION_INTERVALS = f"""WITH {VIEW}, {recessions_in("indicators")} SELECT * FROM recessions"""
 
+OPEN_RECESSIONS = f"""
+WITH {VIEW}
+SELECT entity_id, min(obs_date) AS start_date, max(obs_date) AS last_date, count(*) AS flagged_rows,
+       arg_max(unemployment, obs_date) - arg_min(unemployment, obs_date) AS unemployment_change
+FROM (FROM indicators QUALIFY bool_and(flagged) OVER (PARTITION BY entity_id ORDER BY obs_date DESC))
+GROUP BY entity_id"""
+
 REQUEST_RECESSION_BANDS = f"""
 WITH {VIEW},
 selected AS (SELECT * FROM dashboard_requests JOIN indicators USING (entity_id) WHERE {_SELECTED}),

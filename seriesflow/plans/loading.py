@@ -89,7 +89,8 @@ def observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store = store_from(inputs)
     result = staged.upsert_staged(store, inputs["staged_observations"], UPSERT_RUN_AT)
-    return store.facts_after(result.change).select(*FACT_KEY, "observation_id", "value", "loaded_at", "updated_at", "action")
+    merged = store.facts_after(result.change)
+    return merged.select(*FACT_KEY, "observation_id", "value", "loaded_at", "updated_at", "action")
 
 
 def apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesflow.operators import monitoring
+from seriesflow.domain import BUSINESS_NAMES
+from seriesflow.operators import catalog, monitoring, quality
+from seriesflow.operators.selection import only_series
 from seriesflow.plans.context import facts_in
+from seriesflow.sources.defaults import default_catalog, default_rules
 from seriesflow.sources.inputs import Inputs
 
 
@@ -25,6 +28,19 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.series_profile(inputs["dim_series"], inputs["observations"])
 
 
+def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series that are not added, retired, outdated or orphaned between catalog, dimension and facts."""
+    inputs = Inputs(spark, data_dir)
+    return catalog.catalog_drift(inputs["series_catalog"], inputs["dim_series"], inputs["observations"])
+
+
+def stored_history_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The built-in quality checks that each entity's stored headline histories fail, absent ones included."""
+    facts = facts_in(spark, data_dir)
+    checks = quality.full_checks(only_series(facts, BUSINESS_NAMES), default_catalog(facts), default_rules(spark))
+    return checks.where("NOT passed").drop("passed")
+
+
 def spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jumps far outside a pair's usual step, which fixed ranges miss."""
     return monitoring.spike_outliers(facts_in(spark, data_dir))

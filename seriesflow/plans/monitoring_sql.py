@@ -1,6 +1,6 @@
 """What the exact queries of ``monitoring`` return, in DuckDB SQL."""
 
-from seriesflow.plans.shared_sql import VIEW, float_hundredths, mean, percent_change
+from seriesflow.plans.shared_sql import VALID_ENTRY, VIEW, float_hundredths, mean, percent_change
 
 CALENDAR_GAPS = """
 WITH covered AS (
@@ -36,6 +36,40 @@ SELECT series_id, series_name, count(DISTINCT entity_id) AS entities, count(obs_
 FROM dim_series LEFT JOIN observations USING (series_id)
 GROUP BY series_id, series_name"""
 
+CATALOG_DRIFT = f"""
+WITH findings AS (
+    (SELECT series_id, 'not_added' AS finding FROM series_catalog ANTI JOIN dim_series USING (series_id))
+    UNION (SELECT series_id, 'retired' FROM dim_series ANTI JOIN series_catalog USING (series_id))
+    UNION (SELECT series_id, 'orphaned' FROM observations ANTI JOIN dim_series USING (series_id))
+    UNION (
+        SELECT series_id, 'outdated'
+        FROM dim_series stored JOIN (FROM series_catalog WHERE {VALID_ENTRY}) listed USING (series_id)
+        GROUP BY series_id
+        HAVING bool_and([stored.series_name, stored.description, stored.units, stored.frequency]
+            IS DISTINCT FROM [listed.series_name, listed.description, listed.units, listed.frequency])))
+SELECT *, (SELECT count(*) FROM series_catalog WHERE series_id = findings.series_id) AS catalog_entries,
+       (SELECT count(*) FROM observations WHERE series_id = findings.series_id) AS stored_rows
+FROM findings"""
+
+STORED_HISTORY_CHECKS = """
+WITH expected AS (
+    SELECT entity_id, unnest(['FEDFUNDS', 'CPIAUCSL', 'UNRATE', 'USREC']) AS series_id,
+           unnest([0, 1, 0, 0]) AS lo, unnest([25, 500, 100, 1]) AS hi
+    FROM (SELECT DISTINCT entity_id FROM observations)),
+histories AS (
+    SELECT entity_id, series_id, count(obs_date) AS row_count,
+           coalesce((row_count - count(value)) / nullif(row_count, 0), 0) AS null_share,
+           row_count - count(DISTINCT obs_date) AS duplicates,
+           count(*) FILTER (value NOT BETWEEN lo AND hi) AS outside
+    FROM expected LEFT JOIN observations USING (entity_id, series_id) GROUP BY entity_id, series_id)
+SELECT * FROM (
+    SELECT entity_id, series_id, unnest(['null_share', 'duplicates', 'range', 'row_count']) AS check_name,
+           unnest([null_share, duplicates, outside, row_count]::DOUBLE[]) AS observed,
+           unnest([0.05, 0, 0, 800]::DOUBLE[]) AS threshold, unnest([true, true, true, false]) AS affects_verdict,
+           null_share <= 0.05 AND duplicates = 0 AND outside = 0 AS verdict
+    FROM histories)
+WHERE if(affects_verdict, observed > threshold, observed < threshold)"""
+
 SPIKE_OUTLIERS = """
 WITH steps AS (
     SELECT entity_id, series_id, obs_date, value,

@@ -42,5 +42,6 @@ def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each released value outside its series' valid range."""
     inputs, store = Inputs(spark, data_dir), empty_store(spark)
-    releases.raise_range_alerts(store, inputs.stream("observation_releases"), inputs["quality_rules"]).awaitTermination()
+    feed = inputs.stream("observation_releases")
+    releases.raise_range_alerts(store, feed, inputs["quality_rules"]).awaitTermination()
     return releases.range_alerts(store)

@@ -29,6 +29,14 @@ ROWS_PER_MESSAGE = 5_000
 ROWS_PER_TRANSACTION = 1_000_000
 PAIR_BUCKETS = 65_536
 
+# Derby's defaults suit small transactions. These give it more pages to cache and fewer log files to write.
+DERBY_BULK_SETTINGS = {
+    "derby.storage.pageCacheSize": 4_096,
+    "derby.storage.logBufferSize": 2**20,
+    "derby.storage.logSwitchInterval": 2**24,
+    "derby.storage.checkpointInterval": 2**27,
+}
+
 COLUMN_TYPES = {
     "observation_id": "BIGINT NOT NULL",
     "entity_id": "BIGINT NOT NULL",
@@ -75,7 +83,9 @@ class Database:
         if not is_local(spark) or folder.scheme not in ("", "file"):
             raise ValueError(f"Set {URL_SETTING}: an embedded database serves only a local session")
         os.makedirs(folder.path)
-        spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}/log")
+        engine_settings = {"derby.stream.error.file": f"{folder.path}/log", **DERBY_BULK_SETTINGS}
+        for name, value in engine_settings.items():
+            spark._jvm.java.lang.System.getProperties().putIfAbsent(name, str(value))
         # Derby's writers queue for a table's last page, so one is faster than several.
         return cls(f"jdbc:derby:{folder.path}/data;create=true", writers=1)
 
@@ -141,7 +151,7 @@ class DatabaseFacts:
         rows = inserted_facts(delivery, last_id, run_at or utc_now()).select(
             *OBSERVATIONS.names, F.pmod(F.hash(*PAIR), PAIR_BUCKETS).alias("bucket")
         )
-        with cached(rows), self._staged(rows, submitted := rows.count()) as staging:
+        with cached(rows) as rows, self._staged(rows, submitted := rows.count()) as staging:
             width = math.ceil(PAIR_BUCKETS / max(1, submitted / ROWS_PER_TRANSACTION))
             if width < PAIR_BUCKETS:
                 self._execute(f'CREATE INDEX {staging}_bucket ON {staging} ("bucket")')

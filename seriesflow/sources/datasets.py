@@ -7,7 +7,6 @@ takes one writer at a time.
 """
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seriesflow.operators.narrowing import Restriction
 from seriesflow.operators.selection import latest_per_key
 from seriesflow.sources import files
 
@@ -25,8 +25,6 @@ FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{ADOPTED}|{APPEND}|{UPSERT}|{FOLDED})"
 # A table with this many folders of changes folds them into one before it takes another.
 MAX_CHANGE_FOLDERS = 8
 
-Restriction = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True, order=True)
 class Version:

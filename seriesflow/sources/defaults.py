@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.domain import POLICY_RATE, PRICE_INDEX, RECESSION_FLAG, UNEMPLOYMENT
-from seriesflow.schemas import QUALITY_RULES, SERIES_CATALOG
+from seriesflow.runtime import small_table
+from seriesflow.schemas import QUALITY_RULES
 
 # Id, name, description and units of the headline series, in the order in which they load. All are monthly.
 HEADLINE_SERIES = [
-    (POLICY_RATE, "Policy rate", "Overnight rate that the central bank steers.", "Percent"),
-    (PRICE_INDEX, "Consumer price index", "Price level from which inflation is derived.", "Index"),
-    (UNEMPLOYMENT, "Unemployment rate", "Share of the labour force without work.", "Percent"),
-    (RECESSION_FLAG, "Recession flag", "1 during a recession, else 0.", "Binary (0/1)"),
+    [POLICY_RATE, "Policy rate", "Overnight rate that the central bank steers.", "Percent"],
+    [PRICE_INDEX, "Consumer price index", "Price level from which inflation is derived.", "Index"],
+    [UNEMPLOYMENT, "Unemployment rate", "Share of the labour force without work.", "Percent"],
+    [RECESSION_FLAG, "Recession flag", "1 during a recession, else 0.", "Binary (0/1)"],
 ]
 
 # Id, lowest and highest valid value, and the rows expected in a full history.
@@ -25,18 +26,22 @@ HEADLINE_RULES = [
 
 def default_catalog(entities: DataFrame) -> DataFrame:
     """A catalog that lists the headline series for every ``entity_id``."""
-    entries = entities.select("entity_id").distinct()
-    return entries.select("entity_id", F.posexplode(F.lit([list(row) for row in HEADLINE_SERIES]))).selectExpr(
-        f"entity_id * {len(HEADLINE_SERIES)} + pos AS entry_id",
-        "entity_id",
-        "col[0] AS series_id",
-        "col[1] AS series_name",
-        "col[2] AS description",
-        "col[3] AS units",
-        "'Monthly' AS frequency",
-    ).to(SERIES_CATALOG)
+    return (
+        entities.select("entity_id")
+        .distinct()
+        .select("entity_id", F.posexplode(F.lit(HEADLINE_SERIES)).alias("place", "series"))
+        .selectExpr(
+            f"entity_id * {len(HEADLINE_SERIES)} + place AS entry_id",
+            "entity_id",
+            "series[0] AS series_id",
+            "series[1] AS series_name",
+            "series[2] AS description",
+            "series[3] AS units",
+            "'Monthly' AS frequency",
+        )
+    )
 
 
 def default_rules(spark: SparkSession) -> DataFrame:
     """The valid ranges and expected row counts of the headline series."""
-    return spark.createDataFrame(HEADLINE_RULES, QUALITY_RULES)
+    return small_table(spark, HEADLINE_RULES, QUALITY_RULES)

@@ -84,7 +84,8 @@ class LiveService:
             status, body = self.get(url, TIMEOUT_SECONDS)
         except (OSError, HTTPException, ValueError) as error:
             return {"error_text": f"{type(error).__name__}: {error} for {url}"}
-        return {"http_status": status, "body": body, "error_text": None if status == 200 else f"status {status} for {url}"}
+        error_text = None if status == 200 else f"status {status} for {url}"
+        return {"http_status": status, "body": body, "error_text": error_text}
 
 
 @dataclass(frozen=True)

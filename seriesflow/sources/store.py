@@ -11,17 +11,15 @@ from pyspark.sql import functions as F
 from seriesflow import schemas
 from seriesflow.operators.indicators import indicator_view
 from seriesflow.operators.merge import inserted_facts, upserted_facts
+from seriesflow.operators.narrowing import touched_by
 from seriesflow.runtime import cached, run_together, utc_now
-from seriesflow.sources.datasets import Dataset, KeyedTable, Restriction, Written
+from seriesflow.sources.datasets import Dataset, KeyedTable, Written
 from seriesflow.sources.snapshots import SnapshotExport
 
 log = logging.getLogger(__name__)
 
 VIEW_NAME = "indicator_view"
 
-# The most keys, of 16 bytes each, that are broadcast to narrow a scan.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 @dataclass(frozen=True)
 class FactChange:
@@ -68,14 +66,23 @@ class Store:
         last_id = self.last_observation_id()
         return self._logged(self.facts.append(inserted_facts(delivery, last_id, run_at or utc_now())), last_id)
 
-    def upsert(self, delivery: DataFrame, run_at: datetime | None = None, newest_wins: bool = False) -> FactChange:
-        """Insert a delivery's new keys and overwrite the values of the stored ones."""
-        with cached(delivery):
+    def upsert(
+        self,
+        delivery: DataFrame,
+        run_at: datetime | None = None,
+        newest_wins: bool = False,
+        audit: Dataset | None = None,
+    ) -> FactChange:
+        """Insert a delivery's new keys and overwrite the values of the stored ones.
+
+        If an ``audit`` is given, the rows are first written there together with those they replace.
+        """
+        with cached(delivery) as delivery:
             nearby, last_id = run_together(
                 self.spark, lambda: touched_by(delivery, schemas.PAIR, by_date=True), self.last_observation_id
             )
             rows = upserted_facts(delivery, self.facts.read(nearby), last_id, run_at or utc_now(), newest_wins)
-            return self._logged(self.facts.upsert(rows), last_id)
+            return self._logged(self.facts.upsert(audit.replace(rows).rows if audit else rows), last_id)
 
     def facts_after(self, change: FactChange) -> DataFrame:
         """The whole fact table, with the ``action`` that the latest change took on each row."""
@@ -104,28 +111,3 @@ def register_view(facts: DataFrame, name: str = VIEW_NAME) -> DataFrame:
     view = indicator_view(facts)
     view.createOrReplaceTempView(name)
     return view
-
-
-def touched_by(delivery: DataFrame, keys: list[str], by_date: bool = False) -> Restriction:
-    """A filter that keeps at least the stored rows which share ``keys`` with a delivery.
-
-    With it, a small delivery does not shuffle a large table. ``by_date`` also drops the rows outside each
-    key's delivered dates. The keys are counted first; if they are too many to broadcast, the delivery is
-    itself large and only the overall date range is applied.
-    """
-    key_hash = F.xxhash64(*keys)
-    spans = delivery.groupBy(key_hash.alias("touched")).agg(
-        F.min("obs_date").alias("first"), F.max("obs_date").alias("last")
-    )
-    key_count, first, last = spans.agg(F.count("*"), F.min("first"), F.max("last")).first()
-
-    def restrict(stored: DataFrame) -> DataFrame:
-        matches = key_hash == F.col("touched")
-        if by_date:
-            stored = stored.where(F.col("obs_date").between(first, last))
-            matches &= F.expr("obs_date BETWEEN first AND last")
-        if key_count > MAX_BROADCAST_KEYS:
-            return stored
-        return stored.join(F.broadcast(spans), matches, "left_semi")
-
-    return restrict

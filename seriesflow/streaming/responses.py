@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seriesflow import schemas
 from seriesflow.operators import responses as answers
 from seriesflow.operators.catalog import mark_known_series
-from seriesflow.operators.quality import full_checks
+from seriesflow.operators.quality import response_checks
 from seriesflow.runtime import cached, run_together
 from seriesflow.sources.datasets import KeyedTable
 from seriesflow.sources.store import Store
@@ -54,9 +54,8 @@ def ingest_batch(store: Store, responses: DataFrame, rules: DataFrame) -> None:
     screened = mark_known_series(
         answers.screen_responses(answers.distinct_responses(responses)), store.dimension.read()
     ).withColumn("problem", F.expr("coalesce(problem, if(is_known, NULL, 'unknown_series'))"))
-    with cached(screened):
-        usable = screened.where("problem IS NULL")
-        checks = full_checks(answers.clean_rows(usable), usable, rules, ["response_id", *schemas.PAIR])
+    with cached(screened) as screened:
+        checks = response_checks(screened.where("problem IS NULL"), rules)
         run_together(
             store.spark,
             lambda: store.upsert(answers.latest_fact_rows(screened), newest_wins=True),

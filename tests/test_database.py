@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from seriesflow.jobs.derived import sync_database
 from seriesflow.schemas import FACT_KEY
 from seriesflow.sources import database
 from seriesflow.sources.database import Database, DatabaseFacts
@@ -20,7 +21,8 @@ def table(spark) -> DatabaseFacts:
 
 def test_a_round_trip_keeps_ids_dates_and_decimals(frames, table):
     ids = ["A", "A ", " A", "a", "", "Ünï\U0001f4c8", "o'c\"k,\n"]
-    facts = frames.facts([(2**40, series_id, date(1950, 1, 1), "-99999999.9999") for series_id in ids] + monthly("B", [None]))
+    extremes = [(2**40, series_id, date(1950, 1, 1), "-99999999.9999") for series_id in ids]
+    facts = frames.facts(extremes + monthly("B", [None]))
     table.create_if_absent(facts)
     table.create_if_absent(facts)
     assert table.read().dtypes == facts.dtypes
@@ -70,6 +72,16 @@ def test_rows_that_a_repeated_task_sends_twice_count_once(frames, table, monkeyp
     assert tuples(table.read(), *FACT_KEY, "value") == monthly("A", [None, 2])
 
 
+def test_publishing_sends_only_what_changed_in_the_store(frames, store, table):
+    store.create_if_absent()
+    store.insert(frames.delivery(monthly("A", [1, 2])), RUN_AT)
+    sync_database(store, table)
+    store.upsert(frames.delivery(monthly("A", [0, None, 3])[1:]))
+    sync_database(store, table)
+    assert tuples(table.read(), *FACT_KEY, "value") == monthly("A", [1, None, 3])
+    assert [moment == RUN_AT for _, moment in tuples(table.read(), "obs_date", "updated_at")] == [True, False, False]
+
+
 def test_settings_come_from_the_session_and_the_password_from_the_environment(spark, monkeypatch):
     session = spark.newSession()
     with pytest.raises(ValueError, match=database.URL_SETTING):

@@ -59,6 +59,7 @@ def test_only_real_iso_dates_parse(frames):
 
 def test_csv_fields_respect_quotes(frames):
     cases = {"a,,b,": ["a", "", "b", ""], '"a","4,5",6,""': ["a", "4,5", "6", ""], '"a","cut': ["a", '"cut']}
+    cases |= {'x"y",1"': ['x"y"', '1"'], '"1"2,"",3': ['"1"2', "", "3"]}
     assert_maps(frames, parsing.csv_fields, "string", cases)
 
 
@@ -119,5 +120,6 @@ def test_labels(frames):
 
 def test_calendar_helpers(frames):
     assert_maps(frames, dates.decade, "date", {date(1969, 12, 31): 1960, date(1970, 1, 1): 1970})
-    assert_maps(frames, lambda year: dates.decade_marks(1954, year), "int", {1953: [], 1954: [1954], 1973: [1954, 1964]})
+    marks = {1953: [], 1954: [1954], 1973: [1954, 1964]}
+    assert_maps(frames, lambda year: dates.decade_marks(1954, year), "int", marks)
     assert_maps(frames, dates.epoch_micros, "timestamp_ntz", {datetime(1969, 12, 31, 23, 59, 59, 1): -999_999})

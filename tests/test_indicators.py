@@ -29,7 +29,8 @@ def test_the_lag_counts_rows_of_any_series(frames):
     extra_date = frames.facts([*steady, (1, "OTHER", date(2020, 6, 15), None)])
     last = "obs_date = '2021-03-01'"
     assert tuples(monitoring.lag_audit(frames.facts(steady))) == []
-    assert tuples(monitoring.lag_audit(absent_month).where(last)) == [(1, month(14), month(1), decimal(12.87), decimal(11.76))]
+    misstated = monitoring.lag_audit(absent_month).where(last)
+    assert tuples(misstated) == [(1, month(14), month(1), decimal(12.87), decimal(11.76))]
     assert tuples(indicators.indicator_view(extra_date).where(last), "cpi_yoy") == [(decimal(10.68),)]
 
 

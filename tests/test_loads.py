@@ -28,7 +28,9 @@ def test_a_missing_value_still_moves_the_resume_date(frames):
 def test_the_incremental_load_isolates_failures_and_only_warns_about_quality(spark, frames, store):
     store.create_if_absent()
     store.insert(frames.delivery(monthly("UNRATE", [4]) + monthly("DONE", [1])))
-    catalog = frames.catalog([(1, "UNRATE"), (1, "DONE"), (1, "DOWN"), (1, "HUGE"), (1, "SILENT"), (1, "NAMELESS", None)])
+    catalog = frames.catalog(
+        [(1, "UNRATE"), (1, "DONE"), (1, "DOWN"), (1, "HUGE"), (1, "SILENT"), (1, "NAMELESS", None)]
+    )
     responses = frames.responses(
         [
             (1, "UNRATE", 200, history("9", ".", "400")),
@@ -94,7 +96,8 @@ def test_a_replayed_backlog_ignores_revisions_and_leaves_holes(frames, store):
         ]
     )
     result = loads.replay_backlog(store, responses.union(responses))
-    assert tuples(store.facts.read(), "obs_date", "value", "source_id") == [(month(0), 1, 1), (month(2), None, 1), (month(3), 4, 3)]
+    added = tuples(store.facts.read(), "obs_date", "value", "source_id")
+    assert added == [(month(0), 1, 1), (month(2), None, 1), (month(3), 4, 3)]
     assert tuples(result.report, "response_id", "reason") == [(2, "duplicate_date")]
 
 

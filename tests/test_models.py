@@ -29,7 +29,8 @@ def store_with(facts):
 
 def dense_trend(values: np.ndarray) -> np.ndarray:
     second_differences = np.diff(np.eye(len(values)), 2, axis=0)
-    return np.linalg.solve(np.eye(len(values)) + trend.MONTHLY_SMOOTHING * second_differences.T @ second_differences, values)
+    penalty = trend.MONTHLY_SMOOTHING * second_differences.T @ second_differences
+    return np.linalg.solve(np.eye(len(values)) + penalty, values)
 
 
 def test_the_trend_solves_the_dense_system_for_every_length(frames):
@@ -58,7 +59,8 @@ def least_huber_loss(x: np.ndarray, y: np.ndarray) -> float:
         return rest - root(lambda level: np.clip(rest - level, -1, 1).sum(), rest.min(), rest.max())
 
     steepest = np.ptp(y) / np.diff(np.unique(x)).min() + 1
-    return huber(residuals(root(lambda slope: np.clip(residuals(slope), -1, 1) @ (x - np.median(x)), -steepest, steepest)))
+    best_slope = root(lambda slope: np.clip(residuals(slope), -1, 1) @ (x - np.median(x)), -steepest, steepest)
+    return huber(residuals(best_slope))
 
 
 def assert_least_huber_lines(view) -> None:
@@ -100,7 +102,8 @@ def assert_sound_regimes(view) -> None:
     scaled = varying / varying.std(axis=0)
 
     def squared_distances(groups):
-        return np.column_stack([((scaled - scaled[groups == group].mean(axis=0)) ** 2).sum(axis=1) for group in np.unique(groups)])
+        means = [scaled[groups == group].mean(axis=0) for group in np.unique(groups)]
+        return np.column_stack([((scaled - mean) ** 2).sum(axis=1) for mean in means])
 
     def own_distances(groups):
         return squared_distances(groups)[np.arange(len(groups)), np.unique(groups, return_inverse=True)[1]]
@@ -151,12 +154,14 @@ def test_local_projections_equal_one_regression_per_horizon():
     assert 0 < len(horizons) < 46
     for horizon, count, estimate in zip(horizons, months_used, estimates):
         months = range(shocks.LAGS, len(calendar) - horizon)
-        cases = np.array([[*calendar[now], 1, *calendar[now - shocks.LAGS : now].flat, *calendar[now + horizon, 1:]] for now in months])
+        known = [[*calendar[now], 1, *calendar[now - shocks.LAGS : now].flat] for now in months]
+        cases = np.hstack([known, calendar[shocks.LAGS + horizon :, 1:]])
         inputs, outcomes = np.hsplit(cases[~np.isnan(cases).any(axis=1)], [-2])
         influence = np.linalg.pinv(inputs)
         residuals = outcomes - inputs @ influence @ outcomes
+        errors = np.sqrt(influence[0] ** 2 @ residuals**2)
         assert count == len(inputs)
-        assert estimate == pytest.approx([*influence[0] @ outcomes, *np.sqrt(influence[0] ** 2 @ residuals**2)], abs=1e-7)
+        assert estimate == pytest.approx([*influence[0] @ outcomes, *errors], abs=1e-7)
 
 
 def test_shock_responses_recover_a_simulated_economy_despite_a_mistyped_value(frames):
@@ -173,7 +178,8 @@ def test_shock_responses_recover_a_simulated_economy_despite_a_mistyped_value(fr
         for series_id, values in economy.items()
         for row in monthly(series_id, np.round(values, 4), entity_id, 1950)
     ]
-    found = shocks.rate_shock_responses(frames.facts(rows + monthly("UNRATE", [1], 2))).orderBy("horizon_months").toPandas()
+    facts = frames.facts(rows + monthly("UNRATE", [1], entity_id=2))
+    found = shocks.rate_shock_responses(facts).orderBy("horizon_months").toPandas()
 
     assert found.entity_id.tolist() == [0] * 37
     fading = np.array([0, *0.8 ** np.arange(36)])

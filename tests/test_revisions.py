@@ -43,7 +43,9 @@ def test_versions_open_only_on_a_change_and_leave_no_gaps(releases):
 def test_a_withdrawal_uncovers_the_current_value_of_the_date_before(frames, releases):
     requests = frames.of(DASHBOARD_REQUESTS, [(hour, 1, None, None, at(hour)) for hour in range(9)])
     answers = tuples(values_as_of(requests, releases, ["A"]), "request_id", "value", "release_id")
-    assert [answer[1:] for answer in answers] == [(None, None), (1, 1), (2, 3), (2, 4), (2, 4), (5, 5), (5, 5), (3, 8), (3, 8)]
+    _, values, release_ids = zip(*answers)
+    assert values == (None, 1, 2, 2, 2, 5, 5, 3, 3)
+    assert release_ids == (None, 1, 3, 4, 4, 5, 5, 8, 8)
 
 
 def test_statistics_ignore_withdrawals_and_copies(releases):

@@ -5,11 +5,11 @@ import pytest
 from seriesflow.jobs import derived
 from seriesflow.jobs.setup import set_up_store
 from seriesflow.jobs.staged import apply_revisions, upsert_staged
+from seriesflow.operators import narrowing
 from seriesflow.operators.incremental import newest_values
 from seriesflow.operators.indicators import wide_table
 from seriesflow.operators.merge import number_rows
 from seriesflow.schemas import DIM_SERIES, FACT_KEY, FACTS
-from seriesflow.sources import store as store_module
 from seriesflow.sources.store import Store
 from tests.builders import decimal, month, monthly, tuples
 
@@ -32,7 +32,7 @@ def test_set_up_creates_typed_tables_and_never_changes_a_stored_series(spark, fr
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_an_upsert_keeps_ids_and_load_times_and_overwrites_even_with_null(frames, store, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(store_module, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", broadcast_limit)
     store.create_if_absent()
     store.upsert(frames.delivery(monthly("A", [1, 2, 3])), MONDAY)
     ids_before = tuples(store.facts.read(), "obs_date", "observation_id")
@@ -89,7 +89,10 @@ def test_one_revised_index_changes_two_wide_rows(frames, store):
     store.insert(frames.delivery(monthly("CPIAUCSL", [100] * 30)))
     derived.rebuild_wide_table(store)
     changes = derived.refresh_wide_table(store, frames.delivery([(1, "CPIAUCSL", month(13), 125)]))
-    assert tuples(changes, "obs_date", "cpi_yoy", "change_type") == [(month(13), 25, "updated"), (month(25), -20, "updated")]
+    assert tuples(changes, "obs_date", "cpi_yoy", "change_type") == [
+        (month(13), 25, "updated"),
+        (month(25), -20, "updated"),
+    ]
 
 
 def test_derived_tables_equal_a_rebuild_after_any_changes(frames, store):

@@ -47,11 +47,12 @@ def test_ingest(inputs, store, deliver_in_pieces):
     store.create_if_absent(inputs.path("observations"), inputs.path("dim_series"))
     deliver_in_pieces("api_responses", lambda stream: responses.ingest(store, stream, inputs["quality_rules"]))
 
-    facts = store.facts.read()
-    assert_matches_sql(facts.selectExpr(*FACT_KEY, "value", "source_id AS response_id"), streams_sql.STREAM_INGEST, inputs.folder)
+    facts = store.facts.read().selectExpr(*FACT_KEY, "value", "source_id AS response_id")
+    assert_matches_sql(facts, streams_sql.STREAM_INGEST, inputs.folder)
     rejected = tuples(responses.rejected_responses(store).read(), "response_id", "reason")
     assert len(dict(rejected)) == len(rejected)
-    assert {reason for _, reason in rejected} == {"http_error", "bad_payload", "bad_date", "duplicate_date", "overflow", "unknown_series"}
+    reasons = {reason for _, reason in rejected}
+    assert reasons == {"http_error", "bad_payload", "bad_date", "duplicate_date", "overflow", "unknown_series"}
 
 
 def test_ingest_loads_a_response_that_fails_quality_checks(frames, store):
@@ -61,7 +62,8 @@ def test_ingest_loads_a_response_that_fails_quality_checks(frames, store):
     landed = frames.responses([(1, "A", 200, body(("2020-01-01", "."), ("2020-02-01", "99")))])
     responses.ingest_batch(store, landed, frames.rules(("A", 0.0, 25.0, 1)))
     assert store.facts.read().count() == 2
-    assert tuples(responses.response_warnings(store).read(), "check_name", "observed") == [("null_share", 0.5), ("range", 1.0)]
+    warnings = responses.response_warnings(store).read()
+    assert tuples(warnings, "check_name", "observed") == [("null_share", 0.5), ("range", 1.0)]
 
 
 def test_health(spark, inputs, store, deliver_in_pieces):
@@ -73,7 +75,8 @@ def test_health(spark, inputs, store, deliver_in_pieces):
 def test_wide_table(inputs, store, deliver_in_pieces):
     store.create_if_absent(inputs.path("observations"))
     deliver_in_pieces("observation_releases", lambda stream: releases.follow_releases(store, stream))
-    assert_matches_sql(store.wide.read().select(*INDICATOR_VIEW.names), streams_sql.STREAM_INDICATOR_VIEW, inputs.folder)
+    shown = store.wide.read().select(*INDICATOR_VIEW.names)
+    assert_matches_sql(shown, streams_sql.STREAM_INDICATOR_VIEW, inputs.folder)
 
 
 def test_latest_values(inputs, store, deliver_in_pieces):

@@ -16,7 +16,8 @@ def test_a_leap_day_looks_to_the_28th_and_no_other_date_stands_in(frames):
 
 def test_the_rolling_window_spans_365_days(frames):
     start = date(2021, 1, 1)
-    facts = frames.facts([(1, "A", start + timedelta(days), value) for days, value in [(0, 0.0001), (364, 0), (365, None)]])
+    values = {0: 0.0001, 364: 0, 365: None}
+    facts = frames.facts([(1, "A", start + timedelta(days), value) for days, value in values.items()])
     assert [row[3:] for row in tuples(timeseries.rolling_stats(facts))] == [
         (1, decimal(0.0001), decimal(0.0001), decimal(0.0001)),
         (2, decimal(0.0001), 0, decimal(0.0001)),
