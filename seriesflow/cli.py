@@ -117,10 +117,9 @@ class Commands:
 
     def compact(self) -> None:
         """Rewrite the store's tables as one folder each, and print the folders that are no longer needed."""
-        for table in (self._store.facts, self._store.dimension, self._store.wide, self._store.latest_values):
-            if table.exists():
-                table.compact()
-                print(*table.superseded(), sep="\n")
+        for table in self._store.tables():
+            table.compact()
+            print(*table.superseded(), sep="\n")
 
     def query(self) -> None:
         """Run a named query on the input folder."""

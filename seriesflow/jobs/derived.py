@@ -79,5 +79,5 @@ def _sync(store: Store, follower: str, rebuild: Callable[[], object], apply: Cal
     if unseen[0].is_whole:
         rebuild()
     else:
-        apply(store.facts.read_changes(unseen))
+        apply(store.facts.read_versions(unseen))
     files.write_text(store.spark, f"{progress}/{unseen[-1].number}", "")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions.dates import timestamp_literal
+from seriesflow.operators.skew import join_by_series
 from seriesflow.schemas import PAIR
 
 DETAILS = ["series_name", "description", "units", "frequency"]
@@ -78,9 +79,6 @@ def catalog_drift(catalog: DataFrame, dimension: DataFrame, facts: DataFrame) ->
 
 
 def mark_known_series(rows: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Add ``is_known``: whether the dimension has the row's series.
-
-    Spark broadcasts the dimension while its files are small, and splits hot series adaptively beyond that.
-    """
+    """Add ``is_known``: whether the dimension has the row's series."""
     known = dimension.select("series_id", F.lit(True).alias("is_known"))
-    return rows.join(known, "series_id", "left").withColumn("is_known", F.isnotnull("is_known"))
+    return join_by_series(rows, known).withColumn("is_known", F.isnotnull("is_known"))

@@ -33,7 +33,7 @@ def mark_out_of_range(rows: DataFrame, rules: DataFrame) -> DataFrame:
     ``side`` is ``low``, ``high`` or null. Bounds are inclusive, and a missing rule or bound checks nothing.
     """
     side = _range_side(nan_to_null(F.col("value").try_cast("double")))
-    return rows.join(rules.select("series_id", "lo", "hi"), "series_id", "left").withColumn("side", side)
+    return skew.join_by_series(rows, rules.select("series_id", "lo", "hi")).withColumn("side", side)
 
 
 def batch_stats(rows: DataFrame, **counted: Column) -> DataFrame:
@@ -65,7 +65,7 @@ def full_checks(rows: DataFrame, expected: DataFrame, rules: DataFrame) -> DataF
     incremental batch is short by design; so an empty batch passes.
     """
     stats = batch_stats(mark_out_of_range(rows, rules), range_count=F.isnotnull("side"))
-    batches = _with_empty_batches(stats, expected).join(rules, "series_id", "left")
+    batches = skew.join_by_series(_with_empty_batches(stats, expected), rules)
     return _report_checks(batches, PAIR, isinstance(rows.schema["value"].dataType, NumericType))
 
 
@@ -78,7 +78,7 @@ def response_checks(parsed: DataFrame, rules: DataFrame) -> DataFrame:
         "range_count": F.size(F.filter("records.number", lambda number: _range_side(number).isNotNull())),
     }
     number_type = parsed.schema["records"].dataType.elementType["number"].dataType
-    batches = parsed.join(rules, "series_id", "left").withColumns(stats)
+    batches = skew.join_by_series(parsed, rules).withColumns(stats)
     return _report_checks(batches, ["response_id", *PAIR], isinstance(number_type, NumericType))
 
 

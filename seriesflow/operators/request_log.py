@@ -29,10 +29,12 @@ def selected_recessions(requests: DataFrame, view: DataFrame) -> DataFrame:
     clipped = """transform(
         filter(history, band -> year(band.end_date) BETWEEN year_from AND year_to),
         band -> struct(
-            array_min(filter(band.dates, day -> year(day) >= year_from)) AS start_date,
+            if(year(band.start_date) >= year_from,
+               band.start_date,
+               array_min(filter(band.dates, day -> year(day) >= year_from))) AS start_date,
             band.end_date AS end_date))"""
     return (
-        _with_history(requests, bands.drop("start_date"), "inner")
+        _with_history(requests, bands, "inner")
         .selectExpr("request_id", "entity_id", f"inline({clipped})")
         .where("start_date IS NOT NULL")
     )

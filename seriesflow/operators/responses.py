@@ -49,6 +49,23 @@ def check_structure(responses: DataFrame) -> DataFrame:
     return with_elements(responses, verbatim=()).withColumns(checked).drop("elements")
 
 
+def daily_health(checked: DataFrame) -> DataFrame:
+    """Per ``fetch_date``: the checked responses, split by how they went, and the records that they hold."""
+    counted = {
+        "responses": "true",
+        "timeouts": "http_status IS NULL",
+        "throttled": "http_status = 429",
+        "http_errors": "http_status NOT IN (200, 429)",
+        "bad_payloads": "http_status = 200 AND record_count IS NULL",
+        "empty_payloads": "record_count = 0",
+        "good_payloads": "record_count > 0",
+    }
+    return checked.groupBy("fetch_date").agg(
+        *[F.expr(f"count_if({test}) AS {name}") for name, test in counted.items()],
+        F.expr("coalesce(sum(record_count), 0) AS record_count"),
+    )
+
+
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """One row of unparsed text per element of every sound response, with its position."""
     return (

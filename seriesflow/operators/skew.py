@@ -21,6 +21,8 @@ MAX_PIECES = 65_536
 # Segments have equal width, not equal row counts, so a hot group is cut finer than its size requires.
 PIECES_PER_QUOTA = 8
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 SEGMENT = "segment"
 PIECES = "pieces"
 
@@ -43,19 +45,31 @@ def _mark_hot(rows: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
     return rows.withColumn("key_hash", F.xxhash64(*keys)).join(hot, "key_hash", "left").drop("key_hash")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, spread_by: str) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, *spread_by: str) -> DataFrame:
     """An inner, left, semi or anti join to a ``lookup`` that has few rows per key.
 
-    The rows of a hot key are spread by their ``spread_by`` column, and only that key's lookup rows are
+    The rows of a hot key are spread by their ``spread_by`` columns, and only that key's lookup rows are
     repeated.
     """
     hot = _hot_groups(rows, on)
     salts = f"coalesce({PIECES}, 1)"
-    spread = _mark_hot(rows, on, hot).withColumn("salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
+    spread = _mark_hot(rows, on, hot).withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.expr(salts)))
     repeated = _mark_hot(lookup, on, hot).withColumn("salt", F.expr(f"explode(sequence(0L, {salts} - 1))"))
     return spread.drop(PIECES).join(repeated.drop(PIECES), [*on, "salt"], how).drop("salt")
 
 
+def join_by_series(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """A left join to a table with one row per series, such as the dimension or the rules.
+
+    A few series hold most rows, and the table grows with the data. So it is measured first: it is broadcast
+    while it is small, and joined with salt beyond that.
+    """
+    size = lookup.selectExpr(f"coalesce(sum(octet_length(series_id) + {16 * len(lookup.columns)}), 0)").first()[0]
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), "series_id", "left")
+    return salted_join(rows, lookup, ["series_id"], "left", *rows.columns)
+
+
 def split_into_segments(rows: DataFrame, keys: list[str], position: Column) -> DataFrame:
     """Cut every hot group into consecutive ranges of a numeric ``position``.
 

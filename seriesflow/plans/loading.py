@@ -23,7 +23,7 @@ def store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), empty_store(spark)
     store.create_if_absent(adopt_dimension=inputs.path("dim_series"))
     added = set_up_store(store, inputs["series_catalog"])
-    return store.dimension.read_with_version().selectExpr(
+    return store.dimension.read_versions(store.dimension.current_versions()).selectExpr(
         "series_id", "series_name", "description", "units", "frequency", f"version = {added.version.number} AS is_new"
     )
 

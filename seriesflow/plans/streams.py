@@ -21,7 +21,7 @@ def stream_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of the service's timeouts, rate limits and broken, empty and good answers."""
     store = empty_store(spark)
     responses.watch_health(store, Inputs(spark, data_dir).stream("api_responses")).awaitTermination()
-    return responses.daily_health(store).read()
+    return store.daily_health.read()
 
 
 def stream_indicator_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +44,4 @@ def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), empty_store(spark)
     feed = inputs.stream("observation_releases")
     releases.raise_range_alerts(store, feed, inputs["quality_rules"]).awaitTermination()
-    return releases.range_alerts(store)
+    return store.range_alerts.read()

@@ -132,7 +132,7 @@ REJECTED_RESPONSES = struct_of(
     rows_received=LongType(),
 )
 
-RESPONSE_WARNINGS = struct_of(
+WARNINGS = struct_of(
     response_id=LongType(),
     entity_id=LongType(),
     series_id=StringType(),
@@ -141,7 +141,11 @@ RESPONSE_WARNINGS = struct_of(
     threshold=DoubleType(),
 )
 
-RESPONSE_HEALTH = struct_of(
+RESPONSE_LOG = struct_of(
+    response_id=LongType(), fetch_date=DateType(), http_status=IntegerType(), record_count=LongType()
+)
+
+DAILY_HEALTH = struct_of(
     fetch_date=DateType(),
     responses=LongType(),
     timeouts=LongType(),

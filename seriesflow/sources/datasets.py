@@ -7,6 +7,7 @@ takes one writer at a time.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -15,28 +16,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesflow.operators.narrowing import Restriction
-from seriesflow.operators.selection import latest_per_key
 from seriesflow.sources import files
 
-# The kinds of folder. The first two hold, or point to, a whole result; ``folded`` holds all changes since.
-FULL, ADOPTED, APPEND, UPSERT, FOLDED = "full", "adopted", "append", "upsert", "folded"
-FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{ADOPTED}|{APPEND}|{UPSERT}|{FOLDED})")
+# The kinds of folder. The first three hold, or point to, a whole result; the others hold changes.
+EMPTY, FULL, ADOPTED, APPEND, UPSERT = "empty", "full", "adopted", "append", "upsert"
+FOLDER_NAME = re.compile(rf"(\d+)-({EMPTY}|{FULL}|{ADOPTED}|{APPEND}|{UPSERT})(?:-since-(\d+))?")
 
-# A table with this many folders of changes folds them into one before it takes another.
-MAX_CHANGE_FOLDERS = 8
+# A table made of this many folders combines the newest ones before it takes another.
+MAX_FOLDERS = 10
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One numbered folder."""
+    """One numbered folder. It stands in for the folders numbered from ``since`` up to itself."""
 
     number: int
     kind: str
+    since: int
     path: str
 
     @property
     def is_whole(self) -> bool:
-        return self.kind in (FULL, ADOPTED)
+        return self.kind in (EMPTY, FULL, ADOPTED)
 
 
 @dataclass(frozen=True)
@@ -76,8 +77,8 @@ class Dataset:
         """The finished folders that make up the result now, oldest first."""
         current: list[Version] = []
         for version in reversed(self._all_versions()):
-            is_folded_in = not version.is_whole and current and current[0].kind == FOLDED
-            if not is_folded_in and files.exists(self.spark, f"{version.path}/_SUCCESS"):
+            is_covered = current and version.number >= current[0].since
+            if not is_covered and files.exists(self.spark, f"{version.path}/_SUCCESS"):
                 current.insert(0, version)
                 if version.is_whole:
                     break
@@ -90,24 +91,27 @@ class Dataset:
         return [version.path for version in earlier if version not in current]
 
     def _all_versions(self) -> list[Version]:
-        names = [FOLDER_NAME.fullmatch(name) for name in files.list_names(self.spark, self.path)]
-        return sorted(Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name)
+        names = filter(None, map(FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path)))
+        return sorted(
+            Version(int(name[1]), name[2], int(name[3] or name[1]), f"{self.path}/{name[0]}") for name in names
+        )
 
     def _required_versions(self) -> list[Version]:
         versions = self.current_versions()
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        if not versions or not versions[0].is_whole:
+            raise FileNotFoundError(f"No complete result has been written to {self.path}")
         return versions
 
-    def _next_version(self, kind: str) -> Version:
+    def _next_version(self, kind: str, since: int | None = None) -> Version:
         number = max((version.number for version in self._all_versions()), default=0) + 1
-        return Version(number, kind, f"{self.path}/{number:06d}-{kind}")
+        suffix = f"-since-{since:06d}" if since else ""
+        return Version(number, kind, since or number, f"{self.path}/{number:06d}-{kind}{suffix}")
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.file_format).options(**self.options)
 
-    def _write(self, rows: DataFrame, kind: str) -> Written:
-        version = self._next_version(kind)
+    def _write(self, rows: DataFrame, kind: str, since: int | None = None) -> Written:
+        version = self._next_version(kind, since)
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(version.path)
         return Written(version, self._reader().schema(rows.schema).load(version.path))
@@ -116,13 +120,17 @@ class Dataset:
 class KeyedTable(Dataset):
     """A Parquet table with a unique key. A write costs as much as its changes, not as much as the table.
 
-    Readers drop the rows that later upserts overwrote. ``compact`` spares them that join.
+    Readers drop the rows that later upserts overwrote. ``compact`` spares them that join, and orders the
+    files by the ``clustering`` expressions so that scans can skip most of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: list[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: list[str], clustering: Sequence[str] = ()
+    ):
         super().__init__(spark, path)
         self.schema = schema
         self.key = key
+        self.clustering = clustering or key
 
     def create_if_absent(self, adopt: str | None = None) -> None:
         """Start the table empty, or from the Parquet files at ``adopt``.
@@ -133,7 +141,7 @@ class KeyedTable(Dataset):
         if self.exists():
             return
         if adopt is None:
-            self.replace(self.spark.range(0).to(self.schema))
+            self._write(self.spark.range(0).to(self.schema), EMPTY)
         elif not files.exists(self.spark, adopt):
             raise FileNotFoundError(adopt)
         else:
@@ -143,58 +151,68 @@ class KeyedTable(Dataset):
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows whose keys the table does not have."""
-        self._fold_changes()
-        return self._write(rows, APPEND)
+        return self._change(rows, APPEND)
 
     def upsert(self, rows: DataFrame) -> Written:
         """Add rows, each replacing the one with its key."""
-        self._fold_changes()
-        return self._write(rows, UPSERT)
+        return self._change(rows, UPSERT)
 
     def compact(self) -> Written:
         """Rewrite the table as one folder."""
-        return self.replace(self.read())
+        order = [F.expr(expression) for expression in self.clustering]
+        return self.replace(self.read().repartitionByRange(*order).sortWithinPartitions(*order))
 
     def read(self, restrict: Restriction | None = None) -> DataFrame:
-        """The current rows. ``restrict`` runs before overwritten rows are dropped, to keep that join small;
-        it must treat all versions of a row alike."""
-        return self._merge(self._required_versions(), restrict).drop("version")
-
-    def read_with_version(self) -> DataFrame:
-        """The current rows, each with the number of the ``version`` that holds it."""
-        return self._merge(self._required_versions())
-
-    def read_changes(self, versions: list[Version]) -> DataFrame:
-        """The latest of the rows that some consecutive folders of changes wrote."""
-        return self._merge(versions).drop("version")
-
-    def read_version(self, version: Version) -> DataFrame:
-        """The rows of one folder, overwritten or not."""
-        is_pointer = version.kind == ADOPTED
-        path = files.read_text(self.spark, f"{version.path}/_LOCATION") if is_pointer else version.path
-        return self._reader().schema(self.schema).load(path)
-
-    def _merge(self, versions: list[Version], restrict: Restriction | None = None) -> DataFrame:
-        def stack(chosen: list[Version]) -> DataFrame:
-            tagged = [self.read_version(each).withColumn("version", F.lit(each.number)) for each in chosen]
-            rows = reduce(DataFrame.unionByName, tagged)
-            return restrict(rows) if restrict else rows
-
-        overwriting = [version for version in versions if version.kind in (UPSERT, FOLDED)]
-        plain = [version for version in versions if version not in overwriting]
+        """The current rows.
+
+        ``restrict`` runs before overwritten rows are dropped, to keep that join small. It must treat all
+        versions of a row alike.
+        """
+        return self.read_versions(self._required_versions(), restrict).drop("version")
+
+    def read_versions(self, versions: list[Version], restrict: Restriction | None = None) -> DataFrame:
+        """The newest row of each key in consecutive folders, with the number of its ``version``."""
+        rows = self.read_written(versions, restrict)
+        overwriting = [version for version in versions[1:] if version.kind == UPSERT]
         if not overwriting:
-            return stack(plain)
-        changes = stack(overwriting)
-        if len(overwriting) > 1:
-            changes = latest_per_key(changes, self.key, ["version"])
-        if plain:
-            changes = changes.unionByName(stack(plain).join(stack(overwriting), self.key, "left_anti"))
-        return changes.select(*self.schema.names, "version")
-
-    def _fold_changes(self) -> None:
-        changes = self._required_versions()[1:]
-        if len(changes) >= MAX_CHANGE_FOLDERS:
-            self._write(self.read_changes(changes), FOLDED)
-
-    def _write(self, rows: DataFrame, kind: str) -> Written:
-        return super()._write(rows.select(*self.schema.names).to(self.schema), kind)
+            return rows
+        later = self.read_written(overwriting, restrict)
+        same_key = [rows[column] == later[column] for column in self.key]
+        return rows.join(later, [*same_key, later["version"] > rows["version"]], "left_anti")
+
+    def read_written(self, versions: list[Version], restrict: Restriction | None = None) -> DataFrame:
+        """All rows of some folders, overwritten or not, each with the number of its ``version``."""
+        reader = self._reader().schema(self.schema)
+        tagged = [reader.load(self._location(each)).withColumn("version", F.lit(each.number)) for each in versions]
+        rows = reduce(DataFrame.unionByName, tagged)
+        return restrict(rows) if restrict else rows
+
+    def _location(self, version: Version) -> str:
+        return files.read_text(self.spark, f"{version.path}/_LOCATION") if version.kind == ADOPTED else version.path
+
+    def _change(self, rows: DataFrame, kind: str) -> Written:
+        versions = self._required_versions()
+        if versions[-1].kind == EMPTY:
+            return self.replace(rows)
+        if len(versions) >= MAX_FOLDERS:
+            self._combine_newest(versions)
+        return self._write(rows, kind)
+
+    def _combine_newest(self, versions: list[Version]) -> None:
+        """Rewrite the newest folders as one, going back until the next is larger than they are together.
+
+        A large folder is thus rewritten only after as much again has been added.
+        """
+        sizes = [files.size_in_bytes(self.spark, self._location(version)) for version in versions]
+        first = len(versions) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        if first == 0:
+            self.compact()
+        else:
+            newest = versions[first:]
+            kind = UPSERT if any(version.kind == UPSERT for version in newest) else APPEND
+            self._write(self.read_versions(newest), kind, newest[0].since)
+
+    def _write(self, rows: DataFrame, kind: str, since: int | None = None) -> Written:
+        return super()._write(rows.select(*self.schema.names).to(self.schema), kind, since)

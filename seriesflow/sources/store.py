@@ -1,12 +1,13 @@
 """The store: one folder with the fact table, the series dimension and everything the jobs write."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seriesflow import schemas
 from seriesflow.operators.indicators import indicator_view
@@ -20,6 +21,9 @@ log = logging.getLogger(__name__)
 
 VIEW_NAME = "indicator_view"
 
+# Most deliveries concern recent dates. With the files in year order, an upsert skips the older ones.
+FACT_CLUSTERING = ["year(obs_date)", *schemas.FACT_KEY]
+
 
 @dataclass(frozen=True)
 class FactChange:
@@ -35,15 +39,29 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.facts = self.table("observations", schemas.FACTS, ["observation_id"])
-        self.dimension = self.table("dim_series", schemas.DIM_SERIES, ["series_id"])
-        self.wide = self.table("wide_indicators", schemas.WIDE_TABLE, schemas.WIDE_KEY)
-        self.latest_values = self.table("latest_values", schemas.LATEST_VALUES, schemas.PAIR)
         self.snapshot = SnapshotExport(spark, f"{self.root}/snapshot")
+        self.facts = self._table("observations", schemas.FACTS, ["observation_id"], FACT_CLUSTERING)
+        self.dimension = self._table("dim_series", schemas.DIM_SERIES, ["series_id"])
+
+        # Derived from the facts.
+        self.wide = self._table("wide_indicators", schemas.WIDE_TABLE, schemas.WIDE_KEY)
+        self.latest_values = self._table("latest_values", schemas.LATEST_VALUES, schemas.PAIR)
+
+        # Kept by the streams.
+        self.rejected_responses = self._table("rejected_responses", schemas.REJECTED_RESPONSES, ["response_id"])
+        self.response_warnings = self._table("response_warnings", schemas.WARNINGS, ["response_id", "check_name"])
+        self.response_log = self._table("response_log", schemas.RESPONSE_LOG, ["response_id"])
+        self.daily_health = self._table("daily_health", schemas.DAILY_HEALTH, ["fetch_date"])
+        self.range_alerts = self._table("range_alerts", schemas.RANGE_ALERTS, ["release_id"])
+
         self._last_id = self._versions_scanned = 0
 
-    def table(self, name: str, schema: schemas.StructType, key: list[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)
+    def _table(self, name: str, schema: StructType, key: list[str], clustering: Sequence[str] = ()) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, clustering)
+
+    def tables(self) -> list[KeyedTable]:
+        """The tables that exist."""
+        return [table for table in vars(self).values() if isinstance(table, KeyedTable) and table.exists()]
 
     def report(self, name: str) -> Dataset:
         """A report of the jobs. Reading gives the latest run's; earlier ones stay in their folders."""
@@ -89,13 +107,14 @@ class Store:
         action = f"""CASE WHEN version != {change.written.version.number} THEN 'kept'
                           WHEN observation_id > {change.last_id_before} THEN 'inserted'
                           ELSE 'updated' END"""
-        return self.facts.read_with_version().withColumn("action", F.expr(action)).drop("version")
+        current = self.facts.read_versions(self.facts.current_versions())
+        return current.withColumn("action", F.expr(action)).drop("version")
 
     def last_observation_id(self) -> int:
         """The highest id in use. Only the folders written since the last call are scanned."""
         unseen = [each for each in self.facts.current_versions() if each.number > self._versions_scanned]
         if unseen:
-            rows = reduce(DataFrame.unionByName, map(self.facts.read_version, unseen))
+            rows = self.facts.read_written(unseen)
             self._last_id = max(self._last_id, rows.agg(F.max("observation_id")).first()[0] or 0)
             self._versions_scanned = unseen[-1].number
         return self._last_id

@@ -1,6 +1,6 @@
 """Streaming jobs. Each returns its running query, and resumes from its checkpoint inside the store.
 
-None sets a watermark: a revision or a repeat may come any number of months late and must still count. The
-jobs that follow values keep their state in tables and compare source times, so that neither the order of
-arrival nor the replay of a micro-batch changes the result.
+A revision or a repeat may come any number of months late and must still count. No watermark could ever
+expire such state, so it is kept in the store's tables and not on the executors. Writes are keyed and compare
+source times; neither the order of arrival nor the replay of a micro-batch changes a result.
 """

@@ -1,37 +1,24 @@
 """Starting streams."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from seriesflow.sources.store import Store
 
-# Remembered ids never expire, so they are kept on disk, and each micro-batch uploads only its changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
+def start(
+    rows: DataFrame, process: Callable[[DataFrame], object], store: Store, name: str, interval: str | None
+) -> StreamingQuery:
+    """Process a micro-batch every ``interval``, such as ``'1 minute'``, or else catch up and stop.
 
-def start(writer: DataStreamWriter, store: Store, name: str, interval: str | None) -> StreamingQuery:
-    """Start a stream that runs every ``interval``, such as ``'1 minute'``, or else catches up and stops."""
+    After a stop, Spark repeats the last micro-batch unless it was committed, so ``process`` must be repeatable.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _defaults(store.spark, STATE_SETTINGS):
-        return writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").trigger(**trigger).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks, for the block. A stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return (
+        rows.writeStream.foreachBatch(lambda batch, _: process(batch))
+        .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
+        .trigger(**trigger)
+        .start()
+    )

@@ -1,4 +1,4 @@
-"""Streams over published values: the wide table, each series' newest value, and range alerts."""
+"""Streams over published values: the facts with the tables that follow them, and range alerts."""
 
 from collections.abc import Callable, Sequence
 
@@ -8,17 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from seriesflow.jobs.derived import sync_latest_values, sync_wide_table
 from seriesflow.operators.quality import mark_out_of_range
 from seriesflow.operators.revisions import latest_releases
-from seriesflow.schemas import RANGE_ALERTS
 from seriesflow.sources.store import Store
 from seriesflow.streaming.control import start
 
-ALL_DERIVED_TABLES = (sync_wide_table, sync_latest_values)
-
 
 def follow_releases(
     store: Store,
     releases: DataFrame,
-    keep_current: Sequence[Callable[[Store], None]] = ALL_DERIVED_TABLES,
+    keep_current: Sequence[Callable[[Store], None]] = (sync_wide_table, sync_latest_values),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Upsert releases into the facts, and after each micro-batch bring the derived tables up to date.
@@ -26,28 +23,23 @@ def follow_releases(
     The latest release of an observation wins, however late it arrives.
     """
 
-    def process(batch: DataFrame, _: int) -> None:
+    def process(batch: DataFrame) -> None:
         store.upsert(latest_releases(batch), newest_wins=True)
         for sync in keep_current:
             sync(store)
 
     store.facts.create_if_absent()
-    return start(releases.writeStream.foreachBatch(process), store, "releases", interval)
+    return start(releases, process, store, "releases", interval)
 
 
 def raise_range_alerts(
     store: Store, releases: DataFrame, rules: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append one alert for each release outside its series' range. Only alerted ids are remembered."""
-    alerts = mark_out_of_range(releases, rules).where("side IS NOT NULL").dropDuplicates(["release_id"])
-    writer = alerts.select(*RANGE_ALERTS.names).writeStream.format("parquet")
-    return start(writer.option("path", _alerts_path(store)), store, "range_alerts", interval)
-
-
-def range_alerts(store: Store) -> DataFrame:
-    """The alerts that ``raise_range_alerts`` has written."""
-    return store.spark.read.schema(RANGE_ALERTS).parquet(_alerts_path(store))
+    """Append each release that lies outside its series' range to ``store.range_alerts``, once."""
 
+    def process(batch: DataFrame) -> None:
+        alerts = mark_out_of_range(batch, rules).where("side IS NOT NULL").dropDuplicates(["release_id"])
+        store.range_alerts.append(alerts.join(store.range_alerts.read(), "release_id", "left_anti"))
 
-def _alerts_path(store: Store) -> str:
-    return f"{store.root}/range_alerts"
+    store.range_alerts.create_if_absent()
+    return start(releases, process, store, "range_alerts", interval)

@@ -4,82 +4,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seriesflow import schemas
 from seriesflow.operators import responses as answers
 from seriesflow.operators.catalog import mark_known_series
 from seriesflow.operators.quality import response_checks
 from seriesflow.runtime import cached, run_together
-from seriesflow.sources.datasets import KeyedTable
 from seriesflow.sources.store import Store
 from seriesflow.streaming.control import start
 
-# Each daily count, and the responses that it counts.
-HEALTH_COUNTS = {
-    "responses": "true",
-    "timeouts": "http_status IS NULL",
-    "throttled": "http_status = 429",
-    "http_errors": "http_status NOT IN (200, 429)",
-    "bad_payloads": "http_status = 200 AND record_count IS NULL",
-    "empty_payloads": "record_count = 0",
-    "good_payloads": "record_count > 0",
-}
-
-
-def rejected_responses(store: Store) -> KeyedTable:
-    """The streamed responses that loaded nothing, with the reason."""
-    return store.table("rejected_responses", schemas.REJECTED_RESPONSES, ["response_id"])
-
-
-def response_warnings(store: Store) -> KeyedTable:
-    """The quality checks that streamed responses failed. They were loaded all the same."""
-    return store.table("response_warnings", schemas.RESPONSE_WARNINGS, ["response_id", "check_name"])
-
-
-def daily_health(store: Store) -> KeyedTable:
-    """The counts that ``watch_health`` keeps."""
-    return store.table("response_health", schemas.RESPONSE_HEALTH, ["fetch_date"])
-
 
 def ingest(store: Store, responses: DataFrame, rules: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Check, clean and upsert responses as they land. The latest fetched wins, however late it arrives."""
-    store.create_if_absent()
-    rejected_responses(store).create_if_absent()
-    response_warnings(store).create_if_absent()
-    writer = responses.writeStream.foreachBatch(lambda batch, _: ingest_batch(store, batch, rules))
-    return start(writer, store, "ingest", interval)
+    """Check, clean and upsert responses as they land. The latest fetched wins, however late it arrives.
+
+    Responses that load nothing go to ``store.rejected_responses``. Failed quality checks only warn, in
+    ``store.response_warnings``.
+    """
+    run_together(
+        store.spark,
+        store.create_if_absent,
+        store.rejected_responses.create_if_absent,
+        store.response_warnings.create_if_absent,
+    )
+    return start(responses, lambda batch: _ingest_batch(store, batch, rules), store, "ingest", interval)
 
 
-def ingest_batch(store: Store, responses: DataFrame, rules: DataFrame) -> None:
-    """One micro-batch of ``ingest``. All three writes are keyed, so repeating it doubles nothing."""
-    screened = mark_known_series(
-        answers.screen_responses(answers.distinct_responses(responses)), store.dimension.read()
-    ).withColumn("problem", F.expr("coalesce(problem, if(is_known, NULL, 'unknown_series'))"))
-    with cached(screened) as screened:
-        checks = response_checks(screened.where("problem IS NULL"), rules)
+def _ingest_batch(store: Store, responses: DataFrame, rules: DataFrame) -> None:
+    screened = (
+        answers.screen_responses(answers.distinct_responses(responses))
+        .transform(mark_known_series, store.dimension.read())
+        .withColumn("problem", F.expr("coalesce(problem, if(is_known, NULL, 'unknown_series'))"))
+    )
+    with cached(screened):
+        usable = screened.where("problem IS NULL")
         run_together(
             store.spark,
             lambda: store.upsert(answers.latest_fact_rows(screened), newest_wins=True),
-            lambda: rejected_responses(store).upsert(answers.problem_responses(screened)),
-            lambda: response_warnings(store).upsert(checks.where("NOT passed")),
+            lambda: store.rejected_responses.upsert(answers.problem_responses(screened)),
+            lambda: store.response_warnings.upsert(response_checks(usable, rules).where("NOT passed")),
         )
 
 
 def watch_health(store: Store, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep daily counts of timeouts, rate limits and broken, empty and good answers.
+    """Keep daily counts of timeouts, rate limits and broken, empty and good answers in ``store.daily_health``.
 
-    Bodies are judged where they are read, so only a few numbers per response are shuffled.
+    Each response leaves a few numbers in ``store.response_log``. The days that a micro-batch touches are
+    counted again from there, so a repeated response counts once.
     """
-    table = daily_health(store)
-    table.create_if_absent()
-    counts = (
-        answers.check_structure(responses)
-        .select("response_id", F.to_date("fetched_at").alias("fetch_date"), "http_status", "record_count")
-        .dropDuplicates(["response_id"])
-        .groupBy("fetch_date")
-        .agg(
-            *[F.expr(f"count_if({test}) AS {name}") for name, test in HEALTH_COUNTS.items()],
-            F.expr("coalesce(sum(record_count), 0) AS record_count"),
-        )
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda changed_days, _: table.upsert(changed_days))
-    return start(writer, store, "health", interval)
+
+    def process(batch: DataFrame) -> None:
+        checked = answers.check_structure(answers.distinct_responses(batch))
+        logged = store.response_log.upsert(checked.withColumn("fetch_date", F.to_date("fetched_at"))).rows
+        # The calendar bounds the days.
+        days = [row.fetch_date for row in logged.select("fetch_date").distinct().collect()]
+        of_those_days = store.response_log.read(lambda log: log.where(F.col("fetch_date").isin(days)))
+        store.daily_health.upsert(answers.daily_health(of_those_days))
+
+    run_together(store.spark, store.response_log.create_if_absent, store.daily_health.create_if_absent)
+    return start(responses, process, store, "health", interval)

@@ -28,8 +28,8 @@ def test_each_write_replaces_the_one_before(spark, tmp_path):
     assert dataset.superseded() == [first.version.path]
 
 
-def test_a_table_behaves_like_a_dict_through_folds_and_compaction(frames, table, monkeypatch):
-    monkeypatch.setattr(datasets, "MAX_CHANGE_FOLDERS", 3)
+def test_a_table_behaves_like_a_dict_while_its_folders_are_combined(frames, table, monkeypatch):
+    monkeypatch.setattr(datasets, "MAX_FOLDERS", 4)
     chance, model = random.Random(3), {}
     table.create_if_absent()
     for step in range(12):
@@ -46,6 +46,20 @@ def test_a_table_behaves_like_a_dict_through_folds_and_compaction(frames, table,
         assert len(table.current_versions()) <= 4
 
 
+def test_small_changes_never_rewrite_a_large_folder(spark, frames, table, monkeypatch):
+    monkeypatch.setattr(datasets, "MAX_FOLDERS", 4)
+    table.create_if_absent()
+    first = table.upsert(spark.range(50_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    second = table.append(spark.range(50_000, 60_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    for step in range(6):
+        table.upsert(frames.of(SCHEMA, [(0, step), (50_000 + step, step)]))
+
+    assert table.current_versions()[:2] == [first.version, second.version]
+    assert len(table.current_versions()) == 4
+    assert table.read().count() == 60_000
+    assert tuples(table.read().where("value BETWEEN 0 AND 9")) == [(0, 5), *[(50_000 + i, i) for i in range(6)]]
+
+
 def test_a_failed_write_changes_nothing_and_does_not_block_the_next(frames, table):
     table.replace(frames.of(SCHEMA, [(1, 1), (2, 2)]))
     doomed = frames.of(SCHEMA, [(1, 10), (2, 20)]).repartition(2).where(F.assert_true(F.col("key") == 1).isNull())

@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from seriesflow.jobs.extract import landed_responses
 from seriesflow.plans import streams_sql
 from seriesflow.schemas import FACT_KEY, INDICATOR_VIEW
 from seriesflow.sources.inputs import Inputs
 from seriesflow.streaming import releases, responses
-from seriesflow.streaming.control import STATE_SETTINGS
 from tests.builders import body, tuples
 from tests.comparison import assert_matches_sql
 from tests.hostile import HostileTables
@@ -49,27 +49,26 @@ def test_ingest(inputs, store, deliver_in_pieces):
 
     facts = store.facts.read().selectExpr(*FACT_KEY, "value", "source_id AS response_id")
     assert_matches_sql(facts, streams_sql.STREAM_INGEST, inputs.folder)
-    rejected = tuples(responses.rejected_responses(store).read(), "response_id", "reason")
+    rejected = tuples(store.rejected_responses.read(), "response_id", "reason")
     assert len(dict(rejected)) == len(rejected)
     reasons = {reason for _, reason in rejected}
     assert reasons == {"http_error", "bad_payload", "bad_date", "duplicate_date", "overflow", "unknown_series"}
 
 
-def test_ingest_loads_a_response_that_fails_quality_checks(frames, store):
+def test_ingest_loads_a_response_that_fails_quality_checks(spark, frames, store, tmp_path):
     store.dimension.replace(frames.dimension("A"))
-    for table in (store.facts, responses.rejected_responses(store), responses.response_warnings(store)):
-        table.create_if_absent()
-    landed = frames.responses([(1, "A", 200, body(("2020-01-01", "."), ("2020-02-01", "99")))])
-    responses.ingest_batch(store, landed, frames.rules(("A", 0.0, 25.0, 1)))
+    landing = str(tmp_path / "landing")
+    frames.responses([(1, "A", 200, body(("2020-01-01", "."), ("2020-02-01", "99")))]).write.parquet(f"{landing}/1")
+    landed = landed_responses(spark, landing, stream=True)
+    responses.ingest(store, landed, frames.rules(("A", 0.0, 25.0, 1))).awaitTermination()
     assert store.facts.read().count() == 2
-    warnings = responses.response_warnings(store).read()
+    warnings = store.response_warnings.read()
     assert tuples(warnings, "check_name", "observed") == [("null_share", 0.5), ("range", 1.0)]
 
 
-def test_health(spark, inputs, store, deliver_in_pieces):
+def test_health(inputs, store, deliver_in_pieces):
     deliver_in_pieces("api_responses", lambda stream: responses.watch_health(store, stream))
-    assert_matches_sql(responses.daily_health(store).read(), streams_sql.STREAM_RESPONSE_HEALTH, inputs.folder)
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    assert_matches_sql(store.daily_health.read(), streams_sql.STREAM_RESPONSE_HEALTH, inputs.folder)
 
 
 def test_wide_table(inputs, store, deliver_in_pieces):
@@ -97,4 +96,4 @@ def test_a_stop_between_the_facts_and_a_derived_table_loses_nothing(inputs, stor
 def test_range_alerts(inputs, store, deliver_in_pieces):
     rules = inputs["quality_rules"]
     deliver_in_pieces("observation_releases", lambda stream: releases.raise_range_alerts(store, stream, rules))
-    assert_matches_sql(releases.range_alerts(store), streams_sql.STREAM_RANGE_ALERTS, inputs.folder)
+    assert_matches_sql(store.range_alerts.read(), streams_sql.STREAM_RANGE_ALERTS, inputs.folder)
