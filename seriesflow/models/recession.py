@@ -7,13 +7,14 @@ economies comparable. They look only backwards and never at the flag.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.domain import BUSINESS_NAMES
+from seriesflow.functions.aggregates import varies
 from seriesflow.functions.numbers import clipped
 from seriesflow.operators.indicators import entity_timeline, pivot_series
 from seriesflow.operators.selection import only_series
@@ -67,13 +68,14 @@ class Classifier:
 
 
 def train_classifier(cases: DataFrame) -> Classifier:
-    """Fit the model to the labelled cases."""
+    """Fit the model to the labelled cases. Unless both labels occur, there is nothing to learn."""
     labelled = cases.where("label IS NOT NULL")
-    if labelled.isEmpty():
+    if not labelled.agg(varies("label")).first()[0]:
         return Classifier()
     features = [column for column in cases.columns if column not in NON_FEATURES]
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(labelled)
-    model = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(vectors)
+    # With so few features, reweighted least squares needs far fewer passes than gradient descent.
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-3).fit(vectors)
     # The order in which Spark adds up doubles varies; rounding keeps that out of the probabilities.
     weights = model.coefficients.toArray().round(6).tolist()
     return Classifier(round(model.intercept, 6), dict(zip(features, weights)))

@@ -2,6 +2,7 @@
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COALESCE_CACHES_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+_SETTINGS_LOCK = threading.Lock()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -49,13 +53,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    _persist_coalesced(rows)
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
+def _persist_coalesced(rows: DataFrame) -> None:
+    """By default a cache keeps every shuffle partition, however empty, and each later becomes a task and a file."""
+    conf = rows.sparkSession.conf
+    with _SETTINGS_LOCK:
+        before = conf.get(COALESCE_CACHES_SETTING)
+        conf.set(COALESCE_CACHES_SETTING, "true")
+        try:
+            rows.persist()
+        finally:
+            conf.set(COALESCE_CACHES_SETTING, before)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to a work folder and read them back, for results that outlive a job's caches."""
     path = work_folder(rows.sparkSession, label)

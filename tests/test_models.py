@@ -204,7 +204,7 @@ def test_the_classifier_recognises_later_recessions_without_seeing_their_flags(s
     assert tuples(unflagged.predictions.drop("label")) == tuples(result.predictions.drop("label"))
 
 
-@pytest.mark.parametrize("flags", [[], [0] * 12, [1] * 12], ids=["no flags", "no recession", "only recession"])
+@pytest.mark.parametrize("flags", [[], [0] * 12, [0] + [1] * 11], ids=["no flags", "one label", "separable"])
 def test_the_classifier_always_gives_a_probability(frames, flags):
     facts = frames.facts(monthly("UNRATE", range(14), start=2019) + monthly("USREC", flags, start=2019))
     result = backtest_recessions(store_with(facts))
