@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seriesflow.functions.dates import MONTHS_PER_BLOCK, month_number
+
 
 def date_if_present(column: str) -> Column:
     """The row's ``obs_date`` if ``column`` has a value, else null."""
@@ -24,6 +26,11 @@ def unbounded_sum(column: str) -> Column:
     return F.sum(F.col(column).cast("decimal(20,0)"))
 
 
+def month_mask() -> Column:
+    """One bit for each month that the group's dates fall in. The group must lie within one ``month_block``."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), month_number("obs_date") % MONTHS_PER_BLOCK))
+
+
 def varies(column: str) -> Column:
     """Whether the group holds two different values. Exact, where a variance near zero is not."""
     return F.min(column) < F.max(column)

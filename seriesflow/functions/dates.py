@@ -5,6 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The months of a block fit into the bits of one bigint.
+MONTHS_PER_BLOCK = 60
+
 
 def timestamp_literal(moment: datetime) -> Column:
     """A UTC time without a zone as a ``timestamp_ntz``; ``lit`` would read it in the machine's zone."""
@@ -26,6 +29,12 @@ def month_start(number: Column) -> Column:
     return F.add_months(F.expr("DATE '0001-01-01'"), number)
 
 
+def month_block(day: Column | str) -> Column:
+    """The ``month_number`` that starts the day's block of ``MONTHS_PER_BLOCK`` months."""
+    month = month_number(day)
+    return month - month % MONTHS_PER_BLOCK
+
+
 def decade(day: Column | str) -> Column:
     """The year rounded down to a multiple of ten."""
     year = F.year(day)

@@ -3,14 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesflow.functions.aggregates import date_if_present, unbounded_sum
-from seriesflow.functions.dates import month_number, month_start
-from seriesflow.functions.numbers import exact_mean, float_percent_change, percent_change, to_units
+from seriesflow.functions.aggregates import date_if_present, month_mask, unbounded_sum
+from seriesflow.functions.dates import MONTHS_PER_BLOCK, month_block, month_number, month_start
+from seriesflow.functions.numbers import exact_mean, float_percent_change, from_units, percent_change, to_units
 from seriesflow.operators.indicators import pivot_series, twelve_rows_earlier, with_inflation
 from seriesflow.operators.timeseries import a_year_away, pair_timeline
-from seriesflow.schemas import FACT_KEY, PAIR, WIDE_KEY
-
-MONTHS_PER_MASK = 60
+from seriesflow.schemas import DIFFERENCE, FACT_KEY, PAIR, WIDE_KEY
 
 VALUE_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -26,10 +24,9 @@ def calendar_gaps(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """
     edges = (
         facts.where("value IS NOT NULL")
-        .withColumn("month", month_number("obs_date"))
-        .groupBy(*PAIR, F.expr(f"month - month % {MONTHS_PER_MASK} AS first_month"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, month % {MONTHS_PER_MASK})) AS mask"))
-        .withColumn("bit", F.expr(f"explode(sequence(0, {MONTHS_PER_MASK - 1}))"))
+        .groupBy(*PAIR, month_block("obs_date").alias("first_month"))
+        .agg(month_mask().alias("mask"))
+        .withColumn("bit", F.expr(f"explode(sequence(0, {MONTHS_PER_BLOCK - 1}))"))
         .selectExpr(
             *PAIR,
             "first_month + bit AS month",
@@ -115,17 +112,15 @@ def spike_outliers(facts: DataFrame, factor: int = 10) -> DataFrame:
 
     The median is the lower middle step, so it is exact. A pair that mostly stands still has no spikes.
     """
-    by_size = Window.partitionBy(*PAIR).orderBy("size")
-    whole_pair = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY abs(step))").over(Window.partitionBy(*PAIR))
     return (
         facts.where("value IS NOT NULL")
-        .select(*FACT_KEY, "value", (F.col("value") - F.lag("value").over(pair_timeline())).alias("step"))
-        .where("step IS NOT NULL")
-        .withColumn("size", F.abs("step"))
-        .withColumns({"rank": F.row_number().over(by_size), "steps": F.count("*").over(whole_pair)})
-        .withColumn("typical_step", F.expr("max(if(rank = (steps + 1) div 2, size, NULL))").over(whole_pair))
-        .where(f"typical_step > 0 AND size > {factor} * typical_step")
-        .select(*FACT_KEY, "value", "step", "typical_step")
+        .select(*FACT_KEY, to_units(F.col("value")).alias("value"))
+        .withColumn("step", F.col("value") - F.lag("value").over(pair_timeline()))
+        .withColumn("typical_step", median.cast("long"))
+        .where(f"typical_step > 0 AND abs(step) > {factor} * typical_step")
+        .withColumn("value", from_units(F.col("value")))
+        .withColumns({name: from_units(F.col(name), DIFFERENCE) for name in ("step", "typical_step")})
     )
 
 

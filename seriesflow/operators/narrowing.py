@@ -19,9 +19,8 @@ def touched_by(changes: DataFrame, keys: list[str], by_date: bool = False) -> Re
     applied.
     """
     key_hash = F.xxhash64(*keys)
-    spans = changes.groupBy(key_hash.alias("touched")).agg(
-        F.min("obs_date").alias("first"), F.max("obs_date").alias("last")
-    )
+    day = F.col("obs_date") if by_date else F.lit(None).cast("date")
+    spans = changes.groupBy(key_hash.alias("touched")).agg(F.min(day).alias("first"), F.max(day).alias("last"))
     key_count, first, last = spans.agg(F.count("*"), F.min("first"), F.max("last")).first()
 
     def restrict(stored: DataFrame) -> DataFrame:

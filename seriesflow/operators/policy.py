@@ -1,6 +1,6 @@
 """How economies fare against the two targets, and how rate moves relate to unemployment."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesflow.domain import INFLATION_TARGET, POLICY_RATE, UNEMPLOYMENT, UNEMPLOYMENT_TARGET
@@ -10,6 +10,7 @@ from seriesflow.operators.dashboard import IS_PLACED
 from seriesflow.operators.indicators import entity_timeline, pivot_series
 from seriesflow.operators.selection import only_series, top_per_key
 from seriesflow.operators.timeseries import a_year_away
+from seriesflow.schemas import DIFFERENCE
 
 INFLATION_MET = f"(cpi_yoy <= {INFLATION_TARGET})"
 JOBS_MET = f"(unemployment <= {UNEMPLOYMENT_TARGET})"
@@ -81,7 +82,7 @@ def rate_cycles(facts: DataFrame) -> DataFrame:
             F.min("obs_date").alias("start_date"),
             F.max("obs_date").alias("end_date"),
             F.count("*").alias("moves"),
-            F.sum("move").cast("decimal(13,4)").alias("rate_change"),
+            F.sum("move").cast(DIFFERENCE).alias("rate_change"),
             F.max_by("aftermath", "obs_date").alias("unemployment_change"),
         )
         .select("entity_id", "start_date", "end_date", "direction", "moves", "rate_change", "unemployment_change")
@@ -92,10 +93,10 @@ def rate_lead_correlation(facts: DataFrame, leads: tuple[int, ...] = (0, 6, 12,
     """Per entity and lead, the correlation of the rate's yearly change with unemployment's, months later."""
     by_month = Window.partitionBy("entity_id").orderBy("month")
 
-    def months_away(column: str, months: int):
+    def months_away(column: str, months: int) -> Column:
         return F.max(column).over(by_month.rangeBetween(months, months))
 
-    def yearly_change(column: str):
+    def yearly_change(column: str) -> Column:
         return (F.col(column) - months_away(column, -12)).cast("double")
 
     changes = (

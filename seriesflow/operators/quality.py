@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from seriesflow.functions.aggregates import month_mask
+from seriesflow.functions.dates import month_block
 from seriesflow.functions.numbers import nan_to_null, overflows
 from seriesflow.operators import skew
 from seriesflow.operators.catalog import LENGTH_LIMITS, mark_known_series
+from seriesflow.operators.narrowing import touched_by
 from seriesflow.operators.selection import top_per_key
 from seriesflow.schemas import FACT_KEY, PAIR
 
@@ -37,20 +40,29 @@ def mark_out_of_range(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def batch_stats(rows: DataFrame, **counted: Column) -> DataFrame:
-    """Per batch: ``row_count``, ``null_count``, ``undated_count``, ``duplicate_count`` and a count of each
-    further condition.
+    """Each batch's ``row_count``, ``null_count``, ``undated_count`` and ``duplicate_count``, and further counts.
 
-    Duplicates are the rows beyond the first of each date, the missing date being one date. Rows are
-    summed by date first, which collapses any number of copies before the shuffle.
+    Duplicates are the rows beyond the first of each date, the missing date being one date. Distinct dates are
+    counted exactly in bit masks, one per day of the month and block of months. So a task shuffles one row for
+    up to sixty dates, however many copies of them it reads.
     """
     counted = {"null_count": F.isnull("value"), "undated_count": F.isnull("obs_date"), **counted}
-    per_date = (
+    masks = (
         missing_as_null(rows)
-        .groupBy(*FACT_KEY)
-        .agg(F.count("*").alias("row_count"), *[F.count_if(test).alias(name) for name, test in counted.items()])
+        .groupBy(*PAIR, F.day("obs_date"), month_block("obs_date"))
+        .agg(
+            F.coalesce(F.bit_count(month_mask()), F.lit(1)).alias("dates"),
+            F.count("*").alias("row_count"),
+            *[F.count_if(test).alias(name) for name, test in counted.items()],
+        )
     )
     totals = [F.sum(name).alias(name) for name in ["row_count", *counted]]
-    return per_date.groupBy(*PAIR).agg(*totals, F.expr("sum(row_count - 1) AS duplicate_count"))
+    return masks.groupBy(*PAIR).agg(*totals, F.expr("sum(row_count - dates) AS duplicate_count"))
+
+
+def _batches_with_duplicates(staged: DataFrame) -> DataFrame:
+    """At least the rows of the batches that repeat a date. They are usually few, and only they are shuffled."""
+    return touched_by(batch_stats(staged).where("duplicate_count > 0"), PAIR)(staged)
 
 
 def _with_empty_batches(stats: DataFrame, expected: DataFrame) -> DataFrame:
@@ -154,7 +166,8 @@ def duplicate_rows(staged: DataFrame) -> DataFrame:
     """Every row after the first of its pair and date, numbered, and whether it contradicts that first row."""
     # Missing dates form one group, so the key holds the date as a number that is never null.
     keys = [*PAIR, "day"]
-    rows = missing_as_null(staged).withColumn("day", F.expr("coalesce(unix_date(obs_date), -2147483648)"))
+    day = F.expr("coalesce(unix_date(obs_date), -2147483648)")
+    rows = missing_as_null(_batches_with_duplicates(staged)).withColumn("day", day)
     rows = skew.split_into_segments(rows, keys, F.col("staged_id"))
 
     delivery = F.struct("staged_id", "value")
@@ -197,25 +210,20 @@ def range_violations(staged: DataFrame, rules: DataFrame, sample_count: int = 3)
 
 def constraint_violations(staged: DataFrame, dimension: DataFrame) -> DataFrame:
     """One row per staged row and constraint of the fact table that it breaks."""
-    repeated = (
-        staged.where("obs_date IS NOT NULL")
-        .groupBy(*FACT_KEY)
-        .agg(F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    rows = skew.salted_join(staged, repeated, FACT_KEY, "left", "staged_id")
     broken = {
         "null_date": F.isnull("obs_date"),
-        "duplicate_key": F.isnotnull("copies"),
         "unknown_series": ~F.col("is_known"),
         "id_too_long": F.length("series_id") > LENGTH_LIMITS["series_id"],
         "value_overflow": overflows("value"),
     }
     names = F.array(*[F.when(test, name) for name, test in broken.items()])
-    return (
-        mark_known_series(rows, dimension)
-        .select("staged_id", F.explode(names).alias("violation"), *PAIR)
-        .where("violation IS NOT NULL")
+    own_faults = mark_known_series(staged, dimension).select("staged_id", F.explode(names).alias("violation"), *PAIR)
+
+    suspects = _batches_with_duplicates(staged).where("obs_date IS NOT NULL")
+    repeated = suspects.groupBy(*FACT_KEY).count().where("count > 1")
+    copies = skew.salted_join(suspects, repeated, FACT_KEY, "left_semi", "staged_id")
+    return own_faults.where("violation IS NOT NULL").unionByName(
+        copies.selectExpr("staged_id", "'duplicate_key' AS violation", *PAIR)
     )
 
 

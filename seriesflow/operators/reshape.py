@@ -32,31 +32,36 @@ def pivot_to_lists(facts: DataFrame) -> DataFrame:
 def pivot_to_columns(facts: DataFrame, names: Mapping[str, str] = BUSINESS_NAMES) -> DataFrame:
     """One column per series present, in id order, renamed by ``names``.
 
-    A key that occurs twice fails the job, because either value would be a guess. So do more series than
-    ``spark.sql.pivotMaxValues``; ``pivot_to_lists`` takes any number.
+    A key that occurs twice fails the job, because either value would be a guess. If there are more series than
+    ``spark.sql.pivotMaxValues``, those with the most rows get the columns, and a last column ``other_series``
+    maps the ids of all others to their values.
     """
     limit = int(facts.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = facts.select("series_id").distinct().orderBy("series_id").take(limit + 1)
-    if len(found) > limit:
-        raise ValueError(f"More than {limit} series cannot be columns; use pivot_to_lists")
-    series_ids = [row.series_id for row in found]
+    largest = facts.groupBy("series_id").count().orderBy(F.desc("count"), "series_id").take(limit + 1)
+    series_ids = sorted(row.series_id for row in largest[:limit])
     places = small_table(facts.sparkSession, enumerate(series_ids), PLACES)
 
+    columns = [(names.get(series_id, series_id), f"get(cells, {place})") for place, series_id in enumerate(series_ids)]
+    if len(largest) > limit:
+        columns.append(("other_series", "map_from_arrays(unplaced.series_id, unplaced.value)"))
+
     # Rows are shuffled narrow. Each value is then padded with the nulls before it, so that it lands on its
     # column's index.
     cells = """if(
-        size(array_distinct(entries.place)) < size(entries),
+        size(array_distinct(entries.series_id)) < size(entries),
         raise_error(concat('Duplicate key for entity ', entity_id, ' on ', obs_date)),
-        flatten(transform(entries, (entry, i) -> concat(
-            array_repeat(nullif(entry.value, entry.value), entry.place - nvl(get(entries, i - 1).place + 1, 0)),
+        flatten(transform(placed, (entry, i) -> concat(
+            array_repeat(nullif(entry.value, entry.value), entry.place - nvl(get(placed, i - 1).place + 1, 0)),
             array(entry.value)))))"""
     return (
-        facts.join(F.broadcast(places), "series_id")
+        facts.join(F.broadcast(places), "series_id", "left")
         .groupBy(*WIDE_KEY)
-        .agg(F.expr("sort_array(collect_list(struct(place, value))) AS entries"))
+        .agg(F.expr("sort_array(collect_list(struct(place, series_id, value))) AS entries"))
+        .withColumn("unplaced", F.expr("filter(entries, entry -> entry.place IS NULL)"))
+        .withColumn("placed", F.expr("filter(entries, entry -> entry.place IS NOT NULL)"))
         .transform(with_costly_column, "cells", F.expr(cells))
-        .selectExpr(*WIDE_KEY, *[f"get(cells, {place})" for place in range(len(series_ids))])
-        .toDF(*_distinct_names([*WIDE_KEY, *[names.get(series_id, series_id) for series_id in series_ids]]))
+        .selectExpr(*WIDE_KEY, *[expression for _, expression in columns])
+        .toDF(*_distinct_names([*WIDE_KEY, *[name for name, _ in columns]]))
     )
 
 

@@ -77,14 +77,13 @@ def smooth_exponentially(facts: DataFrame, weight: float = 0.3) -> DataFrame:
 
     so_far = pair_timeline().rowsBetween(Window.unboundedPreceding, 0)
     block_so_far = Window.partitionBy(*PAIR, "block").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, 0)
+    earlier_blocks = Window.partitionBy(*PAIR).orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
     term = F.expr(f"if(seen = 1, 1, {weight!r}D) * double(value) / faded")
-    closing = F.expr(f"if(seen % {block_length} = 0, block_level, NULL)")
     return (
         facts.select(*FACT_KEY, "value", F.count("value").over(so_far).alias("seen"))
         .withColumn("block", F.expr(f"(seen - 1) div {block_length}"))
         .withColumn("faded", F.pow(decay, F.expr(f"seen - block * {block_length}")))
         .withColumn("block_level", F.col("faded") * F.sum(term).over(block_so_far))
-        .withColumn("opening", F.when(F.isnotnull("value"), F.lag(closing).over(pair_timeline())))
-        .withColumn("opening", F.last("opening", ignorenulls=True).over(so_far))
+        .withColumn("opening", F.max_by("block_level", "seen").over(earlier_blocks))
         .selectExpr(*FACT_KEY, "value", "block_level + faded * coalesce(opening, 0) AS smoothed")
     )

@@ -19,6 +19,7 @@ FACT_KEY = ["entity_id", "series_id", "obs_date"]
 WIDE_KEY = ["entity_id", "obs_date"]
 
 VALUE = DecimalType(12, 4)
+DIFFERENCE = DecimalType(13, 4)
 PERCENT = DecimalType(20, 2)
 
 

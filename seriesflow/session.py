@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Series and JSON bodies compress so well that a small shuffle partition is still a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One load generates more classes than the default keeps, so a stream would compile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of plans several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,7 +7,7 @@ from seriesflow.operators import indicators, monitoring, reshape
 from seriesflow.plans import series
 from seriesflow.schemas import FACT_KEY, WIDE_KEY
 from seriesflow.sources.inputs import Inputs
-from tests.builders import decimal, month, monthly, tuples
+from tests.builders import Frames, decimal, month, monthly, tuples
 
 
 def year_apart(base, value, entity_id: int = 1) -> list[tuple]:
@@ -66,10 +66,10 @@ def test_the_dynamic_pivot_refuses_a_repeated_key(frames):
         reshape.pivot_to_columns(frames.facts(monthly("A", [1]) + monthly("A", [None]))).collect()
 
 
-def test_the_dynamic_pivot_refuses_too_many_columns(spark, frames):
-    spark.conf.set("spark.sql.pivotMaxValues", "2")
-    try:
-        with pytest.raises(ValueError, match="pivot_to_lists"):
-            reshape.pivot_to_columns(frames.facts([(1, series_id, month(0), 1) for series_id in "ABC"]))
-    finally:
-        spark.conf.unset("spark.sql.pivotMaxValues")
+def test_series_beyond_the_column_limit_are_kept_in_a_map(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.pivotMaxValues", "2")
+    facts = Frames(session).facts(monthly("A", [1]) + monthly("B", [None]) + monthly("C", [3]) + monthly("D", [4, 5]))
+    wide = reshape.pivot_to_columns(facts)
+    assert wide.columns == [*WIDE_KEY, "A", "D", "other_series"]
+    assert tuples(wide) == [(1, month(0), 1, 4, {"B": None, "C": 3}), (1, month(1), None, 5, {})]

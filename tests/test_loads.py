@@ -127,10 +127,10 @@ def test_a_job_that_stops_and_is_run_again_ends_in_the_same_facts(spark, sample_
 
     write = Dataset._write
 
-    def stop_at_the_facts(dataset, rows, kind):
+    def stop_at_the_facts(dataset, *arguments):
         if dataset is disturbed.facts:
             raise InterruptedError
-        return write(dataset, rows, kind)
+        return write(dataset, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Dataset, "_write", stop_at_the_facts)
