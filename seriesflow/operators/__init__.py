@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them reads a path or writes anything."""
+"""Transformations from DataFrames to DataFrames. Some first run a small job to measure their input."""

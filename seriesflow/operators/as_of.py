@@ -39,15 +39,17 @@ def values_as_of(requests: DataFrame, releases: DataFrame, series_ids: Sequence[
         F.explode(F.lit(list(series_ids))).alias("series_id"),
         epoch_micros("requested_at").alias("moment"),
     )
-    publications = only_series(releases, series_ids).select(
+    releases = only_series(releases, series_ids)
+    publications = effective_releases(releases).select(
         *PAIR,
         epoch_micros("released_at").alias("moment"),
         F.unix_date("obs_date").alias("day"),
         to_units(F.col("value")).alias("value"),
         "release_id",
     )
-    events = publications.unionByName(questions.drop("request_id"), allowMissingColumns=True)
-    events = effective_releases(skew.split_into_segments(events, PAIR, F.col("moment")))
+    events = publications.unionByName(questions.drop("request_id").distinct(), allowMissingColumns=True)
+    event_pairs = releases.select(*PAIR).union(questions.select(*PAIR))
+    events = skew.split_into_segments(events, PAIR, "moment", sized_by=event_pairs)
     answers = (
         events.unionByName(_current_at_segment_starts(events))
         .selectExpr(*TIMELINE, "moment", f"{KIND} AS kind", *[f"nvl({name}, 0) AS {name}" for name in FOUND.names])
@@ -67,11 +69,13 @@ def values_as_of(requests: DataFrame, releases: DataFrame, series_ids: Sequence[
 def _current_at_segment_starts(events: DataFrame) -> DataFrame:
     """A copy of each release for every later segment that begins while it is still current."""
     keys = [*PAIR, "day"]
-    split = events.where(f"{skew.PIECES} IS NOT NULL AND day IS NOT NULL")
+    split = events.where(skew.IS_SPLIT)
+    ends = split.groupBy(*PAIR).agg(F.max(skew.SEGMENT).alias("until"))
     replaced_in = F.lead(skew.SEGMENT).over(Window.partitionBy(*keys).orderBy(skew.SEGMENT))
     return (
-        latest_per_key(split, [*keys, skew.SEGMENT], ["moment"])
-        .withColumn("until", F.coalesce(replaced_in, skew.PIECES))
+        latest_per_key(split.where("day IS NOT NULL"), [*keys, skew.SEGMENT], ["moment"])
+        .join(ends, PAIR)
+        .withColumn("until", F.coalesce(replaced_in, "until"))
         .where(f"value IS NOT NULL AND until > {skew.SEGMENT}")
         .withColumn(skew.SEGMENT, F.expr(f"explode(sequence({skew.SEGMENT} + 1, until))"))
         .drop("until")

@@ -157,9 +157,7 @@ def screen_batches(rows: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def without_batches(staged: DataFrame, batches: DataFrame) -> DataFrame:
     """The staged rows of all batches but the given ones."""
-    return skew.salted_join(staged, batches.select(*PAIR), PAIR, "left_anti", "staged_id").select(
-        *staged.columns
-    )
+    return skew.salted_join(staged, batches.select(*PAIR), PAIR, "left_anti", "staged_id").select(*staged.columns)
 
 
 def duplicate_rows(staged: DataFrame) -> DataFrame:
@@ -168,7 +166,7 @@ def duplicate_rows(staged: DataFrame) -> DataFrame:
     keys = [*PAIR, "day"]
     day = F.expr("coalesce(unix_date(obs_date), -2147483648)")
     rows = missing_as_null(_batches_with_duplicates(staged)).withColumn("day", day)
-    rows = skew.split_into_segments(rows, keys, F.col("staged_id"))
+    rows = skew.split_into_segments(rows, keys, "staged_id")
 
     delivery = F.struct("staged_id", "value")
     before = skew.earlier_segments(keys)

@@ -6,7 +6,6 @@ Releases are ordered by ``released_at``, then ``release_id``. Rows that share a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.functions.dates import epoch_micros
 from seriesflow.operators import skew
 from seriesflow.operators.incremental import high_water_marks
 from seriesflow.operators.narrowing import touched_by
@@ -21,11 +20,8 @@ def latest_releases(releases: DataFrame) -> DataFrame:
 
 
 def effective_releases(releases: DataFrame) -> DataFrame:
-    """One release per observation and moment: copies merge, and a correction hides what it corrects.
-
-    Columns that follow from the observation and the moment are kept.
-    """
-    return releases.groupBy(*releases.drop("value", "release_id").columns).agg(
+    """One release per observation and moment: copies merge, and a correction hides what it corrects."""
+    return releases.groupBy(*FACT_KEY, "released_at").agg(
         F.max_by("value", "release_id").alias("value"), F.max("release_id").alias("release_id")
     )
 
@@ -56,7 +52,7 @@ def missed_revisions(releases: DataFrame, facts: DataFrame) -> DataFrame:
 
 def revision_history(releases: DataFrame) -> DataFrame:
     """Every value that an observation has had, with the half-open time span in which it was valid."""
-    rows = effective_releases(skew.split_into_segments(releases, FACT_KEY, epoch_micros("released_at")))
+    rows = skew.split_into_segments(effective_releases(releases), FACT_KEY, "released_at", sized_by=releases)
     in_order = skew.within_segment(FACT_KEY, "released_at")
     before, after = skew.earlier_segments(FACT_KEY), skew.later_segments(FACT_KEY)
 

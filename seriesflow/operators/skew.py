@@ -3,46 +3,53 @@
 Most operators need nothing from here: they aggregate to one row per date first, so the calendar bounds
 their groups. Logs have no such bound. One batch, one observation or one entity can fill a third of them.
 Adaptive execution splits a skewed join of two scans, but neither a window nor a join to an aggregate of
-the same key, so those cases are split here. Only hot groups pay for it, and no row is dropped.
+the same key, so those cases are split here. One job counts the keys; only hot groups pay for more than that,
+and no row is dropped.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
+
+from seriesflow.runtime import materialize, small_table
+from seriesflow.schemas import struct_of
 
 # A group with more rows than this is hot.
 HOT_GROUP_SETTING = "spark.seriesflow.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 50_000
+DEFAULT_HOT_GROUP_ROWS = 20_000
 
-# The list of hot groups is broadcast, so it is bounded: this many rows of four numbers. A group that does
-# not make the list is processed unsplit, and holds less than this fraction of the rows.
+# The list of hot groups is collected and broadcast, so it is bounded: this many pairs of numbers. A group that
+# does not make the list is processed unsplit, and holds less than one in this many rows.
 MAX_HOT_GROUPS = 50_000
-MAX_PIECES = 65_536
 
-# Segments have equal width, not equal row counts, so a hot group is cut finer than its size requires.
-PIECES_PER_QUOTA = 8
+# Pieces are hashed to shuffle partitions. It takes a few per partition to fill those evenly, and more gain nothing.
+PIECES_PER_PARTITION = 4
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+HOT_GROUPS = struct_of(key_hash=LongType(), pieces=LongType())
 SEGMENT = "segment"
-PIECES = "pieces"
+IS_SPLIT = "is_split"
+
 
+def _most_pieces(rows: DataFrame) -> int:
+    return PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def _hot_groups(rows: DataFrame, keys: list[str], *measures: Column) -> DataFrame:
-    """The hash of each hot key and the number of pieces to cut it into."""
+
+def _hot_groups(rows: DataFrame, keys: list[str]) -> dict[int, int]:
+    """The hash of each hot key, and the number of pieces to cut its group into."""
     quota = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    return F.broadcast(
-        rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg(F.count("*").alias("group_rows"), *measures)
-        .where(f"group_rows > {quota}")
-        .orderBy(F.desc("group_rows"), "key_hash")
-        .limit(MAX_HOT_GROUPS)
-        .withColumn(PIECES, F.expr(f"least(group_rows * {PIECES_PER_QUOTA} div {quota}, {MAX_PIECES})"))
-        .drop("group_rows")
-    )
+    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {quota}")
+    largest, most_pieces = sizes.orderBy(F.desc("count")).take(MAX_HOT_GROUPS), _most_pieces(rows)
+    return {key_hash: min(math.ceil(size / quota), most_pieces) for key_hash, size in largest}
 
 
-def _mark_hot(rows: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
-    return rows.withColumn("key_hash", F.xxhash64(*keys)).join(hot, "key_hash", "left").drop("key_hash")
+def _with_pieces(rows: DataFrame, keys: list[str], hot: dict[int, int]) -> DataFrame:
+    """Add ``pieces``, which is null outside the hot groups."""
+    groups = F.broadcast(small_table(rows.sparkSession, hot.items(), HOT_GROUPS))
+    return rows.join(groups, F.xxhash64(*keys) == F.col("key_hash"), "left").drop("key_hash")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, *spread_by: str) -> DataFrame:
@@ -52,17 +59,19 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, *sp
     repeated.
     """
     hot = _hot_groups(rows, on)
-    salts = f"coalesce({PIECES}, 1)"
-    spread = _mark_hot(rows, on, hot).withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.expr(salts)))
-    repeated = _mark_hot(lookup, on, hot).withColumn("salt", F.expr(f"explode(sequence(0L, {salts} - 1))"))
-    return spread.drop(PIECES).join(repeated.drop(PIECES), [*on, "salt"], how).drop("salt")
+    if not hot:
+        return rows.join(lookup, on, how)
+    salts = F.coalesce("pieces", F.lit(1))
+    spread = _with_pieces(rows, on, hot).withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
+    repeated = _with_pieces(lookup, on, hot).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop("pieces").join(repeated.drop("pieces"), [*on, "salt"], how).drop("salt")
 
 
 def join_by_series(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """A left join to a table with one row per series, such as the dimension or the rules.
 
     A few series hold most rows, and the table grows with the data. So it is measured first: it is broadcast
-    while it is small, and joined with salt beyond that.
+    while it is small, and joined with salt beyond that. Its other columns must have a fixed width.
     """
     size = lookup.selectExpr(f"coalesce(sum(octet_length(series_id) + {16 * len(lookup.columns)}), 0)").first()[0]
     if size <= MAX_BROADCAST_BYTES:
@@ -70,17 +79,25 @@ def join_by_series(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return salted_join(rows, lookup, ["series_id"], "left", *rows.columns)
 
 
-def split_into_segments(rows: DataFrame, keys: list[str], position: Column) -> DataFrame:
-    """Cut every hot group into consecutive ranges of a numeric ``position``.
+def split_into_segments(rows: DataFrame, keys: list[str], order: str, sized_by: DataFrame | None = None) -> DataFrame:
+    """Cut the hot groups into runs of about equal length in ``order``.
 
-    Adds ``segment``, which rises with the position from 0 to at most ``pieces``. Other groups stay whole:
-    their segment is 0 and their ``pieces`` is null.
+    Adds ``segment``, which rises with the order within a group, and ``is_split``. Other groups stay whole in
+    segment 0. Groups are counted in ``sized_by`` if that is cheaper to read than ``rows``.
     """
-    position = position.cast("double")
-    hot = _hot_groups(rows, keys, F.min(position).alias("low"), F.max(position).alias("high"))
-    fraction = F.try_divide(position - F.col("low"), F.expr("high - low"))
-    segment = F.coalesce(F.floor(fraction * F.col(PIECES)), F.lit(0))
-    return _mark_hot(rows, keys, hot).withColumn(SEGMENT, segment).drop("low", "high")
+    whole = {SEGMENT: F.lit(0), IS_SPLIT: F.lit(False)}
+    hot = _hot_groups(rows if sized_by is None else sized_by, keys)
+    if not hot:
+        return rows.withColumns(whole)
+    marked = _with_pieces(rows, keys, hot)
+    segments = (
+        marked.where("pieces IS NOT NULL")
+        .repartitionByRange(min(sum(hot.values()), _most_pieces(rows)), *keys, order)
+        .withColumns({SEGMENT: F.spark_partition_id(), IS_SPLIT: F.lit(True)})
+    )
+    # Spark samples the range bounds anew for each use, so the segments are written once and read from there.
+    others = marked.where("pieces IS NULL").withColumns(whole)
+    return materialize(segments, "segments").unionByName(others).drop("pieces")
 
 
 def within_segment(keys: list[str], order: str) -> WindowSpec:
@@ -105,7 +122,7 @@ def carry_across_segments(rows: DataFrame, keys: list[str], **carried: Column) -
     ``sum(count("*")).over(earlier_segments(keys))``. The new columns are null in groups that stayed whole.
     """
     summaries = (
-        rows.where(F.isnotnull(PIECES))
+        rows.where(IS_SPLIT)
         .groupBy(*keys, SEGMENT)
         .agg(*[expression.alias(name) for name, expression in carried.items()])
     )

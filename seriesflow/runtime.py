@@ -73,7 +73,7 @@ def _persist_coalesced(rows: DataFrame) -> None:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to a work folder and read them back, for results that outlive a job's caches."""
+    """Write ``rows`` to a work folder and read them back, which cuts their lineage and survives lost executors."""
     path = work_folder(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

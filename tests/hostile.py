@@ -1,6 +1,7 @@
 """Small, deliberately dirty input tables. All of it is made up for the tests, the API keys included.
 
-Values come from short lists, so that ties, repeats and boundary cases occur all the time.
+Values come from short lists, so that ties, repeats and boundary cases occur all the time. One observation
+holds a third of the staged rows and of the releases.
 """
 
 import json
@@ -155,6 +156,7 @@ class HostileTables:
             days = self.dates(pair[0], self.pick([0, 44, 58]), self.pick([2, 20, 21, 40]))
             days += self.pick([[]], [[None], [None] * 9, days[-1:], days[-2:] * 9], 0.35)
             rows += [(*pair, day, self.pick(STAGED_VALUES, BAD_STAGED_VALUES, 0.04)) for day in days]
+        rows += [(1, "UNRATE", month(40), self.pick(STAGED_VALUES[:2], [None], 0.2)) for _ in rows[::2]]
         return self.with_ids(rows)
 
     def observation_releases(self):
@@ -164,6 +166,8 @@ class HostileTables:
             for day in self.dates(pair[0], self.pick([7, 40, 57, 59]), 6)
             for _ in range(self.pick([1, 2, 3, 25]))
         ]
+        moments = [self.moment() + timedelta(minutes=self.random.randrange(60)) for _ in rows[::2]]
+        rows += [(1, "UNRATE", month(40), self.pick([Decimal(1)], [None], at.hour % 3 / 3), at) for at in moments]
         return self.with_ids(rows, copies=0.1)
 
     def snapshot_file(self, entity_id):
