@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesflow.domain import DEFAULT_YEAR_FROM
 from seriesflow.jobs import backtests, loads, snapshots, staged
 from seriesflow.jobs.dashboard import refresh_dashboard
-from seriesflow.jobs.derived import sync_database
+from seriesflow.jobs.derived import publish_view, sync_database
 from seriesflow.jobs.extract import extract, landed_responses
 from seriesflow.jobs.setup import set_up_store
 from seriesflow.operators.indicators import indicator_view
@@ -81,6 +81,7 @@ class Commands:
         """Add the values of CSV snapshots that the store lacks."""
         folder = self.options.files
         files = read_snapshot_files(self.spark, folder) if folder else self._inputs["snapshot_files"]
+        snapshots.scan_snapshots(self._store, files)
         snapshots.restore_snapshots(self._store, files)
 
     def export(self) -> None:
@@ -88,8 +89,11 @@ class Commands:
         snapshots.export_snapshot(self._store)
 
     def publish(self) -> None:
-        """Send the facts that changed since the last time to a table of the configured database."""
-        sync_database(self._store, self._database_table())
+        """Send changed facts to a database table, or publish the indicators as a permanent SQL view."""
+        if self.options.database_table:
+            sync_database(self._store, self._database_table())
+        else:
+            publish_view(self._store, self.options.view)
 
     def dashboard(self) -> None:
         """Write the dashboard's datasets, from the snapshot if the facts cannot be read."""
@@ -117,9 +121,13 @@ class Commands:
 
     def compact(self) -> None:
         """Rewrite the store's tables as one folder each, and print the folders that are no longer needed."""
-        for table in self._store.tables():
-            table.compact()
-            print(*table.superseded(), sep="\n")
+        tables = self._store.tables()
+        for table in tables:
+            if len(table.current_versions()) > 1:
+                table.compact()
+        for dataset in [*tables, self._store.snapshot]:
+            for folder in dataset.superseded():
+                print(folder)
 
     def query(self) -> None:
         """Run a named query on the input folder."""
@@ -212,8 +220,9 @@ def build_parser() -> argparse.ArgumentParser:
     restore = command(Commands.restore, store, inputs)
     restore.add_argument("--files", help="folder of <entity id>.csv files, used instead of snapshot_files")
     command(Commands.export, store)
-    publish = command(Commands.publish, store)
-    publish.add_argument("--database-table", default="observations")
+    publish = command(Commands.publish, store).add_mutually_exclusive_group(required=True)
+    publish.add_argument("--database-table", help="table of the configured database")
+    publish.add_argument("--view", help="name in the Spark catalog")
     dashboard = command(Commands.dashboard, store)
     dashboard.add_argument("--database-table", help="read the facts from this table of the configured database")
     dashboard.add_argument("--from", dest="year_from", type=int, default=DEFAULT_YEAR_FROM)

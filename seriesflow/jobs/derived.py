@@ -39,6 +39,21 @@ def sync_wide_table(store: Store) -> None:
     _sync(store, "wide_indicators", partial(rebuild_wide_table, store), partial(refresh_wide_table, store))
 
 
+def publish_view(store: Store, name: str) -> None:
+    """Create or replace a permanent view of the current indicators, for everyone who shares the catalog.
+
+    It reads one folder of the wide table. Publish it again to show later changes, and before superseded
+    folders are removed.
+    """
+    sync_wide_table(store)
+    versions = store.wide.current_versions()
+    folder = versions[0] if len(versions) == 1 else store.wide.compact().version
+    location = files.qualified(store.spark, folder.path).replace("`", "``")
+    quoted_name = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+    columns = ", ".join(INDICATOR_VIEW.names)
+    store.spark.sql(f"CREATE OR REPLACE VIEW {quoted_name} AS SELECT {columns} FROM parquet.`{location}`")
+
+
 def sync_latest_values(store: Store) -> None:
     """Make the table of newest values reflect the current facts, whichever jobs changed them.
 

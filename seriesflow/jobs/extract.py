@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seriesflow.operators.incremental import resume_dates
 from seriesflow.runtime import utc_now
 from seriesflow.schemas import API_RESPONSES, PAIR
+from seriesflow.sources.inputs import STREAM_OPTIONS
 from seriesflow.sources.service import Service
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,7 @@ def extract(
     return catalog.sparkSession.read.schema(answers.schema).parquet(folder)
 
 
-def landed_responses(spark: SparkSession, landing: str, stream: bool = False, **options: str) -> DataFrame:
+def landed_responses(spark: SparkSession, landing: str, stream: bool = False) -> DataFrame:
     """The responses of all extractions into ``landing``, as a table or as a stream."""
-    reader = (spark.readStream if stream else spark.read).schema(API_RESPONSES).options(**options)
+    reader = (spark.readStream.options(**STREAM_OPTIONS) if stream else spark.read).schema(API_RESPONSES)
     return reader.option("recursiveFileLookup", "true").parquet(landing).where("response_id IS NOT NULL")

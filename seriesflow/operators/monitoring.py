@@ -15,6 +15,11 @@ VALUE_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.9
 # Distinct counts use sketches of 2**14 buckets, whose standard error is below 1%.
 SKETCH_BUCKET_BITS = 14
 
+# A quantile sketch is exact up to this many values. Beyond, 99 in 100 ranks are off by less than 0.03%.
+QUANTILE_SKETCH_SIZE = 10_000
+
+SKETCH_MERGE_GROUPS = 512
+
 
 def calendar_gaps(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Runs of months without a value between two months that have one, in series labelled monthly.
@@ -151,25 +156,38 @@ def reconcile_inflation(facts: DataFrame) -> DataFrame:
     )
 
 
-def value_quantiles(facts: DataFrame, accuracy: int = 4_000) -> DataFrame:
-    """Quantiles of every series over all entities, each off by at most ``1 / accuracy`` in rank."""
-    sketch = F.percentile_approx("value", list(VALUE_QUANTILES.values()), accuracy)
-    return (
+def _merge_group() -> Column:
+    """Sketches are large and every task makes one per key, so they are merged in groups first."""
+    return (F.spark_partition_id() % SKETCH_MERGE_GROUPS).alias("merge_group")
+
+
+def value_quantiles(facts: DataFrame) -> DataFrame:
+    """Quantiles of every series over all entities. Each is one of the series' values, of nearly the right rank."""
+    sketches = (
         facts.where("value IS NOT NULL")
+        .select("series_id", _merge_group(), to_units(F.col("value")).alias("units"))
+        .groupBy("series_id", "merge_group")
+        .agg(F.kll_sketch_agg_bigint("units", QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy("series_id")
-        .agg(F.count("*").alias("value_count"), *[sketch[i].alias(name) for i, name in enumerate(VALUE_QUANTILES)])
+        .agg(F.kll_merge_agg_bigint("sketch").alias("sketch"))
     )
+    quantiles = [
+        from_units(F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank))).alias(name)
+        for name, rank in VALUE_QUANTILES.items()
+    ]
+    return sketches.select("series_id", F.kll_sketch_get_n_bigint("sketch").alias("value_count"), *quantiles)
 
 
 def yearly_coverage(facts: DataFrame) -> DataFrame:
     """Per year: the values stored, and estimates of the entities, series and pairs they belong to."""
     distinct = {"entity_count": ["entity_id"], "series_count": ["series_id"], "pair_count": PAIR}
-    estimates = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BUCKET_BITS)).alias(name)
-        for name, columns in distinct.items()
-    ]
+    sketches = [F.hll_sketch_agg(F.xxhash64(*ids), SKETCH_BUCKET_BITS).alias(name) for name, ids in distinct.items()]
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in distinct]
     return (
         facts.where("value IS NOT NULL")
-        .groupBy(F.year("obs_date").alias("obs_year"))
-        .agg(F.count("*").alias("value_count"), *estimates)
+        .select(*PAIR, F.year("obs_date").alias("obs_year"), _merge_group())
+        .groupBy("obs_year", "merge_group")
+        .agg(F.count("*").alias("value_count"), *sketches)
+        .groupBy("obs_year")
+        .agg(F.sum("value_count").alias("value_count"), *estimates)
     )

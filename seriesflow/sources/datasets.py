@@ -135,8 +135,8 @@ class KeyedTable(Dataset):
     def create_if_absent(self, adopt: str | None = None) -> None:
         """Start the table empty, or from the Parquet files at ``adopt``.
 
-        Adopted files are read where they are and never changed. They must stay as they are until the first
-        ``compact``.
+        Adopted files are read where they are and never changed. They must stay as they are until the table
+        has been compacted.
         """
         if self.exists():
             return

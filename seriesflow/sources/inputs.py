@@ -18,6 +18,9 @@ SCHEMAS = {
     "dashboard_requests": schemas.DASHBOARD_REQUESTS,
 }
 
+# A stream works off a larger backlog in several micro-batches, so that a stop does not repeat all of it.
+STREAM_OPTIONS = {"maxBytesPerTrigger": str(2**40)}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -36,4 +39,4 @@ class Inputs:
         """The table as a stream of its files, those there now and those added later."""
         # A stream source must be a folder or a pattern. As a pattern, the path may also be a single file.
         pattern = self.path(f"{{{name}}}")
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(pattern)

@@ -95,6 +95,14 @@ def test_one_revised_index_changes_two_wide_rows(frames, store):
     ]
 
 
+def test_other_sessions_read_the_published_view(spark, frames, store):
+    store.create_if_absent()
+    for unemployment in (4, 5):
+        store.upsert(frames.delivery(monthly("UNRATE", [unemployment])))
+        derived.publish_view(store, "default.published_indicators")
+        assert tuples(spark.newSession().table("published_indicators")) == tuples(store.view())
+
+
 def test_derived_tables_equal_a_rebuild_after_any_changes(frames, store):
     def sync_and_compare():
         derived.sync_wide_table(store)
