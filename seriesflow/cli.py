@@ -15,7 +15,7 @@ from seriesflow.jobs.dashboard import refresh_dashboard
 from seriesflow.jobs.derived import publish_view, sync_database
 from seriesflow.jobs.extract import extract, landed_responses
 from seriesflow.jobs.setup import set_up_store
-from seriesflow.operators.indicators import indicator_view
+from seriesflow.operators.indicators import indicator_view, snapshot_preview
 from seriesflow.plans.lookup import named_queries
 from seriesflow.session import build_session
 from seriesflow.sources.database import Database, DatabaseFacts
@@ -50,6 +50,7 @@ class Commands:
         """Add each series' new dates and export the snapshot."""
         result = loads.load_increment(self._store, self._catalog(), self._rules(), self._fresh_responses(False))
         result.report.groupBy("outcome").count().show()
+        snapshot_preview(self._store.snapshot.read()).show()
 
     def load_history(self) -> None:
         """Reload every series from 1950, overwriting revised values."""

@@ -33,12 +33,9 @@ FOUND = pa.struct([("day", pa.int32()), ("value", pa.int64()), ("release_id", pa
 
 def values_as_of(requests: DataFrame, releases: DataFrame, series_ids: Sequence[str]) -> DataFrame:
     """For each request and series, the newest observation that had a value at ``requested_at``."""
-    questions = requests.select(
-        "request_id",
-        "entity_id",
-        F.explode(F.lit(list(series_ids))).alias("series_id"),
-        epoch_micros("requested_at").alias("moment"),
-    )
+    asked = requests.select("request_id", "entity_id", epoch_micros("requested_at").alias("moment"))
+    each_series = F.explode(F.lit(list(series_ids)))
+    questions = asked.drop("request_id").distinct().withColumn("series_id", each_series)
     releases = only_series(releases, series_ids)
     publications = effective_releases(releases).select(
         *PAIR,
@@ -47,8 +44,8 @@ def values_as_of(requests: DataFrame, releases: DataFrame, series_ids: Sequence[
         to_units(F.col("value")).alias("value"),
         "release_id",
     )
-    events = publications.unionByName(questions.drop("request_id").distinct(), allowMissingColumns=True)
-    event_pairs = releases.select(*PAIR).union(questions.select(*PAIR))
+    events = publications.unionByName(questions, allowMissingColumns=True)
+    event_pairs = releases.select(*PAIR).union(asked.select("entity_id", each_series))
     events = skew.split_into_segments(events, PAIR, "moment", sized_by=event_pairs)
     answers = (
         events.unionByName(_current_at_segment_starts(events))
@@ -57,7 +54,8 @@ def values_as_of(requests: DataFrame, releases: DataFrame, series_ids: Sequence[
         .sortWithinPartitions(*TIMELINE, "moment", "kind")
         .mapInArrow(_sweep, ANSWERS)
     )
-    return skew.salted_join(questions, answers, [*PAIR, "moment"], "left", "request_id").select(
+    wanted = asked.withColumn("series_id", each_series)
+    return skew.salted_join(wanted, answers, [*PAIR, "moment"], "left", "request_id").select(
         "request_id",
         "series_id",
         F.date_from_unix_date("found.day").alias("obs_date"),

@@ -22,7 +22,7 @@ DEFAULT_HOT_GROUP_ROWS = 20_000
 
 # The list of hot groups is collected and broadcast, so it is bounded: this many pairs of numbers. A group that
 # does not make the list is processed unsplit, and holds less than one in this many rows.
-MAX_HOT_GROUPS = 50_000
+MAX_HOT_GROUPS = 10_000
 
 # Pieces are hashed to shuffle partitions. It takes a few per partition to fill those evenly, and more gain nothing.
 PIECES_PER_PARTITION = 4
@@ -31,7 +31,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 HOT_GROUPS = struct_of(key_hash=LongType(), pieces=LongType())
 SEGMENT = "segment"
-IS_SPLIT = "is_split"
+IS_SPLIT = f"{SEGMENT} >= 0"
 
 
 def _most_pieces(rows: DataFrame) -> int:
@@ -82,22 +82,21 @@ def join_by_series(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 def split_into_segments(rows: DataFrame, keys: list[str], order: str, sized_by: DataFrame | None = None) -> DataFrame:
     """Cut the hot groups into runs of about equal length in ``order``.
 
-    Adds ``segment``, which rises with the order within a group, and ``is_split``. Other groups stay whole in
-    segment 0. Groups are counted in ``sized_by`` if that is cheaper to read than ``rows``.
+    Adds ``segment``, which rises with the order within a group. Other groups stay whole, in segment -1.
+    Groups are counted in ``sized_by`` if that is cheaper to read than ``rows``.
     """
-    whole = {SEGMENT: F.lit(0), IS_SPLIT: F.lit(False)}
+    whole = rows.withColumn(SEGMENT, F.lit(-1))
     hot = _hot_groups(rows if sized_by is None else sized_by, keys)
     if not hot:
-        return rows.withColumns(whole)
-    marked = _with_pieces(rows, keys, hot)
+        return whole
+    is_hot = F.xxhash64(*keys).isin(list(hot))
     segments = (
-        marked.where("pieces IS NOT NULL")
+        rows.where(is_hot)
         .repartitionByRange(min(sum(hot.values()), _most_pieces(rows)), *keys, order)
-        .withColumns({SEGMENT: F.spark_partition_id(), IS_SPLIT: F.lit(True)})
+        .withColumn(SEGMENT, F.spark_partition_id())
     )
     # Spark samples the range bounds anew for each use, so the segments are written once and read from there.
-    others = marked.where("pieces IS NULL").withColumns(whole)
-    return materialize(segments, "segments").unionByName(others).drop("pieces")
+    return materialize(segments, "segments").unionByName(whole.where(~is_hot))
 
 
 def within_segment(keys: list[str], order: str) -> WindowSpec:

@@ -71,13 +71,15 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new Derby database inside this process. It opens no port, so no other executor could reach it."""
-        folder = urlparse(work_folder(spark, "database"))
-        if not is_local(spark) or folder.scheme not in ("", "file"):
+        if not is_local(spark):
             raise ValueError(f"Set {URL_SETTING}: an embedded database serves only a local session")
-        os.makedirs(folder.path)
-        spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}/log")
+        # Derby would also write its errors to a file in the working directory.
+        silence = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        spark._jvm.java.lang.System.getProperties().putIfAbsent(*silence)
+        folder = urlparse(work_folder(spark, "database"))
+        storage = "directory" if folder.scheme in ("", "file") else "memory"
         # Derby's writers queue for a table's last page, so one is faster than several.
-        return cls(f"jdbc:derby:{folder.path}/data;create=true", writers=1)
+        return cls(f"jdbc:derby:{storage}:{folder.path};create=true", writers=1)
 
     @property
     def is_derby(self) -> bool:

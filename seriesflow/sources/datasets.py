@@ -9,7 +9,7 @@ takes one writer at a time.
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -203,9 +203,9 @@ class KeyedTable(Dataset):
 
         A large folder is thus rewritten only after as much again has been added.
         """
-        sizes = [files.size_in_bytes(self.spark, self._location(version)) for version in versions]
+        size = cache(lambda version: files.size_in_bytes(self.spark, self._location(version)))
         first = len(versions) - 2
-        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+        while first > 0 and size(versions[first - 1]) <= sum(map(size, versions[first:])):
             first -= 1
         if first == 0:
             self.compact()

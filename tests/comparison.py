@@ -36,8 +36,11 @@ def _described(table: pa.Table) -> list[tuple]:
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+    assert_same_table(frame.toArrow(), run_sql(sql, data_dir))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any row order."""
-    actual, expected = frame.toArrow(), run_sql(sql, data_dir)
     assert _described(actual) == _described(expected), f"{_described(actual)} != {_described(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):

@@ -1,71 +1,74 @@
-"""Every named query that SQL can state returns what that SQL returns."""
+"""Every named query runs on sample, hostile and empty tables, and returns what its SQL returns."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from seriesflow.plans import loading, loading_sql
+from seriesflow.operators.skew import HOT_GROUP_SETTING
+from seriesflow.plans import loading_sql
 from seriesflow.plans.lookup import named_queries
-from seriesflow.sources.inputs import SCHEMAS, Inputs
+from seriesflow.sources.inputs import SCHEMAS
 from tests.builders import arrow_table
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_table, run_sql
 from tests.hostile import HostileTables
 
 QUERIES = named_queries()
-STATED = {
-    name: sql
-    for name, query in QUERIES.items()
-    if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
-}
 
 
 @pytest.fixture(scope="module")
-def hostile_dir(tmp_path_factory) -> str:
-    return HostileTables(seed=1).write(tmp_path_factory.mktemp("hostile"))
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
+def folders(larger_sample_dir, tmp_path_factory) -> dict[str, str]:
+    empty = tmp_path_factory.mktemp("empty")
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, []), folder / f"{name}.parquet")
-    return str(folder)
-
+        pq.write_table(arrow_table(schema, []), empty / f"{name}.parquet")
+    hostile = HostileTables(seed=1).write(tmp_path_factory.mktemp("hostile"))
+    return {"sample": larger_sample_dir, "hostile": hostile, "empty": str(empty)}
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables_without_cross_joins_or_row_wise_python(spark, larger_sample_dir, capsys, name):
-    result = QUERIES[name](spark, larger_sample_dir)
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
-    assert_matches_sql(result, STATED[name], larger_sample_dir)
 
+@pytest.fixture(scope="module")
+def runs(spark, folders, request):
+    """The plan and result of each selected case. Small jobs mostly wait, so several run at once.
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_hostile_tables_with_hot_groups_split(spark, hostile_dir, tiny_hot_groups, name):
-    assert_matches_sql(QUERIES[name](spark, hostile_dir), STATED[name], hostile_dir)
+    On the hostile tables nearly every group counts as hot, so that the split paths are taken.
+    """
+    splitting = spark.newSession()
+    splitting.conf.set(HOT_GROUP_SETTING, "4")
 
+    def run(name: str, tables: str) -> tuple[str, pa.Table]:
+        result = QUERIES[name](splitting if tables == "hostile" else spark, folders[tables])
+        return result._jdf.queryExecution().executedPlan().toString(), result.toArrow()
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED.keys()))
-def test_other_queries_survive_hostile_tables(spark, hostile_dir, name):
-    QUERIES[name](spark, hostile_dir).collect()
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "hostile", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows_but_a_total(spark, empty_dir, name):
-    expected = [("total", "*", 0, 0, 0, 0)] if name == "load_summary" else []
-    assert QUERIES[name](spark, empty_dir).collect() == expected
-
-
-@pytest.mark.parametrize("folder", ["larger_sample_dir", "hostile_dir"])
-def test_upsert_matches_sql_and_gives_fresh_ids(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    merged = loading.observation_upsert(spark, data_dir)
-    stored_id = F.expr("if(action = 'inserted', NULL, observation_id)")
-    assert_matches_sql(merged.withColumn("observation_id", stored_id), loading_sql.UPSERT_WITHOUT_NEW_IDS, data_dir)
-
-    new_ids = [row.observation_id for row in merged.where("action = 'inserted'").collect()]
+def test_query(runs, folders, name, tables):
+    plan, result = runs[name, tables].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+
+    sql = getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
+    if sql:
+        assert_same_table(result, run_sql(sql, folders[tables]))
+    elif name == "observation_upsert":
+        assert_merged_with_fresh_ids(result, folders[tables])
+    elif tables != "hostile":
+        assert (result.num_rows == 0) == (tables == "empty")
+
+
+def assert_merged_with_fresh_ids(merged: pa.Table, folder: str) -> None:
+    is_new = pc.equal(merged["action"], "inserted")
+    stored_ids = pc.if_else(is_new, None, merged["observation_id"])
+    masked = merged.set_column(merged.schema.get_field_index("observation_id"), "observation_id", stored_ids)
+    assert_same_table(masked, run_sql(loading_sql.UPSERT_WITHOUT_NEW_IDS, folder))
+
+    new_ids, highest_stored = merged["observation_id"].filter(is_new).to_pylist(), pc.max(stored_ids).as_py()
     assert len(set(new_ids)) == len(new_ids)
-    assert min(new_ids) > Inputs(spark, data_dir)["observations"].agg(F.max("observation_id")).first()[0]
+    assert all(new_id > highest_stored for new_id in new_ids)
