@@ -14,7 +14,7 @@ from seriesflow.operators import responses as answers
 from seriesflow.operators.merge import inserted_facts
 from seriesflow.runtime import cached, run_together, utc_now
 from seriesflow.schemas import PAIR
-from seriesflow.sources.datasets import Written
+from seriesflow.sources.datasets import Written, in_few_files
 from seriesflow.sources.store import FactChange, Store
 
 log = logging.getLogger(__name__)
@@ -127,6 +127,6 @@ def clean_responses(store: Store, responses: DataFrame) -> DataFrame:
 
 
 def _report_unusable(store: Store, screened: DataFrame) -> Written:
-    unusable = store.report("unusable_responses").replace(answers.problem_responses(screened))
+    unusable = store.report("unusable_responses").replace(in_few_files(answers.problem_responses(screened)))
     log.info("Unusable responses: %s", unusable)
     return unusable

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from seriesflow.operators.catalog import invalid_entries, new_series
 from seriesflow.runtime import run_together, utc_now
-from seriesflow.sources.datasets import Written
+from seriesflow.sources.datasets import Written, in_few_files
 from seriesflow.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ def set_up_store(store: Store, catalog: DataFrame, run_at: datetime | None = Non
     added, invalid, _ = run_together(
         store.spark,
         lambda: store.dimension.append(new_series(catalog, store.dimension.read(), run_at or utc_now())),
-        lambda: store.report("invalid_catalog_entries").replace(invalid_entries(catalog)),
+        lambda: store.report("invalid_catalog_entries").replace(in_few_files(invalid_entries(catalog))),
         store.register_view,
     )
     log.info("New series: %s. Invalid catalog entries: %s", added, invalid)

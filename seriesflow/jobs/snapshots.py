@@ -10,7 +10,7 @@ from seriesflow.operators.indicators import analytics_snapshot
 from seriesflow.operators.narrowing import touched_by
 from seriesflow.runtime import cached, run_together
 from seriesflow.schemas import FACT_KEY, PAIR
-from seriesflow.sources.datasets import Written
+from seriesflow.sources.datasets import Written, in_few_files
 from seriesflow.sources.store import FactChange, Store
 
 log = logging.getLogger(__name__)
@@ -30,8 +30,8 @@ def scan_snapshots(store: Store, snapshot_files: DataFrame) -> DataFrame:
     lines = parsing.split_lines(snapshot_files)
     headers, dropped = run_together(
         store.spark,
-        lambda: store.report("snapshot_headers").replace(parsing.header_problems(snapshot_files)),
-        lambda: store.report("dropped_snapshot_lines").replace(parsing.dropped_lines(lines)),
+        lambda: store.report("snapshot_headers").replace(in_few_files(parsing.header_problems(snapshot_files))),
+        lambda: store.report("dropped_snapshot_lines").replace(in_few_files(parsing.dropped_lines(lines))),
     )
     log.info("Unusual headers: %s. Dropped lines: %s", headers, dropped)
     return parsing.typed_lines(lines)

@@ -15,11 +15,14 @@ from seriesflow.schemas import FACT_KEY, SNAPSHOT, WIDE_KEY
 
 NUMBER_COLUMNS = [name for name in SNAPSHOT.names if name not in WIDE_KEY]
 FILE_COLUMNS = ["obs_date", *NUMBER_COLUMNS]
-LINE_END = r"\r?\n|\r\z"
+
+
+def _without_return(line: Column) -> Column:
+    return F.rtrim(line, F.lit("\r"))
 
 
 def _header() -> Column:
-    return csv_fields(F.split("content", LINE_END, 2)[0])
+    return csv_fields(_without_return(F.substring_index("content", "\n", 1)))
 
 
 def header_problems(snapshot_files: DataFrame) -> DataFrame:
@@ -39,11 +42,14 @@ def header_problems(snapshot_files: DataFrame) -> DataFrame:
 def split_lines(snapshot_files: DataFrame) -> DataFrame:
     """One row per line after the header: ``line_no``, ``line``, ``obs_date`` and each number's text."""
     places = F.array(*[F.expr(f"int(array_position(header, '{name}')) - 1") for name in FILE_COLUMNS])
-    files = with_costly_column(with_costly_column(snapshot_files, "header", _header()), "places", places)
-    lines = files.select("entity_id", "places", F.posexplode(F.split("content", LINE_END)).alias("pos", "line"))
     texts = {name: F.expr(f"get(fields, places[{i}])") for i, name in enumerate(FILE_COLUMNS)}
     return (
-        with_costly_column(lines.where("pos > 0 AND line != ''"), "fields", csv_fields(F.col("line")))
+        snapshot_files.transform(with_costly_column, "header", _header())
+        .transform(with_costly_column, "places", places)
+        .select("entity_id", "places", F.posexplode(F.split("content", "\n")).alias("pos", "line"))
+        .withColumn("line", _without_return(F.col("line")))
+        .where("pos > 0 AND line != ''")
+        .transform(with_costly_column, "fields", csv_fields(F.col("line")))
         .withColumns({**texts, "obs_date": parse_date(texts["obs_date"])})
         .selectExpr("entity_id", "pos + 1 AS line_no", "line", *FILE_COLUMNS)
     )

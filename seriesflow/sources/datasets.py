@@ -55,6 +55,11 @@ class Written:
         return f"{self.row_count:,} rows in {self.version.path}"
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather rows that a filter left thinly spread, so that not every task writes a tiny file."""
+    return rows.hint("rebalance")
+
+
 class Dataset:
     """A result of which each write replaces the one before."""
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seriesflow.jobs.derived import sync_latest_values, sync_wide_table
 from seriesflow.operators.quality import mark_out_of_range
 from seriesflow.operators.revisions import latest_releases
+from seriesflow.sources.datasets import in_few_files
 from seriesflow.sources.store import Store
 from seriesflow.streaming.control import start
 
@@ -39,7 +40,7 @@ def raise_range_alerts(
 
     def process(batch: DataFrame) -> None:
         alerts = mark_out_of_range(batch, rules).where("side IS NOT NULL").dropDuplicates(["release_id"])
-        store.range_alerts.append(alerts.join(store.range_alerts.read(), "release_id", "left_anti"))
+        store.range_alerts.append(in_few_files(alerts.join(store.range_alerts.read(), "release_id", "left_anti")))
 
     store.range_alerts.create_if_absent()
     return start(releases, process, store, "range_alerts", interval)

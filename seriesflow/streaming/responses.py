@@ -8,6 +8,7 @@ from seriesflow.operators import responses as answers
 from seriesflow.operators.catalog import mark_known_series
 from seriesflow.operators.quality import response_checks
 from seriesflow.runtime import cached, run_together
+from seriesflow.sources.datasets import in_few_files
 from seriesflow.sources.store import Store
 from seriesflow.streaming.control import start
 
@@ -38,8 +39,8 @@ def _ingest_batch(store: Store, responses: DataFrame, rules: DataFrame) -> None:
         run_together(
             store.spark,
             lambda: store.upsert(answers.latest_fact_rows(screened), newest_wins=True),
-            lambda: store.rejected_responses.upsert(answers.problem_responses(screened)),
-            lambda: store.response_warnings.upsert(response_checks(usable, rules).where("NOT passed")),
+            lambda: store.rejected_responses.upsert(in_few_files(answers.problem_responses(screened))),
+            lambda: store.response_warnings.upsert(in_few_files(response_checks(usable, rules).where("NOT passed"))),
         )
 
 

@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from seriesflow.jobs.derived import sync_latest_values
 from seriesflow.jobs.extract import landed_responses
 from seriesflow.plans import streams_sql
 from seriesflow.schemas import FACT_KEY, INDICATOR_VIEW
+from seriesflow.sources import datasets
 from seriesflow.sources.inputs import Inputs
 from seriesflow.streaming import releases, responses
 from tests.builders import body, tuples
@@ -83,6 +85,20 @@ def test_latest_values(inputs, store, deliver_in_pieces):
     assert_matches_sql(store.latest_values.read(), streams_sql.STREAM_LATEST_VALUES, inputs.folder)
 
 
+def test_a_running_stream_keeps_its_tables_in_few_folders(spark, inputs, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(datasets, "MAX_FOLDERS", 3)
+    table, folder = inputs["observation_releases"], str(tmp_path / "feed")
+    table.repartition(5).write.parquet(folder)
+    feed = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    query = releases.follow_releases(store, feed, [sync_latest_values], interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(store.facts.current_versions()) <= 3
+    assert_matches_sql(store.latest_values.read(), streams_sql.STREAM_LATEST_VALUES, inputs.folder)
+
+
 def test_a_stop_between_the_facts_and_a_derived_table_loses_nothing(inputs, store):
     def stop(_):
         raise InterruptedError
