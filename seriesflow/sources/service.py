@@ -8,6 +8,7 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
@@ -30,6 +31,9 @@ ship_with_tasks(__name__)
 REQUEST_KEY = [*PAIR, "observation_start"]
 TIMEOUT_SECONDS = 30
 
+# From a URL and a timeout to a status and a body.
+Get = Callable[[str, float], tuple[int, str]]
+
 
 class Service(Protocol):
     def answer(self, requests: DataFrame) -> DataFrame: ...
@@ -56,36 +60,42 @@ class LiveService:
     url: str
     api_key: str = field(repr=False)
     connections: int = 8
-    get: Callable[[str, float], tuple[int, str]] = http_get
+    get: Get = http_get
 
     def answer(self, requests: DataFrame) -> DataFrame:
         # Counting from the clock makes the ids of a later run higher than those of an earlier one.
         numbered = number_rows(requests.select(*REQUEST_KEY), "response_id", time.time_ns(), REQUEST_KEY[2:])
-        answers = numbered.repartition(self.connections, "response_id").mapInArrow(self._fetch_all, API_RESPONSES)
-        return _without_key(answers)
-
-    def _fetch_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = to_arrow_schema(API_RESPONSES)
-        for batch in batches:
-            for request in batch.to_pylist():
-                answer = {**request, **self._fetch(request), "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
-                yield pa.RecordBatch.from_pylist([answer], schema)
-
-    def _fetch(self, request: dict) -> dict:
-        query = {
-            "series_id": request["series_id"],
-            "api_key": self.api_key,
-            "file_type": "json",
-            "observation_start": request["observation_start"].isoformat(),
-        }
-        address = self.url.replace("{entity_id}", str(request["entity_id"]))
-        url = f"{address}{'&' if '?' in address else '?'}{urlencode(query)}"
-        try:
-            status, body = self.get(url, TIMEOUT_SECONDS)
-        except (OSError, HTTPException, ValueError) as error:
-            return {"error_text": f"{type(error).__name__}: {error} for {url}"}
-        error_text = None if status == 200 else f"status {status} for {url}"
-        return {"http_status": status, "body": body, "error_text": error_text}
+        fetch = partial(_fetch_all, address=self.url, api_key=self.api_key, get=self.get)
+        return _without_key(numbered.repartition(self.connections, "response_id").mapInArrow(fetch, API_RESPONSES))
+
+
+def _fetch_all(batches: Iterator[pa.RecordBatch], address: str, api_key: str, get: Get) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(API_RESPONSES)
+    for batch in batches:
+        for request in batch.to_pylist():
+            answer = _fetch(_request_url(request, address, api_key), get)
+            fetched_at = datetime.now(UTC).replace(tzinfo=None)
+            yield pa.RecordBatch.from_pylist([{**request, **answer, "fetched_at": fetched_at}], schema)
+
+
+def _request_url(request: dict, address: str, api_key: str) -> str:
+    query = {
+        "series_id": request["series_id"],
+        "api_key": api_key,
+        "file_type": "json",
+        "observation_start": request["observation_start"].isoformat(),
+    }
+    address = address.replace("{entity_id}", str(request["entity_id"]))
+    return f"{address}{'&' if '?' in address else '?'}{urlencode(query)}"
+
+
+def _fetch(url: str, get: Get) -> dict:
+    try:
+        status, body = get(url, TIMEOUT_SECONDS)
+    except (OSError, HTTPException, ValueError) as error:
+        return {"error_text": f"{type(error).__name__}: {error} for {url}"}
+    error_text = None if status == 200 else f"status {status} for {url}"
+    return {"http_status": status, "body": body, "error_text": error_text}
 
 
 @dataclass(frozen=True)
