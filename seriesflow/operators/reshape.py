@@ -1,16 +1,17 @@
 """Reshaping between long facts and wide tables when the series are not known beforehand."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from seriesflow.domain import BUSINESS_NAMES
-from seriesflow.operators.selection import with_costly_column
+from seriesflow.operators.selection import only_series, with_costly_column
 from seriesflow.runtime import small_table
 from seriesflow.schemas import WIDE_KEY, struct_of
 
+COLUMN_LIMIT_SETTING = "spark.sql.pivotMaxValues"
 PLACES = struct_of(place=IntegerType(), series_id=StringType())
 
 
@@ -29,39 +30,38 @@ def pivot_to_lists(facts: DataFrame) -> DataFrame:
     )
 
 
-def pivot_to_columns(facts: DataFrame, names: Mapping[str, str] = BUSINESS_NAMES) -> DataFrame:
-    """One column per series present, in id order, renamed by ``names``.
+def pivot_to_columns(
+    facts: DataFrame, names: Mapping[str, str] = BUSINESS_NAMES, series_ids: Iterable[str] | None = None
+) -> DataFrame:
+    """One column per series present, or per given series, in id order and renamed by ``names``.
 
-    A key that occurs twice fails the job, because either value would be a guess. If there are more series than
-    ``spark.sql.pivotMaxValues``, those with the most rows get the columns, and a last column ``other_series``
-    maps the ids of all others to their values.
+    A key that occurs twice fails the job, because either value would be a guess. So do more series than
+    ``spark.sql.pivotMaxValues``: name those you need, which also filters the scan, or use ``pivot_to_lists``.
     """
-    limit = int(facts.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    largest = facts.groupBy("series_id").count().orderBy(F.desc("count"), "series_id").take(limit + 1)
-    series_ids = sorted(row.series_id for row in largest[:limit])
-    places = small_table(facts.sparkSession, enumerate(series_ids), PLACES)
-
-    columns = [(names.get(series_id, series_id), f"get(cells, {place})") for place, series_id in enumerate(series_ids)]
-    if len(largest) > limit:
-        columns.append(("other_series", "map_from_arrays(unplaced.series_id, unplaced.value)"))
+    limit = int(facts.sparkSession.conf.get(COLUMN_LIMIT_SETTING))
+    if series_ids is None:
+        series_ids = sorted(row.series_id for row in facts.select("series_id").distinct().take(limit + 1))
+    else:
+        series_ids = sorted(set(series_ids))
+        facts = only_series(facts, series_ids)
+    if len(series_ids) > limit:
+        raise ValueError(
+            f"There are more than {limit} series. Choose some, raise {COLUMN_LIMIT_SETTING}, "
+            "or use pivot_all_series, which takes any number"
+        )
 
-    # Rows are shuffled narrow. Each value is then padded with the nulls before it, so that it lands on its
-    # column's index.
+    # Rows are shuffled narrow, and widened only at the end by one lookup per column.
     cells = """if(
-        size(array_distinct(entries.series_id)) < size(entries),
+        size(array_distinct(entries.place)) < size(entries),
         raise_error(concat('Duplicate key for entity ', entity_id, ' on ', obs_date)),
-        flatten(transform(placed, (entry, i) -> concat(
-            array_repeat(nullif(entry.value, entry.value), entry.place - nvl(get(placed, i - 1).place + 1, 0)),
-            array(entry.value)))))"""
+        map_from_entries(entries))"""
     return (
-        facts.join(F.broadcast(places), "series_id", "left")
+        facts.join(F.broadcast(small_table(facts.sparkSession, enumerate(series_ids), PLACES)), "series_id")
         .groupBy(*WIDE_KEY)
-        .agg(F.expr("sort_array(collect_list(struct(place, series_id, value))) AS entries"))
-        .withColumn("unplaced", F.expr("filter(entries, entry -> entry.place IS NULL)"))
-        .withColumn("placed", F.expr("filter(entries, entry -> entry.place IS NOT NULL)"))
+        .agg(F.expr("collect_list(struct(place, value)) AS entries"))
         .transform(with_costly_column, "cells", F.expr(cells))
-        .selectExpr(*WIDE_KEY, *[expression for _, expression in columns])
-        .toDF(*_distinct_names([*WIDE_KEY, *[name for name, _ in columns]]))
+        .selectExpr(*WIDE_KEY, *[f"cells[{place}]" for place in range(len(series_ids))])
+        .toDF(*_distinct_names([*WIDE_KEY, *[names.get(series_id, series_id) for series_id in series_ids]]))
     )
 
 

@@ -66,10 +66,12 @@ def test_the_dynamic_pivot_refuses_a_repeated_key(frames):
         reshape.pivot_to_columns(frames.facts(monthly("A", [1]) + monthly("A", [None]))).collect()
 
 
-def test_series_beyond_the_column_limit_are_kept_in_a_map(spark):
+def test_too_many_series_fail_clearly_and_a_choice_of_them_works(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.pivotMaxValues", "2")
-    facts = Frames(session).facts(monthly("A", [1]) + monthly("B", [None]) + monthly("C", [3]) + monthly("D", [4, 5]))
-    wide = reshape.pivot_to_columns(facts)
-    assert wide.columns == [*WIDE_KEY, "A", "D", "other_series"]
-    assert tuples(wide) == [(1, month(0), 1, 4, {"B": None, "C": 3}), (1, month(1), None, 5, {})]
+    facts = Frames(session).facts(monthly("A", [1]) + monthly("B", [None]) + monthly("D", [4, 5]))
+    with pytest.raises(ValueError, match="pivot_all_series"):
+        reshape.pivot_to_columns(facts)
+    wide = reshape.pivot_to_columns(facts, series_ids=["D", "A"])
+    assert wide.columns == [*WIDE_KEY, "A", "D"]
+    assert tuples(wide) == [(1, month(0), 1, 4), (1, month(1), None, 5)]
