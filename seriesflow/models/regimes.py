@@ -66,7 +66,9 @@ def _search(points: DataFrame, weights: list[float]) -> dict[int, Centre]:
     """Centres whose nearest rows form settled regimes, keyed by final regime number."""
     regime = F.expr(f"2 * int(cpi_yoy > {INFLATION_TARGET}) + int(unemployment > {UNEMPLOYMENT_TARGET})")
     groups, centres = _groups(points, regime, regime), {}
-    for _ in range(MAX_STEPS if groups else 0):
+    if not groups:
+        return {}
+    for _ in range(MAX_STEPS):
         means = _refilled(points, {group.regime: group.mean for group in groups}, weights)
         next_regime = _nearest(means, weights)["regime"]
         next_groups = _groups(points, next_regime, regime)
@@ -74,6 +76,8 @@ def _search(points: DataFrame, weights: list[float]) -> dict[int, Centre]:
         if centres and len(groups) == len(means) and moved <= SETTLED_SHARE:
             break
         centres, regime, groups = means, next_regime, next_groups
+    else:
+        raise RuntimeError(f"The regimes did not settle in {MAX_STEPS} steps")
     by_inflation = sorted(groups, key=lambda group: group.mean[MEASURES.index("cpi_yoy")])
     return {by_inflation.index(group): centres[group.regime] for group in groups}
 

@@ -5,8 +5,6 @@ six sums for each. The trials span the steps from reweighted least squares, whic
 Newton's method, which finishes fast. A handful of passes therefore suffices.
 """
 
-import logging
-
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,8 +16,6 @@ from seriesflow.operators.selection import complete_cases
 from seriesflow.runtime import cached, small_table
 from seriesflow.schemas import struct_of
 
-log = logging.getLogger(__name__)
-
 # How much curvature each trial step credits to the outliers: 1 is reweighting, and 0 would be Newton.
 OUTLIER_CURVATURES = (1.0, 0.4, 0.15, 0.05, 0.01, 1e-3, 1e-4, 1e-6)
 
@@ -64,7 +60,7 @@ def _descend(points: DataFrame) -> list[Row]:
             if line.mean_loss * (1 + TOLERANCE) + 1e-14 < loss_before:
                 trials += _next_trials(line)
     if trials:
-        log.warning("The robust fit still improved after %d passes", MAX_PASSES)
+        raise RuntimeError(f"The robust fit did not settle in {MAX_PASSES} passes")
     return list(best.values())
 
 

@@ -12,74 +12,85 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.domain import MEASURES, POLICY_RATE, PRICE_INDEX, UNEMPLOYMENT
+from seriesflow.domain import MEASURES
 from seriesflow.functions.dates import month_number
 from seriesflow.functions.numbers import float_percent_change
 from seriesflow.operators.indicators import pivot_series
-from seriesflow.operators.selection import only_series
 from seriesflow.operators.timeseries import a_year_away
 from seriesflow.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Months of the past among the controls, and the fewest months from which a horizon is estimated.
+# Months of the past among the controls.
 LAGS = 2
-MIN_MONTHS = 36
-
-# A value this many percentage points above both its neighbours, or below both, is taken for mistyped.
-MAX_SPIKE = 3.0
 
 ESTIMATES = ["inflation_response", "unemployment_response", "inflation_std_error", "unemployment_std_error"]
-RESPONSES = "entity_id long, horizon_months int, months_used long, " + ", ".join(f"{name} double" for name in ESTIMATES)
+RESPONSES = f"entity_id long, horizon_months int, months_used long, {' double, '.join(ESTIMATES)} double, reason string"
 
 
-def rate_shock_responses(facts: DataFrame, max_horizon: int = 36) -> DataFrame:
-    """Per entity and month after a surprise rise of one point: both responses, in points, with their errors.
+def rate_shock_responses(
+    facts: DataFrame, max_horizon: int = 36, min_months: int = 36, max_spike: float | None = None
+) -> DataFrame:
+    """For every entity and month after a surprise rise of one point: both responses, in points, with their errors.
 
-    A horizon has no row if it has too few months or the rate holds no surprise.
+    Where no estimate can be made, it is null and ``reason`` says why: ``too_few_months`` if fewer than
+    ``min_months`` have all that the regression needs, or ``no_surprise`` if the controls predict the rate fully.
+    Every value is used, unless ``max_spike`` asks to leave out those that lie more than so many points above
+    both their neighbours, or below both.
     """
-    monthly = only_series(facts, [POLICY_RATE, PRICE_INDEX, UNEMPLOYMENT]).where("day(obs_date) = 1")
     inflation = float_percent_change(F.col("cpi_index"), a_year_away("cpi_index", ["entity_id"], -1))
 
     def estimate(rows: pa.Table) -> pa.Table:
-        months = rows["month"].to_numpy()
-        calendar = np.full((months.max() - months.min() + 1, len(MEASURES)), np.nan)
-        calendar[months - months.min()] = np.column_stack([rows[name].to_numpy() for name in MEASURES])
-        horizons, months_used, estimates = project_responses(_without_spikes(calendar), max_horizon)
+        calendar = _calendar(rows.filter(rows["month"].is_valid()))
+        if max_spike is not None:
+            calendar = _without_spikes(calendar, max_spike)
+        months_used, estimates = project_responses(calendar, max_horizon, min_months)
+        reasons = np.where(months_used < min_months, "too_few_months", "no_surprise")
         return pa.table(
             {
-                "entity_id": pa.repeat(rows["entity_id"][0], len(horizons)),
-                "horizon_months": horizons.astype("int32"),
+                "entity_id": pa.repeat(rows["entity_id"][0], max_horizon + 1),
+                "horizon_months": np.arange(max_horizon + 1, dtype="int32"),
                 "months_used": months_used,
-                **dict(zip(ESTIMATES, estimates.T)),
+                **{name: pa.array(values, from_pandas=True) for name, values in zip(ESTIMATES, estimates.T)},
+                "reason": pa.array(reasons, mask=~np.isnan(estimates[:, 0])),
             }
         )
 
     return (
-        pivot_series(monthly.repartition("entity_id"))
+        pivot_series(facts)
         .withColumn("cpi_yoy", inflation)
-        .withColumn("month", month_number("obs_date"))
+        .withColumn("month", F.when(F.day("obs_date") == 1, month_number("obs_date")))
         .select("entity_id", "month", *[F.col(name).cast("double") for name in MEASURES])
         .groupBy("entity_id")
         .applyInArrow(estimate, RESPONSES)
     )
 
 
+def _calendar(rows: pa.Table) -> np.ndarray:
+    """One row of measures for each month from the first to the last, with NaN for what is missing."""
+    months = rows["month"].to_numpy()
+    places = months - min(months, default=0)
+    calendar = np.full((places.max(initial=0) + 1, len(MEASURES)), np.nan)
+    calendar[places] = np.column_stack([rows[name].to_numpy() for name in MEASURES])
+    return calendar
+
+
 def _shifted(calendar: np.ndarray, before: int, after: int) -> np.ndarray:
     """Copies of a month-by-measure table, shifted from ``before`` months back to ``after`` months ahead."""
     padded = np.pad(calendar, ((before, after), (0, 0)), constant_values=np.nan)
     return sliding_window_view(padded, len(calendar), axis=0).transpose(0, 2, 1)
 
 
-def _without_spikes(calendar: np.ndarray) -> np.ndarray:
+def _without_spikes(calendar: np.ndarray, max_spike: float) -> np.ndarray:
+    """A value at an end or beside a gap has only one neighbour, and stays."""
     previous, _, following = _shifted(calendar, 1, 1)
-    too_high = calendar > np.fmax(previous, following) + MAX_SPIKE
-    too_low = calendar < np.fmin(previous, following) - MAX_SPIKE
+    too_high = calendar > np.maximum(previous, following) + max_spike
+    too_low = calendar < np.minimum(previous, following) - max_spike
     return np.where(too_high | too_low, np.nan, calendar)
 
 
-def project_responses(calendar: np.ndarray, max_horizon: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The estimable horizons, their months and their ``ESTIMATES``, all horizons being solved together.
+def project_responses(calendar: np.ndarray, max_horizon: int, min_months: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each horizon's usable months and its ``ESTIMATES``, NaN if there are none. All horizons are solved together.
 
     ``calendar`` has a row per month of rate, inflation and unemployment, with NaN for missing values.
     """
@@ -89,7 +100,8 @@ def project_responses(calendar: np.ndarray, max_horizon: int) -> tuple[np.ndarra
     targets = np.concatenate([np.broadcast_to(rate, (*later.shape[:2], 1)), later], axis=2)
 
     used = np.isfinite(targets.sum(axis=2) + controls.sum(axis=1))
-    horizons = np.flatnonzero(used.sum(axis=1) >= MIN_MONTHS)
+    months_used = used.sum(axis=1)
+    horizons = np.flatnonzero(months_used >= min_months)
     used = used[horizons, :, None]
     controls, targets = np.where(used, controls, 0.0), np.where(used, targets[horizons], 0.0)
 
@@ -104,4 +116,6 @@ def project_responses(calendar: np.ndarray, max_horizon: int) -> tuple[np.ndarra
     responses = (surprise * effects).sum(axis=1) / variation
     residuals = effects - surprise * responses[:, None, :]
     errors = np.sqrt(((surprise * residuals) ** 2).sum(axis=1)) / variation
-    return horizons[surprising], used[surprising].sum(axis=(1, 2)), np.hstack([responses, errors])
+    estimates = np.full((max_horizon + 1, len(ESTIMATES)), np.nan)
+    estimates[horizons[surprising]] = np.hstack([responses, errors])
+    return months_used, estimates

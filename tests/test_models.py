@@ -150,9 +150,10 @@ def simulated_economy(months: int) -> np.ndarray:
 def test_local_projections_equal_one_regression_per_horizon():
     calendar = simulated_economy(80)
     calendar[[7, 30], [0, 2]] = np.nan
-    horizons, months_used, estimates = shocks.project_responses(calendar, 45)
-    assert 0 < len(horizons) < 46
-    for horizon, count, estimate in zip(horizons, months_used, estimates):
+    months_used, estimates = shocks.project_responses(calendar, 45, min_months=36)
+    horizons = np.flatnonzero(months_used >= 36)
+    assert 0 < len(horizons) < 46 and np.isnan(estimates[months_used < 36]).all()
+    for horizon, count, estimate in zip(horizons, months_used[horizons], estimates[horizons]):
         months = range(shocks.LAGS, len(calendar) - horizon)
         known = [[*calendar[now], 1, *calendar[now - shocks.LAGS : now].flat] for now in months]
         cases = np.hstack([known, calendar[shocks.LAGS + horizon :, 1:]])
@@ -179,15 +180,38 @@ def test_shock_responses_recover_a_simulated_economy_despite_a_mistyped_value(fr
         for row in monthly(series_id, np.round(values, 4), entity_id, 1950)
     ]
     facts = frames.facts(rows + monthly("UNRATE", [1], entity_id=2))
-    found = shocks.rate_shock_responses(facts).orderBy("horizon_months").toPandas()
+    responses = shocks.rate_shock_responses(facts, max_spike=3).orderBy("entity_id", "horizon_months").toPandas()
+    assert responses.reason.tolist() == [None] * 37 + ["no_surprise"] * 37 + ["too_few_months"] * 37
+    assert responses[37:][shocks.ESTIMATES].isna().all(axis=None)
 
-    assert found.entity_id.tolist() == [0] * 37
+    found = responses[:37]
     fading = np.array([0, *0.8 ** np.arange(36)])
     assert np.all(abs(found.unemployment_response - 0.5 * fading) <= 4 * found.unemployment_std_error + 1e-6)
     assert np.all(abs(found.inflation_response + 0.2 * fading) <= 4 * found.inflation_std_error + 1e-6)
     assert found.unemployment_std_error.max() < 0.05
 
 
+def test_a_large_rise_at_the_end_counts_and_a_short_economy_keeps_its_rows(frames):
+    def economy(entity_id: int, rates: list[float]) -> list[tuple]:
+        prices = monthly("CPIAUCSL", [100] * (12 + len(rates)), entity_id, start=2019)
+        return prices + monthly("FEDFUNDS", rates, entity_id) + monthly("UNRATE", [4] * len(rates), entity_id)
+
+    facts = frames.facts(economy(1, [5.5] * 30 + [20] + [5.5] * 28 + [10]) + economy(2, [5.5] * 20))
+    for max_spike, months_used in [(None, 58), (3, 55)]:
+        found = shocks.rate_shock_responses(facts, max_spike=max_spike)
+        assert found.count() == 2 * 37
+        at_once = tuples(found.where("horizon_months = 0"), "entity_id", "months_used", "reason")
+        assert at_once == [(1, months_used, None), (2, 18, "too_few_months")]
+
+
+def test_fits_that_do_not_settle_raise(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(regimes, "MAX_STEPS", 1)
+    monkeypatch.setattr(robust_line, "MAX_PASSES", 1)
+    for fit in (regimes.assign_regimes, robust_line.robust_tradeoff_lines):
+        with pytest.raises(RuntimeError, match="did not settle"):
+            fit(view_in(spark, sample_dir))
+
+
 def test_the_classifier_recognises_later_recessions_without_seeing_their_flags(spark, sample_dir):
     facts = facts_in(spark, sample_dir)
     result = backtest_recessions(store_with(facts))
