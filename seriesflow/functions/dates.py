@@ -14,11 +14,6 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def epoch_micros(moment: Column | str) -> Column:
-    """Microseconds from 1970 to a ``timestamp_ntz``."""
-    return F.timestamp_diff("MICROSECOND", timestamp_literal(datetime(1970, 1, 1)), moment)
-
-
 def month_number(day: Column | str) -> Column:
     """The calendar months since January of the year 1."""
     return F.year(day) * 12 + F.month(day) - 13

@@ -1,77 +1,53 @@
 """What had been published at a given moment.
 
-This is more than an as-of join, because withdrawing the newest value uncovers an older one. Releases and
-questions are therefore merged into one timeline per pair and swept once. The sweep remembers one value per
-date, however long the timeline is. A hot pair's timeline is cut into segments, and each segment starts with
-the values that were current at its beginning.
+This is more than an as-of join, because withdrawing the newest value uncovers an older one. Each date's releases
+say what that date offers over time. Windows merge the offers of a few dates into the newest among them, level by
+level like a tournament, until one timeline per pair is left, which the questions then read.
+
+A hot pair's timeline is cut into segments, and each segment starts with the values that were current at its
+beginning. All levels share one shuffle.
 """
 
-import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesflow.functions.dates import epoch_micros
-from seriesflow.functions.numbers import from_units, to_units
 from seriesflow.operators import skew
 from seriesflow.operators.revisions import effective_releases
 from seriesflow.operators.selection import latest_per_key, only_series
-from seriesflow.runtime import ship_with_tasks
-from seriesflow.schemas import PAIR
-
-ship_with_tasks(__name__)
+from seriesflow.schemas import FACT_KEY, PAIR
 
-# The kinds of event. At the same moment, questions come last. Dates, values and times are plain integers.
-PUBLICATION, WITHDRAWAL, QUESTION = range(3)
-KIND = f"CASE WHEN day IS NULL THEN {QUESTION} WHEN value IS NULL THEN {WITHDRAWAL} ELSE {PUBLICATION} END"
 TIMELINE = [*PAIR, skew.SEGMENT]
-ANSWERS = "entity_id long, series_id string, moment long, found struct<day: int, value: long, release_id: long>"
-FOUND = pa.struct([("day", pa.int32()), ("value", pa.int64()), ("release_id", pa.int64())])
+
+# How many dates, or groups of dates, one level merges.
+FAN_IN = 8
 
 
 def values_as_of(requests: DataFrame, releases: DataFrame, series_ids: Sequence[str]) -> DataFrame:
     """For each request and series, the newest observation that had a value at ``requested_at``."""
-    asked = requests.select("request_id", "entity_id", epoch_micros("requested_at").alias("moment"))
+    asked = requests.selectExpr("request_id", "entity_id", "requested_at AS moment")
     each_series = F.explode(F.lit(list(series_ids)))
     questions = asked.drop("request_id").distinct().withColumn("series_id", each_series)
     releases = only_series(releases, series_ids)
-    publications = effective_releases(releases).select(
-        *PAIR,
-        epoch_micros("released_at").alias("moment"),
-        F.unix_date("obs_date").alias("day"),
-        to_units(F.col("value")).alias("value"),
-        "release_id",
-    )
+    publications = effective_releases(releases).withColumnRenamed("released_at", "moment")
     events = publications.unionByName(questions, allowMissingColumns=True)
     event_pairs = releases.select(*PAIR).union(asked.select("entity_id", each_series))
     events = skew.split_into_segments(events, PAIR, "moment", sized_by=event_pairs)
-    answers = (
-        events.unionByName(_current_at_segment_starts(events))
-        .selectExpr(*TIMELINE, "moment", f"{KIND} AS kind", *[f"nvl({name}, 0) AS {name}" for name in FOUND.names])
-        .repartition(*TIMELINE)
-        .sortWithinPartitions(*TIMELINE, "moment", "kind")
-        .mapInArrow(_sweep, ANSWERS)
-    )
+    date_count = releases.select("obs_date").distinct().count()
+    answers = _answer(events.unionByName(_current_at_segment_starts(events)), date_count)
     wanted = asked.withColumn("series_id", each_series)
-    return skew.salted_join(wanted, answers, [*PAIR, "moment"], "left", "request_id").select(
-        "request_id",
-        "series_id",
-        F.date_from_unix_date("found.day").alias("obs_date"),
-        from_units(F.col("found.value")).alias("value"),
-        "found.release_id",
-    )
+    answered = skew.salted_join(wanted, answers, [*PAIR, "moment"], "left", "request_id")
+    return answered.select("request_id", "series_id", "offer.*")
 
 
 def _current_at_segment_starts(events: DataFrame) -> DataFrame:
     """A copy of each release for every later segment that begins while it is still current."""
-    keys = [*PAIR, "day"]
     split = events.where(skew.IS_SPLIT)
     ends = split.groupBy(*PAIR).agg(F.max(skew.SEGMENT).alias("until"))
-    replaced_in = F.lead(skew.SEGMENT).over(Window.partitionBy(*keys).orderBy(skew.SEGMENT))
+    replaced_in = F.lead(skew.SEGMENT).over(Window.partitionBy(*FACT_KEY).orderBy(skew.SEGMENT))
     return (
-        latest_per_key(split.where("day IS NOT NULL"), [*keys, skew.SEGMENT], ["moment"])
+        latest_per_key(split.where("obs_date IS NOT NULL"), [*FACT_KEY, skew.SEGMENT], ["moment"])
         .join(ends, PAIR)
         .withColumn("until", F.coalesce(replaced_in, "until"))
         .where(f"value IS NOT NULL AND until > {skew.SEGMENT}")
@@ -80,28 +56,26 @@ def _current_at_segment_starts(events: DataFrame) -> DataFrame:
     )
 
 
-def _tuples(batch: pa.RecordBatch, columns: list[str]) -> Iterator[tuple]:
-    return zip(*[batch[name].to_numpy(zero_copy_only=False).tolist() for name in columns])
+def _answer(events: DataFrame, date_count: int) -> DataFrame:
+    """The ``offer`` that stands at each question. Questions are the events without a date, and have no ``slot``."""
+    rank = F.dense_rank().over(Window.partitionBy(*TIMELINE).orderBy(F.asc_nulls_last("obs_date")))
+    rows = events.select(
+        *TIMELINE,
+        "moment",
+        F.when(F.isnotnull("obs_date"), rank - 1).alias("slot"),
+        F.when(F.isnotnull("value"), F.struct("obs_date", "value", "release_id")).alias("offer"),
+    )
+    slots = date_count
+    while slots > FAN_IN:
+        grouped = rows.withColumn("group", F.expr(f"slot div {FAN_IN}"))
+        rows = grouped.select(*TIMELINE, "moment", _newest_offer("group"), "group").withColumnRenamed("group", "slot")
+        slots = -(-slots // FAN_IN)
+    return rows.withColumn("offer", _newest_offer()).where("slot IS NULL").select(*PAIR, "moment", "offer")
 
 
-def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer the questions in sorted timelines. A heap finds the newest day that still has a value."""
-    swept, current, newest_first = None, {}, []
-    for batch in batches:
-        asked, found = [], []
-        events = zip(_tuples(batch, TIMELINE), _tuples(batch, ["kind", "day"]), _tuples(batch, FOUND.names))
-        for row, (timeline, (kind, day), release) in enumerate(events):
-            if timeline != swept:
-                swept, current, newest_first = timeline, {}, []
-            if kind != QUESTION:
-                if day not in current:
-                    heapq.heappush(newest_first, -day)
-                current[day] = release if kind == PUBLICATION else None
-                continue
-            while newest_first and current[-newest_first[0]] is None:
-                del current[-heapq.heappop(newest_first)]
-            if newest_first:
-                asked.append(row)
-                found.append(current[-newest_first[0]])
-        answered = batch.select([*PAIR, "moment"]).take(pa.array(asked, pa.int64()))
-        yield answered.append_column("found", pa.array(found, FOUND))
+def _newest_offer(*group: str) -> Column:
+    """Of the last offers that the group's slots have made up to and including each moment, that of the latest date."""
+    so_far = Window.partitionBy(*TIMELINE, *group).orderBy("moment")
+    # Wrapped in a struct, a withdrawn offer still hides the one before it.
+    own = [F.when(F.col("slot") % FAN_IN == place, F.struct("offer")) for place in range(FAN_IN)]
+    return F.greatest(*[F.last(offers, ignorenulls=True).over(so_far)["offer"] for offers in own]).alias("offer")

@@ -122,4 +122,3 @@ def test_calendar_helpers(frames):
     assert_maps(frames, dates.decade, "date", {date(1969, 12, 31): 1960, date(1970, 1, 1): 1970})
     marks = {1953: [], 1954: [1954], 1973: [1954, 1964]}
     assert_maps(frames, lambda year: dates.decade_marks(1954, year), "int", marks)
-    assert_maps(frames, dates.epoch_micros, "timestamp_ntz", {datetime(1969, 12, 31, 23, 59, 59, 1): -999_999})

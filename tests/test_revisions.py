@@ -1,11 +1,12 @@
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import pytest
 
 from seriesflow.operators import revisions
 from seriesflow.operators.as_of import values_as_of
 from seriesflow.schemas import DASHBOARD_REQUESTS
-from tests.builders import month, tuples
+from tests.builders import Frames, month, tuples
 
 
 def at(hour: int) -> datetime:
@@ -48,5 +49,30 @@ def test_a_withdrawal_uncovers_the_current_value_of_the_date_before(frames, rele
     assert release_ids == (None, 1, 3, 4, 4, 5, 5, 8, 8)
 
 
+def test_a_later_release_stays_later_where_the_local_clock_skips_an_hour(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    frames = Frames(session)
+    releases = frames.releases([(1, "A", month(0), 1, datetime(2025, 3, 9, 3, 10))])
+    requests = frames.of(DASHBOARD_REQUESTS, [(1, 1, None, None, datetime(2025, 3, 9, 2, 30))])
+    assert tuples(values_as_of(requests, releases, ["A"])) == [(1, "A", None, None, None)]
+
+
+def test_many_dates_and_withdrawals_equal_a_replay(frames):
+    chance = random.Random(0)
+    changes = [(month(offset), offset) for offset in chance.sample(range(100), 100)]
+    for offset in range(99, -1, -1):
+        changes += [(month(max(offset - chance.randrange(3), 0)), chance.choice([7, None])), (month(offset), None)]
+    moments = [at(0) + timedelta(minutes=step // 2) for step in range(len(changes))]
+    releases = frames.releases([(1, "A", *change, when) for change, when in zip(changes, moments)])
+    requests = frames.of(DASHBOARD_REQUESTS, [(step, 1, None, None, when) for step, when in enumerate(moments[::2])])
+
+    expected = []
+    for step in range(len(changes) // 2):
+        current = [(day, value) for day, value in dict(changes[: 2 * step + 2]).items() if value is not None]
+        expected.append((step, *max(current, default=(None, None))))
+    assert tuples(values_as_of(requests, releases, ["A"]), "request_id", "obs_date", "value") == expected
+
+
 def test_statistics_ignore_withdrawals_and_copies(releases):
     assert tuples(revisions.revision_stats(releases)) == [("A", 2, 6, 2, -2, 6, 2039)]
