@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesflow.domain import DEFAULT_YEAR_FROM
 from seriesflow.jobs import backtests, loads, snapshots, staged
 from seriesflow.jobs.dashboard import refresh_dashboard
-from seriesflow.jobs.derived import publish_view, sync_database
+from seriesflow.jobs.derived import sync_database
 from seriesflow.jobs.extract import extract, landed_responses
 from seriesflow.jobs.setup import set_up_store
 from seriesflow.operators.indicators import indicator_view, snapshot_preview
@@ -39,7 +39,9 @@ class Commands:
     def setup(self) -> None:
         """Create the store and add the catalog's new series."""
         if self.options.adopt:
-            self._store.create_if_absent(self._inputs.path("observations"), self._inputs.path("dim_series"))
+            for table, name in [(self._store.facts, "observations"), (self._store.dimension, "dim_series")]:
+                if not table.exists():
+                    table.replace(self._inputs[name])
         set_up_store(self._store, self._catalog())
 
     def extract(self) -> None:
@@ -94,7 +96,7 @@ class Commands:
         if self.options.database_table:
             sync_database(self._store, self._database_table())
         else:
-            publish_view(self._store, self.options.view)
+            self._store.publish_view(self.options.view)
 
     def dashboard(self) -> None:
         """Write the dashboard's datasets, from the snapshot if the facts cannot be read."""
@@ -121,11 +123,10 @@ class Commands:
         query.awaitTermination()
 
     def compact(self) -> None:
-        """Rewrite the store's tables as one folder each, and print the folders that are no longer needed."""
+        """Rewrite the store's tables in few files, and print the folders that are no longer needed."""
         tables = self._store.tables()
         for table in tables:
-            if len(table.current_versions()) > 1:
-                table.compact()
+            table.compact()
         for dataset in [*tables, self._store.snapshot]:
             for folder in dataset.superseded():
                 print(folder)
@@ -206,7 +207,7 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     setup = command(Commands.setup, store, inputs)
-    setup.add_argument("--adopt", action="store_true", help="start from the input's observations and dim_series")
+    setup.add_argument("--adopt", action="store_true", help="copy in the input's observations and dim_series")
     extraction = command(Commands.extract, store, inputs, landing, service)
     extraction.add_argument("--full-history", action="store_true", help="request from 1950")
     command(Commands.load, store, inputs, landing, service)

@@ -1,6 +1,7 @@
 """Reading the service's JSON bodies: ``{"observations": [{"date": ..., "value": ...}, ...]}``."""
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -13,6 +14,16 @@ STRICT_JSON = {
 }
 
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+ELEMENT = "struct<date: string, value: string>"
+MEMBERS = "map<string, string>"
+
+# How the text of a value starts once strings are marked. What remains is null or a number.
+MARKED_TYPES = {"_": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+
+# No body can contain this, since it is drawn anew in every process. It appears in no result.
+SEAL = secrets.token_hex(16)
 
 
 def _quote_numbers(body: Column, field: str) -> Column:
@@ -20,45 +31,82 @@ def _quote_numbers(body: Column, field: str) -> Column:
     return F.regexp_replace(body, rf'"{field}"(\s*+:\s*+)({JSON_NUMBER})(?=\s*+[,}}])', f'"{field}"$1"$2"')
 
 
+def _mark_strings(body: Column) -> Column:
+    """Start every name and string with an underscore. Read as text, a string then differs from any other value."""
+    return F.regexp_replace(body, JSON_STRING, '"_$1"')
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. The one-element array names the value, so that it is computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _parse_whole(text: Column, data_type: str) -> Column:
-    """``from_json`` that gives null unless all of ``text`` is one well-formed value of that type.
+    """``from_json`` that gives null unless all of ``text`` is one well-formed value of a type with a ``seal``.
 
-    Spark alone stops after the first value and keeps what it could read of a broken one. So the text is
-    parsed inside an envelope, which must come out intact up to its closing field.
+    Spark alone stops after the first value and keeps what it could read of a broken one. So the text is parsed
+    between two secret seals in one array. Whatever closes that array early, or opens another, loses a seal.
     """
-    envelope = F.concat(F.lit('{"content":['), text, F.lit('],"envelope_closed":true}'))
-    schema = f"content array<{data_type}>, envelope_closed boolean, unparsed string"
+    seal = f'{{"seal":"{SEAL}"}}'
+    envelope = F.concat(F.lit(f'{{"content":[{seal},'), text, F.lit(f",{seal}]}}"))
 
     def content(parsed: Column) -> Column:
-        intact = parsed["envelope_closed"] & parsed["unparsed"].isNull() & (F.size(parsed["content"]) == 1)
-        return F.when(intact, parsed["content"][0])
+        before, value, after = (F.get(parsed["content"], place) for place in range(3))
+        return F.when(parsed["unparsed"].isNull() & (before["seal"] == SEAL) & (after["seal"] == SEAL), value)
 
-    # The one-element array names the parsed value, so that it is parsed once.
-    return F.transform(F.array(F.from_json(envelope, schema, STRICT_JSON)), content)[0]
+    return _once(F.from_json(envelope, f"content array<{data_type}>, unparsed string", STRICT_JSON), content)
 
 
 def payload_elements(body: Column, verbatim: Sequence[str] = ("date", "value")) -> Column:
     """The ``date`` and ``value`` text of every element; null unless the body holds an observations array.
 
     In the ``verbatim`` fields a JSON number gives its text as written. An element that is no object keeps
-    its place with two nulls; only such bodies need the untyped second parse.
+    its place as a null; only such bodies are parsed again, element by element.
     """
     quoted = reduce(_quote_numbers, verbatim, body)
 
-    def observations(element_type: str) -> Column:
-        return _parse_whole(quoted, f"struct<observations: array<{element_type}>>")["observations"]
+    def array_at(text: Column, name: str, element_type: str) -> Column:
+        return _parse_whole(text, f"struct<seal: string, {name}: array<{element_type}>>")[name]
+
+    def fields(element: Column, marked: Column) -> Column:
+        return F.when(marked.startswith("{"), F.from_json(element, ELEMENT))
+
+    texts = array_at(quoted, "observations", "string"), array_at(_mark_strings(body), "_observations", "string")
+    return F.coalesce(array_at(quoted, "observations", ELEMENT), F.zip_with(*texts, fields))
+
+
+def payload_fields(body: Column) -> Column:
+    """``level``, ``field_name`` and ``json_type`` of each member of the body and of its observations.
+
+    A name that an object repeats counts once, with its last value. Null unless the body is a well-formed object.
+    """
+
+    def last_values(members: Column) -> Column:
+        names = F.map_keys(members)
+        entries, count = F.map_entries(members), F.size(names)
+        latest = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(names, i + 2, count), entry["key"]))
+        return F.when(F.size(F.array_distinct(names)) == count, entries).otherwise(latest)
+
+    def described(level: str, entries: Column) -> Column:
+        def field(entry: Column) -> Column:
+            kinds = [F.when(entry["value"].startswith(start), kind) for start, kind in MARKED_TYPES.items()]
+            json_type = F.coalesce(*kinds, F.when(entry["value"].isNull(), "null"), F.lit("number"))
+            name = F.substr(entry["key"], F.lit(2))
+            return F.struct(F.lit(level).alias("level"), name.alias("field_name"), json_type.alias("json_type"))
+
+        return F.transform(entries, field)
 
-    def fields(element: Column) -> Column:
-        return F.struct(
-            F.try_variant_get(element, "$.date", "string").alias("date"),
-            F.try_variant_get(element, "$.value", "string").alias("value"),
-        )
+    def all_fields(entries: Column) -> Column:
+        listed = F.get(F.filter(entries, lambda entry: entry["key"] == "_observations"), 0)["value"]
+        elements = F.from_json(F.when(listed.startswith("["), listed).otherwise("[]"), "array<string>")
+        objects = F.filter(elements, lambda element: element.startswith("{"))
+        members = F.transform(F.transform(objects, lambda text: F.from_json(text, MEMBERS)), last_values)
+        return F.concat(described("body", entries), described("observation", F.flatten(members)))
 
-    typed = observations("struct<date: string, value: string>")
-    return F.coalesce(typed, F.transform(observations("variant"), fields))
+    return _once(_once(_parse_whole(_mark_strings(body), MEMBERS), last_values), all_fields)
 
 
 def payload_defect(body: Column) -> Column:
     """Why a body has no elements: ``not_object``, ``missing_key`` or ``not_array``."""
-    has_key = F.map_contains_key(_parse_whole(body, "map<string, string>"), "observations")
+    has_key = F.map_contains_key(_parse_whole(body, MEMBERS), "observations")
     return F.when(has_key, "not_array").when(~has_key, "missing_key").otherwise("not_object")

@@ -27,8 +27,9 @@ def refresh_wide_table(store: Store, upserts: DataFrame) -> DataFrame:
     Only the touched entities are derived again and only changed rows are written, yet the table equals a
     rebuild. Repeating a refresh changes nothing. Report: ``wide_table_changes``.
     """
+    store.wide.finish_renames()
     with cached(upserts):
-        touched = store.wide.read(touched_by(upserts, ["entity_id"]))
+        touched = touched_by(upserts, ["entity_id"])(store.wide.read())
         changes = store.report("wide_table_changes").replace(wide_table_changes(touched, upserts)).rows
     store.wide.upsert(changes)
     return changes.where("change_type IS NOT NULL").select(*INDICATOR_VIEW.names, "change_type")
@@ -39,21 +40,6 @@ def sync_wide_table(store: Store) -> None:
     _sync(store, "wide_indicators", partial(rebuild_wide_table, store), partial(refresh_wide_table, store))
 
 
-def publish_view(store: Store, name: str) -> None:
-    """Create or replace a permanent view of the current indicators, for everyone who shares the catalog.
-
-    It reads one folder of the wide table. Publish it again to show later changes, and before superseded
-    folders are removed.
-    """
-    sync_wide_table(store)
-    versions = store.wide.current_versions()
-    folder = versions[0] if len(versions) == 1 else store.wide.compact().version
-    location = files.qualified(store.spark, folder.path).replace("`", "``")
-    quoted_name = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
-    columns = ", ".join(INDICATOR_VIEW.names)
-    store.spark.sql(f"CREATE OR REPLACE VIEW {quoted_name} AS SELECT {columns} FROM parquet.`{location}`")
-
-
 def sync_latest_values(store: Store) -> None:
     """Make the table of newest values reflect the current facts, whichever jobs changed them.
 
@@ -64,7 +50,7 @@ def sync_latest_values(store: Store) -> None:
         store.latest_values.replace(newest_values(store.facts.read()))
 
     def apply(changes: DataFrame) -> None:
-        store.latest_values.upsert(newest_values(store.facts.read(touched_by(changes, PAIR))))
+        store.latest_values.upsert(newest_values(touched_by(changes, PAIR)(store.facts.read())))
 
     _sync(store, "latest_values", rebuild, apply)
 
@@ -88,11 +74,12 @@ def _sync(store: Store, follower: str, rebuild: Callable[[], object], apply: Cal
     """
     progress = f"{store.root}/progress/{follower}"
     seen = max(map(int, files.list_names(store.spark, progress)), default=0)
-    unseen = [version for version in store.facts.current_versions() if version.number > seen]
-    if not unseen:
+    newest = store.facts.last_write()
+    if newest is None or newest.number == seen:
         return
-    if unseen[0].is_whole:
+    changes = store.facts.changed_since(seen)
+    if changes is None:
         rebuild()
     else:
-        apply(store.facts.read_versions(unseen))
-    files.write_text(store.spark, f"{progress}/{unseen[-1].number}", "")
+        apply(changes)
+    files.write_text(store.spark, f"{progress}/{newest.number}", "")

@@ -11,10 +11,9 @@ from seriesflow.jobs.setup import set_up_store
 from seriesflow.jobs.snapshots import export_snapshot
 from seriesflow.operators import incremental, quality
 from seriesflow.operators import responses as answers
-from seriesflow.operators.merge import inserted_facts
-from seriesflow.runtime import cached, run_together, utc_now
+from seriesflow.runtime import cached, run_together
 from seriesflow.schemas import PAIR
-from seriesflow.sources.datasets import Written, in_few_files
+from seriesflow.sources.datasets import Written
 from seriesflow.sources.store import FactChange, Store
 
 log = logging.getLogger(__name__)
@@ -50,7 +49,6 @@ def load_increment(
             lambda: store.report("quality_checks").replace(quality.response_checks(readable, rules)),
         )
         change = store.insert(answers.fact_rows(plan.where("outcome = 'loaded'")), run_at)
-    store.register_view()
     export_snapshot(store)
     return LoadResult(change, report)
 
@@ -69,7 +67,6 @@ def load_history(store: Store, catalog: DataFrame, responses: DataFrame, run_at:
         )
         loaded = plan.join(report.where("outcome = 'loaded'"), PAIR, "left_semi")
         change = store.upsert(answers.fact_rows(loaded), run_at)
-    store.register_view()
     return LoadResult(change, report)
 
 
@@ -88,10 +85,10 @@ def replay_backlog(store: Store, responses: DataFrame, run_at: datetime | None =
     The report, ``unusable_responses``, lists those that could add nothing.
     """
     store.facts.create_if_absent()
-    with cached(answers.screen_responses(answers.distinct_responses(responses))) as screened:
+    with cached(answers.screen_responses(responses)) as screened:
         change, unusable = run_together(
             store.spark,
-            lambda: store.insert(incremental.replayed_rows(screened, store.facts.read()), run_at),
+            lambda: store.insert(incremental.replayed_rows(screened, store.facts.read()), run_at, any_series=True),
             lambda: _report_unusable(store, screened),
         )
     return LoadResult(change, unusable.rows)
@@ -102,14 +99,14 @@ def rebuild_from_archive(store: Store, responses: DataFrame, run_at: datetime |
 
     Each date takes the value of the latest usable response that holds it. Report: ``unusable_responses``.
     """
-    with cached(answers.screen_responses(answers.distinct_responses(responses))) as screened:
-        facts = inserted_facts(answers.latest_fact_rows(screened), 0, run_at or utc_now())
-        written, _ = run_together(
-            store.spark, lambda: store.facts.replace(facts), lambda: _report_unusable(store, screened)
+    with cached(answers.screen_responses(responses)) as screened:
+        run_together(
+            store.spark,
+            lambda: store.rebuild(answers.latest_fact_rows(screened), run_at, any_series=True),
+            lambda: _report_unusable(store, screened),
         )
-    log.info("Rebuilt facts: %s", written)
     export_snapshot(store)
-    return store.register_view()
+    return store.view()
 
 
 def clean_responses(store: Store, responses: DataFrame) -> DataFrame:
@@ -127,6 +124,6 @@ def clean_responses(store: Store, responses: DataFrame) -> DataFrame:
 
 
 def _report_unusable(store: Store, screened: DataFrame) -> Written:
-    unusable = store.report("unusable_responses").replace(in_few_files(answers.problem_responses(screened)))
+    unusable = store.report("unusable_responses").replace(answers.problem_responses(screened))
     log.info("Unusable responses: %s", unusable)
     return unusable

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame
 
 from seriesflow.operators import snapshot_files as parsing
 from seriesflow.operators.indicators import analytics_snapshot
-from seriesflow.operators.narrowing import touched_by
-from seriesflow.runtime import cached, run_together
-from seriesflow.schemas import FACT_KEY, PAIR
+from seriesflow.runtime import run_together
 from seriesflow.sources.datasets import Written, in_few_files
 from seriesflow.sources.store import FactChange, Store
 
@@ -21,7 +19,7 @@ def export_snapshot(store: Store) -> Written:
     export = store.snapshot.replace(analytics_snapshot(store.facts.read()))
     size = export.rows.selectExpr("count(*) AS row_count", f"{len(export.rows.columns)} AS column_count")
     store.report("snapshot_size").replace(size)
-    log.info("Exported the snapshot to %s", export.version.path)
+    log.info("Exported the snapshot to %s", export.path)
     return export
 
 
@@ -39,7 +37,4 @@ def scan_snapshots(store: Store, snapshot_files: DataFrame) -> DataFrame:
 
 def restore_snapshots(store: Store, snapshot_files: DataFrame, run_at: datetime | None = None) -> FactChange:
     """Add the files' headline series to the fact table. A stored row always wins, even without a value."""
-    store.facts.create_if_absent()
-    with cached(parsing.restored_facts(parsing.split_lines(snapshot_files))) as delivery:
-        stored = store.facts.read(touched_by(delivery, PAIR, by_date=True))
-        return store.insert(delivery.join(stored, FACT_KEY, "left_anti"), run_at)
+    return store.insert(parsing.restored_facts(parsing.split_lines(snapshot_files)), run_at, any_series=True)

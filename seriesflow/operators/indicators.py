@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seriesflow.domain import BUSINESS_NAMES, RECESSION_FLAG, ROWS_PER_YEAR
 from seriesflow.functions.numbers import float_percent_change, percent_change, whole_flag
 from seriesflow.operators.selection import top_per_key
-from seriesflow.schemas import INDICATOR_VIEW, SNAPSHOT, WIDE_KEY, WIDE_TABLE
+from seriesflow.schemas import INDICATOR_VIEW, PERCENT, SNAPSHOT, WIDE_KEY, WIDE_TABLE
 
 
 def entity_timeline() -> WindowSpec:
@@ -51,6 +51,17 @@ def indicator_view(facts: DataFrame) -> DataFrame:
     return wide_table(facts).drop("cpi_index")
 
 
+def indicator_view_sql(facts: str) -> str:
+    """``indicator_view`` over a named table, as the SQL text that a permanent view needs."""
+    pivoted = ", ".join(f"max(if(series_id = '{key}', value, NULL)) AS {name}" for key, name in BUSINESS_NAMES.items())
+    return f"""
+        SELECT entity_id, obs_date, fed_funds_rate,
+               CAST(try_divide((cpi_index - base_index) * 100, base_index) AS {PERCENT.simpleString()}) AS cpi_yoy,
+               unemployment, try_cast(round(is_recession) AS smallint) AS is_recession
+        FROM (SELECT *, lag(cpi_index, {ROWS_PER_YEAR}) OVER (PARTITION BY entity_id ORDER BY obs_date) AS base_index
+              FROM (SELECT entity_id, obs_date, {pivoted} FROM {facts} GROUP BY entity_id, obs_date))"""
+
+
 def analytics_snapshot(facts: DataFrame) -> DataFrame:
     """The table for export: the headline series as unrounded doubles, and inflation computed in doubles."""
     doubles = [F.col(name).cast("double") for name in BUSINESS_NAMES.values()]

@@ -7,7 +7,9 @@ from seriesflow.functions.aggregates import date_if_present, month_mask, unbound
 from seriesflow.functions.dates import MONTHS_PER_BLOCK, month_block, month_number, month_start
 from seriesflow.functions.numbers import exact_mean, float_percent_change, from_units, percent_change, to_units
 from seriesflow.operators.indicators import pivot_series, twelve_rows_earlier, with_inflation
+from seriesflow.operators.skew import join_by_series
 from seriesflow.operators.timeseries import a_year_away, pair_timeline
+from seriesflow.runtime import materialize
 from seriesflow.schemas import DIFFERENCE, FACT_KEY, PAIR, WIDE_KEY
 
 VALUE_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -50,16 +52,18 @@ def calendar_gaps(facts: DataFrame, dimension: DataFrame) -> DataFrame:
             F.expr("month - previous - 1 AS months"),
         )
     )
+    blanks = facts.where("value IS NULL").groupBy(*PAIR).agg(_blank_dates())
+    monthly = dimension.where("lower(trim(frequency)) = 'monthly'").selectExpr("series_id", "true AS is_monthly")
     return (
-        gaps.join(_blank_dates(facts), PAIR, "left")
-        .join(dimension.where("lower(trim(frequency)) = 'monthly'"), "series_id", "left_semi")
+        join_by_series(gaps.join(blanks, PAIR, "left"), monthly)
+        .where("is_monthly")
         .select(*gaps.columns, _count_blank_dates("day BETWEEN gap_start AND last_day(gap_end)").alias("null_rows"))
     )
 
 
-def _blank_dates(facts: DataFrame) -> DataFrame:
-    """Per pair, the list of dates that are stored without a value."""
-    return facts.where("value IS NULL").groupBy(*PAIR).agg(F.collect_list("obs_date").alias("blank_dates"))
+def _blank_dates() -> Column:
+    """A pair's dates that are stored without a value. The calendar bounds the list."""
+    return F.collect_list(F.when(F.isnull("value"), F.col("obs_date"))).alias("blank_dates")
 
 
 def _count_blank_dates(condition: str) -> Column:
@@ -72,15 +76,16 @@ def series_freshness(catalog: DataFrame, facts: DataFrame) -> DataFrame:
         F.max("obs_date").alias("last_date"),
         F.max(date_if_present("value")).alias("last_value_date"),
         F.max("updated_at").alias("last_updated_at"),
+        _blank_dates(),
     )
-    newest = facts.select(F.max("obs_date")).scalar()
+    ends = materialize(ends, "ends")
+    newest = ends.select(F.max("last_date")).scalar()
     return (
         catalog.select(*PAIR)
         .distinct()
         .join(ends, PAIR, "left")
-        .join(_blank_dates(facts), PAIR, "left")
         .select(
-            *ends.columns,
+            *ends.drop("blank_dates").columns,
             (month_number(newest) - month_number("last_value_date")).alias("months_behind"),
             _count_blank_dates("last_value_date IS NULL OR day > last_value_date").alias("trailing_nulls"),
         )

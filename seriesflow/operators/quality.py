@@ -9,12 +9,13 @@ from pyspark.sql.types import NumericType
 
 from seriesflow.functions.aggregates import month_mask
 from seriesflow.functions.dates import month_block
-from seriesflow.functions.numbers import nan_to_null, overflows
+from seriesflow.functions.numbers import nan_to_null, overflows, stored_value
 from seriesflow.operators import skew
 from seriesflow.operators.catalog import LENGTH_LIMITS, mark_known_series
 from seriesflow.operators.narrowing import touched_by
 from seriesflow.operators.selection import top_per_key
-from seriesflow.schemas import FACT_KEY, PAIR
+from seriesflow.runtime import materialize
+from seriesflow.schemas import FACT_KEY, PAIR, VALUE
 
 # A batch fails if more than this share of its values is missing.
 MAX_NULL_SHARE = 0.05
@@ -61,8 +62,9 @@ def batch_stats(rows: DataFrame, **counted: Column) -> DataFrame:
 
 
 def _batches_with_duplicates(staged: DataFrame) -> DataFrame:
-    """At least the rows of the batches that repeat a date. They are usually few, and only they are shuffled."""
-    return touched_by(batch_stats(staged).where("duplicate_count > 0"), PAIR)(staged)
+    """At least the rows of the batches that repeat a date. They are usually few, so they are set aside once."""
+    repeating = materialize(batch_stats(staged).where("duplicate_count > 0").select(*PAIR), "repeating")
+    return materialize(touched_by(repeating, PAIR)(staged), "suspects")
 
 
 def _with_empty_batches(stats: DataFrame, expected: DataFrame) -> DataFrame:
@@ -135,29 +137,34 @@ def basic_checks(rows: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
-def failing_batches(rows: DataFrame) -> DataFrame:
-    """The batches that fail the basic checks, with all their ``reasons``."""
-    failures = batch_stats(rows).select(*PAIR, "row_count", _basic_failures().alias("reasons"))
-    return failures.where("size(reasons) > 0")
+def failing_batches(stats: DataFrame) -> DataFrame:
+    """Of the ``batch_stats``, the batches that fail the basic checks, with all their ``reasons``."""
+    return stats.select(*PAIR, "row_count", _basic_failures().alias("reasons")).where("size(reasons) > 0")
 
 
-def screen_batches(rows: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Every batch with its ``row_count`` and the ``reason`` why the store refuses it, null if it does not."""
-    stats = batch_stats(rows, overflow_count=overflows("value"))
-    return mark_known_series(stats, dimension).selectExpr(
-        *PAIR,
-        "row_count",
-        """CASE WHEN NOT is_known THEN 'unknown_series'
-                WHEN undated_count > 0 THEN 'null_date'
-                WHEN duplicate_count > 0 THEN 'duplicate_date'
-                WHEN overflow_count > 0 THEN 'overflow'
-           END AS reason""",
-    )
+def refused_batches(rows: DataFrame, dimension: DataFrame | None) -> DataFrame:
+    """The batches that break a constraint of the fact table, with their ``row_count`` and the first ``reason``.
 
-
-def without_batches(staged: DataFrame, batches: DataFrame) -> DataFrame:
-    """The staged rows of all batches but the given ones."""
-    return skew.salted_join(staged, batches.select(*PAIR), PAIR, "left_anti", "staged_id").select(*staged.columns)
+    Without a dimension, every series is allowed.
+    """
+    stats = batch_stats(rows, overflow_count=overflows("value"))
+    marked = stats.withColumn("is_known", F.lit(True)) if dimension is None else mark_known_series(stats, dimension)
+    reason = """CASE WHEN entity_id IS NULL OR series_id IS NULL THEN 'null_id'
+                     WHEN NOT is_known THEN 'unknown_series'
+                     WHEN undated_count > 0 THEN 'null_date'
+                     WHEN duplicate_count > 0 THEN 'duplicate_date'
+                     WHEN overflow_count > 0 THEN 'overflow'
+                END AS reason"""
+    return marked.selectExpr(*PAIR, "row_count", reason).where("reason IS NOT NULL")
+
+
+def storable_rows(rows: DataFrame, refused: DataFrame) -> DataFrame:
+    """The rows outside the ``refused`` batches, with their values in the stored type."""
+    if not refused.isEmpty():
+        rows = skew.salted_join(rows.dropna(subset=PAIR), refused.select(*PAIR), PAIR, "left_anti", *rows.columns)
+    if rows.schema["value"].dataType == VALUE:
+        return rows
+    return missing_as_null(rows).withColumn("value", stored_value(F.col("value")))
 
 
 def duplicate_rows(staged: DataFrame) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.numbers import finite_or_null
 from seriesflow.functions.parsing import parse_date, parse_numeral, stored_numeral
-from seriesflow.functions.payloads import payload_defect, payload_elements
+from seriesflow.functions.payloads import payload_defect, payload_elements, payload_fields
+from seriesflow.operators.narrowing import MAX_BROADCAST_KEYS
 from seriesflow.operators.selection import latest_per_key, with_costly_column
+from seriesflow.runtime import materialize
 from seriesflow.schemas import FACT_KEY, PAIR, PROVENANCE
 
 ARRIVAL_ORDER = ["fetched_at", "response_id"]
@@ -20,8 +22,16 @@ HTTP_OK = "http_status <=> 200"
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per ``response_id``; rows that share it are copies."""
-    return responses.dropDuplicates(["response_id"])
+    """One row per ``response_id``; rows that share it are copies.
+
+    Repeated ids are found from the id column, and only their bodies are shuffled. If they are too many to
+    broadcast, all are.
+    """
+    repeated = materialize(responses.groupBy("response_id").count().where("count > 1").drop("count"), "repeated")
+    if repeated.count() > MAX_BROADCAST_KEYS:
+        return responses.dropDuplicates(["response_id"])
+    single, copies = (responses.join(F.broadcast(repeated), "response_id", how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copies.dropDuplicates(["response_id"]))
 
 
 def latest_responses(responses: DataFrame, keys: list[str] = PAIR) -> DataFrame:
@@ -66,6 +76,24 @@ def daily_health(checked: DataFrame) -> DataFrame:
     )
 
 
+def field_drift(responses: DataFrame) -> DataFrame:
+    """Every field and JSON type that distinct, successful responses have sent: how often, and from when to when."""
+    field = ["level", "field_name", "json_type"]
+    return (
+        responses.where(HTTP_OK)
+        .select("response_id", "fetched_at", F.inline(payload_fields(F.col("body"))))
+        .groupBy(*field, "response_id", "fetched_at")
+        .count()
+        .groupBy(*field)
+        .agg(
+            F.sum("count").alias("occurrences"),
+            F.count("*").alias("responses"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
+    )
+
+
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """One row of unparsed text per element of every sound response, with its position."""
     return (
@@ -127,10 +155,9 @@ def screen_responses(responses: DataFrame) -> DataFrame:
 
 
 def problem_responses(parsed: DataFrame) -> DataFrame:
-    """The responses that load nothing, with the reason and the number of elements lost."""
-    return parsed.where("problem IS NOT NULL").selectExpr(
-        "response_id", *PAIR, "fetched_at", "problem AS reason", "received AS rows_received"
-    )
+    """The responses that load nothing, each once, with the reason and the number of elements lost."""
+    columns = ["response_id", *PAIR, "fetched_at", "problem AS reason", "received AS rows_received"]
+    return parsed.where("problem IS NOT NULL").selectExpr(*columns).distinct()
 
 
 def clean_rows(parsed: DataFrame) -> DataFrame:

@@ -38,11 +38,11 @@ def _most_pieces(rows: DataFrame) -> int:
     return PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_groups(rows: DataFrame, keys: list[str]) -> dict[int, int]:
-    """The hash of each hot key, and the number of pieces to cut its group into."""
+def _hot_groups(rows: DataFrame, keys: list[str], row_count: str = "1") -> dict[int, int]:
+    """The hash of each hot key, and the number of pieces to cut its group into. A row stands for ``row_count``."""
     quota = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {quota}")
-    largest, most_pieces = sizes.orderBy(F.desc("count")).take(MAX_HOT_GROUPS), _most_pieces(rows)
+    sizes = rows.groupBy(F.xxhash64(*keys)).agg(F.expr(f"sum({row_count}) AS size")).where(f"size > {quota}")
+    largest, most_pieces = sizes.orderBy(F.desc("size")).take(MAX_HOT_GROUPS), _most_pieces(rows)
     return {key_hash: min(math.ceil(size / quota), most_pieces) for key_hash, size in largest}
 
 
@@ -52,13 +52,15 @@ def _with_pieces(rows: DataFrame, keys: list[str], hot: dict[int, int]) -> DataF
     return rows.join(groups, F.xxhash64(*keys) == F.col("key_hash"), "left").drop("key_hash")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, *spread_by: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, *spread_by: str, sizes: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join to a ``lookup`` that has few rows per key.
 
     The rows of a hot key are spread by their ``spread_by`` columns, and only that key's lookup rows are
-    repeated.
+    repeated. If ``sizes`` has each key's ``row_count`` already, the rows are not read to count them.
     """
-    hot = _hot_groups(rows, on)
+    hot = _hot_groups(rows, on) if sizes is None else _hot_groups(sizes, on, "row_count")
     if not hot:
         return rows.join(lookup, on, how)
     salts = F.coalesce("pieces", F.lit(1))

@@ -1,13 +1,16 @@
 """Calculations along each pair's dates. A pair has one row per date, so the calendar bounds its window."""
 
 import math
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from seriesflow.domain import RECESSION_FLAG
 from seriesflow.functions.aggregates import latest_present
-from seriesflow.functions.numbers import exact_mean, from_units, percent_change, to_units
+from seriesflow.functions.dates import month_number, month_start
+from seriesflow.functions.numbers import exact_mean, from_units, percent_change, rounded_quotient, to_units
 from seriesflow.schemas import FACT_KEY, PAIR
 
 
@@ -45,6 +48,35 @@ def resample_monthly(facts: DataFrame) -> DataFrame:
     )
 
 
+def fill_monthly_gaps(facts: DataFrame, carried: Sequence[str] = (RECESSION_FLAG,)) -> DataFrame:
+    """One row for every month from a pair's first value to its last, with its ``origin`` and ``gap_months``.
+
+    An ``observed`` month has its latest value. In a gap, the ``carried`` series repeat the value before it, and
+    all others are ``interpolated`` exactly on the straight line to the value after it.
+    """
+    latest = F.max(F.struct("obs_date", "value"))["value"]
+    observed = (
+        facts.where("value IS NOT NULL")
+        .groupBy(*PAIR, month_number("obs_date").alias("month"))
+        .agg(to_units(latest).alias("units"))
+    )
+    by_month = Window.partitionBy(*PAIR).orderBy("month")
+    span = F.coalesce(F.lead("month").over(by_month) - F.col("month"), F.lit(1))
+    on_line = rounded_quotient(F.expr("units * (span - step) + next_units * step"), F.col("span"))
+    is_observed, is_carried = F.col("step") == 0, F.col("series_id").isin(*carried)
+    return (
+        observed.withColumns({"span": span, "next_units": F.lead("units").over(by_month)})
+        .withColumn("step", F.explode(F.expr("sequence(0, span - 1)")))
+        .select(
+            *PAIR,
+            month_start(F.col("month") + F.col("step")).alias("month_start"),
+            from_units(F.when(is_observed | is_carried, F.col("units")).otherwise(on_line)).alias("value"),
+            F.when(is_observed, "observed").when(is_carried, "carried").otherwise("interpolated").alias("origin"),
+            F.expr("if(step = 0, 0, span - 1) AS gap_months"),
+        )
+    )
+
+
 def rolling_stats(facts: DataFrame, days: int = 365) -> DataFrame:
     """Count, mean, low and high of the pair's values over the ``days`` days that end on each date."""
     trailing = Window.partitionBy(*PAIR).orderBy(F.unix_date("obs_date")).rangeBetween(1 - days, 0)

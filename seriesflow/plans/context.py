@@ -23,15 +23,15 @@ def empty_store(spark: SparkSession) -> Store:
     return Store(spark, work_folder(spark, "store"))
 
 
-def store_from(inputs: Inputs) -> Store:
-    """A new store that starts from the folder's facts and dimension."""
+def store_of_facts(inputs: Inputs) -> Store:
+    """A new store that starts from the folder's facts. The first job that changes them writes its own table."""
     store = empty_store(inputs.spark)
-    store.create_if_absent(inputs.path("observations"), inputs.path("dim_series"))
+    store.facts.start_from(inputs["observations"])
     return store
 
 
-def store_of_facts(inputs: Inputs) -> Store:
-    """A new store that starts from the folder's facts, for jobs that do not consult the dimension."""
-    store = empty_store(inputs.spark)
-    store.facts.create_if_absent(inputs.path("observations"))
+def store_from(inputs: Inputs) -> Store:
+    """A new store that starts from the folder's facts and a copy of its dimension."""
+    store = store_of_facts(inputs)
+    store.dimension.replace(inputs["dim_series"])
     return store

@@ -15,6 +15,28 @@ RESPONSE_CHECK = f"""
 WITH {RESPONSES}
 SELECT response_id, entity_id, series_id, verdict, record_count FROM responses"""
 
+RESPONSE_FIELD_DRIFT = f"""
+WITH {RESPONSES},
+objects AS (
+    SELECT response_id, fetched_at, 'body' AS level, 0 AS pos, document::JSON AS object
+    FROM responses WHERE verdict NOT IN ('http_error', 'not_object')
+    UNION ALL
+    SELECT response_id, fetched_at, 'observation', unnest(range(record_count)),
+           unnest(json_extract(document, '$.observations[*]'))
+    FROM responses WHERE verdict = 'ok'),
+members AS (
+    SELECT DISTINCT ON (response_id, level, pos, field_name) *
+    FROM (SELECT response_id, fetched_at, level, pos, unnest(json_keys(object)) AS field_name,
+                 unnest(json_type(object, '$.*')) AS kind, unnest(range(len(json_keys(object)))) AS place
+          FROM objects WHERE json_type(object) = 'OBJECT')
+    ORDER BY place DESC)
+SELECT level, field_name,
+       CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BOOLEAN', 'NULL', 'ARRAY', 'OBJECT') THEN lower(kind)
+            ELSE 'number' END AS json_type,
+       count(*) AS occurrences, count(DISTINCT response_id) AS responses,
+       min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM members GROUP BY ALL"""
+
 RESPONSE_FLATTEN = f"""
 WITH {ELEMENTS}
 SELECT response_id, pos, entity_id, series_id, date_text, value_text FROM elements"""

@@ -1,15 +1,16 @@
 """Queries that extract, load and merge."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesflow.jobs import loads, staged
+from seriesflow.jobs import loads, publishing, staged
 from seriesflow.jobs.extract import extract
 from seriesflow.jobs.setup import set_up_store
 from seriesflow.operators import incremental
 from seriesflow.plans.context import empty_store, store_from, store_of_facts
-from seriesflow.runtime import work_folder
+from seriesflow.runtime import materialize, work_folder
 from seriesflow.schemas import FACT_KEY, PAIR
 from seriesflow.sources.inputs import Inputs
 from seriesflow.sources.service import RecordedService
@@ -21,10 +22,10 @@ UPSERT_RUN_AT = datetime(2026, 2, 1)
 def store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series dimension after the catalog's new series are added; ``is_new`` marks them."""
     inputs, store = Inputs(spark, data_dir), empty_store(spark)
-    store.create_if_absent(adopt_dimension=inputs.path("dim_series"))
+    store.dimension.start_from(inputs["dim_series"])
     added = set_up_store(store, inputs["series_catalog"])
-    return store.dimension.read_versions(store.dimension.current_versions()).selectExpr(
-        "series_id", "series_name", "description", "units", "frequency", f"version = {added.version.number} AS is_new"
+    return store.dimension.read_numbered().selectExpr(
+        "series_id", "series_name", "description", "units", "frequency", f"write_no = {added.number} AS is_new"
     )
 
 
@@ -93,6 +94,22 @@ def observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*FACT_KEY, "observation_id", "value", "loaded_at", "updated_at", "action")
 
 
+def published_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What other tools read from the fact table, the view and the CSV after each of two loads into an empty store.
+
+    The first load delivers the folder's facts and the second its staged rows, both unscreened.
+    """
+    inputs, store, view = Inputs(spark, data_dir), empty_store(spark), f"indicators_{uuid.uuid4().hex}"
+    store.dimension.replace(inputs["dim_series"])
+    publishing.publish_store(store, view)
+    seen = []
+    for load_no, table in enumerate(["observations", "staged_observations"], 1):
+        publishing.load_and_export(store, inputs[table])
+        published = publishing.read_published(spark, store.facts.path, view, store.snapshot.path)
+        seen.append(materialize(published.selectExpr(f"{load_no} AS load_no", "*"), "published"))
+    return seen[0].union(seen[1])
+
+
 def apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old and new values of a staged load that looks back twelve months to take revisions."""
     inputs = Inputs(spark, data_dir)

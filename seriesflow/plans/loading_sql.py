@@ -132,6 +132,25 @@ SELECT entity_id, series_id, obs_date, observation_id,
             ELSE 'updated' END AS action
 FROM observations FULL JOIN accepted USING (entity_id, series_id, obs_date)"""
 
+
+def _published(load_no: int, facts: str) -> str:
+    return f"""(
+    WITH {view_of(facts)}
+    SELECT {load_no} AS load_no, entity_id, obs_date, fact_rows, fed_funds_rate, unemployment, cpi_yoy,
+           cpi_index::DOUBLE AS cpi_index, flag::DOUBLE AS is_recession
+    FROM indicators NATURAL JOIN (SELECT entity_id, obs_date, count(*) AS fact_rows FROM {facts} GROUP BY ALL))"""
+
+
+PUBLISHED_STORE = f"""
+WITH {ACCEPTED},
+first_load AS (
+    SELECT entity_id, series_id, obs_date, value FROM observations WHERE series_id IN (SELECT series_id FROM dim_series)
+    WINDOW batch AS (PARTITION BY entity_id, series_id)
+    QUALIFY count(DISTINCT obs_date) OVER batch = count(*) OVER batch),
+second_load AS (
+    SELECT * FROM accepted UNION ALL SELECT * FROM first_load ANTI JOIN accepted USING (entity_id, series_id, obs_date))
+{_published(1, "first_load")} UNION ALL {_published(2, "second_load")}"""
+
 APPLY_REVISIONS = f"""
 WITH {STAGED}, {MARKS},
 winners AS (

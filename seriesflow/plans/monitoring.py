@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesflow.domain import BUSINESS_NAMES
-from seriesflow.operators import catalog, monitoring, quality
-from seriesflow.operators.selection import only_series
-from seriesflow.plans.context import facts_in
-from seriesflow.sources.defaults import default_catalog, default_rules
+from seriesflow.jobs.audits import audit_histories
+from seriesflow.operators import catalog, monitoring
+from seriesflow.plans.context import facts_in, store_of_facts
 from seriesflow.sources.inputs import Inputs
 
 
@@ -35,10 +33,9 @@ def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_history_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The built-in quality checks that each entity's stored headline histories fail, absent ones included."""
-    facts = facts_in(spark, data_dir)
-    checks = quality.full_checks(only_series(facts, BUSINESS_NAMES), default_catalog(facts), default_rules(spark))
-    return checks.where("NOT passed").drop("passed")
+    """The binding quality checks that stored histories fail. Histories that are merely short are reported apart."""
+    inputs = Inputs(spark, data_dir)
+    return audit_histories(store_of_facts(inputs), inputs["series_catalog"], inputs["quality_rules"])
 
 
 def spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

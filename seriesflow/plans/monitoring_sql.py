@@ -1,6 +1,6 @@
 """What the exact queries of ``monitoring`` return, in DuckDB SQL."""
 
-from seriesflow.plans.shared_sql import VALID_ENTRY, VIEW, float_hundredths, mean, percent_change
+from seriesflow.plans.shared_sql import OUT_OF_RANGE, VALID_ENTRY, VIEW, float_hundredths, mean, percent_change
 
 CALENDAR_GAPS = """
 WITH covered AS (
@@ -51,24 +51,16 @@ SELECT *, (SELECT count(*) FROM series_catalog WHERE series_id = findings.series
        (SELECT count(*) FROM observations WHERE series_id = findings.series_id) AS stored_rows
 FROM findings"""
 
-STORED_HISTORY_CHECKS = """
-WITH expected AS (
-    SELECT entity_id, unnest(['FEDFUNDS', 'CPIAUCSL', 'UNRATE', 'USREC']) AS series_id,
-           unnest([0, 1, 0, 0]) AS lo, unnest([25, 500, 100, 1]) AS hi
-    FROM (SELECT DISTINCT entity_id FROM observations)),
-histories AS (
-    SELECT entity_id, series_id, count(obs_date) AS row_count,
-           coalesce((row_count - count(value)) / nullif(row_count, 0), 0) AS null_share,
-           row_count - count(DISTINCT obs_date) AS duplicates,
-           count(*) FILTER (value NOT BETWEEN lo AND hi) AS outside
-    FROM expected LEFT JOIN observations USING (entity_id, series_id) GROUP BY entity_id, series_id)
+STORED_HISTORY_CHECKS = f"""
+WITH histories AS (
+    SELECT entity_id, series_id, (count(*) - count(value)) / count(*) AS null_share,
+           count(*) - count(DISTINCT obs_date) AS duplicates, count(*) FILTER ({OUT_OF_RANGE}) AS outside
+    FROM observations LEFT JOIN quality_rules USING (series_id) GROUP BY entity_id, series_id)
 SELECT * FROM (
-    SELECT entity_id, series_id, unnest(['null_share', 'duplicates', 'range', 'row_count']) AS check_name,
-           unnest([null_share, duplicates, outside, row_count]::DOUBLE[]) AS observed,
-           unnest([0.05, 0, 0, 800]::DOUBLE[]) AS threshold, unnest([true, true, true, false]) AS affects_verdict,
-           null_share <= 0.05 AND duplicates = 0 AND outside = 0 AS verdict
+    SELECT entity_id, series_id, unnest(['null_share', 'duplicates', 'range']) AS check_name,
+           unnest([null_share, duplicates, outside]::DOUBLE[]) AS observed, unnest([0.05, 0, 0]::DOUBLE[]) AS threshold
     FROM histories)
-WHERE if(affects_verdict, observed > threshold, observed < threshold)"""
+WHERE observed > threshold"""
 
 SPIKE_OUTLIERS = """
 WITH steps AS (

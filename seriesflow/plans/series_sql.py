@@ -29,6 +29,28 @@ SELECT entity_id, series_id, date_trunc('month', obs_date)::DATE AS month_start,
        arg_max(value, obs_date) AS closing_value
 FROM observations GROUP BY entity_id, series_id, month_start"""
 
+MONTHLY_GAP_FILL = f"""
+WITH observed AS (
+    SELECT DISTINCT ON (entity_id, series_id, month_start)
+           entity_id, series_id, date_trunc('month', obs_date)::DATE AS month_start, value
+    FROM observations WHERE value IS NOT NULL ORDER BY obs_date DESC, value DESC),
+calendar AS (
+    SELECT entity_id, series_id,
+           unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    FROM observed GROUP BY entity_id, series_id),
+framed AS (
+    SELECT c.*, a.value AS earlier, b.value AS later, date_diff('month', a.month_start, c.month_start) AS step,
+           date_diff('month', a.month_start, b.month_start) AS span
+    FROM calendar c
+    ASOF JOIN observed a ON c.entity_id = a.entity_id AND c.series_id = a.series_id AND c.month_start >= a.month_start
+    ASOF JOIN observed b ON c.entity_id = b.entity_id AND c.series_id = b.series_id AND c.month_start <= b.month_start)
+SELECT entity_id, series_id, month_start,
+       if(span = 0 OR series_id = 'USREC', earlier,
+          {mean("earlier * span + (later - earlier) * step", "span")}) AS value,
+       CASE WHEN span = 0 THEN 'observed' WHEN series_id = 'USREC' THEN 'carried' ELSE 'interpolated' END AS origin,
+       greatest(span - 1, 0)::INT AS gap_months
+FROM framed"""
+
 ROLLING_YEAR_STATS = f"""
 SELECT entity_id, series_id, obs_date, value_count, {mean("total", "value_count")} AS mean_value,
        low_value, high_value

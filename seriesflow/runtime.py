@@ -2,12 +2,12 @@
 
 import sys
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -17,9 +17,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-COALESCE_CACHES_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-
-_SETTINGS_LOCK = threading.Lock()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -28,18 +25,20 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="seriesflow-")
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out; it then uses a temporary folder. The session is not changed.
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="seriesflow-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/seriesflow/{label}-{uuid.uuid4().hex}"
+    if not shared and not is_local(spark):
+        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return f"{(shared or _local_folder()).rstrip('/')}/seriesflow/{label}-{uuid.uuid4().hex}"
 
 
 def utc_now() -> datetime:
@@ -53,25 +52,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    _persist_coalesced(rows)
+    rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
-def _persist_coalesced(rows: DataFrame) -> None:
-    """By default a cache keeps every shuffle partition, however empty, and each later becomes a task and a file."""
-    conf = rows.sparkSession.conf
-    with _SETTINGS_LOCK:
-        before = conf.get(COALESCE_CACHES_SETTING)
-        conf.set(COALESCE_CACHES_SETTING, "true")
-        try:
-            rows.persist()
-        finally:
-            conf.set(COALESCE_CACHES_SETTING, before)
-
-
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to a work folder and read them back, which cuts their lineage and survives lost executors."""
     path = work_folder(rows.sparkSession, label)

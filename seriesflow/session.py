@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Series and JSON bodies compress so well that a small shuffle partition is still a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Otherwise a cache keeps every shuffle partition, however empty, and each later becomes a task and a file.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The years of one bucket are listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # One load generates more classes than the default keeps, so a stream would compile them for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of plans several times.

@@ -77,9 +77,10 @@ class Database:
         silence = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         spark._jvm.java.lang.System.getProperties().putIfAbsent(*silence)
         folder = urlparse(work_folder(spark, "database"))
-        storage = "directory" if folder.scheme in ("", "file") else "memory"
+        if folder.scheme not in ("", "file"):
+            raise ValueError(f"Set {URL_SETTING}: an embedded database needs a work folder on a local disk")
         # Derby's writers queue for a table's last page, so one is faster than several.
-        return cls(f"jdbc:derby:{storage}:{folder.path};create=true", writers=1)
+        return cls(f"jdbc:derby:directory:{folder.path};create=true", writers=1)
 
     @property
     def is_derby(self) -> bool:

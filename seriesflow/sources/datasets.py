@@ -1,50 +1,47 @@
-"""Written results that are replaced or updated without touching a file that already exists.
+"""Results at fixed addresses, as plain folders that any tool can read.
 
-Every write goes to a new numbered folder, such as ``000003-upsert``, and counts only once Spark has put its
-``_SUCCESS`` marker there. A job that stops midway therefore changes nothing, and readers never see half a
-write. Nothing is deleted: ``superseded`` names the folders that a retention policy may remove. Each path
-takes one writer at a time.
+A write is staged in a numbered folder under ``_writes``, beside the result, and counts from the moment it is marked
+as committed there. Its folders or files are then renamed into place. A job that stops before the mark changes
+nothing, and after it the next writer finishes the renames. What a write replaces is kept in its numbered folder;
+nothing is deleted. Each result takes one writer at a time.
 """
 
+import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property, reduce
+from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from seriesflow.operators.narrowing import Restriction
 from seriesflow.sources import files
 
-# The kinds of folder. The first three hold, or point to, a whole result; the others hold changes.
-EMPTY, FULL, ADOPTED, APPEND, UPSERT = "empty", "full", "adopted", "append", "upsert"
-FOLDER_NAME = re.compile(rf"(\d+)-({EMPTY}|{FULL}|{ADOPTED}|{APPEND}|{UPSERT})(?:-since-(\d+))?")
+BUCKETS_SETTING = "spark.seriesflow.buckets"
 
-# A table made of this many folders combines the newest ones before it takes another.
-MAX_FOLDERS = 10
+# What a write puts in place: the whole result, some of its partitions, or further files.
+WHOLE, PARTITIONS, FILES = "whole", "partitions", "files"
+WRITE_NAME = re.compile(rf"(\d+)-({WHOLE}|{PARTITIONS}|{FILES})")
 
 
 @dataclass(frozen=True, order=True)
-class Version:
-    """One numbered folder. It stands in for the folders numbered from ``since`` up to itself."""
-
+class Write:
     number: int
     kind: str
-    since: int
     path: str
 
     @property
-    def is_whole(self) -> bool:
-        return self.kind in (EMPTY, FULL, ADOPTED)
+    def staged(self) -> str:
+        return f"{self.path}/staged"
 
 
 @dataclass(frozen=True)
 class Written:
-    """What one write put on disk. ``rows`` reads it back."""
+    """The ``rows`` that the write with this ``number`` brought to the result at ``path``."""
 
-    version: Version
+    number: int
+    path: str
     rows: DataFrame
 
     @cached_property
@@ -52,7 +49,7 @@ class Written:
         return self.rows.count()
 
     def __str__(self) -> str:
-        return f"{self.row_count:,} rows in {self.version.path}"
+        return f"{self.row_count:,} rows in {self.path}"
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:
@@ -68,156 +65,193 @@ class Dataset:
         self.path = str(path).rstrip("/")
         self.file_format = file_format
         self.options = options
+        self._journal = posixpath.join(posixpath.dirname(self.path), "_writes", posixpath.basename(self.path))
 
     def exists(self) -> bool:
-        return bool(self.current_versions())
+        return self.last_write() is not None
 
     def replace(self, rows: DataFrame) -> Written:
-        return self._write(rows, FULL)
+        write = self._begin(WHOLE)
+        rows.write.format(self.file_format).options(**self.options).save(write.staged)
+        self._commit(write)
+        return Written(write.number, self.path, self._reader().schema(rows.schema).load(self.path))
 
     def read(self) -> DataFrame:
-        return self._reader().load(self._required_versions()[0].path)
-
-    def current_versions(self) -> list[Version]:
-        """The finished folders that make up the result now, oldest first."""
-        current: list[Version] = []
-        for version in reversed(self._all_versions()):
-            is_covered = current and version.number >= current[0].since
-            if not is_covered and files.exists(self.spark, f"{version.path}/_SUCCESS"):
-                current.insert(0, version)
-                if version.is_whole:
-                    break
-        return current
+        """The rows as they are now. Read again after a write, which may have replaced their files."""
+        return self._reader().load(self._locations())
+
+    def last_write(self) -> Write | None:
+        return next((write for write in reversed(self._writes()) if self._is_marked(write, "_COMMITTED")), None)
 
     def superseded(self) -> list[str]:
-        """The folders that no new reader needs: replaced ones, and those that stopped writes left behind."""
-        current = self.current_versions()
-        earlier = [version for version in self._all_versions() if current and version < current[-1]]
-        return [version.path for version in earlier if version not in current]
-
-    def _all_versions(self) -> list[Version]:
-        names = filter(None, map(FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path)))
-        return sorted(
-            Version(int(name[1]), name[2], int(name[3] or name[1]), f"{self.path}/{name[0]}") for name in names
-        )
-
-    def _required_versions(self) -> list[Version]:
-        versions = self.current_versions()
-        if not versions or not versions[0].is_whole:
-            raise FileNotFoundError(f"No complete result has been written to {self.path}")
-        return versions
+        """The folders of earlier writes, which a retention policy may remove."""
+        last = self.last_write()
+        return [write.path for write in self._writes() if last and write < last]
+
+    def _writes(self) -> list[Write]:
+        names = filter(None, map(WRITE_NAME.fullmatch, files.list_names(self.spark, self._journal)))
+        return sorted(Write(int(name[1]), name[2], f"{self._journal}/{name[0]}") for name in names)
 
-    def _next_version(self, kind: str, since: int | None = None) -> Version:
-        number = max((version.number for version in self._all_versions()), default=0) + 1
-        suffix = f"-since-{since:06d}" if since else ""
-        return Version(number, kind, since or number, f"{self.path}/{number:06d}-{kind}{suffix}")
+    def _is_marked(self, write: Write, mark: str) -> bool:
+        return files.exists(self.spark, f"{write.path}/{mark}")
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format(self.file_format).options(**self.options)
+        return self.spark.read.format(self.file_format).options(recursiveFileLookup="true", **self.options)
 
-    def _write(self, rows: DataFrame, kind: str, since: int | None = None) -> Written:
-        version = self._next_version(kind, since)
-        writer = rows.write.format(self.file_format).options(**self.options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(version.path)
-        return Written(version, self._reader().schema(rows.schema).load(version.path))
+    def _units(self, folder: str, kind: str) -> list[str]:
+        """What a write of this kind renames, as suffixes of the folder's path."""
+        return files.paths_at_depth(self.spark, folder, 0)
+
+    def _locations(self) -> list[str]:
+        """The result's folder. While renames are outstanding, the staged parts stand in for those they replace."""
+        last = self.last_write()
+        if last is None:
+            raise FileNotFoundError(f"No complete result has been written to {self.path}")
+        if self._is_marked(last, "_IN_PLACE"):
+            return [self.path]
+        newest = {unit: folder for folder in (self.path, last.staged) for unit in self._units(folder, last.kind)}
+        return [folder + unit for unit, folder in newest.items()]
+
+    def finish_renames(self) -> None:
+        """Complete a committed write that was stopped. A job does so before it reads what it is going to change."""
+        write = self.last_write()
+        if write is None or self._is_marked(write, "_IN_PLACE"):
+            return
+        for unit in self._units(write.staged, write.kind):
+            if files.exists(self.spark, self.path + unit):
+                files.rename(self.spark, self.path + unit, f"{write.path}/replaced{unit}")
+            files.rename(self.spark, write.staged + unit, self.path + unit)
+        files.write_text(self.spark, f"{write.path}/_IN_PLACE", "")
+
+    def _begin(self, kind: str) -> Write:
+        if files.exists(self.spark, self.path) and not self.exists():
+            raise FileExistsError(f"{self.path} holds something that this library did not write")
+        self.finish_renames()
+        number = max((write.number for write in self._writes()), default=0) + 1
+        return Write(number, kind, f"{self._journal}/{number:06d}-{kind}")
+
+    def _commit(self, write: Write) -> None:
+        files.write_text(self.spark, f"{write.path}/_COMMITTED", "")
+        self.finish_renames()
 
 
 class KeyedTable(Dataset):
-    """A Parquet table with a unique key. A write costs as much as its changes, not as much as the table.
+    """Partitioned Parquet with one row per ``key``. An upsert rewrites only the partitions that it touches.
 
-    Readers drop the rows that later upserts overwrote. ``compact`` spares them that join, and orders the
-    files by the ``clustering`` expressions so that scans can skip most of them.
+    The partitions are a ``bucket``, hashed from the ``spread_by`` columns, and within it the integer ``periods``,
+    such as the year. A key must always fall into the same partition. The number of buckets is taken from
+    ``spark.seriesflow.buckets`` whenever the table is written whole. Each row also has the ``write_no`` that set it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: list[str], clustering: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: list[str],
+        spread_by: Sequence[str] = (),
+        periods: Mapping[str, str] | None = None,
     ):
         super().__init__(spark, path)
-        self.schema = schema
-        self.key = key
-        self.clustering = clustering or key
+        self.schema, self.key = schema, key
+        self.spread_by, self.periods = spread_by or key, periods or {}
+        self._stored_schema = StructType([*schema, StructField("write_no", IntegerType())])
+        self._initial: DataFrame | None = None
 
-    def create_if_absent(self, adopt: str | None = None) -> None:
-        """Start the table empty, or from the Parquet files at ``adopt``.
+    def start_from(self, rows: DataFrame) -> None:
+        """Until the table is written, let it read as ``rows``. Its first change then writes both in one pass."""
+        self._initial = self._numbered(rows, 0)
 
-        Adopted files are read where they are and never changed. They must stay as they are until the table
-        has been compacted.
-        """
+    def create_if_absent(self) -> None:
+        """Make the table ready for a job: empty if it has nothing to start from, and without outstanding renames."""
         if self.exists():
-            return
-        if adopt is None:
-            self._write(self.spark.range(0).to(self.schema), EMPTY)
-        elif not files.exists(self.spark, adopt):
-            raise FileNotFoundError(adopt)
-        else:
-            version = self._next_version(ADOPTED)
-            files.write_text(self.spark, f"{version.path}/_LOCATION", files.qualified(self.spark, adopt))
-            files.write_text(self.spark, f"{version.path}/_SUCCESS", "")
+            self.finish_renames()
+        elif self._initial is None:
+            self.replace(self.spark.range(0))
 
-    def append(self, rows: DataFrame) -> Written:
-        """Add rows whose keys the table does not have."""
-        return self._change(rows, APPEND)
+    def read(self) -> DataFrame:
+        return self.read_numbered().drop("write_no")
 
-    def upsert(self, rows: DataFrame) -> Written:
-        """Add rows, each replacing the one with its key."""
-        return self._change(rows, UPSERT)
+    def read_numbered(self) -> DataFrame:
+        """The rows with their ``write_no``."""
+        return self._initial if self._initial is not None and not self.exists() else super().read()
+
+    def changed_since(self, number: int) -> DataFrame | None:
+        """The rows that later writes set; None if the table may have been written whole since."""
+        later = [write for write in self._writes() if write.number > number]
+        if later and (len(later) < later[-1].number - number or any(write.kind == WHOLE for write in later)):
+            return None
+        return self.read_numbered().where(F.col("write_no") > number).drop("write_no")
+
+    def replace(self, rows: DataFrame) -> Written:
+        write = self._begin(WHOLE)
+        self._stage_and_commit(write, self._numbered(rows, write.number))
+        return Written(write.number, self.path, self.read())
 
     def compact(self) -> Written:
-        """Rewrite the table as one folder."""
-        order = [F.expr(expression) for expression in self.clustering]
-        return self.replace(self.read().repartitionByRange(*order).sortWithinPartitions(*order))
-
-    def read(self, restrict: Restriction | None = None) -> DataFrame:
-        """The current rows.
-
-        ``restrict`` runs before overwritten rows are dropped, to keep that join small. It must treat all
-        versions of a row alike.
-        """
-        return self.read_versions(self._required_versions(), restrict).drop("version")
-
-    def read_versions(self, versions: list[Version], restrict: Restriction | None = None) -> DataFrame:
-        """The newest row of each key in consecutive folders, with the number of its ``version``."""
-        rows = self.read_written(versions, restrict)
-        overwriting = [version for version in versions[1:] if version.kind == UPSERT]
-        if not overwriting:
-            return rows
-        later = self.read_written(overwriting, restrict)
-        same_key = [rows[column] == later[column] for column in self.key]
-        return rows.join(later, [*same_key, later["version"] > rows["version"]], "left_anti")
-
-    def read_written(self, versions: list[Version], restrict: Restriction | None = None) -> DataFrame:
-        """All rows of some folders, overwritten or not, each with the number of its ``version``."""
-        reader = self._reader().schema(self.schema)
-        tagged = [reader.load(self._location(each)).withColumn("version", F.lit(each.number)) for each in versions]
-        rows = reduce(DataFrame.unionByName, tagged)
-        return restrict(rows) if restrict else rows
-
-    def _location(self, version: Version) -> str:
-        return files.read_text(self.spark, f"{version.path}/_LOCATION") if version.kind == ADOPTED else version.path
+        """Rewrite the table, which merges the files of appends and applies a new number of buckets."""
+        self.finish_renames()
+        return self.replace(self.read())
+
+    def append(self, rows: DataFrame) -> Written:
+        """Add rows whose keys the table does not have, as further files."""
+        return self._change(rows, FILES)
+
+    def add_absent(self, rows: DataFrame) -> Written:
+        """Add one row for each key that the table does not have."""
+        self.finish_renames()
+        narrow = rows.select(*self.schema.names)
+        return self.append(narrow.dropDuplicates(self.key).join(self.read(), self.key, "left_anti"))
+
+    def upsert(self, rows: DataFrame) -> Written:
+        """Add rows with distinct keys, each replacing the one with its key."""
+        return self._change(rows, PARTITIONS)
 
     def _change(self, rows: DataFrame, kind: str) -> Written:
-        versions = self._required_versions()
-        if versions[-1].kind == EMPTY:
-            return self.replace(rows)
-        if len(versions) >= MAX_FOLDERS:
-            self._combine_newest(versions)
-        return self._write(rows, kind)
-
-    def _combine_newest(self, versions: list[Version]) -> None:
-        """Rewrite the newest folders as one, going back until the next is larger than they are together.
-
-        A large folder is thus rewritten only after as much again has been added.
-        """
-        size = cache(lambda version: files.size_in_bytes(self.spark, self._location(version)))
-        first = len(versions) - 2
-        while first > 0 and size(versions[first - 1]) <= sum(map(size, versions[first:])):
-            first -= 1
-        if first == 0:
-            self.compact()
+        write = self._begin(kind if self.exists() else WHOLE)
+        self._numbered(rows, write.number).write.parquet(f"{write.path}/changes")
+        changes = self._reader().load(f"{write.path}/changes")
+        if write.kind == FILES:
+            merged = changes
         else:
-            newest = versions[first:]
-            kind = UPSERT if any(version.kind == UPSERT for version in newest) else APPEND
-            self._write(self.read_versions(newest), kind, newest[0].since)
+            stored = self.read_numbered() if write.kind == WHOLE else self._touched_partitions(write, changes)
+            merged = changes.unionByName(stored.join(changes, self.key, "left_anti") if kind == PARTITIONS else stored)
+        self._stage_and_commit(write, merged)
+        return Written(write.number, self.path, changes.drop("write_no"))
+
+    def _touched_partitions(self, write: Write, changes: DataFrame) -> DataFrame:
+        """The buckets and the calendar bound the partitions, so their names can be collected."""
+        touched = changes.select(*self._partitioning(write)).distinct().collect()
+        units = {"".join(f"/{name}={value}" for name, value in row.asDict().items()) for row in touched}
+        return self._reader().load([self.path + unit for unit in units if files.exists(self.spark, self.path + unit)])
+
+    def _stage_and_commit(self, write: Write, rows: DataFrame) -> None:
+        names = ["bucket", *self.periods]
+        placed = rows.select(*self._stored_schema.names, *self._partitioning(write)).hint("rebalance", *names)
+        placed.sortWithinPartitions(*names, *self.spread_by).write.partitionBy(*names).parquet(write.staged)
+        if write.kind == WHOLE:
+            files.write_text(self.spark, f"{write.staged}/_BUCKETS", str(self._buckets(write)))
+            if not files.paths_at_depth(self.spark, write.staged, 1):
+                # Other tools need one file to learn the columns from.
+                blank = self.spark.range(0).to(self._stored_schema)
+                blank.write.parquet(write.staged + "".join(f"/{name}=0" for name in names))
+        self._commit(write)
+
+    def _buckets(self, write: Write) -> int:
+        if write.kind == WHOLE:
+            return int(self.spark.conf.get(BUCKETS_SETTING, "1"))
+        return int(files.read_text(self.spark, f"{self.path}/_BUCKETS"))
+
+    def _partitioning(self, write: Write) -> list[Column]:
+        bucket = F.pmod(F.xxhash64(*self.spread_by), self._buckets(write)).alias("bucket")
+        return [bucket, *[F.expr(period).alias(name) for name, period in self.periods.items()]]
+
+    def _numbered(self, rows: DataFrame, number: int) -> DataFrame:
+        return rows.withColumn("write_no", F.lit(number)).to(self._stored_schema)
+
+    def _reader(self) -> DataFrameReader:
+        return super()._reader().schema(self._stored_schema)
 
-    def _write(self, rows: DataFrame, kind: str, since: int | None = None) -> Written:
-        return super()._write(rows.select(*self.schema.names).to(self.schema), kind, since)
+    def _units(self, folder: str, kind: str) -> list[str]:
+        levels = 1 + len(self.periods)
+        return files.paths_at_depth(self.spark, folder, {WHOLE: 0, PARTITIONS: levels, FILES: levels + 1}[kind])

@@ -22,10 +22,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def paths_at_depth(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """What lies ``depth`` levels below a folder, as suffixes of its path. Names that Spark hides are left out."""
+    found = [""] if exists(spark, folder) else []
+    for _ in range(depth):
+        entries = [(above, name) for above in found for name in list_names(spark, folder + above)]
+        found = [f"{above}/{name}" for above, name in entries if not name.startswith(("_", "."))]
+    return found
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system. Fails if that path is taken."""
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    if not file_system.exists(parent := location.getParent()):
+        file_system.mkdirs(parent)
+    if not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not rename {source} to {target}")
 
 
 def qualified(spark: SparkSession, path: str) -> str:

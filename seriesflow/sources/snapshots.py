@@ -10,8 +10,8 @@ from seriesflow.sources.datasets import Dataset, Written
 class SnapshotExport(Dataset):
     """The wide snapshot as CSV with a header, ISO dates and empty fields for missing values.
 
-    An export replaces the one before only when it is complete, so the dashboard's fallback is always
-    readable. Reading checks every file's header, because Spark binds a CSV schema by position.
+    The folder's address never changes, and an export takes it only when it is complete, so the dashboard's
+    fallback is always readable. Reading checks every file's header, because Spark binds a CSV schema by position.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -1,7 +1,8 @@
 """The store: one folder with the fact table, the series dimension and everything the jobs write."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesflow import schemas
-from seriesflow.operators.indicators import indicator_view
+from seriesflow.operators import quality
+from seriesflow.operators.indicators import indicator_view, indicator_view_sql
 from seriesflow.operators.merge import inserted_facts, upserted_facts
 from seriesflow.operators.narrowing import touched_by
 from seriesflow.runtime import cached, run_together, utc_now
+from seriesflow.schemas import FACT_KEY, PAIR, WIDE_KEY
+from seriesflow.sources import files
 from seriesflow.sources.datasets import Dataset, KeyedTable, Written
 from seriesflow.sources.snapshots import SnapshotExport
 
@@ -21,31 +25,48 @@ log = logging.getLogger(__name__)
 
 VIEW_NAME = "indicator_view"
 
-# Most deliveries concern recent dates. With the files in year order, an upsert skips the older ones.
-FACT_CLUSTERING = ["year(obs_date)", *schemas.FACT_KEY]
+# Most deliveries concern recent dates, so an upsert leaves the partitions of older years alone.
+BY_YEAR = {"obs_year": "year(obs_date)"}
 
 
 @dataclass(frozen=True)
 class FactChange:
-    """The rows that one insert or upsert wrote. Those with an id above ``last_id_before`` are new."""
+    """The rows that one write set, and the batches that it refused. Ids above ``last_id_before`` are new."""
 
     written: Written
+    rejected: Written
     last_id_before: int
 
 
+@dataclass(frozen=True)
+class _Screened:
+    """The storable part of a delivery, and at least the stored facts that share its keys."""
+
+    rows: DataFrame
+    nearby: DataFrame
+    rejected: Written
+    last_id: int
+
+
 class Store:
-    """The tables under ``root``. Nothing is created until ``create_if_absent`` or a job is run."""
+    """The tables under ``root``. Nothing is created until ``create_if_absent`` or a job is run.
+
+    A *delivery* has the fact key, a ``value`` and optionally ``source_at`` and ``source_id``. Every write
+    enforces the fact table's constraints on it: a pair's rows are refused whole, and listed in the report
+    ``rejected_batches``, if an id or date is null, a date repeats, a value is too large, or the dimension lacks the
+    series. Only jobs that are meant to take ``any_series`` waive the last.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.snapshot = SnapshotExport(spark, f"{self.root}/snapshot")
-        self.facts = self._table("observations", schemas.FACTS, ["observation_id"], FACT_CLUSTERING)
+        self.facts = self._table("observations", schemas.FACTS, ["observation_id"], PAIR, BY_YEAR)
         self.dimension = self._table("dim_series", schemas.DIM_SERIES, ["series_id"])
 
         # Derived from the facts.
-        self.wide = self._table("wide_indicators", schemas.WIDE_TABLE, schemas.WIDE_KEY)
-        self.latest_values = self._table("latest_values", schemas.LATEST_VALUES, schemas.PAIR)
+        self.wide = self._table("wide_indicators", schemas.WIDE_TABLE, WIDE_KEY, ["entity_id"], BY_YEAR)
+        self.latest_values = self._table("latest_values", schemas.LATEST_VALUES, PAIR)
 
         # Kept by the streams.
         self.rejected_responses = self._table("rejected_responses", schemas.REJECTED_RESPONSES, ["response_id"])
@@ -54,40 +75,52 @@ class Store:
         self.daily_health = self._table("daily_health", schemas.DAILY_HEALTH, ["fetch_date"])
         self.range_alerts = self._table("range_alerts", schemas.RANGE_ALERTS, ["release_id"])
 
-        self._last_id = self._versions_scanned = 0
+        self._last_id, self._scanned_write = 0, -1
 
-    def _table(self, name: str, schema: StructType, key: list[str], clustering: Sequence[str] = ()) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, clustering)
+    def _table(self, name: str, schema: StructType, key: list[str], *partitioning) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, *partitioning)
 
     def tables(self) -> list[KeyedTable]:
         """The tables that exist."""
         return [table for table in vars(self).values() if isinstance(table, KeyedTable) and table.exists()]
 
     def report(self, name: str) -> Dataset:
-        """A report of the jobs. Reading gives the latest run's; earlier ones stay in their folders."""
+        """The latest run's report of a job."""
         return Dataset(self.spark, f"{self.root}/reports/{name}")
 
-    def create_if_absent(self, adopt_facts: str | None = None, adopt_dimension: str | None = None) -> None:
-        """Create both tables, empty or from existing Parquet files, which are not copied."""
-        self.facts.create_if_absent(adopt_facts)
-        self.dimension.create_if_absent(adopt_dimension)
+    def create_if_absent(self) -> None:
+        """Make the fact table and the dimension ready for a job."""
+        self.facts.create_if_absent()
+        self.dimension.create_if_absent()
 
     def view(self) -> DataFrame:
         return indicator_view(self.facts.read())
 
     def register_view(self) -> DataFrame:
-        """Create or replace the SQL view over the facts as they are now."""
+        """Create or replace this session's SQL view over the facts. Every write of facts does so again."""
         return register_view(self.facts.read())
 
-    def insert(self, delivery: DataFrame, run_at: datetime | None = None) -> FactChange:
-        """Store a delivery whose keys are known to be new. The stored rows are not joined."""
-        last_id = self.last_observation_id()
-        return self._logged(self.facts.append(inserted_facts(delivery, last_id, run_at or utc_now())), last_id)
+    def publish_view(self, name: str) -> None:
+        """Create or replace a permanent view over the written facts, for everyone who shares the catalog.
+
+        It names the fact table's folder, so it shows every later load without being published again.
+        """
+        quoted_name = ".".join(map(_quoted, name.split(".")))
+        facts = f"parquet.{_quoted(files.qualified(self.spark, self.facts.path))}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {quoted_name} AS {indicator_view_sql(facts)}")
+
+    def insert(self, delivery: DataFrame, run_at: datetime | None = None, any_series: bool = False) -> FactChange:
+        """Add a delivery's new keys. Stored rows win, and none of their files is rewritten."""
+        with self._screened(delivery, any_series) as screened:
+            absent = screened.rows.join(screened.nearby, FACT_KEY, "left_anti")
+            written = self.facts.append(inserted_facts(absent, screened.last_id, run_at or utc_now()))
+        return self._committed(FactChange(written, screened.rejected, screened.last_id))
 
     def upsert(
         self,
         delivery: DataFrame,
         run_at: datetime | None = None,
+        any_series: bool = False,
         newest_wins: bool = False,
         audit: Dataset | None = None,
     ) -> FactChange:
@@ -95,34 +128,56 @@ class Store:
 
         If an ``audit`` is given, the rows are first written there together with those they replace.
         """
+        with self._screened(delivery, any_series) as screened:
+            rows = upserted_facts(screened.rows, screened.nearby, screened.last_id, run_at or utc_now(), newest_wins)
+            written = self.facts.upsert(audit.replace(rows).rows if audit else rows)
+        return self._committed(FactChange(written, screened.rejected, screened.last_id))
+
+    def rebuild(self, delivery: DataFrame, run_at: datetime | None = None, any_series: bool = False) -> FactChange:
+        """Replace all facts by a delivery. The stored ones are not read, so they may be damaged."""
         with cached(delivery):
-            nearby, last_id = run_together(
-                self.spark, lambda: touched_by(delivery, schemas.PAIR, by_date=True), self.last_observation_id
-            )
-            rows = upserted_facts(delivery, self.facts.read(nearby), last_id, run_at or utc_now(), newest_wins)
-            return self._logged(self.facts.upsert(audit.replace(rows).rows if audit else rows), last_id)
+            rows, rejected = self._storable(delivery, any_series)
+            written = self.facts.replace(inserted_facts(rows, 0, run_at or utc_now()))
+        return self._committed(FactChange(written, rejected, 0))
 
     def facts_after(self, change: FactChange) -> DataFrame:
         """The whole fact table, with the ``action`` that the latest change took on each row."""
-        action = f"""CASE WHEN version != {change.written.version.number} THEN 'kept'
+        action = f"""CASE WHEN write_no != {change.written.number} THEN 'kept'
                           WHEN observation_id > {change.last_id_before} THEN 'inserted'
                           ELSE 'updated' END"""
-        current = self.facts.read_versions(self.facts.current_versions())
-        return current.withColumn("action", F.expr(action)).drop("version")
+        return self.facts.read_numbered().withColumn("action", F.expr(action)).drop("write_no")
 
     def last_observation_id(self) -> int:
-        """The highest id in use. Only the folders written since the last call are scanned."""
-        unseen = [each for each in self.facts.current_versions() if each.number > self._versions_scanned]
-        if unseen:
-            rows = self.facts.read_written(unseen)
-            self._last_id = max(self._last_id, rows.agg(F.max("observation_id")).first()[0] or 0)
-            self._versions_scanned = unseen[-1].number
+        """The highest id in use. Files that an earlier call has seen are skipped by their statistics."""
+        unseen = self.facts.read_numbered().where(F.col("write_no") > self._scanned_write)
+        highest, newest = unseen.agg(F.max("observation_id"), F.max("write_no")).first()
+        if newest is not None:
+            self._last_id, self._scanned_write = max(self._last_id, highest), newest
         return self._last_id
 
-    @staticmethod
-    def _logged(written: Written, last_id: int) -> FactChange:
-        log.info("Upserted facts: %s", written)
-        return FactChange(written, last_id)
+    def _storable(self, delivery: DataFrame, any_series: bool) -> tuple[DataFrame, Written]:
+        refused = quality.refused_batches(delivery, None if any_series else self.dimension.read())
+        rejected = self.report("rejected_batches").replace(refused)
+        return quality.storable_rows(delivery, rejected.rows), rejected
+
+    @contextmanager
+    def _screened(self, delivery: DataFrame, any_series: bool) -> Iterator[_Screened]:
+        self.facts.create_if_absent()
+        with cached(delivery):
+            nearby, last_id = run_together(
+                self.spark, lambda: touched_by(delivery, PAIR, by_date=True), self.last_observation_id
+            )
+            rows, rejected = self._storable(delivery, any_series)
+            yield _Screened(rows, nearby(self.facts.read()), rejected, last_id)
+
+    def _committed(self, change: FactChange) -> FactChange:
+        self.register_view()
+        log.info("Wrote facts: %s. Rejected batches: %s", change.written, change.rejected)
+        return change
+
+
+def _quoted(identifier: str) -> str:
+    return f"`{identifier.replace('`', '``')}`"
 
 
 def register_view(facts: DataFrame, name: str = VIEW_NAME) -> DataFrame:

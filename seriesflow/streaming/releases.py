@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from seriesflow.jobs.derived import sync_latest_values, sync_wide_table
 from seriesflow.operators.quality import mark_out_of_range
 from seriesflow.operators.revisions import latest_releases
-from seriesflow.sources.datasets import in_few_files
 from seriesflow.sources.store import Store
 from seriesflow.streaming.control import start
 
@@ -25,7 +24,7 @@ def follow_releases(
     """
 
     def process(batch: DataFrame) -> None:
-        store.upsert(latest_releases(batch), newest_wins=True)
+        store.upsert(latest_releases(batch), any_series=True, newest_wins=True)
         for sync in keep_current:
             sync(store)
 
@@ -39,8 +38,7 @@ def raise_range_alerts(
     """Append each release that lies outside its series' range to ``store.range_alerts``, once."""
 
     def process(batch: DataFrame) -> None:
-        alerts = mark_out_of_range(batch, rules).where("side IS NOT NULL").dropDuplicates(["release_id"])
-        store.range_alerts.append(in_few_files(alerts.join(store.range_alerts.read(), "release_id", "left_anti")))
+        store.range_alerts.add_absent(mark_out_of_range(batch, rules).where("side IS NOT NULL"))
 
     store.range_alerts.create_if_absent()
     return start(releases, process, store, "range_alerts", interval)

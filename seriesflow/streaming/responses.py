@@ -8,7 +8,6 @@ from seriesflow.operators import responses as answers
 from seriesflow.operators.catalog import mark_known_series
 from seriesflow.operators.quality import response_checks
 from seriesflow.runtime import cached, run_together
-from seriesflow.sources.datasets import in_few_files
 from seriesflow.sources.store import Store
 from seriesflow.streaming.control import start
 
@@ -30,7 +29,7 @@ def ingest(store: Store, responses: DataFrame, rules: DataFrame, interval: str |
 
 def _ingest_batch(store: Store, responses: DataFrame, rules: DataFrame) -> None:
     screened = (
-        answers.screen_responses(answers.distinct_responses(responses))
+        answers.screen_responses(responses)
         .transform(mark_known_series, store.dimension.read())
         .withColumn("problem", F.expr("coalesce(problem, if(is_known, NULL, 'unknown_series'))"))
     )
@@ -39,8 +38,8 @@ def _ingest_batch(store: Store, responses: DataFrame, rules: DataFrame) -> None:
         run_together(
             store.spark,
             lambda: store.upsert(answers.latest_fact_rows(screened), newest_wins=True),
-            lambda: store.rejected_responses.upsert(in_few_files(answers.problem_responses(screened))),
-            lambda: store.response_warnings.upsert(in_few_files(response_checks(usable, rules).where("NOT passed"))),
+            lambda: store.rejected_responses.add_absent(answers.problem_responses(screened)),
+            lambda: store.response_warnings.add_absent(response_checks(usable, rules).where("NOT passed")),
         )
 
 
@@ -52,11 +51,11 @@ def watch_health(store: Store, responses: DataFrame, interval: str | None = None
     """
 
     def process(batch: DataFrame) -> None:
-        checked = answers.check_structure(answers.distinct_responses(batch))
-        logged = store.response_log.upsert(checked.withColumn("fetch_date", F.to_date("fetched_at"))).rows
+        dated = batch.withColumn("fetch_date", F.to_date("fetched_at"))
+        store.response_log.add_absent(answers.check_structure(dated))
         # The calendar bounds the days.
-        days = [row.fetch_date for row in logged.select("fetch_date").distinct().collect()]
-        of_those_days = store.response_log.read(lambda log: log.where(F.col("fetch_date").isin(days)))
+        days = [row.fetch_date for row in dated.select("fetch_date").distinct().collect()]
+        of_those_days = store.response_log.read().where(F.col("fetch_date").isin(days))
         store.daily_health.upsert(answers.daily_health(of_those_days))
 
     run_together(store.spark, store.response_log.create_if_absent, store.daily_health.create_if_absent)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from seriesflow.domain import BUSINESS_NAMES
 from seriesflow.operators.skew import HOT_GROUP_SETTING
 from seriesflow.session import build_session
 from seriesflow.sources.store import Store
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
         # Many short jobs run faster without the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.retainedExecutions": "300",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -28,15 +30,26 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def largest_sample_dir() -> str:
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture
@@ -49,6 +62,14 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, tmp_path / "store")
 
 
+@pytest.fixture
+def ready_store(store, frames) -> Store:
+    """A store without facts whose dimension has the headline series, ``A`` and ``B``."""
+    store.dimension.replace(frames.dimension("A", "B", *BUSINESS_NAMES))
+    store.create_if_absent()
+    return store
+
+
 @pytest.fixture
 def tiny_hot_groups(spark):
     """Treat every group of more than four rows as hot, so that small inputs take the split paths."""

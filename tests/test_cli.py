@@ -25,7 +25,7 @@ def test_a_day_of_operations(run, store, sample_dir, capsys):
     assert len({row[0] for row in before}) == len({row[1:4] for row in before}) == len(before)
     assert tuples(store.facts.read()) == before
     assert tuples(store.wide.read().drop("cpi_index")) == tuples(store.view())
-    assert "000001-adopted" in capsys.readouterr().out
+    assert "000001-whole" in capsys.readouterr().out
 
 
 def test_without_inputs_one_economy_loads_the_headline_series_from_the_service(run, store, monkeypatch):

@@ -72,8 +72,8 @@ def test_rows_that_a_repeated_task_sends_twice_count_once(frames, table, monkeyp
     assert tuples(table.read(), *FACT_KEY, "value") == monthly("A", [None, 2])
 
 
+@pytest.mark.usefixtures("ready_store")
 def test_publishing_sends_only_what_changed_in_the_store(frames, store, table):
-    store.create_if_absent()
     store.insert(frames.delivery(monthly("A", [1, 2])), RUN_AT)
     sync_database(store, table)
     store.upsert(frames.delivery(monthly("A", [0, None, 3])[1:]))

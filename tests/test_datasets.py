@@ -1,63 +1,82 @@
 import random
+import shutil
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from seriesflow.schemas import struct_of
-from seriesflow.sources import datasets
-from seriesflow.sources.datasets import Dataset, KeyedTable
-from tests.builders import tuples
+from seriesflow.sources import files
+from seriesflow.sources.datasets import BUCKETS_SETTING, Dataset, KeyedTable
+from tests.builders import Frames, tuples
 
 SCHEMA = struct_of(key=LongType(), value=LongType())
 
 
+def table_at(spark, path: Path) -> KeyedTable:
+    return KeyedTable(spark, path / "table", SCHEMA, ["key"], periods={"tens": "key div 10"})
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, tmp_path / "table", SCHEMA, ["key"])
+    return table_at(spark, tmp_path)
+
+
+def read_by_another_tool(table: KeyedTable) -> list[tuple]:
+    return duckdb.sql(f"SELECT key, value FROM '{table.path}/**/*.parquet' ORDER BY key").fetchall()
 
 
-def test_each_write_replaces_the_one_before(spark, tmp_path):
+def data_files(table: KeyedTable) -> set[Path]:
+    return set(Path(table.path).rglob("*.parquet"))
+
+
+def test_each_write_replaces_the_one_before_at_the_same_address(spark, tmp_path):
     dataset = Dataset(spark, tmp_path / "result")
     with pytest.raises(FileNotFoundError):
         dataset.read()
-    first = dataset.replace(spark.range(3))
+    dataset.replace(spark.range(3))
     assert dataset.replace(spark.range(1)).row_count == 1
-    assert tuples(dataset.read()) == [(0,)]
-    assert dataset.superseded() == [first.version.path]
+    assert tuples(dataset.read()) == tuples(spark.read.parquet(str(tmp_path / "result"))) == [(0,)]
+    assert [Path(folder).name for folder in dataset.superseded()] == ["000001-whole"]
+    assert spark.read.parquet(f"{dataset.last_write().path}/replaced").count() == 3
+
+
+def test_a_foreign_folder_is_never_replaced(spark, tmp_path):
+    (tmp_path / "result").mkdir()
+    with pytest.raises(FileExistsError):
+        Dataset(spark, tmp_path / "result").replace(spark.range(1))
 
 
-def test_a_table_behaves_like_a_dict_while_its_folders_are_combined(frames, table, monkeypatch):
-    monkeypatch.setattr(datasets, "MAX_FOLDERS", 4)
+def test_a_table_behaves_like_a_dict_for_any_reader_while_its_buckets_change(spark, tmp_path):
+    session = spark.newSession()
+    table, frames = table_at(session, tmp_path), Frames(session)
     chance, model = random.Random(3), {}
     table.create_if_absent()
-    for step in range(12):
+    assert read_by_another_tool(table) == []
+    session.conf.set(BUCKETS_SETTING, "3")
+    for step in range(8):
         rows = {chance.randrange(30): chance.choice([None, step]) for _ in range(6)}
         if step % 3 == 0:
-            rows = {key: value for key, value in rows.items() if key not in model}
-            table.append(frames.of(SCHEMA, rows.items()))
+            table.add_absent(frames.of(SCHEMA, [*rows.items()] * 2))
+            model = rows | model
         else:
             table.upsert(frames.of(SCHEMA, rows.items()))
-        if step == 7:
+            model |= rows
+        if step == 4:
             table.compact()
-        model |= rows
-        assert tuples(table.read()) == sorted(model.items())
-        assert len(table.current_versions()) <= 4
+        assert tuples(table.read()) == read_by_another_tool(table) == sorted(model.items())
+        assert len(list(Path(table.path).glob("bucket=*"))) == (3 if step >= 4 else 1)
 
 
-def test_small_changes_never_rewrite_a_large_folder(spark, frames, table, monkeypatch):
-    monkeypatch.setattr(datasets, "MAX_FOLDERS", 4)
-    table.create_if_absent()
-    first = table.upsert(spark.range(50_000).selectExpr("id AS key", "xxhash64(id) AS value"))
-    second = table.append(spark.range(50_000, 60_000).selectExpr("id AS key", "xxhash64(id) AS value"))
-    for step in range(6):
-        table.upsert(frames.of(SCHEMA, [(0, step), (50_000 + step, step)]))
-
-    assert table.current_versions()[:2] == [first.version, second.version]
-    assert len(table.current_versions()) == 4
-    assert table.read().count() == 60_000
-    assert tuples(table.read().where("value BETWEEN 0 AND 9")) == [(0, 5), *[(50_000 + i, i) for i in range(6)]]
+def test_an_upsert_rewrites_only_its_partitions_and_an_append_none(frames, table):
+    table.replace(frames.of(SCHEMA, [(1, 1), (2, 2), (11, 11), (21, 21)]))
+    before = data_files(table)
+    table.append(frames.of(SCHEMA, [(3, 3)]))
+    assert before < data_files(table)
+    table.upsert(frames.of(SCHEMA, [(11, None)]))
+    assert {path.parent.name for path in before - data_files(table)} == {"tens=1"}
 
 
 def test_a_failed_write_changes_nothing_and_does_not_block_the_next(frames, table):
@@ -65,31 +84,45 @@ def test_a_failed_write_changes_nothing_and_does_not_block_the_next(frames, tabl
     doomed = frames.of(SCHEMA, [(1, 10), (2, 20)]).repartition(2).where(F.assert_true(F.col("key") == 1).isNull())
     with pytest.raises(Exception, match="is not true"):
         table.upsert(doomed)
-    unfinished = table.upsert(frames.of(SCHEMA, [(1, 100)]))
-    Path(unfinished.version.path, "_SUCCESS").unlink()
     assert tuples(table.read()) == [(1, 1), (2, 2)]
-
     table.upsert(frames.of(SCHEMA, [(2, 200)]))
     assert tuples(table.read()) == [(1, 1), (2, 200)]
-    assert unfinished.version.path in table.superseded()
 
 
-def test_adopted_files_are_read_in_place_and_never_changed(frames, table, tmp_path):
-    existing = tmp_path / "existing"
-    frames.of(SCHEMA, [(1, 1), (2, 2)]).write.parquet(str(existing))
-    before = {path: path.read_bytes() for path in existing.iterdir()}
+@pytest.mark.parametrize(
+    ("method", "renames_done"), [("upsert", 0), ("upsert", 1), ("upsert", 2), ("replace", 1), ("add_absent", 1)]
+)
+def test_a_stop_between_renames_loses_no_row(frames, table, monkeypatch, method, renames_done):
+    stored, change = {1: 1, 2: 2, 11: 11}, {1: 0, 3: 3, 21: 21}
+    expected = {"upsert": stored | change, "replace": change, "add_absent": change | stored}[method]
+    table.replace(frames.of(SCHEMA, stored.items()))
+    allowed = [files.rename] * renames_done
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(files, "rename", lambda *arguments: allowed.pop()(*arguments))
+        getattr(table, method)(frames.of(SCHEMA, change.items()))
+    assert tuples(table.read()) == sorted(expected.items())
 
-    table.create_if_absent(str(existing))
-    table.upsert(frames.of(SCHEMA, [(2, None)]))
-    table.create_if_absent(str(existing))
-    table.compact()
+    table.upsert(frames.of(SCHEMA, [(4, 4)]))
+    assert read_by_another_tool(table) == sorted((expected | {4: 4}).items())
 
-    assert tuples(table.read()) == [(1, 1), (2, None)]
-    assert {path: path.read_bytes() for path in existing.iterdir()} == before
-    assert all(str(existing) not in path for path in [*table.read().inputFiles(), *table.superseded()])
 
+def test_initial_rows_are_copied_by_the_first_change(frames, table):
+    table.start_from(frames.of(SCHEMA, [(1, 1), (12, 2)]))
+    table.create_if_absent()
+    assert tuples(table.read()) == [(1, 1), (12, 2)]
+    table.upsert(frames.of(SCHEMA, [(12, None)]))
+    assert tuples(table.read()) == read_by_another_tool(table) == [(1, 1), (12, None)]
 
-def test_adopting_a_missing_path_fails(table, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        table.create_if_absent(str(tmp_path / "missing"))
-    assert not table.exists()
+
+def test_followers_learn_what_changed_unless_rows_may_have_gone(frames, table):
+    table.replace(frames.of(SCHEMA, [(1, 1), (2, 2)]))
+    table.upsert(frames.of(SCHEMA, [(1, 5)]))
+    table.append(frames.of(SCHEMA, [(3, 3)]))
+    assert table.changed_since(0) is None
+    assert tuples(table.changed_since(1)) == [(1, 5), (3, 3)]
+
+    for folder in table.superseded():
+        shutil.rmtree(folder)
+    assert table.changed_since(1) is None
+    assert tuples(table.changed_since(2)) == [(3, 3)]
+    assert tuples(table.read()) == [(1, 5), (2, 2), (3, 3)]

@@ -25,9 +25,9 @@ def test_a_missing_value_still_moves_the_resume_date(frames):
     assert tuples(resumed, "series_id", "start_date") == [("A", date(2020, 2, 2)), ("A ", date(1950, 1, 1))]
 
 
+@pytest.mark.usefixtures("ready_store")
 def test_the_incremental_load_isolates_failures_and_only_warns_about_quality(spark, frames, store):
-    store.create_if_absent()
-    store.insert(frames.delivery(monthly("UNRATE", [4]) + monthly("DONE", [1])))
+    store.insert(frames.delivery(monthly("UNRATE", [4]) + monthly("DONE", [1])), any_series=True)
     catalog = frames.catalog(
         [(1, "UNRATE"), (1, "DONE"), (1, "DOWN"), (1, "HUGE"), (1, "SILENT"), (1, "NAMELESS", None)]
     )
@@ -60,8 +60,8 @@ def test_the_incremental_load_isolates_failures_and_only_warns_about_quality(spa
     assert spark.table("indicator_view").count() == 3
 
 
+@pytest.mark.usefixtures("ready_store")
 def test_the_history_load_skips_invalid_series_and_stops_only_the_failing_entity(frames, store):
-    store.create_if_absent()
     store.insert(frames.delivery(monthly("A", [1, 1])))
     catalog = frames.catalog([(1, "A"), (1, "GAPS"), (1, "B"), (1, "DOWN"), (1, "C"), (2, "C")])
     responses = frames.responses(
@@ -125,15 +125,15 @@ def test_a_job_that_stops_and_is_run_again_ends_in_the_same_facts(spark, sample_
     undisturbed, disturbed = store_from(inputs), store_from(inputs)
     JOBS[job](undisturbed, inputs)
 
-    write = Dataset._write
+    commit = Dataset._commit
 
     def stop_at_the_facts(dataset, *arguments):
         if dataset is disturbed.facts:
             raise InterruptedError
-        return write(dataset, *arguments)
+        return commit(dataset, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Dataset, "_write", stop_at_the_facts)
+        patch.setattr(Dataset, "_commit", stop_at_the_facts)
         JOBS[job](disturbed, inputs)
     assert stored_values(disturbed) == tuples(inputs["observations"], *FACT_KEY, "value")
 

@@ -16,9 +16,13 @@ from seriesflow.sources.inputs import SCHEMAS
 from tests.builders import arrow_table
 from tests.comparison import assert_same_table, run_sql
 from tests.hostile import HostileTables
+from tests.plans import UNSCALABLE, with_plans
 
 QUERIES = named_queries()
 
+# The only queries that may run Python on the executors.
+NUMPY_MODELS = {"unemployment_trend", "rate_shock_response"}
+
 
 @pytest.fixture(scope="module")
 def folders(larger_sample_dir, tmp_path_factory) -> dict[str, str]:
@@ -31,16 +35,16 @@ def folders(larger_sample_dir, tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(scope="module")
 def runs(spark, folders, request):
-    """The plan and result of each selected case. Small jobs mostly wait, so several run at once.
+    """The result and all plans of each selected case. Small jobs mostly wait, so several run at once.
 
     On the hostile tables nearly every group counts as hot, so that the split paths are taken.
     """
     splitting = spark.newSession()
     splitting.conf.set(HOT_GROUP_SETTING, "4")
 
-    def run(name: str, tables: str) -> tuple[str, pa.Table]:
-        result = QUERIES[name](splitting if tables == "hostile" else spark, folders[tables])
-        return result._jdf.queryExecution().executedPlan().toString(), result.toArrow()
+    def run(name: str, tables: str) -> tuple[pa.Table, list[str]]:
+        session = splitting if tables == "hostile" else spark
+        return with_plans(session, lambda: QUERIES[name](session, folders[tables]).toArrow())
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -51,8 +55,9 @@ def runs(spark, folders, request):
 @pytest.mark.parametrize("tables", ["sample", "hostile", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(runs, folders, name, tables):
-    plan, result = runs[name, tables].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    result, plans = runs[name, tables].result()
+    assert plans and not any(map(UNSCALABLE.search, plans))
+    assert name in NUMPY_MODELS or not any(re.search("InArrow|InPandas|EvalPython", plan) for plan in plans)
 
     sql = getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
     if sql:

@@ -12,14 +12,14 @@ def files_of(frames, *contents: str):
     return frames.of(SNAPSHOT_FILES, [(entity_id, LOADED_AT, text) for entity_id, text in enumerate(contents, 1)])
 
 
+@pytest.mark.usefixtures("ready_store")
 def test_the_export_is_plain_csv_in_date_order_and_replaces_the_last(frames, store):
-    store.create_if_absent()
     store.insert(frames.delivery(monthly("UNRATE", [9, 9, 9])))
     snapshots.export_snapshot(store)
     store.upsert(frames.delivery(monthly("UNRATE", [4.2, None, 4.4])[::-1] + monthly("USREC", [1])))
     export = snapshots.export_snapshot(store)
 
-    text = max((path.read_text() for path in Path(export.version.path).glob("*.csv")), key=len)
+    text = max((path.read_text() for path in Path(store.root, "snapshot").glob("*.csv")), key=len)
     assert text.splitlines() == [
         "entity_id,obs_date,cpi_index,fed_funds_rate,unemployment,is_recession,cpi_yoy",
         "1,2020-01-01,,,4.2,1.0,",
@@ -33,7 +33,7 @@ def test_an_export_with_other_columns_is_not_read_by_position(frames, store):
     store.create_if_absent()
     export = snapshots.export_snapshot(store)
     swapped = "entity_id,obs_date,unemployment,fed_funds_rate,cpi_index,is_recession,cpi_yoy\n1,2020-01-01,1,2,3,0,4\n"
-    Path(export.version.path, "edited.csv").write_text(swapped)
+    Path(export.path, "edited.csv").write_text(swapped)
     with pytest.raises(Exception, match="header does not conform"):
         store.snapshot.read().collect()
 
@@ -45,8 +45,8 @@ def test_scanning_finds_columns_by_name_and_reports_what_it_drops(frames, store)
     assert tuples(store.report("snapshot_headers").read(), "entity_id", "unknown_columns") == [(1, ["note"]), (2, [])]
 
 
+@pytest.mark.usefixtures("ready_store")
 def test_restoring_never_overwrites_and_can_be_repeated(frames, store):
-    store.create_if_absent()
     store.insert(frames.delivery(monthly("UNRATE", [None])))
     files = files_of(frames, "obs_date,unemployment\n2020-01-01,1\n2020-02-01,2.00005\n2020-02-01,1e9\n2020-02-01,1")
     assert snapshots.restore_snapshots(store, files).written.row_count == 1

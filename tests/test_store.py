@@ -1,17 +1,21 @@
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from seriesflow.jobs import derived
+from seriesflow.jobs.loads import replay_backlog
 from seriesflow.jobs.setup import set_up_store
+from seriesflow.jobs.snapshots import restore_snapshots
 from seriesflow.jobs.staged import apply_revisions, upsert_staged
 from seriesflow.operators import narrowing
 from seriesflow.operators.incremental import newest_values
 from seriesflow.operators.indicators import wide_table
 from seriesflow.operators.merge import number_rows
-from seriesflow.schemas import DIM_SERIES, FACT_KEY, FACTS
+from seriesflow.schemas import DIM_SERIES, FACT_KEY, FACTS, SNAPSHOT_FILES
 from seriesflow.sources.store import Store
-from tests.builders import decimal, month, monthly, tuples
+from tests.builders import body, decimal, month, monthly, tuples
+from tests.plans import with_plans
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2026, 2, day, 6) for day in (2, 3, 4))
 
@@ -31,9 +35,9 @@ def test_set_up_creates_typed_tables_and_never_changes_a_stored_series(spark, fr
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
+@pytest.mark.usefixtures("ready_store")
 def test_an_upsert_keeps_ids_and_load_times_and_overwrites_even_with_null(frames, store, monkeypatch, broadcast_limit):
     monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", broadcast_limit)
-    store.create_if_absent()
     store.upsert(frames.delivery(monthly("A", [1, 2, 3])), MONDAY)
     ids_before = tuples(store.facts.read(), "obs_date", "observation_id")
 
@@ -76,16 +80,16 @@ def test_replaying_staged_batches_changes_only_the_update_time(frames, store):
     assert tuples(store.facts.read(), "value", "updated_at") == [(1, WEDNESDAY), (decimal(1.2346), WEDNESDAY)]
 
 
+@pytest.mark.usefixtures("ready_store")
 def test_revisions_replace_values_inside_the_look_back_only(frames, store):
-    store.create_if_absent()
     store.insert(frames.delivery(monthly("A", [1, 1, 1])))
     result = apply_revisions(store, frames.staged(monthly("A", [9.0, 9.0, 1.0, 9.0])), lookback_months=2)
     assert [action for _, action in tuples(result.report, "obs_date", "action")] == ["revised", "unchanged", "inserted"]
     assert tuples(store.facts.read(), *FACT_KEY, "value") == monthly("A", [1, 9, 1, 9])
 
 
+@pytest.mark.usefixtures("ready_store")
 def test_one_revised_index_changes_two_wide_rows(frames, store):
-    store.create_if_absent()
     store.insert(frames.delivery(monthly("CPIAUCSL", [100] * 30)))
     derived.rebuild_wide_table(store)
     changes = derived.refresh_wide_table(store, frames.delivery([(1, "CPIAUCSL", month(13), 125)]))
@@ -95,14 +99,52 @@ def test_one_revised_index_changes_two_wide_rows(frames, store):
     ]
 
 
-def test_other_sessions_read_the_published_view(spark, frames, store):
-    store.create_if_absent()
-    for unemployment in (4, 5):
-        store.upsert(frames.delivery(monthly("UNRATE", [unemployment])))
-        derived.publish_view(store, "default.published_indicators")
-        assert tuples(spark.newSession().table("published_indicators")) == tuples(store.view())
+@pytest.mark.usefixtures("ready_store")
+def test_other_sessions_see_every_load_in_a_view_published_once(spark, frames, store):
+    store.publish_view("default.published_indicators")
+    other = spark.newSession()
+    assert other.table("published_indicators").dtypes == store.view().dtypes
+    for index in ([32, 32, 0, 0.0001] * 3, [32, 32, 0, 0.0001] * 3 + [33, 31, 1, 99_999_999]):
+        store.upsert(frames.delivery(monthly("CPIAUCSL", index) + monthly("USREC", [0.5, 1e6])))
+        assert tuples(other.table("published_indicators")) == tuples(store.view())
+
+
+@pytest.mark.usefixtures("ready_store")
+def test_the_session_view_follows_every_job_that_changes_facts(spark, frames, store):
+    responses = frames.responses([(3, "UNRATE", 200, body((month(0), "3")))])
+    files = frames.of(SNAPSHOT_FILES, [(4, MONDAY, "obs_date,unemployment\n2020-01-01,4")])
+    jobs = [
+        lambda: upsert_staged(store, frames.staged(monthly("UNRATE", [1.0]))),
+        lambda: apply_revisions(store, frames.staged(monthly("UNRATE", [2.0], entity_id=2))),
+        lambda: replay_backlog(store, responses),
+        lambda: restore_snapshots(store, files),
+    ]
+    for done, job in enumerate(jobs, 1):
+        job()
+        assert tuples(spark.sql("SELECT unemployment FROM indicator_view")) == [(n + 1,) for n in range(done)]
+
+
+@pytest.mark.usefixtures("ready_store")
+@pytest.mark.parametrize("write", [Store.insert, Store.upsert, Store.rebuild])
+def test_every_write_refuses_batches_that_break_a_constraint(frames, store, write):
+    faulty = monthly("A", [1, 2]) + monthly("A", [1]) + monthly("UNKNOWN", [1]) + [(None, "A", month(0), 1)]
+    change = write(store, frames.delivery(faulty + monthly("B", [7])))
+    assert tuples(store.facts.read(), *FACT_KEY, "value") == monthly("B", [7])
+    assert tuples(change.rejected.rows, "reason") == [("duplicate_date",), ("null_id",), ("unknown_series",)]
+
+
+@pytest.mark.usefixtures("ready_store")
+def test_the_facts_are_one_plain_table_of_which_a_delivery_rewrites_only_its_years(spark, frames, store):
+    store.upsert(frames.delivery(monthly("A", [1] * 24)))
+    before = set(Path(store.facts.path).rglob("*.parquet"))
+    store.upsert(frames.delivery(monthly("A", [2], start=2021)))
+    assert {path.parent.name for path in before if not path.exists()} == {"obs_year=2021"}
+    assert tuples(spark.read.parquet(store.facts.path), *FACT_KEY, "value") == monthly("A", [1] * 12 + [2] + [1] * 11)
+    _, (plan,) = with_plans(spark, store.facts.read().collect)
+    assert "Exchange" not in plan and "Join" not in plan
 
 
+@pytest.mark.usefixtures("ready_store")
 def test_derived_tables_equal_a_rebuild_after_any_changes(frames, store):
     def sync_and_compare():
         derived.sync_wide_table(store)
@@ -110,13 +152,12 @@ def test_derived_tables_equal_a_rebuild_after_any_changes(frames, store):
         assert tuples(store.wide.read()) == tuples(wide_table(store.facts.read()))
         assert tuples(store.latest_values.read()) == tuples(newest_values(store.facts.read()))
 
-    store.create_if_absent()
     store.insert(frames.delivery(monthly("CPIAUCSL", range(100, 112)) + monthly("USREC", [0, 1], entity_id=2)))
     sync_and_compare()
     # This index is not shown and is no base yet, but it becomes one in the next step.
     store.upsert(frames.delivery([(1, "CPIAUCSL", month(1), 50), (2, "USREC", month(1), None)]))
     sync_and_compare()
-    store.insert(frames.delivery([(1, "OTHER", month(5).replace(day=9), 1), (3, "USREC", month(0), 0.5)]))
+    store.insert(frames.delivery([(1, "B", month(5).replace(day=9), 1), (3, "USREC", month(0), 0.5)]))
     store.upsert(frames.delivery([(1, "CPIAUCSL", month(12), 120)]))
     sync_and_compare()
     store.facts.replace(store.facts.read().where("entity_id != 2"))

@@ -11,12 +11,12 @@ from seriesflow.jobs.derived import sync_latest_values
 from seriesflow.jobs.extract import landed_responses
 from seriesflow.plans import streams_sql
 from seriesflow.schemas import FACT_KEY, INDICATOR_VIEW
-from seriesflow.sources import datasets
 from seriesflow.sources.inputs import Inputs
 from seriesflow.streaming import releases, responses
 from tests.builders import body, tuples
 from tests.comparison import assert_matches_sql
 from tests.hostile import HostileTables
+from tests.plans import SHUFFLED_BODY, UNSCALABLE, recent_plans
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,10 @@ def deliver_in_pieces(spark, inputs, store, tmp_path):
         Path(feed.path(name)).mkdir(parents=True)
         for piece in range(3):
             pq.write_table(table.take(list(range(piece, len(table), 3))), f"{feed.path(name)}/{piece}.parquet")
-            start(feed.stream(name)).awaitTermination()
+            query = start(feed.stream(name))
+            query.awaitTermination()
+            plans = recent_plans(spark, query.runId)
+            assert plans and not any(UNSCALABLE.search(plan) or SHUFFLED_BODY.search(plan) for plan in plans)
             if piece == 0:
                 (commits,) = Path(store.root).glob("checkpoints/*/commits")
                 shutil.rmtree(commits)
@@ -46,7 +49,8 @@ def deliver_in_pieces(spark, inputs, store, tmp_path):
 
 
 def test_ingest(inputs, store, deliver_in_pieces):
-    store.create_if_absent(inputs.path("observations"), inputs.path("dim_series"))
+    store.facts.start_from(inputs["observations"])
+    store.dimension.replace(inputs["dim_series"])
     deliver_in_pieces("api_responses", lambda stream: responses.ingest(store, stream, inputs["quality_rules"]))
 
     facts = store.facts.read().selectExpr(*FACT_KEY, "value", "source_id AS response_id")
@@ -74,7 +78,7 @@ def test_health(inputs, store, deliver_in_pieces):
 
 
 def test_wide_table(inputs, store, deliver_in_pieces):
-    store.create_if_absent(inputs.path("observations"))
+    store.facts.replace(inputs["observations"])
     deliver_in_pieces("observation_releases", lambda stream: releases.follow_releases(store, stream))
     shown = store.wide.read().select(*INDICATOR_VIEW.names)
     assert_matches_sql(shown, streams_sql.STREAM_INDICATOR_VIEW, inputs.folder)
@@ -85,8 +89,7 @@ def test_latest_values(inputs, store, deliver_in_pieces):
     assert_matches_sql(store.latest_values.read(), streams_sql.STREAM_LATEST_VALUES, inputs.folder)
 
 
-def test_a_running_stream_keeps_its_tables_in_few_folders(spark, inputs, store, tmp_path, monkeypatch):
-    monkeypatch.setattr(datasets, "MAX_FOLDERS", 3)
+def test_a_running_stream_keeps_the_view_current_and_one_file_per_partition(spark, inputs, store, tmp_path):
     table, folder = inputs["observation_releases"], str(tmp_path / "feed")
     table.repartition(5).write.parquet(folder)
     feed = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(folder)
@@ -95,7 +98,9 @@ def test_a_running_stream_keeps_its_tables_in_few_folders(spark, inputs, store,
         query.processAllAvailable()
     finally:
         query.stop()
-    assert len(store.facts.current_versions()) <= 3
+    folders = [path.parent for path in Path(store.facts.path).rglob("*.parquet")]
+    assert len(folders) == len(set(folders))
+    assert tuples(spark.table("indicator_view")) == tuples(store.view())
     assert_matches_sql(store.latest_values.read(), streams_sql.STREAM_LATEST_VALUES, inputs.folder)
 
 
