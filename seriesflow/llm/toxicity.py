@@ -30,10 +30,12 @@ MIN_TOXIC_SHARE = 0.5
 
 LEARNING_RATE = 0.1
 
-# A unit of weight costs as much as missing this part of one confirmed text, so needless terms get none.
-WEIGHT_PENALTY = 0.02
+# Training starts from what each term's counts suggest on their own, less this many standard errors.
+CAUTION = 1.5
 
-# Pulls the bias towards the prior. Left free, it would sink until no text had a slope to learn from.
+# How firmly training is held to that start: each weight with the force of one confirmed text, so that an insult
+# that is rarely alone still counts, and the bias with a tenth of them all, or it would sink until nothing is learned.
+WEIGHT_PENALTY = 1.0
 BIAS_PENALTY = 0.1
 
 
@@ -78,16 +80,17 @@ def risk_slopes(margins: np.ndarray, confirmed: np.ndarray, prior: float) -> np.
     return -as_clean * steepness if as_clean @ chances < 0 else (as_clean - as_toxic) * steepness
 
 
-def _minimise_risk(sample: pa.Table, vocabulary: np.ndarray, prior: float, steps: int) -> ToxicityModel:
+def _minimise_risk(sample: pa.Table, start: ToxicityModel, prior: float, steps: int) -> ToxicityModel:
     """Full-batch Adam with a falling rate. Weights stay non-negative, so harmless filler cannot hide an insult."""
-    confirmed = sample["confirmed"].to_numpy()
+    confirmed, vocabulary = sample["confirmed"].to_numpy(), start.vocabulary
     rows, columns = _occurrences(sample["terms"].combine_chunks(), vocabulary)
-    uninformed = np.append(np.zeros(len(vocabulary)), _log_odds(prior))
-    parameters, drift, spread = uninformed.copy(), 0.0, 0.0
+    origin = np.append(start.weights, start.bias)
+    penalties = prior * np.append(np.full(len(vocabulary), WEIGHT_PENALTY / confirmed.sum()), BIAS_PENALTY)
+    parameters, drift, spread = origin.copy(), 0.0, 0.0
     for step in range(1, steps + 1):
         slopes = risk_slopes(parameters[-1] + np.bincount(rows, parameters[columns], len(sample)), confirmed, prior)
-        by_weight = np.bincount(columns, slopes[rows], len(vocabulary)) + WEIGHT_PENALTY * prior / confirmed.sum()
-        gradient = np.append(by_weight, slopes.sum() + BIAS_PENALTY * prior * (parameters[-1] - uninformed[-1]))
+        gradient = np.append(np.bincount(columns, slopes[rows], len(vocabulary)), slopes.sum())
+        gradient += penalties * (parameters - origin)
         drift, spread = 0.9 * drift + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         rate = LEARNING_RATE * (1 - (step - 1) / steps)
         parameters -= rate * drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-12)
@@ -95,13 +98,13 @@ def _minimise_risk(sample: pa.Table, vocabulary: np.ndarray, prior: float, steps
     return ToxicityModel(vocabulary, parameters[:-1], float(parameters[-1]))
 
 
-def _log_odds(share: float) -> float:
-    share = min(max(share, 1e-6), 1 - 1e-6)
-    return float(np.log(share / (1 - share)))
+def _log_odds(share):
+    share = np.clip(share, 1e-6, 0.98)
+    return np.log(share / (1 - share))
 
 
-def _telling_terms(sample: DataFrame, toxic: int, unlabelled: int, prior: float, max_terms: int) -> np.ndarray:
-    """The terms most clearly more frequent in confirmed texts than in unlabelled ones, sorted."""
+def _starting_model(sample: DataFrame, toxic: int, unlabelled: int, prior: float, max_terms: int) -> ToxicityModel:
+    """The terms most clearly more frequent in confirmed texts than in unlabelled ones, each weighed by itself."""
     counts = (
         sample.select("confirmed", F.explode("terms").alias("term"))
         .groupBy("term")
@@ -111,7 +114,10 @@ def _telling_terms(sample: DataFrame, toxic: int, unlabelled: int, prior: float,
     evidence = seen * F.log(seen / expected) - seen + expected
     mostly_toxic = prior * seen >= MIN_TOXIC_SHARE * expected
     telling = counts.where((seen > expected) & mostly_toxic & (evidence >= MIN_EVIDENCE))
-    return np.sort(telling.orderBy(F.desc(evidence), "term").limit(max_terms).toArrow()["term"].to_numpy())
+    toxic_share = (prior * (seen - CAUTION * F.sqrt(seen)) / expected).alias("share")
+    best = telling.orderBy(F.desc(evidence), "term").limit(max_terms).select("term", toxic_share)
+    terms, shares = (column.to_numpy() for column in best.toArrow().sort_by("term").columns)
+    return ToxicityModel(terms, np.maximum(_log_odds(shares) - _log_odds(prior), 0), _log_odds(prior))
 
 
 def train_toxicity(
@@ -146,16 +152,16 @@ def train_toxicity(
     sizes = sample.selectExpr("count_if(confirmed)", "count_if(NOT confirmed)").first()
     if not all(sizes):
         return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), _log_odds(prior))
-    vocabulary = _telling_terms(sample, *sizes, prior, max_terms)
+    start = _starting_model(sample, *sizes, prior, max_terms)
 
     @F.arrow_udf("array<int>")
     def only_known(terms: pa.Array) -> pa.Array:
-        rows, columns = _occurrences(terms, vocabulary)
-        return pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(terms) + 1)), vocabulary[columns])
+        rows, columns = _occurrences(terms, start.vocabulary)
+        return pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(terms) + 1)), start.vocabulary[columns])
 
     narrowed = sample.withColumn("terms", only_known("terms")).toArrow()
     in_order = narrowed.sort_by([("doc_id", "ascending"), ("confirmed", "ascending")])
-    return _minimise_risk(in_order, vocabulary, prior, steps)
+    return _minimise_risk(in_order, start, prior, steps)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
