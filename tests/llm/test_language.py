@@ -8,7 +8,8 @@ from tests.llm.samples import documents, table, tuples, with_clashing_columns
 SCHEMA = "doc_id long, text string, lang string"
 
 # Made-up languages: ten, so that their bitmask takes two bytes. Each has its own syllables.
-ALPHABETS = {**{f"l{number}": "abcdefghijklmnopqrstuvwxyzé" for number in range(8)}, "greek": "αβγδεζηθ", "han": "山水火木金土"}
+ALPHABETS = {f"l{number}": "abcdefghijklmnopqrstuvwxyzé" for number in range(8)}
+ALPHABETS |= {"greek": "αβγδεζηθ", "han": "山水火木金土"}
 SYLLABLES = {
     language: ["".join(random.Random(f"{language}{n}").choices(letters, k=2)) for n in range(12)]
     for language, letters in ALPHABETS.items()
@@ -21,14 +22,15 @@ def speak(language: str, count: int, seed: int) -> str:
 
 
 def corpus(spark, first_seed: int, count: int):
-    rows = [(seed, speak(language, count, seed), language) for language in ALPHABETS for seed in range(first_seed, first_seed + 20)]
+    seeds = range(first_seed, first_seed + 20)
+    rows = [(seed, speak(language, count, seed), language) for language in ALPHABETS for seed in seeds]
     return table(spark, SCHEMA, rows)
 
 
 @pytest.fixture(scope="module")
 def filters(spark):
-    odd = table(spark, SCHEMA, [(1, None, "l0"), (2, "text", None), (None, "", "l1"), (3, "123", "digits"), (4, "x", "und")])
-    return train_language_filters(with_clashing_columns(corpus(spark, 0, 200).union(odd)))
+    odd = [(1, None, "l0"), (2, "text", None), (None, "", "l1"), (3, "123", "digits"), (4, "x", "und")]
+    return train_language_filters(with_clashing_columns(corpus(spark, 0, 200).union(table(spark, SCHEMA, odd))))
 
 
 def test_held_out_texts_get_their_language(spark, filters):
@@ -47,13 +49,16 @@ def test_false_positives_of_crowded_filters_are_taken_out(spark):
 
 def test_odd_rows(spark, filters):
     long = f"{speak('l1', 2000, 1)} {speak('l2', 300_000, 2)}"
-    rows = [(1, None), (2, ""), (3, "12 + ² — ́"), (None, speak("greek", 9, 1).upper()), (5, long), (5, long), (6, "жж")]
+    rows = [(1, None), (2, ""), (3, "12 + ² — ́"), (None, speak("greek", 9, 1).upper())]
+    rows += [(5, long), (5, long), (6, "жж")]
     docs = with_clashing_columns(documents(spark, rows))
     found = identify_languages(docs, filters)
     assert found.columns == docs.columns
-    expected = [(1, "und", 0), (2, "und", 0), (3, "und", 0), (5, "l2", 1), (5, "l2", 1), (6, "greek", 0), (None, "greek", 1)]
+    expected = [(1, "und", 0), (2, "und", 0), (3, "und", 0), (5, "l2", 1), (5, "l2", 1)]
+    expected += [(6, "greek", 0), (None, "greek", 1)]
     assert tuples(found.selectExpr("doc_id", "lang_pred", "int(round(score))")) == expected
-    assert tuples(keep_identified(docs, filters).select("doc_id", "score")) == [(5, "extra"), (5, "extra"), (None, "extra")]
+    kept = keep_identified(docs, filters)
+    assert tuples(kept.select("doc_id", "score")) == [(5, "extra"), (5, "extra"), (None, "extra")]
 
 
 def test_a_text_is_judged_apart_from_its_neighbours(filters):

@@ -64,7 +64,7 @@ def test_split_groups_lose_no_link(spark, spread):
     groups = {1: large, 2: {1000: 5, 1001: 6, 1002: 9}, 3: {2000: 5}}
     edges, _ = link_numbers(spark, groups, tile_weight=100)
     nodes = [member for numbers in groups.values() for member in numbers]
-    true_links = [(a, b) for numbers in groups.values() for a in numbers for b in numbers if abs(numbers[a] - numbers[b]) <= 1]
+    true_links = [(a, b) for group in groups.values() for a in group for b in group if abs(group[a] - group[b]) <= 1]
     assert smallest_reachable(nodes, edges) == smallest_reachable(nodes, true_links)
 
 

@@ -18,7 +18,9 @@ def shingle_set(text: str | None) -> set[tuple]:
 def brute_force(rows: list[tuple], percent: int) -> list[tuple]:
     sets = {doc_id: shingle_set(text) for doc_id, text in rows}
     links = [
-        (a, b) for a, b in combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     labels = smallest_reachable(sets, links)
     return in_order((doc_id, len(sets[doc_id]), labels[doc_id], labels[doc_id] == doc_id) for doc_id in sets)
@@ -73,7 +75,8 @@ def test_dropping_keeps_one_row_per_group_with_its_columns(spark):
     docs = with_clashing_columns(documents(spark, ODD_IDS))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept.select("doc_id", "text", "kept")) == [(4, "a b", "extra"), (7, "e f g", "extra"), (8, None, "extra")]
+    expected = [(4, "a b", "extra"), (7, "e f g", "extra"), (8, None, "extra")]
+    assert tuples(kept.select("doc_id", "text", "kept")) == expected
 
 
 def test_no_documents(spark):

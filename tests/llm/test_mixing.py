@@ -44,7 +44,8 @@ def test_the_sample_meets_the_targets_even_where_cells_are_used_up(spark, no_bro
     assert mixed.probability.max() == pytest.approx(1)
     assert sample.n_tokens.sum() / mixed.n_tokens.sum() == pytest.approx(0.35, abs=0.01)
     for dimension, shares in [("source", [0.5, 0.25, 0.25]), ("lang", [0.5, 0.5])]:
-        assert list(sample.groupby(dimension).n_tokens.sum() / sample.n_tokens.sum()) == pytest.approx(shares, abs=0.015)
+        reached = sample.groupby(dimension).n_tokens.sum() / sample.n_tokens.sum()
+        assert list(reached) == pytest.approx(shares, abs=0.015)
 
 
 def test_the_sample_depends_on_the_seed_and_not_on_partitions(spark):
@@ -57,7 +58,8 @@ def test_the_sample_depends_on_the_seed_and_not_on_partitions(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "big", 450), (1, "big", 450), (2, "big", None), (3, "big", -5), (None, None, 10), (4, "unlisted", 90), (5, "bare", 0)]
+    rows = [(1, "big", 450), (1, "big", 450), (2, "big", None), (3, "big", -5)]
+    rows += [(None, None, 10), (4, "unlisted", 90), (5, "bare", 0)]
     docs = with_clashing_columns(table(spark, "doc_id long, source string, n_tokens long", rows))
     mixed = mix(docs, {"source": {"big": 9, None: 1, "absent": 5, "bare": 5}}, 0.5)
     assert mixed.columns == docs.columns
@@ -76,6 +78,7 @@ def test_unfinished_raking_raises(spark):
 
 
 def test_topics_and_word_counts(spark):
-    rows = [(1, "See HTTPS://a.example for the License"), (2, "a\tb\nwww.c"), (3, None), (4, " "), (5, "x " * 200_000 + "@")]
+    rows = [(1, "See HTTPS://a.example for the License"), (2, "a\tb\nwww.c"), (3, None), (4, " ")]
+    rows += [(5, "x " * 200_000 + "@")]
     found = with_topic(with_clashing_columns(documents(spark, rows))).select("doc_id", "topic", word_count())
     assert tuples(found) == [(1, "legal", 5), (2, "web", 3), (3, "general", 0), (4, "general", 0), (5, "web", 200_001)]

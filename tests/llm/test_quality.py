@@ -33,7 +33,8 @@ def test_an_interaction_needs_its_pair_table():
 
 def test_features_of_a_worked_example():
     found = dict(zip(FEATURES, text_features([b"Go go 12.\n\nGo go 12.\n#bye"])[0]))
-    expected = {"upper_case": 2 / 25, "digits": 4 / 25, "symbols": 1 / 25, "short_words": 6 / 7, "distinct_words": 3 / 7}
+    expected = {"upper_case": 2 / 25, "digits": 4 / 25, "symbols": 1 / 25}
+    expected |= {"short_words": 6 / 7, "distinct_words": 3 / 7}
     expected |= {"top_word": 4 / 7, "doubled_words": 2 / 7, "repeated_lines": 9 / 22, "finished_lines": 18 / 22}
     assert {name: found[name] for name in expected} == pytest.approx(expected)
 
@@ -57,7 +58,8 @@ def test_unseen_texts_are_judged_right(spark, model):
 
 
 def test_odd_rows(spark, model):
-    rows = [(1, None), (2, ""), (3, prose(200_000, 1)), (4, f"{prose(500, 1)}{' w123456' * 200_000}"), (None, "é"), (None, "é")]
+    rows = [(1, None), (2, ""), (3, prose(200_000, 1)), (4, f"{prose(500, 1)}{' w123456' * 200_000}")]
+    rows += [(None, "é")] * 2
     docs = with_clashing_columns(documents(spark, rows))
     scored = score_quality(docs, model)
     null, empty, long, junk_at_the_end, first, second = (row[1] for row in tuples(scored.select("doc_id", "score")))
@@ -80,5 +82,6 @@ def test_only_clear_labels_are_learned_from(spark):
 
 def test_a_sample_is_bounded_and_repeatable(spark):
     docs = documents(spark, [(n, "text") for n in range(2000)])
-    first, second = (tuples(sample_texts(rows, rows.select("doc_id"), 50, seed=1)) for rows in (docs, docs.repartition(7)))
+    layouts = docs, docs.repartition(7)
+    first, second = (tuples(sample_texts(rows, rows.select("doc_id"), 50, seed=1)) for rows in layouts)
     assert len(first) == 50 and first == second

@@ -33,7 +33,8 @@ def test_manifest_of_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, rows))
     manifest = tuples(shard_manifest(docs, 3))
     contents = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    assert [row[:3] for row in manifest] == in_order((doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in contents)
+    measured = in_order((doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in contents)
+    assert [row[:3] for row in manifest] == measured
     assert {(row[0], row[3]) for row in manifest} == set(tuples(assign_shards(docs, 3).select("doc_id", "shard")))
     for shard in range(3):
         slots, ids = zip(*sorted((row[4], row[0]) for row in manifest if row[3] == shard))

@@ -13,8 +13,8 @@ from tests.llm.samples import documents, in_order, prose, table, tuples, with_cl
 
 LOG = "doc_id long, edit_no int, start long, removed long, inserted string"
 
-texts = st.lists(st.sampled_from([" ", " ", "\n", "\t", " ", "\x1c", "the", "a", "'", "s", "ll", "12", ".", "é", "😀"]))
-texts = texts.map("".join)
+PIECES = [" ", " ", "\n", "\t", " ", "\x1c", "the", "a", "'", "s", "ll", "12", ".", "é", "😀"]
+texts = st.lists(st.sampled_from(PIECES)).map("".join)
 edits = st.tuples(st.integers(-2, 70), st.integers(-1, 30), texts)
 
 
@@ -54,14 +54,16 @@ def test_a_stored_tree_is_trusted_only_for_its_own_text_and_vocabulary(spark, co
     marked = counted.withColumn("token_tree", F.col("token_tree").withField("tokens", F.lit([0, 99])))
     other_ranks = str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     assert count_tokens(marked, tree="token_tree").first().n_tokens == 99
-    assert count_tokens(marked.withColumn("text", F.lit("o e t o")), tree="token_tree").first().n_tokens == count("o e t o")
+    rewritten = marked.withColumn("text", F.lit("o e t o"))
+    assert count_tokens(rewritten, tree="token_tree").first().n_tokens == count("o e t o")
     assert count_tokens(marked, tree="token_tree", ranks_path=other_ranks).first().n_tokens == 2
 
 
 def test_odd_rows_and_edits(spark, count):
-    rows = [(1, None), (2, None), (3, ""), (4, "<|endoftext|>"), (5, "a b"), (5, "a b"), (None, "no id"), (6, "all of it")]
-    log = [(2, 1, 9, 9, "new"), (5, 1, 1, None, "!"), (5, 1, 1, None, "!"), (4, 1, None, 2, "x"), (6, None, 0, 99, None)]
-    log += [(None, 1, 0, 1, "x"), (77, 1, 0, 1, "x")]
+    rows = [(1, None), (2, None), (3, ""), (4, "<|endoftext|>"), (5, "a b"), (5, "a b")]
+    rows += [(None, "no id"), (6, "all of it")]
+    log = [(2, 1, 9, 9, "new"), (5, 1, 1, None, "!"), (5, 1, 1, None, "!"), (4, 1, None, 2, "x")]
+    log += [(6, None, 0, 99, None), (None, 1, 0, 1, "x"), (77, 1, 0, 1, "x")]
     counted = count_tokens(with_clashing_columns(documents(spark, rows)))
     found = apply_edit_log(with_clashing_columns(counted), with_clashing_columns(table(spark, LOG, log)))
     after = [None, "new", "", "<|endoftext|>", "a! b", "a! b", "no id", ""]

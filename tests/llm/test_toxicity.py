@@ -29,7 +29,8 @@ def model(spark):
 
 
 def mistakes(spark, model) -> int:
-    return score_toxicity(documents(spark, corpus(range(3000))), model).where("(score >= 0.5) != (doc_id % 10 = 0)").count()
+    scored = score_toxicity(documents(spark, corpus(range(3000))), model)
+    return scored.where("(score >= 0.5) != (doc_id % 10 = 0)").count()
 
 
 def test_finds_the_unconfirmed_and_the_unseen(spark, model):
@@ -64,7 +65,8 @@ def test_odd_rows(spark, model):
     docs = with_clashing_columns(documents(spark, rows))
     scored = score_toxicity(docs, model)
     assert scored.columns == docs.columns
-    assert tuples(scored.selectExpr("doc_id", "int(round(score))")) == [(1, 0), (2, 0), (3, 0), (4, 1), (5, 1), (5, 1), (None, 1)]
+    verdicts = tuples(scored.selectExpr("doc_id", "int(round(score))"))
+    assert verdicts == [(1, 0), (2, 0), (3, 0), (4, 1), (5, 1), (5, 1), (None, 1)]
 
 
 def test_empty_tables(spark, model):

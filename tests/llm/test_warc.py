@@ -14,7 +14,8 @@ from tests.llm.samples import in_order, prose, table, tuples, with_clashing_colu
 
 PAGES = "page_id long, url string, html string"
 HTTP_TYPE = "Content-Type: application/http; msgtype=response"
-MESSAGE = b"HTTP/1.1 200 OK\r\ntransfer-encoding:\r\n Chunked\r\n\r\n3;x=y\r\nabc\r\nA\r\n0\r\n\r\n12345\r\n0\r\nTrailer: t\r\n\r\n"
+MESSAGE = b"HTTP/1.1 200 OK\r\ntransfer-encoding:\r\n Chunked\r\n\r\n"
+MESSAGE += b"3;x=y\r\nabc\r\nA\r\n0\r\n\r\n12345\r\n0\r\nTrailer: t\r\n\r\n"
 PAYLOAD = b"abc0\r\n\r\n12345"
 
 
@@ -35,12 +36,14 @@ def test_pages_round_trip_across_segments_and_files(spark, tmp_path, no_broadcas
     rows += [(40, None, None), (41, "http://b.example/é\r\nX: y", ""), (None, "u", "alone"), (None, "v", "")]
     rows += [(-(2**63), "w", prose(20_000, 1))]
     folder = tmp_path / "archives"
-    write_archives(with_clashing_columns(table(spark, PAGES, rows)), str(folder), 301, chunk_bytes=50, file_bytes=30_100)
+    pages = with_clashing_columns(table(spark, PAGES, rows))
+    write_archives(pages, str(folder), 301, chunk_bytes=50, file_bytes=30_100)
     records = resolve_revisits(read_archives(spark, str(folder)))
 
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in rows]
-    expected = [(n, data, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), "ok") for n, data in payloads]
-    assert tuples(records.select("page_id", "payload", "payload_bytes", "payload_digest", "status")) == in_order(expected)
+    digests = {data: base64.b32encode(hashlib.sha1(data).digest()).decode() for _, data in payloads}
+    expected = in_order((n, data, len(data), digests[data], "ok") for n, data in payloads)
+    assert tuples(records.select("page_id", "payload", "payload_bytes", "payload_digest", "status")) == expected
     revisits = [(n, 29) for n in range(30)] + [(40, 41), (None, 41)]
     assert tuples(records.where("record_type = 'revisit'").select("page_id", "refers_to")) == in_order(revisits)
     urls = tuples(records.where("page_id IN (40, 41)").select("url"))
@@ -67,10 +70,11 @@ def response(name: str, block: bytes, *fields: str) -> bytes:
 
 def three_segments(name: str, message: bytes = MESSAGE, surplus: int = 0) -> list[bytes]:
     continued = ["WARC-Type: continuation", "WARC-Record-ID: other", f"WARC-Segment-Origin-ID: {name}"]
+    total = f"WARC-Segment-Total-Length: {len(message) + surplus}"
     return [
         response(name, message[:20], "WARC-Segment-Number: 1"),
         by_hand(message[20:55], *continued, "WARC-Segment-Number: 2"),
-        by_hand(message[55:], *continued, "WARC-Segment-Number: 3", f"WARC-Segment-Total-Length: {len(message) + surplus}"),
+        by_hand(message[55:], *continued, "WARC-Segment-Number: 3", total),
     ]
 
 
@@ -100,6 +104,7 @@ def test_foreign_archives_with_every_fault(spark, tmp_path):
     good = [(name, "ok", PAYLOAD) for name in ("backwards", "twice", "whole", "resource", "revisit")]
     faults = [(name, "missing_segment") for name in ("no first", "no middle", "no last")]
     faults += [("length", "wrong_length"), ("conflict", "conflicting_segment"), ("large", "too_large")]
-    faults += [("chunks", "bad_chunks"), ("http", "bad_http"), ("digest", "wrong_digest"), ("orphan", "missing_original")]
-    faults += [(None, "bad_header"), (None, "truncated")]
-    assert tuples(found.select("record_id", "status", "payload")) == in_order(good + [(*fault, None) for fault in faults])
+    faults += [("chunks", "bad_chunks"), ("http", "bad_http"), ("digest", "wrong_digest")]
+    faults += [("orphan", "missing_original"), (None, "bad_header"), (None, "truncated")]
+    expected = in_order(good + [(*fault, None) for fault in faults])
+    assert tuples(found.select("record_id", "status", "payload")) == expected
