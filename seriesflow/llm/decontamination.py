@@ -7,16 +7,16 @@ fingerprints are then extended word by word, so no long enough passage is missed
 Only DataFrame functions are used.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.llm.joins import broadcast_if_small
 from seriesflow.runtime import materialize
 
-UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-# After lower-casing: runs of digits, a-z and anything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words end at every ASCII character that is no letter or digit.
+SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 # A hash gives up its low bits to its position, which breaks ties to the left. No string has 2**30 words.
 POSITION_MASK = 2**30 - 1
@@ -24,45 +24,57 @@ POSITION_MASK = 2**30 - 1
 
 def words_of(text: Column | str) -> Column:
     """The words of a text, with A-Z in lower case. Null has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), UPPER_CASE, UPPER_CASE.lower())
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    plain = F.translate(text, ascii_uppercase + SEPARATORS, ascii_lowercase + " " * len(SEPARATORS))
+    return F.array_remove(F.split(F.coalesce(plain, F.lit("")), " "), "")
 
 
 def _gram_words(guarantee: int) -> int:
     return (guarantee + 1) // 2
 
 
-def _sliding(array: str, width: int, combined: str) -> Column:
-    """The SQL ``combined`` for each run of ``width`` elements, which replace ``{}``; ``i`` is the run's start."""
-    run = combined.format(", ".join(f"{array}[i + {offset}]" for offset in range(width)))
-    return F.expr(f"transform(if(size({array}) < {width}, array(), sequence(0, size({array}) - {width})), i -> {run})")
+def _ranked_grams(guarantee: int) -> dict[str, Column]:
+    """The hash and position of each k-gram in the window at ``start``, preceded by the one that has just left it."""
+    gram, grams = _gram_words(guarantee), {}
+    for offset in range(guarantee - gram + 2):
+        hashed = F.xxhash64(*[f"word_{offset + place}" for place in range(gram)])
+        grams[f"gram_{guarantee}_{offset}"] = hashed.bitwiseAND(~POSITION_MASK).bitwiseOR(F.col("start") + (offset - 1))
+    return grams
+
+
+def _new_minimum(guarantee: int) -> Column:
+    """The position of the least hash in the window at ``start``, unless the window before had the same."""
+    grams = list(_ranked_grams(guarantee))
+    previous, current = (F.least(*window) if len(window) > 1 else F.col(*window) for window in (grams[:-1], grams[1:]))
+    is_new = (F.col("start") == 0) | (current != previous)
+    is_whole = F.col("start") + guarantee <= F.size("words")
+    return F.when(is_new & is_whole, current.bitwiseAND(POSITION_MASK).cast("int"))
 
 
 def winnow(rows: DataFrame, guarantees: list[int]) -> DataFrame:
     """One row per fingerprint of ``words``, for each guaranteed length of a shared passage.
 
     Adds ``guarantee``, ``position`` (of the first word, from 0), ``fingerprint`` and ``is_first``, which is true
-    once per input row. A row without fingerprints stays, with nulls.
+    once per input row, if need be on a row without a fingerprint.
+
+    The window slides over generated rows, which stay in one compiled loop. Array lambdas would be interpreted.
     """
-    columns, picks = rows.columns, []
-    for guarantee in guarantees:
-        gram, hashes = _gram_words(guarantee), f"hashes_{guarantee}"
-        rows = rows.withColumn(hashes, _sliding("words", gram, f"xxhash64({{}}) & {~POSITION_MASK} | i"))
-        least = _sliding(hashes, guarantee - gram + 1, f"int(array_min(array({{}})) & {POSITION_MASK})")
-        positions = F.array_distinct(least).alias("positions")
-        picks.append(F.struct(F.lit(guarantee).alias("guarantee"), F.lit(gram).alias("gram"), positions))
-    # Outer explosions keep the optimiser from adding a filter that would compute all the arrays again.
+    starts = F.expr(f"sequence(0, greatest(size(words) - {min(guarantees)}, 0))")
+    guarantee, gram = (F.lit(each)[F.col("tier")] for each in (guarantees, list(map(_gram_words, guarantees))))
+    fingerprint = F.xxhash64(guarantee, F.slice("hashes", F.col("position") + 1, gram))
     return (
-        rows.select(*columns, F.posexplode_outer(F.array(*picks)).alias("pick_no", "pick"))
-        .select(*columns, "pick_no", "pick.*")
-        .select("*", F.posexplode_outer("positions").alias("number", "position"))
-        .selectExpr(
-            *columns,
-            "guarantee",
+        rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .withColumn("start", F.explode(starts))
+        .withColumns({f"word_{n}": F.expr(f"nvl(get(hashes, start + {n - 1}), 0)") for n in range(max(guarantees) + 1)})
+        .withColumns({name: ranked for length in guarantees for name, ranked in _ranked_grams(length).items()})
+        .select("*", F.posexplode(F.array(*map(_new_minimum, guarantees))).alias("tier", "position"))
+        .select(
+            *rows.columns,
+            guarantee.alias("guarantee"),
             "position",
-            "if(position IS NULL, NULL, xxhash64(guarantee, slice(words, position + 1, gram))) AS fingerprint",
-            "pick_no = 0 AND coalesce(number, 0) = 0 AS is_first",
+            F.when(F.isnotnull("position"), fingerprint).alias("fingerprint"),
+            F.expr("start = 0 AND tier = 0 AS is_first"),
         )
+        .where("position IS NOT NULL OR is_first")
     )
 
 
