@@ -117,9 +117,12 @@ def _extend(docs: DataFrame, hits: DataFrame, seeds: DataFrame, window: int) ->
     """``(key, item_id, start, end)`` for each hit that grows into a long enough passage."""
     # The hits of one document are fewer than its words.
     by_document = hits.groupBy("key").agg(F.collect_set(F.struct("position", "fingerprint")).alias("hits"))
-    texts = docs.select(_row_key(), "text").join(broadcast_if_small(hits.select("key")), "key", "left_semi").distinct()
+    by_document = materialize(by_document, "suspects")
     return (
-        texts.join(by_document, "key")
+        docs.select(_row_key(), "text")
+        .join(broadcast_if_small(by_document.select("key")), "key", "left_semi")
+        .distinct()
+        .join(by_document, "key")
         .select("key", words_of("text").alias("words"), "hits")
         .select("key", "words", F.inline("hits"))
         .select("key", "position", "fingerprint", *_context(window))
