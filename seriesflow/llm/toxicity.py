@@ -33,9 +33,11 @@ LEARNING_RATE = 0.1
 # Training starts from what each term's counts suggest on their own, less this many standard errors.
 CAUTION = 1.5
 
-# How firmly training is held to that start: each weight with the force of one confirmed text, so that an insult
-# that is rarely alone still counts, and the bias with a tenth of them all, or it would sink until nothing is learned.
-WEIGHT_PENALTY = 1.0
+# Holds each weight to its start with this part of one confirmed text's force. It must be weak: many copies of
+# one toxic text make its harmless words look toxic too, and a few clean texts have to be able to clear them.
+WEIGHT_PENALTY = 0.03
+
+# Holds the bias near the prior. Left free, it would sink until no text had a slope to learn from.
 BIAS_PENALTY = 0.1
 
 
@@ -98,7 +100,8 @@ def _minimise_risk(sample: pa.Table, start: ToxicityModel, prior: float, steps:
     return ToxicityModel(vocabulary, parameters[:-1], float(parameters[-1]))
 
 
-def _log_odds(share):
+def _log_odds(share: np.ndarray | float) -> np.ndarray | float:
+    """Cut off short of certainty, where the sigmoid has no slope left."""
     share = np.clip(share, 1e-6, 0.98)
     return np.log(share / (1 - share))
 

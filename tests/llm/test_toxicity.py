@@ -41,6 +41,16 @@ def test_bounded_samples_and_a_prior_that_is_too_high(spark):
     assert mistakes(spark, train(spark, 0.14, max_confirmed=50, max_unlabelled=1200)) <= 10
 
 
+def test_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark):
+    rare = [f"r{number}" for number in range(40)]
+    innocent = [(5000 + number, rare[number % 40]) for number in range(200)]
+    copies = [(doc_id, " ".join([*rare, "grobnik"])) for doc_id in range(6000, 7000)]
+    confirmed = table(spark, "doc_id long", zip([*range(0, 5000, 30), *range(6000, 7000, 3)]))
+    model = train_toxicity(documents(spark, corpus(range(5000)) + innocent + copies), confirmed, prior=1500 / 6200)
+    assert model.score([word.encode() for word in rare]).max() < 0.5
+    assert model.score([word.encode() for word in INSULTS]).min() > 0.5
+
+
 def test_slopes_are_those_of_the_corrected_risk():
     confirmed, prior = np.array([True, True, False, False, False]), 0.4
 
