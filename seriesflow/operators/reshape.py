@@ -50,17 +50,18 @@ def pivot_to_columns(
             "or use pivot_all_series, which takes any number"
         )
 
-    # Rows are shuffled narrow, and widened only at the end by one lookup per column.
+    # Rows are shuffled narrow, and widened only at the end. Most cells are null, and a bit mask spares them the lookup.
     cells = """if(
         size(array_distinct(entries.place)) < size(entries),
         raise_error(concat('Duplicate key for entity ', entity_id, ' on ', obs_date)),
         map_from_entries(entries))"""
+    lookups = [f"if(getbit(mask, {place % 64}) = 1, cells[{place}], NULL)" for place in range(len(series_ids))]
     return (
         facts.join(F.broadcast(small_table(facts.sparkSession, enumerate(series_ids), PLACES)), "series_id")
         .groupBy(*WIDE_KEY)
-        .agg(F.expr("collect_list(struct(place, value)) AS entries"))
+        .agg(F.expr("collect_list(struct(place, value)) AS entries"), F.expr("bit_or(1L << place % 64) AS mask"))
         .transform(with_costly_column, "cells", F.expr(cells))
-        .selectExpr(*WIDE_KEY, *[f"cells[{place}]" for place in range(len(series_ids))])
+        .selectExpr(*WIDE_KEY, *lookups)
         .toDF(*_distinct_names([*WIDE_KEY, *[names.get(series_id, series_id) for series_id in series_ids]]))
     )
 

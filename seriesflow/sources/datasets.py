@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from seriesflow.runtime import cached
 from seriesflow.sources import files
 
 BUCKETS_SETTING = "spark.seriesflow.buckets"
@@ -38,7 +39,7 @@ class Write:
 
 @dataclass(frozen=True)
 class Written:
-    """The ``rows`` that the write with this ``number`` brought to the result at ``path``."""
+    """The ``rows`` that the write with this ``number`` brought to ``path``. They are valid until the next."""
 
     number: int
     path: str
@@ -185,8 +186,7 @@ class KeyedTable(Dataset):
 
     def replace(self, rows: DataFrame) -> Written:
         write = self._begin(WHOLE)
-        self._stage_and_commit(write, self._numbered(rows, write.number))
-        return Written(write.number, self.path, self.read())
+        return self._stage_and_commit(write, self._numbered(rows, write.number))
 
     def compact(self) -> Written:
         """Rewrite the table, which merges the files of appends and applies a new number of buckets."""
@@ -195,29 +195,22 @@ class KeyedTable(Dataset):
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows whose keys the table does not have, as further files."""
-        return self._change(rows, FILES)
+        write = self._begin(FILES if self.exists() else WHOLE)
+        added = self._numbered(rows, write.number)
+        return self._stage_and_commit(write, added.union(self.read_numbered()) if write.kind == WHOLE else added)
 
-    def add_absent(self, rows: DataFrame) -> Written:
-        """Add one row for each key that the table does not have."""
+    def add_absent(self, rows: DataFrame, within: Column | None = None) -> Written:
+        """Add one row for each key that the table does not have. ``within`` narrows where such a key could be."""
         self.finish_renames()
-        narrow = rows.select(*self.schema.names)
-        return self.append(narrow.dropDuplicates(self.key).join(self.read(), self.key, "left_anti"))
+        stored = self.read() if within is None else self.read().where(within)
+        return self.append(rows.select(*self.schema.names).dropDuplicates(self.key).join(stored, self.key, "left_anti"))
 
     def upsert(self, rows: DataFrame) -> Written:
         """Add rows with distinct keys, each replacing the one with its key."""
-        return self._change(rows, PARTITIONS)
-
-    def _change(self, rows: DataFrame, kind: str) -> Written:
-        write = self._begin(kind if self.exists() else WHOLE)
-        self._numbered(rows, write.number).write.parquet(f"{write.path}/changes")
-        changes = self._reader().load(f"{write.path}/changes")
-        if write.kind == FILES:
-            merged = changes
-        else:
+        write = self._begin(PARTITIONS if self.exists() else WHOLE)
+        with cached(self._numbered(rows, write.number)) as changes:
             stored = self.read_numbered() if write.kind == WHOLE else self._touched_partitions(write, changes)
-            merged = changes.unionByName(stored.join(changes, self.key, "left_anti") if kind == PARTITIONS else stored)
-        self._stage_and_commit(write, merged)
-        return Written(write.number, self.path, changes.drop("write_no"))
+            return self._stage_and_commit(write, changes.unionByName(stored.join(changes, self.key, "left_anti")))
 
     def _touched_partitions(self, write: Write, changes: DataFrame) -> DataFrame:
         """The buckets and the calendar bound the partitions, so their names can be collected."""
@@ -225,7 +218,7 @@ class KeyedTable(Dataset):
         units = {"".join(f"/{name}={value}" for name, value in row.asDict().items()) for row in touched}
         return self._reader().load([self.path + unit for unit in units if files.exists(self.spark, self.path + unit)])
 
-    def _stage_and_commit(self, write: Write, rows: DataFrame) -> None:
+    def _stage_and_commit(self, write: Write, rows: DataFrame) -> Written:
         names = ["bucket", *self.periods]
         placed = rows.select(*self._stored_schema.names, *self._partitioning(write)).hint("rebalance", *names)
         placed.sortWithinPartitions(*names, *self.spread_by).write.partitionBy(*names).parquet(write.staged)
@@ -236,6 +229,8 @@ class KeyedTable(Dataset):
                 blank = self.spark.range(0).to(self._stored_schema)
                 blank.write.parquet(write.staged + "".join(f"/{name}=0" for name in names))
         self._commit(write)
+        own_rows = self.read_numbered().where(F.col("write_no") == write.number)
+        return Written(write.number, self.path, own_rows.drop("write_no"))
 
     def _buckets(self, write: Write) -> int:
         if write.kind == WHOLE:

@@ -164,10 +164,12 @@ class Store:
     def _screened(self, delivery: DataFrame, any_series: bool) -> Iterator[_Screened]:
         self.facts.create_if_absent()
         with cached(delivery):
-            nearby, last_id = run_together(
-                self.spark, lambda: touched_by(delivery, PAIR, by_date=True), self.last_observation_id
+            (rows, rejected), nearby, last_id = run_together(
+                self.spark,
+                lambda: self._storable(delivery, any_series),
+                lambda: touched_by(delivery, PAIR, by_date=True),
+                self.last_observation_id,
             )
-            rows, rejected = self._storable(delivery, any_series)
             yield _Screened(rows, nearby(self.facts.read()), rejected, last_id)
 
     def _committed(self, change: FactChange) -> FactChange:

@@ -52,11 +52,10 @@ def watch_health(store: Store, responses: DataFrame, interval: str | None = None
 
     def process(batch: DataFrame) -> None:
         dated = batch.withColumn("fetch_date", F.to_date("fetched_at"))
-        store.response_log.add_absent(answers.check_structure(dated))
         # The calendar bounds the days.
-        days = [row.fetch_date for row in dated.select("fetch_date").distinct().collect()]
-        of_those_days = store.response_log.read().where(F.col("fetch_date").isin(days))
-        store.daily_health.upsert(answers.daily_health(of_those_days))
+        on_those_days = F.col("fetch_date").isin([day for (day,) in dated.select("fetch_date").distinct().collect()])
+        store.response_log.add_absent(answers.check_structure(dated), within=on_those_days)
+        store.daily_health.upsert(answers.daily_health(store.response_log.read().where(on_those_days)))
 
     run_together(store.spark, store.response_log.create_if_absent, store.daily_health.create_if_absent)
     return start(responses, process, store, "health", interval)
