@@ -7,6 +7,7 @@ and a repeated task leaves no second copy.
 import base64
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from datetime import datetime
 from functools import partial
 from itertools import chain, groupby
@@ -15,6 +16,7 @@ from string import punctuation
 from typing import NamedTuple
 from urllib.parse import quote
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ from seriesflow.runtime import materialize, utc_now
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 OK = "ok"
-PIECES = "origin string, number long, file string, fields map<string, string>, block binary"
+PIECES = "origin string, number long, file string, fields map<string, string>, block binary, length long"
 RECORDS = (
     "record_id string, record_type string, page_id long, url string, refers_to_id string, file string, "
     "segments int, status string, payload binary, payload_bytes long, payload_digest string"
@@ -60,11 +62,13 @@ class _File(NamedTuple):
 
 
 class _Piece(NamedTuple):
+    """A segment. Without a ``block``, it stands for a whole record that is too large."""
+
     origin: str
     number: int | None
     file: str
     fields: list[tuple[str, str]]
-    block: bytes
+    block: bytes | None
 
 
 def write_archives(
@@ -171,12 +175,21 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 2**28)
     repeated whole record each time. Revisits have no payload; see ``resolve_revisits``.
     """
     files = spark.read.format("binaryFile").load(path)
-    pieces = map_rows(files, _File, _pieces, PIECES)
+    pieces = _in_bounded_groups(materialize(map_rows(files, _File, _pieces, PIECES), "segments"), max_record_bytes)
     ordered = pieces.repartition("origin").sortWithinPartitions("origin", "number", "file")
-    reassembled = map_rows(ordered, _Piece, partial(_reassemble, max_record_bytes), RECORDS)
+    reassembled = map_rows(ordered, _Piece, _reassemble, RECORDS)
     return map_rows(files, _File, _whole_records, RECORDS).union(reassembled)
 
 
+def _in_bounded_groups(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Reduce each record that is too large to one piece, so that its segments never meet in a task."""
+    sizes = pieces.groupBy("origin", "number").agg(F.max("length").alias("length")).groupBy("origin")
+    oversized = materialize(sizes.agg(F.sum("length").alias("size")).where(F.col("size") > max_record_bytes), "large")
+    first = F.min_by(F.struct("number", "file", "fields"), F.coalesce("number", F.lit(0))).alias("first")
+    stubs = pieces.join(oversized, "origin", "left_semi").groupBy("origin").agg(first).select("origin", "first.*")
+    return pieces.join(oversized, "origin", "left_anti").unionByName(stubs, allowMissingColumns=True)
+
+
 def _origin(fields: dict[str, str]) -> str | None:
     """The id of the record that this one is a segment of. None for a whole record."""
     if "warc-segment-number" not in fields and fields.get("warc-type") != "continuation":
@@ -195,27 +208,30 @@ def _whole_records(files: Iterator[_File]) -> Iterator[tuple]:
 
 
 def _pieces(files: Iterator[_File]) -> Iterator[tuple]:
+    """The segments in a task's files, each once. The scan for whole records reports damaged files."""
+    seen = set()
     for path, content in files:
-        try:
+        with suppress(Damaged):
             for fields, block in parse_records(content):
-                if (origin := _origin(fields)) is not None:
-                    yield origin, whole_number(fields.get("warc-segment-number")), path, list(fields.items()), block
-        except Damaged:
-            # The scan for whole records reports this file.
-            continue
+                origin, number = _origin(fields), whole_number(fields.get("warc-segment-number"))
+                if origin is not None and (key := (origin, number, xxhash.xxh3_128_digest(block))) not in seen:
+                    seen.add(key)
+                    yield origin, number, path, list(fields.items()), block, len(block)
 
 
-def _reassemble(max_record_bytes: int, pieces: Iterator[_Piece]) -> Iterator[tuple]:
+def _reassemble(pieces: Iterator[_Piece]) -> Iterator[tuple]:
     for origin, found in groupby(pieces, attrgetter("origin")):
         first = next(found)
         fields = {**dict(first.fields), "warc-record-id": origin}
-        yield _decoded(fields, first.file, _checked_blocks(chain([first], found), max_record_bytes))
+        yield _decoded(fields, first.file, _checked_blocks(chain([first], found)))
 
 
-def _checked_blocks(pieces: Iterable[_Piece], max_record_bytes: int) -> Iterator[bytes]:
+def _checked_blocks(pieces: Iterable[_Piece]) -> Iterator[bytes]:
     """The blocks of one record's pieces, which come in order of their numbers."""
     last, length = None, 0
     for piece in pieces:
+        if piece.block is None:
+            raise Damaged("too_large")
         if last and piece.number == last.number:
             if piece.block != last.block:
                 raise Damaged("conflicting_segment")
@@ -223,8 +239,6 @@ def _checked_blocks(pieces: Iterable[_Piece], max_record_bytes: int) -> Iterator
         if piece.number != (last.number + 1 if last else 1):
             raise Damaged("missing_segment")
         last, length = piece, length + len(piece.block)
-        if length > max_record_bytes:
-            raise Damaged("too_large")
         yield piece.block
     stated = dict(last.fields).get("warc-segment-total-length")
     if whole_number(stated) != length:
