@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2**20
 ROW_BYTES = 128
+ROWS_AT_ONCE = 256
 
 
 def in_slices[T](items: Iterable[T], size: Callable[[T], int] = len) -> Iterator[list[T]]:
@@ -42,7 +43,8 @@ def map_rows[R: NamedTuple](
     record = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given = (row for batch in batches for row in map(row_type, *[column.to_pylist() for column in batch.columns]))
+        parts = (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), ROWS_AT_ONCE))
+        given = (row for part in parts for row in map(row_type, *[column.to_pylist() for column in part.columns]))
         for made in in_slices(function(given), _binary_size):
             yield pa.RecordBatch.from_struct_array(pa.array(made, record))
 

@@ -32,8 +32,9 @@ SIGNATURES_PER_TILE = 1024
 TEXTS_PER_TILE = 512
 SHINGLES_PER_WEIGHT = 1024
 
-# Long documents are worked off this many shingles at a time.
+# Long documents and large tiles are worked off this many shingles, or pairs of signatures, at a time.
 SHINGLES_PER_STEP = 512
+PAIRS_PER_STEP = 2**15
 
 
 class _Document(NamedTuple):
@@ -102,11 +103,14 @@ class MinHash:
     def estimate(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
         """The estimated similarity of every packed signature on the left to every one on the right."""
         shape = (-1, self.bits, self.permutations // 64)
-        ours, theirs = (np.frombuffer(b"".join(side), np.uint64).reshape(shape) for side in (left, right))
-        differing = ours[:, None, 0] ^ theirs[None, :, 0]
-        for plane in range(1, self.bits):
-            differing |= ours[:, None, plane] ^ theirs[None, :, plane]
-        return self._corrected(self.permutations - np.bitwise_count(differing).sum(axis=2))
+        packed = (np.frombuffer(b"".join(side), np.uint64).reshape(shape) for side in (left, right))
+        ours, theirs = (np.ascontiguousarray(side.swapaxes(0, 1)) for side in packed)
+        agreements = np.full((len(left), len(right)), self.permutations, np.int32)
+        step = max(PAIRS_PER_STEP // len(right), 1)
+        for start in range(0, len(left), step):
+            differing = np.bitwise_or.reduce(ours[:, start : start + step, None] ^ theirs[:, None])
+            agreements[start : start + step] -= np.bitwise_count(differing).sum(axis=2, dtype=np.int32)
+        return self._corrected(agreements)
 
     def confirm(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
         """Which pairs of texts reach the threshold on their full sets, in whole-number arithmetic."""
