@@ -67,9 +67,9 @@ def search(index: DataFrame, queries: DataFrame, k: int, relax: float = 2.0, blo
     A query never finds its own id. Ties go to the smaller id. With fewer than ``k`` candidates all are returned,
     and without any the query has no rows.
 
-    With ``relax`` 1 the search is exact. A larger factor prunes more, and may return a neighbour up to that
-    many times as far away as the true one; ``recall`` measures the loss. Each task searches one tree for one block
-    of queries with about ``block_numbers`` components. Nothing is broadcast.
+    With ``relax`` 1 the search is exact. A larger factor prunes more: it may miss a neighbour that would not rank
+    if its direction were that many times as far from the query's. ``recall`` measures the loss. Each task searches one
+    tree for one block of queries with about ``block_numbers`` components. Nothing is broadcast.
     """
     if k < 1 or not relax >= 1:
         raise ValueError("k and relax must be at least 1")

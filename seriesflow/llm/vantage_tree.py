@@ -1,8 +1,8 @@
 """The vantage-point tree of one shard (Yianilos, 1993), searched for many queries at once.
 
-An inner product is no metric, so the tree works on the unit sphere: stored vectors are divided by the shard's
-largest norm and lifted by one coordinate, and queries are normalised. There, a smaller distance means exactly a
-larger inner product, and the triangle inequality holds.
+An inner product is no metric, so the tree splits the vectors' directions, whose distances obey the triangle
+inequality. Each node also knows the range of its vectors' norms, which says how near in direction one of them must be
+to reach a given inner product. An unusually long vector thus widens the search only along its own path.
 """
 
 import io
@@ -18,6 +18,7 @@ DISTANCE_SLACK = 1e-6
 # A search takes the query's own leaf, then those within these shares of its reach.
 WAVES = (0, 0.125, 1)
 
+ROOT = 1
 VANTAGE_TRIALS = 32
 NO_ID = np.iinfo(np.int64).max
 NUMBERS_PER_STEP = 2**20
@@ -31,34 +32,38 @@ def _distance(cosines: np.ndarray) -> np.ndarray:
 class VantageTree:
     """Node ``i`` has the children ``2i`` and ``2i + 1``, which halve its range of ``ids`` and ``vectors``.
 
-    The first half lies within ``radii[i]`` of ``vantages[i]``, and the second half at least that far away.
-    Nodes from ``len(radii)`` on are leaves.
+    The first half's directions lie within ``radii[i]`` of ``vantages[i]``, and the second half's at least that far
+    away. ``norm_ranges[i]`` is the node's least and greatest norm. Nodes from ``len(radii)`` on are leaves.
     """
 
     ids: np.ndarray
     vectors: np.ndarray
     vantages: np.ndarray
     radii: np.ndarray
+    norm_ranges: np.ndarray
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> "VantageTree":
         norms = np.linalg.norm(vectors, axis=1)
-        lifted = np.column_stack([vectors / norms.max(), np.sqrt(1 - (norms / norms.max()) ** 2)])
+        directions = vectors / norms[:, None]
         inner_nodes = 2 ** ((len(ids) - 1) // leaf_size).bit_length()
         vantages, radii = np.zeros((inner_nodes, vectors.shape[1])), np.zeros(inner_nodes)
-        order, ranges = ids.argsort(), {1: (0, len(ids))}
-        for node in range(1, inner_nodes):
+        order, ranges = ids.argsort(), {ROOT: (0, len(ids))}
+        for node in range(ROOT, inner_nodes):
             start, end = ranges[node]
-            middle, points = (start + end) // 2, lifted[order[start:end]]
+            middle, points = (start + end) // 2, directions[order[start:end]]
             # The wider the distances from the vantage point spread, the fewer queries need both halves.
             tried = points[:: -(-len(points) // VANTAGE_TRIALS)]
             vantage = tried[_distance(tried @ points.T).var(axis=1).argmax()]
             distances = _distance(points @ vantage)
             nearest_first = distances.argsort(kind="stable")
             order[start:end] = order[start:end][nearest_first]
-            vantages[node], radii[node] = vantage[:-1], distances[nearest_first[middle - start]]
+            vantages[node], radii[node] = vantage, distances[nearest_first[middle - start]]
             ranges[2 * node], ranges[2 * node + 1] = (start, middle), (middle, end)
-        return cls(ids[order], vectors[order], vantages, radii)
+        norms, norm_ranges = norms[order], np.zeros((2 * inner_nodes, 2))
+        for node, (start, end) in ranges.items():
+            norm_ranges[node] = norms[start:end].min(), norms[start:end].max()
+        return cls(ids[order], vectors[order], vantages, radii, norm_ranges)
 
     def to_bytes(self) -> bytes:
         np.savez(stream := io.BytesIO(), **vars(self))
@@ -72,8 +77,8 @@ class VantageTree:
 class Search:
     """The best ``k`` of one tree for each query, as rows of ``ids`` and ``scores``; unused places score ``-inf``.
 
-    A subtree is skipped if ``relax`` times its least possible distance exceeds that of the k-th best so far.
-    ``compared`` counts the pairs of a query and a stored vector that were not skipped.
+    A subtree is skipped if none of its vectors would score like the k-th best so far at ``relax`` times the least
+    possible distance. ``compared`` counts the pairs of a query and a stored vector that were not skipped.
     """
 
     def __init__(self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int, relax: float):
@@ -81,35 +86,38 @@ class Search:
         self.ids, self.scores = np.full((len(queries), k), NO_ID), np.full((len(queries), k), -np.inf)
         self.compared = 0
         self.norms = np.linalg.norm(queries, axis=1)
-        self.highest_score = self.norms * np.linalg.norm(tree.vectors, axis=1).max()
+        self.highest_score = self.norms * tree.norm_ranges[ROOT].max()
         # Near leaves come first, since they tighten the radius for all the others.
         done = np.full(len(queries), -1.0)
         for share in WAVES:
-            limits = np.maximum(done, share * self._reach(slice(None)))
+            limits = np.maximum(done, share * self._reach(ROOT, slice(None)))
             for leaf, asking, bounds in self._leaves(limits):
                 if (new := bounds > done[asking]).any():
                     self._scan(leaf, asking[new])
             done = limits
 
-    def _reach(self, asking: np.ndarray | slice) -> np.ndarray:
-        """The largest lower bound at which these queries still enter a subtree."""
-        cosines = np.maximum(self.scores[asking, -1] / self.highest_score[asking], -1)
+    def _reach(self, node: int, asking: np.ndarray | slice) -> np.ndarray:
+        """The largest lower bound at which these queries still enter a node. Below zero, short vectors score best."""
+        needed, (shortest, longest) = self.scores[asking, -1] / self.norms[asking], self.tree.norm_ranges[node]
+        cosines = np.maximum(needed / np.where(needed < 0, shortest, longest), -1)
         return _distance(cosines) / np.where(cosines > -1, self.relax, 1) + DISTANCE_SLACK
 
     def _leaves(self, limits: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Each leaf with the queries that get there within their limits, and their least possible distances."""
         tree = self.tree
-        pending = [(1, 0, len(tree.ids), np.arange(len(self.queries)), np.zeros(len(self.queries)))]
+        pending = [(ROOT, 0, len(tree.ids), np.arange(len(self.queries)), np.zeros(len(self.queries)))]
         while pending:
             node, start, end, asking, bounds = pending.pop()
-            entering = bounds <= np.minimum(limits[asking], self._reach(asking))
+            entering = bounds <= np.minimum(limits[asking], self._reach(node, asking))
             asking, bounds = asking[entering], bounds[entering]
             if len(asking) == 0:
                 continue
             if node >= len(tree.radii):
                 yield slice(start, end), asking, bounds
                 continue
-            beyond = _distance(self.queries[asking] @ tree.vantages[node] / self.norms[asking]) - tree.radii[node]
+            # Every wave must get the same bounds, and a matrix product rounds a row by its place among the others.
+            cosines = (self.queries[asking] * tree.vantages[node]).sum(axis=1) / self.norms[asking]
+            beyond = _distance(cosines) - tree.radii[node]
             middle = (start + end) // 2
             pending.append((2 * node + 1, middle, end, asking, np.maximum(bounds, -beyond)))
             pending.append((2 * node, start, middle, asking, np.maximum(bounds, beyond)))

@@ -53,6 +53,35 @@ def test_a_larger_factor_prunes_more_and_finds_less():
     assert share_found(hasty) < 0.9 < share_found(relaxed)
 
 
+@pytest.mark.parametrize(("spread", "longest"), [(0, 1.2), (0, 1000), (0.5, 1)])
+def test_uneven_norms_do_not_cost_a_relaxed_search_its_recall(spread, longest):
+    draw = np.random.default_rng(2)
+    vectors = draw.normal(size=(12, 64))[draw.integers(12, size=4000)] + 0.25 * draw.normal(size=(4000, 64))
+    vectors *= draw.lognormal(0, spread, (4000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[-1] *= longest
+    found = Search(VantageTree.build(np.arange(4000), vectors, 64), np.arange(100), vectors[:100], 20, 2)
+    scores = vectors[:100] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert np.mean([np.isin(wanted, got) for wanted, got in zip(np.argsort(-scores)[:, :20], found.ids)]) > 0.95
+    assert found.compared < 0.5 * scores.size
+
+
+@pytest.mark.parametrize("dimensions", [2, 6, 19])
+def test_factor_one_is_exact_for_queries_that_lie_on_a_split(dimensions):
+    vectors = np.random.default_rng(dimensions).normal(size=(1000, dimensions))
+    found = Search(VantageTree.build(np.arange(1000), vectors, 4), np.arange(1000), vectors, 5, 1)
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert (found.ids == np.argsort(-scores)[:, :5]).all()
+
+
+def test_factor_one_is_exact_where_all_products_are_negative():
+    draw = np.random.default_rng(3)
+    vectors, queries = draw.random((2000, 3)) * draw.lognormal(size=(2000, 1)), -draw.random((50, 3))
+    found = Search(VantageTree.build(np.arange(2000), vectors, 4), np.full(50, -1), queries, 5, 1)
+    assert (found.ids == np.argsort(-queries @ vectors.T)[:, :5]).all()
+
+
 @pytest.mark.parametrize("count", range(1, 12))
 def test_tiny_trees(count):
     vectors = np.random.default_rng(count).normal(size=(count, 3))
