@@ -6,9 +6,11 @@ redaction or correction costs a few hundred characters of encoding, however long
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cache, partial
+from itertools import cycle
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,6 +27,12 @@ DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split text into pre-tokens.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern's look-ahead overflows the tokenizer's stack in a million characters of white space, so long runs
+# are cut out beforehand. Python counts four more characters as white space than that pattern does.
+WHITE = r"[^\S\x1c-\x1f]"
+LONG_RUN_CHARS = 2**12
+LONG_WHITE_PRE_TOKEN = re.compile(rf"(?<!{WHITE})({WHITE}{{{LONG_RUN_CHARS},}})(?={WHITE}|\Z)")
+
 TREE = "struct<chars: array<int>, tokens: array<int>, stamp: binary>"
 COUNTS = f"doc_id long, text string, tokens_before long, n_tokens long, reencoded_chars long, token_tree {TREE}"
 
@@ -38,8 +46,18 @@ class _Document(NamedTuple):
 
 def _counter(ranks: bytes) -> Callable[[str], int]:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=merges, special_tokens={})
-    return lambda text: len(encoding.encode_ordinary(text))
+
+    @cache
+    def encoder(pattern: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+
+    def count(text: str) -> int:
+        if len(text) < LONG_RUN_CHARS:
+            return len(encoder(PRE_TOKEN)(text))
+        parts = zip(cycle([PRE_TOKEN, r"\s+"]), LONG_WHITE_PRE_TOKEN.split(text))
+        return sum(len(encoder(pattern)(part)) for pattern, part in parts)
+
+    return count
 
 
 def _count_rows(ranks: bytes, leaf_chars: int, documents: Iterator[_Document]) -> Iterator[tuple]:

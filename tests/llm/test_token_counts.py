@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from seriesflow.llm.token_counts import apply_edit_log, count_tokens
+from seriesflow.llm.token_counts import LONG_RUN_CHARS, apply_edit_log, count_tokens
 from seriesflow.llm.token_tree import TokenTree
 from tests.llm.samples import documents, in_order, prose, table, tuples, with_clashing_columns
 
@@ -59,6 +59,14 @@ def test_a_stored_tree_is_trusted_only_for_its_own_text_and_vocabulary(spark, co
     assert count_tokens(marked, tree="token_tree", ranks_path=other_ranks).first().n_tokens == 2
 
 
+def test_very_long_runs_of_white_space(spark, count):
+    runs = [white * size for white in ("\n", "\xa0", "\n\n ") for size in range(LONG_RUN_CHARS - 1, LONG_RUN_CHARS + 3)]
+    padded = [before + run + after for run in runs for before in ("", "a\x1c") for after in ("", " b", "\x1c", "'s")]
+    padded += [f"a{' ' * 1_100_000}b", "\n" * 1_100_000]
+    found = count_tokens(documents(spark, enumerate(padded))).select("doc_id", "n_tokens")
+    assert tuples(found) == in_order(enumerate(map(count, padded)))
+
+
 def test_odd_rows_and_edits(spark, count):
     rows = [(1, None), (2, None), (3, ""), (4, "<|endoftext|>"), (5, "a b"), (5, "a b")]
     rows += [(None, "no id"), (6, "all of it")]
