@@ -30,6 +30,9 @@ PROBES, PROBE_BITS = 3, 21
 # This bounds the model, which every task receives, at 64 bytes a cell.
 MAX_LANGUAGES = 512
 
+# Every n-gram of a tiny sample looks frequent. When languages compete for one, each counts this many more in all.
+PRIOR_NGRAMS = 10_000
+
 SPACE = ord(" ")
 
 
@@ -122,7 +125,8 @@ def train_language_filters(
 
     A language contains an n-gram that makes up at least ``min_share`` of its n-grams, so it has at most
     ``1 / min_share`` of them. That share must also be ``min_ratio`` of the highest in any language, which keeps
-    quoted foreign passages out. Repeated rows count each time, and ``und`` is not learned.
+    quoted foreign passages out; a stray label with little text weighs little in that comparison. Repeated rows
+    count each time, and ``und`` is not learned.
     """
     if not 6 <= cell_bits <= PROBE_BITS or min_share <= 0:
         raise ValueError(f"cell_bits must be from 6 to {PROBE_BITS}, and min_share positive")
@@ -137,7 +141,7 @@ def train_language_filters(
     filters = (
         counts.withColumn("share", F.col("n") / total)
         .where(F.col("share") >= min_share)
-        .withColumn("highest", F.max("share").over(Window.partitionBy("ngram")))
+        .withColumn("highest", F.max(F.col("n") / (total + PRIOR_NGRAMS)).over(Window.partitionBy("ngram")))
         .where(F.col("share") >= min_ratio * F.col("highest"))
         .select("lang", "ngram")
         .mapInArrow(partial(_set_bits, cells), "lang string, word long, bits long")

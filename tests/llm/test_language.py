@@ -47,6 +47,12 @@ def test_false_positives_of_crowded_filters_are_taken_out(spark):
     assert identify_languages(corpus(spark, 100, 30), crowded).where("lang_pred != lang").collect() == []
 
 
+def test_stray_labels_of_a_few_short_texts_do_not_displace_a_language(spark):
+    strays = table(spark, SCHEMA, [(seed, speak("l0", 2, seed), f"stray{seed}") for seed in range(500, 700)])
+    filters = train_language_filters(corpus(spark, 0, 200).union(strays), cell_bits=16)
+    assert identify_languages(corpus(spark, 100, 8), filters).where("lang_pred != lang OR score < 0.8").collect() == []
+
+
 def test_odd_rows(spark, filters):
     long = f"{speak('l1', 2000, 1)} {speak('l2', 300_000, 2)}"
     rows = [(1, None), (2, ""), (3, "12 + ² — ́"), (None, speak("greek", 9, 1).upper())]
