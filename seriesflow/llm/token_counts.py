@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.llm.batches import map_rows
+from seriesflow.llm.joins import broadcast_if_small
 from seriesflow.llm.token_tree import TokenTree
+from seriesflow.runtime import materialize
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -112,9 +114,12 @@ def apply_edit_log(
 
     ``log`` has ``doc_id``, ``edit_no``, ``start``, ``removed`` and ``inserted``, and applies in that order, so
     one document's edits must fit in a task. A row that is repeated applies once. Edits of null or unknown ids
-    are ignored.
+    are ignored. While the edited ids are few enough to broadcast, only their texts are shuffled.
     """
     edit = F.struct("edit_no", "start", "removed", "inserted")
     pending = log.dropna(subset="doc_id").groupBy("doc_id").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
-    rows = counted.select("doc_id", "text", "token_tree").join(pending, "doc_id", "left")
+    pending = materialize(pending, "edits")
+    docs, edited_ids = counted.select("doc_id", "text", "token_tree"), broadcast_if_small(pending.select("doc_id"))
+    edited = docs.join(edited_ids, "doc_id", "left_semi").join(pending, "doc_id")
+    rows = edited.unionByName(docs.join(edited_ids, "doc_id", "left_anti"), allowMissingColumns=True)
     return count_tokens(rows, "edits", "token_tree", ranks_path, leaf_chars)

@@ -48,6 +48,12 @@ def test_stored_trees_spare_nearly_all_of_a_long_text(spark, tmp_path, count):
     assert found.reencoded_chars < 1200
 
 
+def test_a_log_too_large_to_broadcast_gives_the_same_texts(spark, no_broadcasts):
+    counted = count_tokens(documents(spark, [(1, "one"), (2, "two"), (None, "no id")]))
+    found = apply_edit_log(counted, table(spark, LOG, [(1, 1, 0, 0, "n")]))
+    assert tuples(found.select("doc_id", "text")) == [(1, "none"), (2, "two"), (None, "no id")]
+
+
 def test_a_stored_tree_is_trusted_only_for_its_own_text_and_vocabulary(spark, count):
     counted = count_tokens(documents(spark, [(1, "one two")]))
     # The count is falsified on purpose, to show where the stored tree is used.
