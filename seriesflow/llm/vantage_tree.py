@@ -28,6 +28,11 @@ def _distance(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
 
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    """Without squaring, which would give a tiny vector the norm 0 and so no direction."""
+    return np.hypot.reduce(vectors, axis=1, initial=0)
+
+
 @dataclass(frozen=True)
 class VantageTree:
     """Node ``i`` has the children ``2i`` and ``2i + 1``, which halve its range of ``ids`` and ``vectors``.
@@ -44,7 +49,7 @@ class VantageTree:
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> "VantageTree":
-        norms = np.linalg.norm(vectors, axis=1)
+        norms = _norms(vectors)
         directions = vectors / norms[:, None]
         inner_nodes = 2 ** ((len(ids) - 1) // leaf_size).bit_length()
         vantages, radii = np.zeros((inner_nodes, vectors.shape[1])), np.zeros(inner_nodes)
@@ -85,7 +90,7 @@ class Search:
         self.tree, self.query_ids, self.queries, self.k, self.relax = tree, query_ids, queries, k, relax
         self.ids, self.scores = np.full((len(queries), k), NO_ID), np.full((len(queries), k), -np.inf)
         self.compared = 0
-        self.norms = np.linalg.norm(queries, axis=1)
+        self.norms = _norms(queries)
         self.highest_score = self.norms * tree.norm_ranges[ROOT].max()
         # Near leaves come first, since they tighten the radius for all the others.
         done = np.full(len(queries), -1.0)

@@ -75,6 +75,14 @@ def test_factor_one_is_exact_for_queries_that_lie_on_a_split(dimensions):
     assert (found.ids == np.argsort(-scores)[:, :5]).all()
 
 
+def test_factor_one_is_exact_among_tiny_and_huge_vectors():
+    draw = np.random.default_rng(4)
+    vectors, queries = draw.normal(size=(300, 3)) * 10.0 ** draw.integers(-200, 200, (300, 1)), draw.normal(size=(9, 3))
+    with np.errstate(over="ignore"):
+        found = Search(VantageTree.build(np.arange(300), vectors, 4), np.full(9, -1), queries, 150, 1)
+    assert (found.ids == np.argsort(-queries @ vectors.T)[:, :150]).all()
+
+
 def test_factor_one_is_exact_where_all_products_are_negative():
     draw = np.random.default_rng(3)
     vectors, queries = draw.random((2000, 3)) * draw.lognormal(size=(2000, 1)), -draw.random((50, 3))
