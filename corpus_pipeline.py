@@ -1,6 +1,7 @@
 """From raw documents to a sharded training corpus, with the operators of ``seriesflow.llm``.
 
-Each stage takes the session, what the stage before it kept, and the data folder.
+Each stage takes the session, what the stage before it kept, and the data folder. All stages use texts of any length
+whole, pass further columns on whatever their names, and turn no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,29 +17,44 @@ from seriesflow.runtime import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages, and drop the documents that are in none of them."""
+    """Learn the corpus's languages, and drop the documents that are in none of them.
+
+    Null and empty texts and those without letters go. A row without ``lang`` is judged but not learned from, so
+    nothing stays if no row has one. Repeated rows share their verdict, and a tie between languages is no reason to go.
+    """
     return keep_identified(docs, train_language_filters(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 80% alike."""
+    """Keep one document of each group whose five-word shingles are at least 80% alike.
+
+    The smallest id stays, and of rows that repeat it the longest text. Null and blank texts are like no other and
+    stay. Rows without an id go.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have 5% or more of their words in passages of the benchmark."""
+    """Drop the documents that have 5% or more of their words in passages of the benchmark.
+
+    Each row is judged by its own text, also if its id is null or repeated. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample to the target shares of sources, languages and topics."""
+    """Sample to the target shares of sources, languages and topics.
+
+    A null source or language is a value of its own. Null and empty texts weigh nothing and are drawn like the others.
+    Rows that repeat an id share their draw, as do those without one.
+    """
     profiles = with_topic(docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("document")))
     mixed = mix(profiles.withColumn("n_tokens", word_count()), MIX_TARGETS, MIX_FRACTION)
     return mixed.where("sampled").select("document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document its shard."""
+    """Add or replace ``shard``. Every row stays; rows that repeat an id share a shard, as do those without one."""
     return assign_shards(docs, SHARDS)
 
 
