@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.llm.batches import in_slices, texts_of
@@ -106,8 +106,25 @@ def _log_odds(share: np.ndarray | float) -> np.ndarray | float:
     return np.log(share / (1 - share))
 
 
-def _starting_model(sample: DataFrame, toxic: int, unlabelled: int, prior: float, max_terms: int) -> ToxicityModel:
-    """The terms most clearly more frequent in confirmed texts than in unlabelled ones, each weighed by itself."""
+def _digest() -> Column:
+    """What equal texts have in common. Null reads as empty."""
+    return F.unhex(F.md5(F.coalesce(F.col("text").cast("binary"), F.lit(b"")))).alias("digest")
+
+
+def _distinct_texts(docs: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """One row per text: its smallest ``doc_id``, the number of its ``ids``, and how many of them are confirmed."""
+    marks = confirmed.select("doc_id", F.lit(True).alias("confirmed")).distinct()
+    return (
+        docs.select("doc_id", _digest())
+        .distinct()
+        .join(marks, "doc_id", "left")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("ids"), F.count("confirmed").alias("confirmations"))
+    )
+
+
+def _starting_model(sample: DataFrame, toxic: int, unlabelled: int, prior: float) -> ToxicityModel:
+    """All terms that are clearly more frequent in confirmed texts than in unlabelled ones, each weighed by itself."""
     counts = (
         sample.select("confirmed", F.explode("terms").alias("term"))
         .groupBy("term")
@@ -118,8 +135,8 @@ def _starting_model(sample: DataFrame, toxic: int, unlabelled: int, prior: float
     mostly_toxic = prior * seen >= MIN_TOXIC_SHARE * expected
     telling = counts.where((seen > expected) & mostly_toxic & (evidence >= MIN_EVIDENCE))
     toxic_share = (prior * (seen - CAUTION * F.sqrt(seen)) / expected).alias("share")
-    best = telling.orderBy(F.desc(evidence), "term").limit(max_terms).select("term", toxic_share)
-    terms, shares = (column.to_numpy() for column in best.toArrow().sort_by("term").columns)
+    found = telling.select("term", toxic_share).toArrow().sort_by("term")
+    terms, shares = (column.to_numpy() for column in found.columns)
     return ToxicityModel(terms, np.maximum(_log_odds(shares) - _log_odds(prior), 0), _log_odds(prior))
 
 
@@ -129,18 +146,28 @@ def train_toxicity(
     prior: float,
     max_confirmed: int = 10_000,
     max_unlabelled: int = 50_000,
-    max_terms: int = 4096,
     steps: int = 400,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, and from all of ``docs`` as unlabelled text.
 
-    ``prior`` is the toxic share of ``docs``. The fit uses repeatable samples of at most ``max_confirmed`` and
-    ``max_unlabelled`` whole texts. Spark counts their terms and picks up to ``max_terms``; only the occurrences
-    of those are collected. Null ids are not learned from, and a repeated id counts once. Without a confirmed
-    document, the model gives every text the prior.
+    ``prior`` is the toxic share of ``docs``, copies included. Equal texts count once, and as confirmed if any copy is.
+    The fit uses repeatable samples of at most ``max_confirmed`` and ``max_unlabelled`` whole texts. Spark counts
+    their terms and keeps all that pass the tests of evidence; only the occurrences of those are collected.
+
+    Null ids are not learned from, and a repeated id is sampled once. Without a confirmed document, the model gives
+    every text the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share from 0 to 1")
+    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    distinct = materialize(_distinct_texts(docs, confirmed), "texts")
+    unlabelled, ids, confirmations, confirmed_texts = distinct.selectExpr(
+        "count(*)", "sum(ids)", "sum(confirmations)", "double(sum(CAST(confirmations / ids AS decimal(20, 18))))"
+    ).first()
+    if not confirmations:
+        return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), _log_odds(prior))
+    # The prior must be a share of texts too. Confirmed documents show how many texts a toxic one makes up on average.
+    prior = min(prior * ids * (confirmed_texts / confirmations) / unlabelled, 1.0)
 
     @F.arrow_udf("array<int>")
     def terms(texts: pa.Array) -> pa.Array:
@@ -150,12 +177,11 @@ def train_toxicity(
         texts = sample_texts(docs, ids.select("doc_id").distinct(), max_rows, seed=1)
         return texts.select("doc_id", F.lit(is_confirmed).alias("confirmed"), terms("text").alias("terms"))
 
-    sample = drawn(confirmed, max_confirmed, True).union(drawn(docs, max_unlabelled, False))
+    sample = drawn(distinct.where("confirmations > 0"), max_confirmed, True)
+    sample = sample.union(drawn(distinct, max_unlabelled, False))
     sample = materialize(sample.groupBy("doc_id", "confirmed").agg(F.max("terms").alias("terms")), "terms")
     sizes = sample.selectExpr("count_if(confirmed)", "count_if(NOT confirmed)").first()
-    if not all(sizes):
-        return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), _log_odds(prior))
-    start = _starting_model(sample, *sizes, prior, max_terms)
+    start = _starting_model(sample, *sizes, prior)
 
     @F.arrow_udf("array<int>")
     def only_known(terms: pa.Array) -> pa.Array:

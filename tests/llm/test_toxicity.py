@@ -51,6 +51,24 @@ def test_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark):
     assert model.score([word.encode() for word in INSULTS]).min() > 0.5
 
 
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["equal", "nearly equal"])
+def test_copies_of_long_toxic_texts_do_not_displace_the_insults(spark, ending):
+    long = [" ".join([*(f"{letter}{number}" for number in range(2500)), "grobnik"]) for letter in "rs"]
+    copies = [(doc_id, long[doc_id % 2] + ending.format(doc_id)) for doc_id in range(6000, 6600)]
+    confirmed = table(spark, "doc_id long", zip([*range(0, 3000, 30), *range(6000, 6600, 3)]))
+    model = train_toxicity(documents(spark, corpus(range(3000)) + copies), confirmed, prior=900 / 3600)
+    assert mistakes(spark, model) == 0
+    assert len(model.vocabulary) > 5000 if ending else len(model.vocabulary) < 100
+
+
+def test_equal_texts_count_once_also_in_the_prior(spark, model):
+    copies = [(doc_id, corpus(range(1))[0][1]) for doc_id in range(6000, 7500)]
+    confirmed = table(spark, "doc_id long", zip([*range(30, 2000, 30), *range(6000, 7500, 3)]))
+    copied = train_toxicity(documents(spark, corpus(range(2000)) + copies), confirmed, prior=1700 / 3500)
+    assert list(copied.vocabulary) == list(model.vocabulary)
+    assert copied.bias == pytest.approx(model.bias, abs=0.1)
+
+
 def test_slopes_are_those_of_the_corrected_risk():
     confirmed, prior = np.array([True, True, False, False, False]), 0.4
 
