@@ -7,6 +7,7 @@ training holds it at zero or above.
 
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.llm.batches import in_slices, texts_of
+from seriesflow.llm.joins import broadcast_if_small
 from seriesflow.llm.training import logistic, sample_texts
 from seriesflow.runtime import materialize
 
@@ -112,25 +114,52 @@ def _digest() -> Column:
 
 
 def _distinct_texts(docs: DataFrame, confirmed: DataFrame) -> DataFrame:
-    """One row per text: its smallest ``doc_id``, the number of its ``ids``, and how many of them are confirmed."""
+    """One row per text: its smallest ``doc_id``, its numbers of ``rows`` and ``ids``, and of confirmed ids."""
     marks = confirmed.select("doc_id", F.lit(True).alias("confirmed")).distinct()
+    sizes = [F.sum("count").alias("rows"), F.count("*").alias("ids"), F.count("confirmed").alias("confirmations")]
     return (
-        docs.select("doc_id", _digest())
-        .distinct()
+        docs.groupBy("doc_id", _digest())
+        .count()
         .join(marks, "doc_id", "left")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("ids"), F.count("confirmed").alias("confirmations"))
+        .agg(F.min("doc_id").alias("doc_id"), *sizes)
     )
 
 
-def _starting_model(sample: DataFrame, toxic: int, unlabelled: int, prior: float) -> ToxicityModel:
-    """All terms that are clearly more frequent in confirmed texts than in unlabelled ones, each weighed by itself."""
-    counts = (
-        sample.select("confirmed", F.explode("terms").alias("term"))
+def _sum_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weights of the texts that have each term, summed over many texts before they leave Python."""
+    for batch in batches:
+        rows = zip(texts_of(batch["text"]), batch["in_toxic"].to_numpy(), batch["in_unlabelled"].to_numpy())
+        for some in in_slices(rows, lambda row: len(row[0])):
+            texts, *weights = zip(*some)
+            found = list(map(terms_of, texts))
+            terms, places = np.unique(np.concatenate(found), return_inverse=True)
+            sums = [np.bincount(places, np.repeat(each, list(map(len, found)))).astype(float) for each in weights]
+            yield pa.record_batch([terms, *sums], ["term", "in_toxic", "in_unlabelled"])
+
+
+def _term_counts(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """For each term, how many distinct texts have it: among the confirmed ones, and among all.
+
+    The rows of one text share a weight of 1, so only repeated and confirmed texts have to be looked up.
+    """
+    listed = distinct.selectExpr("digest", "rows", "confirmations > 0 AS confirmed").where("rows > 1 OR confirmed")
+    weight = 1 / F.coalesce("rows", F.lit(1))
+    weights = {"in_toxic": F.when(F.col("confirmed"), weight).otherwise(0.0), "in_unlabelled": weight}
+    return (
+        docs.select(F.col("text").cast("binary"), _digest())
+        .join(broadcast_if_small(listed), "digest", "left")
+        .withColumns(weights)
+        .select("text", *weights)
+        .mapInArrow(_sum_by_term, "term int, in_toxic double, in_unlabelled double")
         .groupBy("term")
-        .agg(F.count_if("confirmed").alias("in_toxic"), F.count_if(~F.col("confirmed")).alias("in_unlabelled"))
+        .agg(*[F.round(F.sum(name)).alias(name) for name in weights])
     )
-    seen, expected = F.col("in_toxic"), F.greatest("in_unlabelled", F.lit(1)) * (toxic / unlabelled)
+
+
+def _starting_model(counts: DataFrame, toxic: int, unlabelled: int, prior: float) -> ToxicityModel:
+    """All terms that are clearly more frequent in confirmed texts than in unlabelled ones, each weighed by itself."""
+    seen, expected = F.col("in_toxic"), F.col("in_unlabelled") * (toxic / unlabelled)
     evidence = seen * F.log(seen / expected) - seen + expected
     mostly_toxic = prior * seen >= MIN_TOXIC_SHARE * expected
     telling = counts.where((seen > expected) & mostly_toxic & (evidence >= MIN_EVIDENCE))
@@ -151,8 +180,9 @@ def train_toxicity(
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, and from all of ``docs`` as unlabelled text.
 
     ``prior`` is the toxic share of ``docs``, copies included. Equal texts count once, and as confirmed if any copy is.
-    The fit uses repeatable samples of at most ``max_confirmed`` and ``max_unlabelled`` whole texts. Spark counts
-    their terms and keeps all that pass the tests of evidence; only the occurrences of those are collected.
+    Spark counts the terms of all texts, and keeps all that pass the tests of evidence. Only the gradient steps use
+    samples, of at most ``max_confirmed`` and ``max_unlabelled`` whole texts. They are repeatable, and of their terms
+    only the kept ones are collected.
 
     Null ids are not learned from, and a repeated id is sampled once. Without a confirmed document, the model gives
     every text the prior.
@@ -161,13 +191,17 @@ def train_toxicity(
         raise ValueError("The prior is a share from 0 to 1")
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     distinct = materialize(_distinct_texts(docs, confirmed), "texts")
-    unlabelled, ids, confirmations, confirmed_texts = distinct.selectExpr(
-        "count(*)", "sum(ids)", "sum(confirmations)", "double(sum(CAST(confirmations / ids AS decimal(20, 18))))"
+    toxic, unlabelled, ids, texts_per_toxic_id = distinct.selectExpr(
+        "count_if(confirmations > 0)",
+        "count(*)",
+        "sum(ids)",
+        "try_divide(double(sum(CAST(confirmations / ids AS decimal(20, 18)))), sum(confirmations))",
     ).first()
-    if not confirmations:
+    if not toxic:
         return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), _log_odds(prior))
     # The prior must be a share of texts too. Confirmed documents show how many texts a toxic one makes up on average.
-    prior = min(prior * ids * (confirmed_texts / confirmations) / unlabelled, 1.0)
+    prior = min(prior * ids * texts_per_toxic_id / unlabelled, 1.0)
+    start = _starting_model(_term_counts(docs, distinct), toxic, unlabelled, prior)
 
     @F.arrow_udf("array<int>")
     def terms(texts: pa.Array) -> pa.Array:
@@ -180,8 +214,6 @@ def train_toxicity(
     sample = drawn(distinct.where("confirmations > 0"), max_confirmed, True)
     sample = sample.union(drawn(distinct, max_unlabelled, False))
     sample = materialize(sample.groupBy("doc_id", "confirmed").agg(F.max("terms").alias("terms")), "terms")
-    sizes = sample.selectExpr("count_if(confirmed)", "count_if(NOT confirmed)").first()
-    start = _starting_model(sample, *sizes, prior)
 
     @F.arrow_udf("array<int>")
     def only_known(terms: pa.Array) -> pa.Array:

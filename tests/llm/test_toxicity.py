@@ -69,6 +69,17 @@ def test_equal_texts_count_once_also_in_the_prior(spark, model):
     assert copied.bias == pytest.approx(model.bias, abs=0.1)
 
 
+def test_rare_words_that_the_sample_misses_are_no_evidence(spark, no_broadcasts):
+    """Each rare word is in four confirmed texts and in 26 clean ones."""
+    rare = [f"r{number}" for number in range(16)]
+    added = {30 * n: rare[n % 16] for n in range(64)} | {4 * n + 1: rare[n % 16] for n in range(416)}
+    docs = documents(spark, [(n, f"{text} {added.get(n, '')}") for n, text in corpus(range(2000))])
+    confirmed = table(spark, "doc_id long", zip(range(0, 2000, 30)))
+    model = train_toxicity(docs, confirmed, prior=0.1, max_unlabelled=150)
+    assert set(model.score([word.encode() for word in rare])) == set(model.score([b""]))
+    assert mistakes(spark, model) == 0
+
+
 def test_slopes_are_those_of_the_corrected_risk():
     confirmed, prior = np.array([True, True, False, False, False]), 0.4
 
