@@ -33,6 +33,10 @@ MAX_LANGUAGES = 512
 # Every n-gram of a tiny sample looks frequent. When languages compete for one, each counts this many more in all.
 PRIOR_NGRAMS = 10_000
 
+# A text is in a language if it has this part of the usual share of that language's runs of four. Languages of one
+# script share most pairs, but few such runs. It is under a half, so that a text mixing two learned languages passes.
+MIN_FAMILIARITY = 0.4
+
 SPACE = ord(" ")
 
 
@@ -71,27 +75,40 @@ def _probes(hashes: np.ndarray, cells: int) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit ``i % 8`` of ``masks[i // 8]`` is the Bloom filter of ``languages[i]``, which errs at ``false_rates[i]``."""
+    """Bit ``i % 8`` of ``masks[i // 8]`` is the Bloom filter of ``languages[i]``, which errs at ``false_rates[i]``.
+
+    It contains about ``usual_shares[i]`` of the runs of four in a new text of that language.
+    """
 
     languages: tuple[str, ...]
     masks: np.ndarray
     false_rates: np.ndarray
+    usual_shares: np.ndarray
 
-    def shares(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Per text and language, the estimated share of its n-grams in that language; and which texts have letters."""
+    def _hits(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By length and text, the count of n-grams in each language and in all; and which texts have letters."""
         points, owners, has_letter = _letters(texts)
         bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
-        hits, totals = np.zeros((len(texts), len(self.masks), 8)), np.zeros(len(texts))
-        for hashes, owner in _ngrams(points, owners):
-            totals += np.bincount(owner, minlength=len(texts))
+        totals = np.zeros((len(NGRAM_LENGTHS), len(texts)))
+        hits = np.zeros((*totals.shape, len(self.masks), 8))
+        for place, (hashes, owner) in enumerate(_ngrams(points, owners)):
+            totals[place] = np.bincount(owner, minlength=len(texts))
             probes = _probes(hashes, self.masks.shape[1])
             for byte, cells in enumerate(self.masks):
                 found = np.bitwise_and.reduce([cells.take(probe) for probe in probes])
                 by_mask = np.bincount(owner * 256 + found, minlength=len(texts) * 256).reshape(-1, 256)
-                hits[:, byte] += by_mask @ bits_of_byte
-        seen = hits.reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(totals, 1)[:, None]
+                hits[place, :, byte] = by_mask @ bits_of_byte
+        return hits.reshape(*totals.shape, -1)[..., : len(self.languages)], totals, has_letter
+
+    def _corrected(self, hits: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        seen = hits / np.maximum(totals, 1)[:, None]
         # A filter also reports a share of the n-grams that it lacks, the more the fuller it is.
-        return np.clip((seen - self.false_rates) / np.maximum(1 - self.false_rates, 1e-9), 0, 1), has_letter
+        return np.clip((seen - self.false_rates) / np.maximum(1 - self.false_rates, 1e-9), 0, 1)
+
+    def shares(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Per text and language, the estimated share of its n-grams in that language; and which texts have letters."""
+        hits, totals, has_letter = self._hits(texts)
+        return self._corrected(hits.sum(axis=0), totals.sum(axis=0)), has_letter
 
     def predict(self, texts: list[bytes]) -> list[tuple[str, float]]:
         """The best language of each text, with its share."""
@@ -101,21 +118,34 @@ class LanguageFilters:
         best = zip(shares.argmax(axis=1), shares.max(axis=1).tolist(), has_letter)
         return [(self.languages[place], share) if known else (UNDETERMINED, 0.0) for place, share, known in best]
 
+    def recognise(self, texts: list[bytes], min_score: float) -> list[bool]:
+        """Whether each text's best language has ``min_score``, and enough of its runs of four for that language."""
+        if not self.languages:
+            return [False] * len(texts)
+        hits, totals, has_letter = self._hits(texts)
+        shares = self._corrected(hits.sum(axis=0), totals.sum(axis=0))
+        best, runs = shares.argmax(axis=1), totals[-1]
+        found = self._corrected(hits[-1], runs)[np.arange(len(texts)), best] * runs
+        needed = MIN_FAMILIARITY * self.usual_shares[best] * runs
+        # The count may fall short by one standard error, which matters in short texts.
+        return (has_letter & (shares.max(axis=1) >= min_score) & (found >= needed - np.sqrt(needed))).tolist()
+
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts by language and n-gram, summed over each batch before they leave Python."""
     for batch in batches:
         for language in batch["lang"].unique():
             texts = texts_of(batch["text"].filter(pc.equal(batch["lang"], language)))
-            tallies = [
-                np.unique(hashes, return_counts=True)
+            by_slice = [
+                [np.unique(hashes, return_counts=True) for hashes, _ in _ngrams(*_letters(some)[:2])]
                 for some in in_slices(texts)
-                for hashes, _ in _ngrams(*_letters(some)[:2])
             ]
-            hashes, counts = map(np.concatenate, zip(*tallies))
-            ngrams, places = np.unique(hashes, return_inverse=True)
-            sums = {"ngram": ngrams.view(np.int64), "n": np.bincount(places, counts).astype(np.int64)}
-            yield pa.record_batch({"lang": pa.repeat(language, len(ngrams)), **sums})
+            for length, tallies in zip(NGRAM_LENGTHS, zip(*by_slice)):
+                hashes, counts = map(np.concatenate, zip(*tallies))
+                ngrams, places = np.unique(hashes, return_inverse=True)
+                kind = {"lang": pa.repeat(language, len(ngrams)), "length": np.full(len(ngrams), length, np.int8)}
+                sums = {"ngram": ngrams.view(np.int64), "n": np.bincount(places, counts).astype(np.int64)}
+                yield pa.record_batch(kind | sums)
 
 
 def train_language_filters(
@@ -131,24 +161,35 @@ def train_language_filters(
     if not 6 <= cell_bits <= PROBE_BITS or min_share <= 0:
         raise ValueError(f"cell_bits must be from 6 to {PROBE_BITS}, and min_share positive")
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("binary")).dropna()
-    counts = labelled.where(F.col("lang") != UNDETERMINED).mapInArrow(_count_ngrams, "lang string, ngram long, n long")
-    counts = materialize(counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")), "ngrams")
+    labelled = labelled.where(F.col("lang") != UNDETERMINED)
+    counts = labelled.mapInArrow(_count_ngrams, "lang string, length byte, ngram long, n long")
+    counts = materialize(counts.groupBy("lang", "length", "ngram").agg(F.sum("n").alias("n")), "ngrams")
     totals = dict(counts.groupBy("lang").sum("n").limit(MAX_LANGUAGES + 1).collect())
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     total = F.map_from_arrays(F.lit(list(totals)).cast("array<string>"), F.lit(list(totals.values())))[F.col("lang")]
     cells = 2**cell_bits
-    filters = (
+    typical = (
         counts.withColumn("share", F.col("n") / total)
         .where(F.col("share") >= min_share)
         .withColumn("highest", F.max(F.col("n") / (total + PRIOR_NGRAMS)).over(Window.partitionBy("ngram")))
         .where(F.col("share") >= min_ratio * F.col("highest"))
-        .select("lang", "ngram")
+    )
+    filters = (
+        typical.select("lang", "ngram")
         .mapInArrow(partial(_set_bits, cells), "lang string, word long, bits long")
         .groupBy("lang", "word")
         .agg(F.bit_or("bits").alias("bits"))
     )
-    return _side_by_side(filters.toArrow(), cells)
+    return _side_by_side(filters.toArrow(), cells, _usual_shares(counts, typical))
+
+
+def _usual_shares(counts: DataFrame, typical: DataFrame) -> dict[str, float]:
+    """The share of each language's own runs of four that are typical. Those seen once stand for those never seen."""
+    longest = F.col("length") == NGRAM_LENGTHS[-1]
+    known = typical.where(longest & (F.col("n") > 1)).select("lang", F.col("n").alias("known"))
+    runs = counts.where(longest).unionByName(known, allowMissingColumns=True).fillna(0)
+    return dict(runs.groupBy("lang").agg(F.sum("known") / F.sum("n")).collect())
 
 
 def _set_bits(cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +199,7 @@ def _set_bits(cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             yield pa.record_batch([batch["lang"], probe >> 6, 1 << (probe & 63)], ["lang", "word", "bits"])
 
 
-def _side_by_side(words: pa.Table, cells: int) -> LanguageFilters:
+def _side_by_side(words: pa.Table, cells: int, usual_shares: dict[str, float]) -> LanguageFilters:
     languages = sorted(words["lang"].unique().to_pylist())
     masks, false_rates = np.zeros((-(-len(languages) // 8), cells), np.uint8), np.zeros(len(languages))
     for place, language in enumerate(languages):
@@ -168,7 +209,8 @@ def _side_by_side(words: pa.Table, cells: int) -> LanguageFilters:
         bits = np.unpackbits(packed.view(np.uint8), bitorder="little")
         masks[place // 8] |= bits << (place % 8)
         false_rates[place] = bits.mean() ** PROBES
-    return LanguageFilters(tuple(languages), masks, false_rates)
+    usual = np.array([usual_shares.get(language, 0.0) for language in languages])
+    return LanguageFilters(tuple(languages), masks, false_rates, usual)
 
 
 def _prediction(filters: LanguageFilters) -> Column:
@@ -193,6 +235,15 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.2) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with at least ``min_score``."""
-    prediction = _prediction(filters)
-    return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
+    """The rows, unchanged, whose text is in a learned language with at least ``min_score``.
+
+    Another language of the same script can reach that score by its letter pairs alone. So the share of known runs of
+    four must also be ``MIN_FAMILIARITY`` of that in the language's own documents, with some leeway for short texts.
+    """
+
+    @F.arrow_udf("boolean")
+    def recognised(texts: pa.Array) -> pa.Array:
+        verdicts = [each for some in in_slices(texts_of(texts)) for each in filters.recognise(some, min_score)]
+        return pa.array(verdicts, pa.bool_())
+
+    return docs.where(recognised(F.col("text").cast("binary")))

@@ -38,6 +38,14 @@ def test_each_stage_removes_what_is_planted_for_it(spark, sample_dir):
     assert {row.shard for row in docs.select("shard").collect()} <= set(range(SHARDS))
 
 
+def test_an_unlabelled_language_of_the_same_script_goes_and_short_texts_stay(spark, sample_dir):
+    given = read_table(spark, sample_dir, "documents")
+    whole = given.selectExpr("doc_id", "text", "nullif(lang, 'es') AS lang")
+    short = given.where("lang != 'es'").selectExpr("doc_id + 9000 AS doc_id", "substring_index(text, ' ', 3)", "NULL")
+    kept = corpus_pipeline.identify_language(spark, whole.union(short), sample_dir)
+    assert set(ids_of(kept)) == {*ids_of(given.where("lang != 'es'")), *ids_of(short)}
+
+
 def test_an_empty_corpus_gives_empty_shards(spark, sample_dir, tmp_path):
     for name in ("documents", "benchmark"):
         read_table(spark, sample_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
