@@ -4,8 +4,10 @@ All files go through Spark's own readers and writers, so they may lie on any fil
 and a repeated task leaves no second copy.
 """
 
-import base64
+import hashlib
+import math
 import uuid
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
 from datetime import datetime
@@ -25,10 +27,10 @@ from seriesflow.llm.warc_format import (
     RECORD_END,
     Damaged,
     chunked,
+    digest_text,
     head,
     http_payload,
     parse_records,
-    payload_digest,
     record,
     whole_number,
 )
@@ -37,8 +39,8 @@ from seriesflow.runtime import materialize, utc_now
 # The name that the WARC standard gives to revisits of an equal payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-OK = "ok"
-PIECES = "origin string, number long, file string, fields map<string, string>, block binary, length long"
+OK, TOO_LARGE = "ok", "too_large"
+PIECES = "origin string, number long, file string, fields map<string, string>, block binary"
 RECORDS = (
     "record_id string, record_type string, page_id long, url string, refers_to_id string, file string, "
     "segments int, status string, payload binary, payload_bytes long, payload_digest string"
@@ -62,13 +64,13 @@ class _File(NamedTuple):
 
 
 class _Piece(NamedTuple):
-    """A segment. Without a ``block``, it stands for a whole record that is too large."""
+    """A segment."""
 
     origin: str
     number: int | None
     file: str
     fields: list[tuple[str, str]]
-    block: bytes | None
+    block: bytes
 
 
 def write_archives(
@@ -128,7 +130,7 @@ def _encode(date: str, segment_bytes: int, chunk_bytes: int, captures: Iterator[
             "WARC-Record-ID": _record_id(date, sha1, page_id, row_no),
             "WARC-Date": date,
             "WARC-Target-URI": _uri(url),
-            "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(sha1)).decode()}",
+            "WARC-Payload-Digest": f"sha1:{digest_text(bytes.fromhex(sha1))}",
             "Page-ID": page_id,
             "Content-Type": "application/http; msgtype=response",
         }
@@ -169,27 +171,21 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 2**28)
     checked against its digest. A task holds one compressed file, of at most 2 GB, and one record at a time.
 
     Nothing is dropped. A faulty record has a null payload and one of these in ``status`` in place of ``ok``:
-    ``missing_segment``, ``conflicting_segment``, ``wrong_length``, ``too_large`` (its segments exceed
-    ``max_record_bytes``), ``bad_http``, ``bad_chunks`` or ``wrong_digest``. A file that cannot be read to its end
-    gives its earlier records and one row ``bad_header`` or ``truncated``. A repeated segment counts once, and a
-    repeated whole record each time. Revisits have no payload; see ``resolve_revisits``.
+    ``missing_segment``, ``conflicting_segment``, ``wrong_length``, ``bad_http``, ``bad_chunks`` or ``wrong_digest``.
+    A file that cannot be read to its end gives its earlier records and one row ``bad_header`` or ``truncated``.
+    A repeated segment counts once, and a repeated whole record each time. Revisits have no payload; see
+    ``resolve_revisits``.
+
+    Segments are streamed, so a record of any size is checked and gets its exact length and digest. If a sound
+    record's segments exceed ``max_record_bytes``, only its ``payload`` is null, and its status is ``too_large``.
     """
     files = spark.read.format("binaryFile").load(path)
-    pieces = _in_bounded_groups(materialize(map_rows(files, _File, _pieces, PIECES), "segments"), max_record_bytes)
+    pieces = materialize(map_rows(files, _File, _pieces, PIECES), "segments")
     ordered = pieces.repartition("origin").sortWithinPartitions("origin", "number", "file")
-    reassembled = map_rows(ordered, _Piece, _reassemble, RECORDS)
+    reassembled = map_rows(ordered, _Piece, partial(_reassemble, max_record_bytes), RECORDS)
     return map_rows(files, _File, _whole_records, RECORDS).union(reassembled)
 
 
-def _in_bounded_groups(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Reduce each record that is too large to one piece, so that its segments never meet in a task."""
-    sizes = pieces.groupBy("origin", "number").agg(F.max("length").alias("length")).groupBy("origin")
-    oversized = materialize(sizes.agg(F.sum("length").alias("size")).where(F.col("size") > max_record_bytes), "large")
-    first = F.min_by(F.struct("number", "file", "fields"), F.coalesce("number", F.lit(0))).alias("first")
-    stubs = pieces.join(oversized, "origin", "left_semi").groupBy("origin").agg(first).select("origin", "first.*")
-    return pieces.join(oversized, "origin", "left_anti").unionByName(stubs, allowMissingColumns=True)
-
-
 def _origin(fields: dict[str, str]) -> str | None:
     """The id of the record that this one is a segment of. None for a whole record."""
     if "warc-segment-number" not in fields and fields.get("warc-type") != "continuation":
@@ -216,22 +212,20 @@ def _pieces(files: Iterator[_File]) -> Iterator[tuple]:
                 origin, number = _origin(fields), whole_number(fields.get("warc-segment-number"))
                 if origin is not None and (key := (origin, number, xxhash.xxh3_128_digest(block))) not in seen:
                     seen.add(key)
-                    yield origin, number, path, list(fields.items()), block, len(block)
+                    yield origin, number, path, list(fields.items()), block
 
 
-def _reassemble(pieces: Iterator[_Piece]) -> Iterator[tuple]:
+def _reassemble(max_record_bytes: int, pieces: Iterator[_Piece]) -> Iterator[tuple]:
     for origin, found in groupby(pieces, attrgetter("origin")):
         first = next(found)
         fields = {**dict(first.fields), "warc-record-id": origin}
-        yield _decoded(fields, first.file, _checked_blocks(chain([first], found)))
+        yield _decoded(fields, first.file, _checked_blocks(chain([first], found)), max_record_bytes)
 
 
 def _checked_blocks(pieces: Iterable[_Piece]) -> Iterator[bytes]:
     """The blocks of one record's pieces, which come in order of their numbers."""
     last, length = None, 0
     for piece in pieces:
-        if piece.block is None:
-            raise Damaged("too_large")
         if last and piece.number == last.number:
             if piece.block != last.block:
                 raise Damaged("conflicting_segment")
@@ -250,21 +244,39 @@ def _identity(fields: dict[str, str], path: str) -> tuple:
     return record_id, record_type, whole_number(fields.get("page-id")), url, fields.get("warc-refers-to"), path
 
 
-def _decoded(fields: dict[str, str], path: str, blocks: Iterable[bytes]) -> tuple:
-    """A row of ``RECORDS``."""
+def _decoded(fields: dict[str, str], path: str, blocks: Iterable[bytes], max_bytes: float = math.inf) -> tuple:
+    """A row of ``RECORDS``. Once the blocks exceed ``max_bytes``, the payload is measured without being held."""
     algorithm, _, stated = fields.get("warc-payload-digest", "").upper().partition(":")
     stated = stated if algorithm == "SHA1" and len(stated) == 32 else None
+    is_revisit = fields.get("warc-type") == "revisit"
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    segments, size, length, sha1, held = 0, 0, 0, hashlib.sha1(), []
+
+    def counted() -> Iterator[bytes]:
+        nonlocal segments, size
+        for block in blocks:
+            segments, size = segments + 1, size + len(block)
+            yield block
+
+    unread = counted()
     try:
-        segments = list(blocks)
-        if fields.get("warc-type") == "revisit":
-            return *_identity(fields, path), len(segments), OK, None, None, stated
-        payload = b"".join(segments)
-        if fields.get("content-type", "").lower().startswith("application/http"):
-            payload = http_payload(payload)
-        digest = payload_digest(payload)
+        try:
+            for part in http_payload(unread) if is_http and not is_revisit else unread:
+                sha1.update(part)
+                length += len(part)
+                held.append(part)
+                if size > max_bytes:
+                    held.clear()
+        finally:
+            # Later segments are checked too, and their fault comes before one of the framing.
+            deque(unread, maxlen=0)
+        if is_revisit:
+            return *_identity(fields, path), segments, OK, None, None, stated
+        digest = digest_text(sha1.digest())
         if stated not in (None, digest):
             raise Damaged("wrong_digest")
-        return *_identity(fields, path), len(segments), OK, payload, len(payload), digest
+        status, payload = (TOO_LARGE, None) if size > max_bytes else (OK, b"".join(held))
+        return *_identity(fields, path), segments, status, payload, length, digest
     except Damaged as fault:
         return *_identity(fields, path), None, str(fault), None, None, None
 
@@ -272,15 +284,16 @@ def _decoded(fields: dict[str, str], path: str, blocks: Iterable[bytes]) -> tupl
 def resolve_revisits(records: DataFrame, carried: Sequence[str] = ("payload", "payload_bytes")) -> DataFrame:
     """Give each revisit the ``carried`` columns of the response it refers to, and that page's id as ``refers_to``.
 
-    A revisit whose response is absent or faulty gets the status ``missing_original``. The records are written
-    once, so that the archives are parsed once and Spark can split the join on a much revisited response.
+    A revisit whose response is absent or faulty gets the status ``missing_original``, and one whose response is
+    ``too_large`` shares that status. The records are written once, so that the archives are parsed once and Spark can
+    split the join on a much revisited response.
     """
     records = materialize(records, "records")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = records.where(is_revisit)
     originals = (
-        records.where(~is_revisit & (F.col("status") == OK))
-        .select(F.col("record_id").alias("refers_to_id"), F.struct("page_id", *carried).alias("original"))
+        records.where(~is_revisit & F.col("status").isin(OK, TOO_LARGE))
+        .select(F.col("record_id").alias("refers_to_id"), F.struct("page_id", "status", *carried).alias("original"))
         .join(revisits.select("refers_to_id").distinct(), "refers_to_id", "left_semi")
         .dropDuplicates(["refers_to_id"])
     )
@@ -288,7 +301,9 @@ def resolve_revisits(records: DataFrame, carried: Sequence[str] = ("payload", "p
         {
             **{name: F.col("original")[name] for name in carried},
             "refers_to": F.col("original.page_id"),
-            "status": F.when(F.col("original").isNull(), "missing_original").otherwise(F.col("status")),
+            "status": F.when(F.col("original").isNull(), "missing_original")
+            .when(F.col("status") == OK, F.col("original.status"))
+            .otherwise(F.col("status")),
         }
     )
     return records.where(~is_revisit).unionByName(resolved.drop("original"), allowMissingColumns=True)

@@ -2,7 +2,6 @@
 
 import base64
 import gzip
-import hashlib
 import io
 import re
 import zlib
@@ -13,16 +12,34 @@ RECORD_END = "\r\n\r\n"
 
 CHUNK_SIZE_LINE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
 LINE_END = re.compile(rb"\r?\n")
-HEAD_END = re.compile(rb"\r?\n\r?\n")
+
+# A payload is decoded in parts of at most this size, however large its chunks are.
+PART_BYTES = 2**16
 
 
 class Damaged(ValueError):
     """Bytes that break the format. The message is the status to report."""
 
 
-def payload_digest(payload: bytes) -> str:
-    """SHA-1 in upper-case base32, as archives state it."""
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+class _Joined(io.RawIOBase):
+    """Consecutive blocks as one stream, which holds one of them at a time."""
+
+    def __init__(self, blocks: Iterable[bytes]):
+        self.blocks, self.rest = filter(None, blocks), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        block = self.rest or memoryview(next(self.blocks, b""))
+        size = min(len(buffer), len(block))
+        buffer[:size], self.rest = block[:size], block[size:]
+        return size
+
+
+def digest_text(sha1: bytes) -> str:
+    """A SHA-1 in upper-case base32, as archives state it."""
+    return base64.b32encode(sha1).decode()
 
 
 def head(first_line: str, fields: Mapping[str, object]) -> bytes:
@@ -84,23 +101,33 @@ def chunked(payload: bytes, chunk_bytes: int) -> bytes:
     return b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in chunks) + b"0\r\n\r\n"
 
 
-def unchunked(body: bytes) -> bytes:
-    """The payload of a chunked body. Chunk extensions and trailers are skipped."""
-    chunks, place = [], 0
-    while size_line := CHUNK_SIZE_LINE.match(body, place):
-        start, size = size_line.end(), int(size_line[1], 16)
-        if size == 0:
-            return b"".join(chunks)
-        if start + size > len(body) or not (closing := LINE_END.match(body, start + size)):
+def _chunk_parts(body: io.BufferedIOBase) -> Iterator[bytes]:
+    while size_line := CHUNK_SIZE_LINE.match(body.readline()):
+        left = int(size_line[1], 16)
+        if left == 0:
+            return
+        while part := body.read(min(left, PART_BYTES)):
+            left -= len(part)
+            yield part
+        if not LINE_END.match(body.readline(2)):
             break
-        chunks.append(body[start : start + size])
-        place = closing.end()
     raise Damaged("bad_chunks")
 
 
-def http_payload(message: bytes) -> bytes:
-    """The body of an HTTP message, without transfer framing."""
-    if not (end := HEAD_END.search(message)):
-        raise Damaged("bad_http")
-    fields, body = _parse_fields(message[: end.start()].split(b"\n")[1:]), message[end.end() :]
-    return unchunked(body) if fields.get("transfer-encoding", "").lower().endswith("chunked") else body
+def unchunked(body: bytes) -> bytes:
+    """The payload of a chunked body. Chunk extensions and trailers are skipped."""
+    return b"".join(_chunk_parts(io.BytesIO(body)))
+
+
+def http_payload(blocks: Iterable[bytes]) -> Iterator[bytes]:
+    """The body of an HTTP message, part by part and without transfer framing. The blocks may be cut anywhere."""
+    message = io.BufferedReader(_Joined(blocks))
+    lines = [message.readline()]
+    while not LINE_END.match(line := message.readline()):
+        if not line:
+            raise Damaged("bad_http")
+        lines.append(line)
+    if _parse_fields(lines[1:]).get("transfer-encoding", "").lower().endswith("chunked"):
+        yield from _chunk_parts(message)
+    else:
+        yield from iter(lambda: message.read(PART_BYTES), b"")

@@ -55,6 +55,15 @@ def test_pages_round_trip_across_segments_and_files(spark, tmp_path, no_broadcas
     assert all(gzip.decompress(content)[-4:] in (b"", b"\r\n\r\n") for content in files)
 
 
+def test_an_oversized_page_and_its_revisit_keep_their_length_and_digest(spark, tmp_path):
+    html, folder = prose(30_000, 1), str(tmp_path / "archives")
+    write_archives(table(spark, PAGES, [(1, "u", html), (2, "v", html)]), folder, 301, chunk_bytes=100_000)
+    found = resolve_revisits(read_archives(spark, folder, max_record_bytes=1000))
+    measures = len(html), base64.b32encode(hashlib.sha1(html.encode()).digest()).decode(), "too_large", None
+    found = found.select("page_id", "refers_to", "payload_bytes", "payload_digest", "status", "payload")
+    assert tuples(found) == [(1, 2, *measures), (2, None, *measures)]
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(table(spark, PAGES, []), str(tmp_path / "archives"))
     assert resolve_revisits(read_archives(spark, str(tmp_path / "archives"))).collect() == []
@@ -78,6 +87,13 @@ def three_segments(name: str, message: bytes = MESSAGE, surplus: int = 0) -> lis
     ]
 
 
+def test_oversized_records_are_checked_like_others(spark, tmp_path):
+    records = [*three_segments("no last")[:2], *three_segments("length", surplus=1)]
+    (tmp_path / "a.warc").write_bytes(b"".join(records + three_segments("chunks", MESSAGE[:-25])))
+    found = read_archives(spark, str(tmp_path), max_record_bytes=10).select("record_id", "status")
+    assert tuples(found) == [("chunks", "bad_chunks"), ("length", "wrong_length"), ("no last", "missing_segment")]
+
+
 def test_foreign_archives_with_every_fault(spark, tmp_path):
     records = [
         *three_segments("backwards")[::-1],
