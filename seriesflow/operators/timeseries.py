@@ -11,6 +11,7 @@ from seriesflow.domain import RECESSION_FLAG
 from seriesflow.functions.aggregates import latest_present
 from seriesflow.functions.dates import month_number, month_start
 from seriesflow.functions.numbers import exact_mean, from_units, percent_change, rounded_quotient, to_units
+from seriesflow.runtime import task_count
 from seriesflow.schemas import FACT_KEY, PAIR
 
 
@@ -19,6 +20,11 @@ def pair_timeline() -> WindowSpec:
     return Window.partitionBy(*PAIR).orderBy("obs_date")
 
 
+def _spread_by_pair(facts: DataFrame) -> DataFrame:
+    """Whole pairs in partitions of bounded size. Windows and groups within a pair need no further shuffle."""
+    return facts.repartition(task_count(facts), *PAIR)
+
+
 def a_year_away(column: str, keys: list[str], direction: Literal[-1, 1]) -> Column:
     """The value on the same month and day of the year before (-1) or after (1); the 28th for 29 February.
 
@@ -112,7 +118,8 @@ def smooth_exponentially(facts: DataFrame, weight: float = 0.3) -> DataFrame:
     earlier_blocks = Window.partitionBy(*PAIR).orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
     term = F.expr(f"if(seen = 1, 1, {weight!r}D) * double(value) / faded")
     return (
-        facts.select(*FACT_KEY, "value", F.count("value").over(so_far).alias("seen"))
+        _spread_by_pair(facts)
+        .select(*FACT_KEY, "value", F.count("value").over(so_far).alias("seen"))
         .withColumn("block", F.expr(f"(seen - 1) div {block_length}"))
         .withColumn("faded", F.pow(decay, F.expr(f"seen - block * {block_length}")))
         .withColumn("block_level", F.col("faded") * F.sum(term).over(block_so_far))

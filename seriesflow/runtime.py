@@ -1,5 +1,6 @@
-"""Small helpers that every job needs: a work folder, a clock, caching and concurrent actions."""
+"""Small helpers that every job needs: a work folder, a clock, caching, task sizes and concurrent actions."""
 
+import math
 import sys
 import tempfile
 import uuid
@@ -18,6 +19,13 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# About the most rows that one task sorts or groups in memory.
+TASK_ROWS_SETTING = "spark.seriesflow.rowsPerTask"
+DEFAULT_TASK_ROWS = 1_000_000
+
+# Fewer rows than this are not worth a task of their own, even on an idle core.
+MIN_TASK_ROWS = 50_000
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -66,6 +74,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def task_count(rows: DataFrame) -> int:
+    """The partitions that keep a task's share of ``rows`` the same however many there are. One job counts them.
+
+    Spark sizes partitions by their compressed bytes, and series take many times as much once they are in memory.
+    """
+    spark, row_count = rows.sparkSession, rows.count()
+    needed = math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return max(1, needed, min(spark.sparkContext.defaultParallelism, row_count // MIN_TASK_ROWS))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of settings or parameters as a table. By way of Arrow, reading it starts no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -1,10 +1,13 @@
 import random
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from seriesflow.operators import monitoring, timeseries
-from tests.builders import decimal, month, monthly, tuples
+from seriesflow.runtime import TASK_ROWS_SETTING
+from tests.builders import Frames, decimal, month, monthly, tuples
 
 
 def test_a_leap_day_looks_to_the_28th_and_no_other_date_stands_in(frames):
@@ -63,3 +66,18 @@ def test_a_mistyped_value_gives_two_spikes_and_a_flag_none(frames):
         (month(3), 397, 1),
         (month(4), -395, 1),
     ]
+
+
+def rows_by_task(spark, operator, series_count: int) -> list[int]:
+    """The rows that each task returns for one entity's series of five months, when a task should take 100."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "100")
+    facts = Frames(session).facts([row for number in range(series_count) for row in monthly(f"S{number}", range(5))])
+    rows = operator(facts).withColumn("task", F.spark_partition_id()).collect()
+    return list(Counter(row.task for row in rows).values())
+
+
+@pytest.mark.parametrize("series_count", [100, 400])
+def test_a_smoothing_task_does_not_grow_with_the_facts(spark, series_count):
+    counts = rows_by_task(spark, timeseries.smooth_exponentially, series_count)
+    assert sum(counts) == 5 * series_count and max(counts) <= 200
