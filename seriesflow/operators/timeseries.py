@@ -46,7 +46,7 @@ def calendar_year_change(facts: DataFrame) -> DataFrame:
 
 def resample_monthly(facts: DataFrame) -> DataFrame:
     """One row per pair and month that has rows, with the mean and the last value."""
-    return facts.groupBy(*PAIR, F.trunc("obs_date", "month").alias("month_start")).agg(
+    return _spread_by_pair(facts).groupBy(*PAIR, F.trunc("obs_date", "month").alias("month_start")).agg(
         F.count("*").alias("row_count"),
         F.count("value").alias("value_count"),
         exact_mean(F.sum(to_units(F.col("value"))), F.count("value")).alias("mean_value"),

@@ -81,3 +81,9 @@ def rows_by_task(spark, operator, series_count: int) -> list[int]:
 def test_a_smoothing_task_does_not_grow_with_the_facts(spark, series_count):
     counts = rows_by_task(spark, timeseries.smooth_exponentially, series_count)
     assert sum(counts) == 5 * series_count and max(counts) <= 200
+
+
+@pytest.mark.parametrize("series_count", [100, 400])
+def test_a_resampling_task_does_not_grow_with_the_facts(spark, series_count):
+    counts = rows_by_task(spark, timeseries.resample_monthly, series_count)
+    assert sum(counts) == 5 * series_count and max(counts) <= 200
