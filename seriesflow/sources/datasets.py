@@ -12,11 +12,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from seriesflow.runtime import cached
+from seriesflow.runtime import cached, task_count
 from seriesflow.sources import files
 
 BUCKETS_SETTING = "spark.seriesflow.buckets"
@@ -140,7 +140,7 @@ class KeyedTable(Dataset):
     """Partitioned Parquet with one row per ``key``. An upsert rewrites only the partitions that it touches.
 
     The partitions are a ``bucket``, hashed from the ``spread_by`` columns, and within it the integer ``periods``,
-    such as the year. A key must always fall into the same partition. The number of buckets is taken from
+    such as the year. A key must always keep its ``spread_by`` values and periods. The number of buckets is taken from
     ``spark.seriesflow.buckets`` whenever the table is written whole. Each row also has the ``write_no`` that set it.
     """
 
@@ -186,7 +186,7 @@ class KeyedTable(Dataset):
 
     def replace(self, rows: DataFrame) -> Written:
         write = self._begin(WHOLE)
-        return self._stage_and_commit(write, self._numbered(rows, write.number))
+        return self._stage_and_commit(write, self._placed(write, self._numbered(rows, write.number)))
 
     def compact(self) -> Written:
         """Rewrite the table, which merges the files of appends and applies a new number of buckets."""
@@ -197,7 +197,8 @@ class KeyedTable(Dataset):
         """Add rows whose keys the table does not have, as further files."""
         write = self._begin(FILES if self.exists() else WHOLE)
         added = self._numbered(rows, write.number)
-        return self._stage_and_commit(write, added.union(self.read_numbered()) if write.kind == WHOLE else added)
+        staged = added.union(self.read_numbered()) if write.kind == WHOLE else added
+        return self._stage_and_commit(write, self._placed(write, staged))
 
     def add_absent(self, rows: DataFrame, within: Column | None = None) -> Written:
         """Add one row for each key that the table does not have. ``within`` narrows where such a key could be."""
@@ -210,7 +211,7 @@ class KeyedTable(Dataset):
         write = self._begin(PARTITIONS if self.exists() else WHOLE)
         with cached(self._numbered(rows, write.number)) as changes:
             stored = self.read_numbered() if write.kind == WHOLE else self._touched_partitions(write, changes)
-            return self._stage_and_commit(write, changes.unionByName(stored.join(changes, self.key, "left_anti")))
+            return self._stage_and_commit(write, self._merged(write, changes.unionByName(stored)))
 
     def _touched_partitions(self, write: Write, changes: DataFrame) -> DataFrame:
         """The buckets and the calendar bound the partitions, so their names can be collected."""
@@ -218,10 +219,34 @@ class KeyedTable(Dataset):
         units = {"".join(f"/{name}={value}" for name, value in row.asDict().items()) for row in touched}
         return self._reader().load([self.path + unit for unit in units if files.exists(self.spark, self.path + unit)])
 
-    def _stage_and_commit(self, write: Write, rows: DataFrame) -> Written:
+    def _placed(self, write: Write, rows: DataFrame) -> DataFrame:
+        """The rows with their partition columns, gathered and sorted for writing."""
         names = ["bucket", *self.periods]
         placed = rows.select(*self._stored_schema.names, *self._partitioning(write)).hint("rebalance", *names)
-        placed.sortWithinPartitions(*names, *self.spread_by).write.partitionBy(*names).parquet(write.staged)
+        return placed.sortWithinPartitions(*names, *self.spread_by)
+
+    def _merged(self, write: Write, rows: DataFrame) -> DataFrame:
+        """Like ``_placed``, without the rows that the write's own replace. As in a join, a null key matches none.
+
+        One shuffle and one sort both match the keys and lay out the files, whatever the size of the change.
+        """
+        place = ["bucket", *self.periods, *self.spread_by]
+        same_key = Window.partitionBy(*dict.fromkeys([*place, *self.key])).orderBy(F.desc("write_no"))
+        newest = F.first("write_no").over(same_key.rowsBetween(Window.unboundedPreceding, 0))
+        replaced = (newest == write.number) & (F.col("write_no") != write.number)
+        for name in self.key:
+            replaced &= F.isnotnull(name)
+        return (
+            rows.select(*self._stored_schema.names, *self._partitioning(write))
+            .repartitionByRange(task_count(rows), *place)
+            .withColumn("is_replaced", replaced)
+            .where("NOT is_replaced")
+            .drop("is_replaced")
+        )
+
+    def _stage_and_commit(self, write: Write, placed: DataFrame) -> Written:
+        names = ["bucket", *self.periods]
+        placed.write.partitionBy(*names).parquet(write.staged, compression="zstd")
         if write.kind == WHOLE:
             files.write_text(self.spark, f"{write.staged}/_BUCKETS", str(self._buckets(write)))
             if not files.paths_at_depth(self.spark, write.staged, 1):

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from seriesflow.runtime import TASK_ROWS_SETTING
 from seriesflow.schemas import struct_of
 from seriesflow.sources import files
 from seriesflow.sources.datasets import BUCKETS_SETTING, Dataset, KeyedTable
 from tests.builders import Frames, tuples
+from tests.plans import with_plans
 
 SCHEMA = struct_of(key=LongType(), value=LongType())
 
@@ -126,3 +128,24 @@ def test_followers_learn_what_changed_unless_rows_may_have_gone(frames, table):
     assert table.changed_since(1) is None
     assert tuples(table.changed_since(2)) == [(3, 3)]
     assert tuples(table.read()) == [(1, 5), (2, 2), (3, 3)]
+
+
+def test_an_upsert_too_large_to_broadcast_shuffles_once_into_bounded_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(TASK_ROWS_SETTING, "100")
+    table, frames = KeyedTable(session, tmp_path / "table", SCHEMA, ["key"]), Frames(session)
+    stored, change = dict.fromkeys(range(600), 1), dict.fromkeys(range(500, 700), 2)
+    table.replace(frames.of(SCHEMA, stored.items()))
+    _, plans = with_plans(session, lambda: table.upsert(frames.of(SCHEMA, change.items())))
+    (written,) = [plan.partition("== Initial Plan ==")[0] for plan in plans if "WriteFiles" in plan]
+    assert written.count("Exchange") == 1 and "Join" not in written
+    assert all(len(duckdb.read_parquet(str(path))) <= 200 for path in data_files(table))
+    assert read_by_another_tool(table) == sorted((stored | change).items())
+
+
+def test_an_upsert_replaces_only_the_rows_whose_key_it_brings(spark, frames, tmp_path):
+    table = KeyedTable(spark, tmp_path / "table", SCHEMA, ["key"])
+    table.start_from(frames.of(SCHEMA, [(None, 0), (1, 1), (1, 2), (2, 3), (2, 4)]))
+    table.upsert(frames.of(SCHEMA, [(None, 5), (2, 6)]))
+    assert tuples(table.read()) == [(None, 0), (None, 5), (1, 1), (1, 2), (2, 6)]
