@@ -27,9 +27,15 @@ def load_and_export(store: Store, delivery: DataFrame, run_at: datetime | None =
 def read_published(spark: SparkSession, facts_folder: str, view: str, snapshot_folder: str) -> DataFrame:
     """The three outputs side by side, per entity and date, read by nothing but their addresses.
 
-    The joins are full, so a date that one output lacks shows as nulls.
+    A date that one output lacks shows as nulls. The view's rows come partitioned by entity, so the other two are
+    brought to them and all are combined there. Each has one row per date, so the calendar bounds an entity's share.
     """
     stored = spark.read.parquet(facts_folder).groupBy(*WIDE_KEY).agg(F.count("*").alias("fact_rows"))
     shown = spark.table(view).select(*WIDE_KEY, "fed_funds_rate", "unemployment", "cpi_yoy")
     exported = spark.read.csv(snapshot_folder, SNAPSHOT, header=True).select(*WIDE_KEY, "cpi_index", "is_recession")
-    return stored.join(shown, WIDE_KEY, "full").join(exported, WIDE_KEY, "full")
+    stacked = (
+        stored.repartition("entity_id")
+        .unionByName(shown, allowMissingColumns=True)
+        .unionByName(exported.repartition("entity_id"), allowMissingColumns=True)
+    )
+    return stacked.groupBy(*WIDE_KEY).agg(*[F.max(name).alias(name) for name in stacked.drop(*WIDE_KEY).columns])

@@ -44,8 +44,8 @@ def _with_provenance(delivery: DataFrame) -> DataFrame:
 def inserted_facts(delivery: DataFrame, last_id: int, run_at: datetime) -> DataFrame:
     """Fact rows for a delivery whose keys are all new."""
     now = timestamp_literal(run_at)
-    numbered = number_rows(_with_provenance(delivery), "observation_id", last_id, ["obs_date"])
-    return numbered.withColumns({"loaded_at": now, "updated_at": now})
+    numbered = number_rows(delivery, "observation_id", last_id, ["obs_date"])
+    return _with_provenance(numbered).withColumns({"loaded_at": now, "updated_at": now})
 
 
 def upserted_facts(

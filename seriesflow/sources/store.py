@@ -128,8 +128,13 @@ class Store:
 
         If an ``audit`` is given, the rows are first written there together with those they replace.
         """
+        run_at = run_at or utc_now()
         with self._screened(delivery, any_series) as screened:
-            rows = upserted_facts(screened.rows, screened.nearby, screened.last_id, run_at or utc_now(), newest_wins)
+            # A first load has nothing to match, so its rows are numbered without room for the stored ones.
+            if not audit and screened.last_id == 0 and self.facts.read().isEmpty():
+                rows = inserted_facts(screened.rows, 0, run_at)
+            else:
+                rows = upserted_facts(screened.rows, screened.nearby, screened.last_id, run_at, newest_wins)
             written = self.facts.upsert(audit.replace(rows).rows if audit else rows)
         return self._committed(FactChange(written, screened.rejected, screened.last_id))
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from seriesflow.jobs import derived
+from seriesflow.jobs import derived, publishing
 from seriesflow.jobs.loads import replay_backlog
 from seriesflow.jobs.setup import set_up_store
 from seriesflow.jobs.snapshots import restore_snapshots
@@ -162,3 +162,25 @@ def test_derived_tables_equal_a_rebuild_after_any_changes(frames, store):
     sync_and_compare()
     store.facts.replace(store.facts.read().where("entity_id != 2"))
     sync_and_compare()
+
+
+@pytest.mark.usefixtures("ready_store")
+def test_a_first_load_numbers_its_rows_without_matching_them(spark, frames, store, tmp_path):
+    delivery = frames.delivery(monthly("A", [1, None, 3]) + monthly("B", [4], entity_id=2))
+    _, plans = with_plans(spark, lambda: store.upsert(delivery, MONDAY))
+    assert plans and not any("lag(stored" in plan for plan in plans)
+
+    matched = Store(spark, tmp_path / "matched")
+    matched.upsert(delivery, MONDAY, any_series=True, audit=matched.report("audit"))
+    assert tuples(store.facts.read()) == tuples(matched.facts.read())
+
+
+@pytest.mark.usefixtures("ready_store")
+def test_published_outputs_are_combined_without_a_join_and_a_stale_one_shows_nulls(spark, frames, store):
+    publishing.publish_store(store, "combined_indicators")
+    publishing.load_and_export(store, frames.delivery(monthly("CPIAUCSL", [7]) + monthly("UNRATE", [4])))
+    store.upsert(frames.delivery(monthly("UNRATE", [4, 5])))
+    published = publishing.read_published(spark, store.facts.path, "combined_indicators", store.snapshot.path)
+    rows, (plan,) = with_plans(spark, lambda: tuples(published))
+    assert rows == [(1, month(0), 2, None, 4, None, 7, None), (1, month(1), 1, None, 5, None, None, None)]
+    assert "Join" not in plan
