@@ -1,3 +1,5 @@
+import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -75,3 +77,34 @@ def test_too_many_series_fail_clearly_and_a_choice_of_them_works(spark):
     wide = reshape.pivot_to_columns(facts, series_ids=["D", "A"])
     assert wide.columns == [*WIDE_KEY, "A", "D"]
     assert tuples(wide) == [(1, month(0), 1, 4), (1, month(1), None, 5)]
+
+
+def test_a_wide_pivot_keeps_every_value_without_a_lookup_for_every_column(frames, capsys):
+    ids = [f"S{number:03}" for number in range(300)] + ["s", "x.y`z", "\u017f", "\U0001f4c8"]
+    values = ["-99999999.9999", "0.0001", "100", "0", None]
+    rows = [(1, series_id, month(step), step) for series_id in ids[100:110] for step in range(3)]
+    rows += [(2**40, series_id, month(i % 7 - 900), values[i % 5]) for i, series_id in enumerate(ids)]
+    facts = frames.facts([*rows, (3, ids[-1], month(0), None), (None, ids[-1], None, 1)])
+    expected = {}
+    for entity_id, series_id, obs_date, value in facts.select(*FACT_KEY, "value").collect():
+        expected.setdefault((entity_id, obs_date), dict.fromkeys(ids))[series_id] = value
+
+    wide = reshape.pivot_to_columns(facts)
+    wide.explain("formatted")
+    assert wide.dtypes == [*facts.select(*WIDE_KEY).dtypes, *[(series_id, "decimal(12,4)") for series_id in ids]]
+    assert Counter(map(tuple, wide.collect())) == Counter((*key, *cells.values()) for key, cells in expected.items())
+    assert 0 < len(set(re.findall(r"cells#\d+\[(\d+)\]", capsys.readouterr().out))) < 100
+
+
+def test_the_tasks_of_a_wide_pivot_follow_its_cells(spark, frames, monkeypatch):
+    monkeypatch.setattr(reshape, "CELLS_PER_TASK", 1_000)
+    count = max(100, spark.sparkContext.defaultParallelism)
+    wide = reshape.pivot_to_columns(frames.facts([(i, f"S{i % count}", month(0), i) for i in range(3 * count)]))
+    assert wide.rdd.getNumPartitions() >= 0.8 * 3 * count * count / 1_000
+
+
+@pytest.mark.parametrize("series_id", ["S00", "T"])
+def test_a_wide_pivot_refuses_a_repeated_key_of_a_common_or_rare_series(frames, series_id):
+    rows = [row for number in range(70) for row in monthly(f"S{number:02}", [1, 2, 3])]
+    with pytest.raises(PySparkException, match="Duplicate key for entity 2"):
+        reshape.pivot_to_columns(frames.facts(rows + 2 * [(2, series_id, month(0), None)])).collect()
